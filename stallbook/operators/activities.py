@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import is_malformed_moment, moment, time_of_day
 from stallbook.functions.status import is_shipping
-from stallbook.operators.joins import lookup, unmatched
-from stallbook.operators.repeats import merge_repeats, newest
+from stallbook.operators.joins import lookup
+from stallbook.operators.repeats import drop_key, merge_repeats, newest
 from stallbook.schemas import ACTIVITY_EXPORT
-from stallbook.settings import DEFAULTS, Settings
 
 # Amounts that the export shows as negative when they are charged.
 CHARGES = ("marketplace_fee", "shipping_cost", "coupon_fee")
 
 
-def not_yet_booked(activities: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows whose checkout is not in `sales`. The first load of a checkout is final."""
-    return unmatched(activities, sales, "external_reference", settings.match_null_keys)
-
-
 def misdated_exports(activities: DataFrame) -> DataFrame:
     """The exports that hold a malformed timestamp, as rows for a rejects table.
 
@@ -26,12 +20,18 @@ def misdated_exports(activities: DataFrame) -> DataFrame:
     """
     return (
         activities.where(is_malformed_moment("date_created"))
-        .groupBy(F.col("source_file").alias("file_path"))
+        .groupBy(F.col("source_file").alias("file_path"), *drop_key(activities))
         .agg(F.min("date_created").alias("detail"))
-        .select("file_path", F.lit("activities").alias("feed"), F.lit("bad_timestamp").alias("verdict"), "detail")
+        .withColumns({"feed": F.lit("activities"), "verdict": F.lit("bad_timestamp")})
     )
 
 
+def without_exports(rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The rows of all exports but the rejected ones."""
+    files = rejects.withColumnRenamed("file_path", "source_file")
+    return lookup(rows, files, ["source_file", *drop_key(rejects)], "left_anti")
+
+
 def dated_rows(activities: DataFrame) -> DataFrame:
     """The rows that have a creation date."""
     return activities.where(F.isnotnull("date_created"))
@@ -48,15 +48,14 @@ def split_timestamp(activities: DataFrame) -> DataFrame:
     return activities.withColumns({"date_created": created.cast("date"), "time_created": time_of_day(created)})
 
 
-def normalize(activities: DataFrame, rejects: DataFrame) -> DataFrame:
-    """One typed row for each distinct state of an operation, from all exports but the rejected ones."""
-    accepted = lookup(activities, rejects.select(F.col("file_path").alias("source_file")), "source_file", "left_anti")
+def normalize(activities: DataFrame) -> DataFrame:
+    """One typed row for each distinct state of an operation, from exports whose timestamps are sound."""
     return (
-        accepted.select(*ACTIVITY_EXPORT.names, "file_date")
+        activities.selectExpr(*ACTIVITY_EXPORT.names, "file_date", *drop_key(activities))
         .transform(dated_rows)
         .transform(negate_charges)
         .transform(split_timestamp)
-        .transform(merge_repeats)
+        .transform(merge_repeats, drop_key(activities))
     )
 
 

@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized partition across tasks, but only if both sides of the join come straight from
 a shuffle, and only on a side that is not padded with nulls. A side that was just aggregated by the key normally
 skips its shuffle, which silently turns the splitting off. A null-safe comparison partitions by other expressions
-than the bare key, so the joins here always have the shape that can be split. None forces a broadcast: Spark
-chooses one from the size that it measures.
+than the bare key, so the joins here always have the shape that can be split. Whether to broadcast a table is
+left to Spark, which goes by the size that it measures.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+# A key with more rows than this is worth spreading, over that many tasks. Only the most frequent keys are sought.
+HOT_KEY_ROWS = 100_000
+_SALTS = 256
+_MOST_HOT_KEYS = 100
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -40,7 +45,22 @@ def unmatched(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = T
     return lookup(rows, table.select(*key_list(on)).distinct(), on, "left_anti", match_nulls)
 
 
-def join_facts(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
-    """A left join for a large `table` that may have hot keys too: the matches, plus the rows without one."""
-    matches = lookup(rows, table, on, "inner", match_nulls)
-    return matches.unionByName(unmatched(rows, table, on, match_nulls), allowMissingColumns=True)
+def hot_keys(table: DataFrame, on: Keys, more_rows_than: int = HOT_KEY_ROWS) -> list[int]:
+    """The hashes of a table's most frequent keys, found by a sketch of fixed size in one pass without a shuffle."""
+    leaders = F.call_function("approx_top_k", F.xxhash64(*key_list(on)), F.lit(_MOST_HOT_KEYS))
+    return [key for key, rows in table.agg(leaders).first()[0] or [] if rows > more_rows_than]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int], match_nulls: bool = True) -> DataFrame:
+    """A left `lookup` in a table with `hot` keys, which Spark cannot split by itself.
+
+    Their rows are dealt out over many tasks, and each row that asks for such a key goes to all of those.
+    """
+    if not hot:
+        return lookup(rows, table, on, match_nulls=match_nulls)
+    keys = key_list(on)
+    salt = F.when(F.xxhash64(*keys).isin(*hot), F.pmod(F.xxhash64(*table.columns), F.lit(_SALTS)))
+    salted = (table if match_nulls else table.dropna(subset=keys)).withColumn("_salt", salt)
+    # At most one row for each hot key and salt.
+    salts = F.broadcast(salted.where(F.isnotnull("_salt")).select(*keys, "_salt").distinct())
+    return lookup(lookup(rows, salts, keys), salted, [*keys, "_salt"]).drop("_salt")

@@ -1,5 +1,7 @@
 """From settled payments to costed order lines, and from those to the ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from stallbook.functions.money import DEDUCTIONS, goods_cost, total
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
 from stallbook.operators.joins import lookup
-from stallbook.operators.repeats import newest
-from stallbook.schemas import LEDGER, MONEY, SALES, conform
+from stallbook.operators.repeats import drop_key, newest
+from stallbook.schemas import LEDGER, MONEY, SALES
 from stallbook.settings import DEFAULTS, Settings
 
 # Payments that agree in all of these pay for the same order line.
@@ -45,15 +47,17 @@ def bookable(settled: DataFrame, operations: DataFrame, settings: Settings = DEF
     return settled.where(~is_failed(settings)).unionByName(refunds.selectExpr(*settled.columns))
 
 
-def reported_units(sales_report: DataFrame) -> DataFrame:
-    """The units and channel of each sale whose newest report shows any units."""
-    return newest(sales_report, "sale_no").where(F.col("units") != 0).select("sale_no", "units", "channel")
+def reported_units(sales_report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The units and channel of each sale whose newest report, for each value of `within`, shows any units."""
+    current = newest(sales_report, ["sale_no", *within])
+    return current.where(F.col("units") != 0).select("sale_no", "units", "channel", *within)
 
 
 def units_by_order(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``quantity`` and ``marketplace`` as reported for the order. An unreported order has quantity 0."""
     orders = units.withColumnsRenamed({"sale_no": "order_id", "units": "quantity", "channel": "marketplace"})
-    return lookup(payments, orders, "order_id", match_nulls=settings.match_null_keys).fillna({"quantity": 0})
+    keys = ["order_id", *drop_key(payments)]
+    return lookup(payments, orders, keys, match_nulls=settings.match_null_keys).fillna({"quantity": 0})
 
 
 def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -65,7 +69,7 @@ def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DE
         "marketplace": F.when(unreported, F.col("channel")).otherwise(F.col("marketplace")),
     }
     return (
-        lookup(payments, packs, "pack_id", match_nulls=settings.match_null_keys)
+        lookup(payments, packs, ["pack_id", *drop_key(payments)], match_nulls=settings.match_null_keys)
         .withColumns(from_pack)
         .drop("units", "channel")
         .fillna({"quantity": 0, "marketplace": settings.default_channel})
@@ -86,12 +90,12 @@ def neutralize_refunds(payments: DataFrame) -> DataFrame:
 
 def with_units(payments: DataFrame, sales_report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Bookable payments with their units and channel, by order or else by pack, and with refunds neutralised."""
-    units = reported_units(sales_report)
+    units = reported_units(sales_report, drop_key(payments))
     return (
         payments.transform(units_by_order, units, settings)
         .transform(units_by_pack, units, settings)
         .transform(neutralize_refunds)
-        .selectExpr(*[name for name in SALES.names if name != "product_cost"])
+        .selectExpr(*[name for name in SALES.names if name != "product_cost"], *drop_key(payments))
     )
 
 
@@ -103,7 +107,7 @@ def group_into_lines(payments: DataFrame) -> DataFrame:
     """
     listed = ("operation_id", "payment_type")
     entry = F.struct(*CHRONOLOGICAL, *[F.coalesce(name, F.lit("")).alias(name) for name in listed])
-    lines = payments.groupBy(*LINE_KEY).agg(
+    lines = payments.groupBy(*LINE_KEY, *drop_key(payments)).agg(
         *[F.max(name).alias(name) for name in CHRONOLOGICAL],
         *[total(name, MONEY).alias(name) for name in PAYMENT_AMOUNTS],
         F.avg("quantity").alias("quantity"),
@@ -113,12 +117,19 @@ def group_into_lines(payments: DataFrame) -> DataFrame:
 
 
 def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce ``item_id`` to the listing id and add ``product_cost``, once for each cost that the listing has."""
-    listed = lines.withColumn("item_id", listing_id("item_id", settings))
-    unit_costs = costs.select(F.col("listing_id").alias("item_id"), "unit_cost")
+    """Reduce ``item_id`` to the listing id and add ``product_cost``, once for each cost that the listing has.
+
+    `costs` is one cost sheet, or several if each line names its own in a column ``snapshot_date``.
+    """
+    keys = [name for name in ("item_id", "snapshot_date") if name in lines.columns]
+    unit_costs = costs.withColumnRenamed("listing_id", "item_id").select(*keys, "unit_cost")
     cost = F.when(F.col("date_created") >= settings.cost_start, goods_cost(F.col("quantity"), F.col("unit_cost")))
-    costed = lookup(listed, unit_costs, "item_id", match_nulls=settings.match_null_keys)
-    return conform(costed.withColumn("product_cost", cost), SALES)
+    return (
+        lines.withColumn("item_id", listing_id("item_id", settings))
+        .transform(lookup, unit_costs, keys, match_nulls=settings.match_null_keys)
+        .withColumn("product_cost", cost)
+        .selectExpr(*SALES.names, *drop_key(lines))
+    )
 
 
 def unpivot_amounts(lines: DataFrame) -> DataFrame:

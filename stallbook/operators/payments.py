@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import deductions, or_zero
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
-from stallbook.operators.joins import join_facts, lookup
-from stallbook.operators.repeats import distinct_reported
-from stallbook.schemas import CANCELLED, MONEY, conform
+from stallbook.operators.joins import hot_keys, lookup, salted_lookup
+from stallbook.operators.repeats import distinct_reported, drop_key
+from stallbook.schemas import CANCELLED, MONEY, TEXT
 from stallbook.settings import DEFAULTS, Settings
 
 SETTLED_COLUMNS = [name for name in CANCELLED.names if name != "source_id"]
@@ -27,22 +27,32 @@ def attach_settlement(operations: DataFrame, settlement: DataFrame, settings: Se
     The operation's own amount becomes ``sale_amount``, and the settled one ``transaction_amount``. Refunded
     operations are not settled: they pass through with their own amount and no pack.
     """
-    movements = distinct_reported(settlement).select(
-        F.col("source_id").alias("operation_id"),
-        "transaction_amount",
+    drop = drop_key(operations)
+    keys = ["operation_id", "settles", *drop]
+    exported = settlement.withColumnRenamed("source_id", "operation_id").withColumn("settles", F.lit(True))
+    movements = distinct_reported(exported, drop).select(
+        *keys,
+        F.col("transaction_amount").alias("settled_amount"),
         (-F.col("taxes_amount")).alias("taxes_amount"),
         (-F.col("mkp_fee_amount")).alias("settled_fee"),
         "pack_id",
     )
-    refunds, others = split(operations, is_refunded())
-    others = others.withColumnRenamed("transaction_amount", "sale_amount")
-    settled = join_facts(others, movements, "operation_id", settings.match_null_keys)
-    return settled.unionByName(refunds, allowMissingColumns=True)
+    own_amount = F.col("transaction_amount")
+    amounts = {
+        "sale_amount": F.when(F.col("settles"), own_amount),
+        "transaction_amount": F.when(F.col("settles"), F.col("settled_amount")).otherwise(own_amount),
+    }
+    return (
+        operations.withColumn("settles", ~is_refunded())
+        .transform(salted_lookup, movements, keys, hot_keys(exported, keys), settings.match_null_keys)
+        .withColumns(amounts)
+        .drop("settles", "settled_amount")
+    )
 
 
 def payments_per_checkout(payments: DataFrame) -> DataFrame:
     """The number of rows of each checkout, as ``payments``."""
-    return payments.groupBy("external_reference").agg(F.count("*").alias("payments"))
+    return payments.groupBy("external_reference", *drop_key(payments)).agg(F.count("*").alias("payments"))
 
 
 def allocate_shipping(operations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,15 +61,14 @@ def allocate_shipping(operations: DataFrame, settings: Settings = DEFAULTS) -> D
     A payment appears once for each shipment of its checkout, and keeps its own shipping cost if there is none.
     Rows without a reference are not known to be one checkout, so each of them bears a whole shipment.
     """
+    checkout = ["external_reference", *drop_key(operations)]
     shipments, payments = split(operations, is_shipping())
     sharers = F.when(F.isnull("external_reference"), 1).otherwise(F.col("payments"))
-    shares = lookup(shipments, payments_per_checkout(payments), "external_reference", "inner").select(
-        "external_reference",
-        (F.col("shipping_cost") / sharers).cast(MONEY).alias("share"),
-        F.lit(True).alias("shipped"),
+    shares = lookup(shipments, payments_per_checkout(payments), checkout, "inner").select(
+        *checkout, (F.col("shipping_cost") / sharers).cast(MONEY).alias("share"), F.lit(True).alias("shipped")
     )
     return (
-        lookup(payments, shares, "external_reference", match_nulls=settings.match_null_keys)
+        lookup(payments, shares, checkout, match_nulls=settings.match_null_keys)
         .withColumn("shipping_cost", F.when(F.col("shipped"), F.col("share")).otherwise(F.col("shipping_cost")))
         .withColumnRenamed("shipping_cost", "shipping_cost_by_seller")
         .drop("share", "shipped")
@@ -107,10 +116,11 @@ def settle(operations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .transform(derive_customer_shipping)
         .transform(recompute_net)
         .transform(backfill_gross)
-        .selectExpr(*SETTLED_COLUMNS)
+        .selectExpr(*SETTLED_COLUMNS, *drop_key(operations))
     )
 
 
 def failed(settled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The settled payments that did not go through, as rows of the cancelled table."""
-    return conform(settled.where(is_failed(settings)).withColumn("source_id", F.lit(None)), CANCELLED)
+    failures = settled.where(is_failed(settings)).withColumn("source_id", F.lit(None).cast(TEXT))
+    return failures.selectExpr(*CANCELLED.names, *drop_key(settled))

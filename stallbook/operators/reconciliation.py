@@ -1,9 +1,9 @@
-"""The whole reconciliation of one drop, from its exports to order lines and failed payments."""
+"""The whole reconciliation, from exports to order lines and failed payments."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
@@ -13,22 +13,21 @@ from stallbook.sources.scratch import Scratch
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The operations of a drop, matched with its settlement, and the tables that follow from them."""
+    """Operations that are matched with their settlement, and the tables that follow from them.
+
+    Activities that have a ``drop_date`` keep it, and are looked up only in the exports of that same drop. Without
+    it, all exports count as one drop.
+    """
 
     operations: DataFrame
     settings: Settings = DEFAULTS
 
     @classmethod
     def of(
-        cls,
-        activities: DataFrame,
-        rejects: DataFrame,
-        settlement: DataFrame,
-        scratch: Scratch,
-        settings: Settings = DEFAULTS,
+        cls, activities: DataFrame, settlement: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
     ) -> "Reconciliation":
-        """Match the exports. Shipments, payments, refunds and failures all start from this, so it is done once."""
-        matched = payments.attach_settlement(normalize(activities, rejects), settlement, settings)
+        """Match sound exports. Shipments, payments, refunds and failures all start from this, so it is done once."""
+        matched = payments.attach_settlement(normalize(activities), settlement, settings)
         return cls(scratch.materialize(matched), settings)
 
     @cached_property
@@ -48,7 +47,9 @@ class Reconciliation:
         """The bookable payments with their units and channel."""
         return order_lines.with_units(self.bookable(), sales_report, self.settings)
 
-    def lines(self, sales_report: DataFrame, cost_sheet: DataFrame) -> DataFrame:
-        """The rows for the sales table."""
+    def lines(self, sales_report: DataFrame, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
+        """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""
         grouped = order_lines.group_into_lines(self.with_units(sales_report))
-        return order_lines.cost_lines(grouped, cost_sheet, self.settings)
+        if cost_date is not None:
+            grouped = grouped.withColumn("snapshot_date", cost_date)
+        return order_lines.cost_lines(grouped, costs, self.settings)

@@ -13,19 +13,24 @@ ORIGIN_COLUMNS = ("row_no", "source_file", "file_date", "drop_date")
 EXPORT_ORDER = ("file_date", "source_file", "row_no")
 
 
+def drop_key(rows: DataFrame) -> list[str]:
+    """``drop_date``, if the rows have it. Such rows belong to separate drops, and meet only rows of their own."""
+    return ["drop_date"] if "drop_date" in rows.columns else []
+
+
 def reported_columns(rows: DataFrame) -> list[str]:
     """All columns but those about a row's origin."""
     return [name for name in rows.columns if name not in ORIGIN_COLUMNS]
 
 
-def distinct_reported(rows: DataFrame) -> DataFrame:
-    """What the exports report, each row once however many of them repeat it."""
-    return rows.drop(*ORIGIN_COLUMNS).distinct()
+def distinct_reported(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """What the exports report, each row once however many of them repeat it, or once for each value of `within`."""
+    return rows.selectExpr(*reported_columns(rows), *within).distinct()
 
 
-def merge_repeats(rows: DataFrame) -> DataFrame:
+def merge_repeats(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Like `distinct_reported`, with the date of the last export that showed the row."""
-    return rows.groupBy(*reported_columns(rows)).agg(F.max("file_date").alias("file_date"))
+    return rows.groupBy(*reported_columns(rows), *within).agg(F.max("file_date").alias("file_date"))
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int) -> DataFrame:

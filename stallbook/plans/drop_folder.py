@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.activities import not_yet_booked
+from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.inventory import replenishment
 from stallbook.operators.reconciliation import Reconciliation
 from stallbook.plans.ingestion import archive_table
-from stallbook.schemas import INVENTORY, REJECTS, SALES, no_rows
+from stallbook.schemas import INVENTORY, SALES, no_rows
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
 from stallbook.sources.books import Books
@@ -32,7 +32,7 @@ def load_deliveries(books: Books, deliveries: DataFrame, settings: Settings = DE
     added, used = no_rows(spark, SALES), []
     with Scratch(spark) as scratch:
         exports = Exports(deliveries, scratch, settings=settings, consumed=archive.read(), sales=books.sales())
-        books.rejects.append(rejected(exports.verdicts), "drop-folder")
+        books.reject(rejected(exports.verdicts), "drop-folder")
         fingerprints = _fingerprints(exports)
         # The same payment exports give the same id, so a retry finds the load that it is to complete.
         load_id = f"files-{fingerprints.get(feeds.ACTIVITIES.name)}"
@@ -85,7 +85,7 @@ def _missing(needed: Sequence[feeds.Feed], fingerprints: dict[str, str]) -> list
 
 def _post_sales(books: Books, exports: Exports, load_id: str, scratch: Scratch, settings: Settings) -> None:
     new = not_yet_booked(exports.rows(feeds.ACTIVITIES), books.sales(), settings)
-    drop = Reconciliation.of(new, no_rows(books.spark, REJECTS), exports.rows(feeds.SETTLEMENT), scratch, settings)
+    drop = Reconciliation.of(new, exports.rows(feeds.SETTLEMENT), scratch, settings)
     lines = drop.lines(exports.rows(feeds.SALES_REPORT), exports.snapshot(feeds.LISTING_COSTS))
     books.post(load_id, lines, drop.failed())
 

@@ -2,17 +2,21 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import total
-from stallbook.operators.activities import misdated_exports, not_yet_booked
-from stallbook.operators.calendar import latest_snapshot
+from stallbook.operators.activities import misdated_exports, without_exports
+from stallbook.operators.calendar import distinct_dates, latest_snapshot
+from stallbook.operators.checkouts import new_in_turn, not_yet_booked, rejects_in_turn
 from stallbook.operators.inventory import replenishment
 from stallbook.operators.reconciliation import Reconciliation
+from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
@@ -23,68 +27,92 @@ log = logging.getLogger(__name__)
 _DATED_FEEDS = ("activities", "settlement", "sales_report")
 
 
-def book_exports(
+def load_drops(
     books: Books,
-    load_id: str,
     activities: DataFrame,
-    settlement: DataFrame,
-    sales_report: DataFrame,
-    cost_sheet: DataFrame,
-    drop_date: date | None = None,
+    inputs: Inputs,
+    is_pending: Callable[[date], bool],
     settings: Settings = DEFAULTS,
+    label: str = "drops",
+    post_each_drop: bool = False,
 ) -> None:
-    """Reconcile the checkouts that the books do not have yet, and post them as one load.
+    """Book the new checkouts of all pending drops, as if the drops were applied one by one in date order.
 
-    A malformed timestamp rejects its export only if it stands in one of those checkouts.
+    A drop's lookups see only its own exports and the cost sheet in force on its day, so it is skipped if it lacks
+    one of them. However many drops are waiting, the exports and the sales table are gone through once. The results
+    are posted as one load, or with `post_each_drop` as one for each drop; `label` begins the ids of these loads.
     """
-    new = not_yet_booked(activities, books.sales(), settings)
-    rejects = books.rejects.append(misdated_exports(new), load_id).read_batch(load_id)
+    cost_dates = _ready_drops(books, activities, inputs, is_pending)
+    if not cost_dates:
+        return
+    days = sorted(cost_dates)
+    pending = F.col("drop_date").isin(days)
+    activities, sales = activities.where(pending), books.sales()
+    cost_date = F.map_from_arrays(F.lit(days), F.lit([cost_dates[day] for day in days]))[F.col("drop_date")]
+    costs = inputs.listing_costs.where(F.col("snapshot_date").isin(set(cost_dates.values())))
+
     with Scratch(books.spark) as scratch:
-        drop = Reconciliation.of(new, rejects, settlement, scratch, settings)
-        books.post(load_id, drop.lines(sales_report, cost_sheet), drop.failed(), drop_date)
-
-
-class Drops:
-    """Stacked exports, seen as one drop for each ``drop_date``, with the cost sheet in force on that day."""
-
-    def __init__(self, activities: DataFrame, settlement: DataFrame, sales_report: DataFrame, listing_costs: DataFrame):
-        self._feeds = dict(zip(_DATED_FEEDS, (activities, settlement, sales_report)))
-        self._costs = listing_costs
-        dated = [rows.select(F.lit(feed), "drop_date") for feed, rows in self._feeds.items()]
-        dated.append(listing_costs.select(F.lit("listing_costs"), "snapshot_date"))
-        self._dates: dict[str, set[date]] = defaultdict(set)
-        # At most four rows per calendar day.
-        for feed, day in reduce(DataFrame.union, dated).distinct().collect():
-            self._dates[feed].add(day)
-
-    def dates(self, *feeds: str) -> list[date]:
-        """The dates on which the named feeds, or else any feed, had a drop, in order."""
-        return sorted(set().union(*(self._dates[feed] for feed in feeds or _DATED_FEEDS)))
-
-    def load(self, day: date, books: Books, load_id: str, settings: Settings = DEFAULTS) -> None:
-        """Book the new checkouts of one drop. Its lookups see no other drop, so it is skipped if it lacks a feed."""
-        cost_date = max((known for known in self._dates["listing_costs"] if known <= day), default=None)
-        missing = [feed for feed in _DATED_FEEDS if day not in self._dates[feed]]
-        if cost_date is None:
-            missing.append("listing_costs")
-        if missing:
-            books.report_skip(day.isoformat(), missing, day)
+        rejects = rejects_in_turn(activities, sales, scratch, settings)
+        new = new_in_turn(without_exports(activities, rejects), sales, settings)
+        drops, _ = side_by_side(
+            books.spark,
+            lambda: Reconciliation.of(new, inputs.settlement.where(pending), scratch, settings),
+            lambda: books.reject(rejects, f"{label}-{days[0]}"),
+        )
+        lines, failed = drops.lines(inputs.sales_report.where(pending), costs, cost_date), drops.failed()
+        if not post_each_drop:
+            books.post(f"{label}-{days[0]}", lines, failed, days)
             return
-
-        activities, settlement, report = (rows.where(F.col("drop_date") == day) for rows in self._feeds.values())
-        cost_sheet = self._costs.where(F.col("snapshot_date") == cost_date)
-        book_exports(books, load_id, activities, settlement, report, cost_sheet, day, settings)
+        lines, failed = (scratch.materialize(rows, partition_by="drop_date") for rows in (lines, failed))
+        for day in days:
+            of_day = F.col("drop_date") == day
+            books.post(f"{label}-{day}", lines.where(of_day), failed.where(of_day), [day])
+
+
+def _ready_drops(
+    books: Books, activities: DataFrame, inputs: Inputs, is_pending: Callable[[date], bool]
+) -> dict[date, date]:
+    """The pending drops that have all their feeds, each with the date of its cost sheet. The others are reported."""
+    dated = [
+        activities.select(F.lit("activities"), "drop_date"),
+        inputs.settlement.select(F.lit("settlement"), "drop_date"),
+        inputs.sales_report.select(F.lit("sales_report"), "drop_date"),
+        inputs.listing_costs.select(F.lit("listing_costs"), "snapshot_date"),
+    ]
+    dates: dict[str, set[date]] = defaultdict(set)
+    # At most four rows per calendar day.
+    for feed, day in reduce(DataFrame.union, dated).distinct().collect():
+        dates[feed].add(day)
+
+    ready = {}
+    for day in sorted({day for feed in _DATED_FEEDS for day in dates[feed] if is_pending(day)}):
+        cost_date = max((known for known in dates["listing_costs"] if known <= day), default=None)
+        missing = [feed for feed in _DATED_FEEDS if day not in dates[feed]] + ([] if cost_date else ["listing_costs"])
+        if missing:
+            books.report_skip(day.isoformat(), missing, [day])
+        else:
+            ready[day] = cost_date
+    return ready
 
 
-def load_pending_drops(books: Books, inputs: Inputs, settings: Settings = DEFAULTS) -> None:
-    """Load, in date order, every drop that the books do not have yet."""
+def load_pending_drops(
+    books: Books, inputs: Inputs, settings: Settings = DEFAULTS, post_each_drop: bool = False
+) -> None:
+    """Load every drop that the books do not have yet."""
+    consumed = set(distinct_dates(books.loads.read(), "drop_date"))
     books.open_with(inputs.sales_history)
-    drops = Drops(inputs.activities, inputs.settlement, inputs.sales_report, inputs.listing_costs)
-    # A stream adds the number of its micro-batch to the date, after a full stop.
-    loaded = {load_id.partition(".")[0] for load_id in books.finished_loads()}
-    for day in drops.dates():
-        if day.isoformat() not in loaded:
-            drops.load(day, books, day.isoformat(), settings)
+    load_drops(books, inputs.activities, inputs, lambda day: day not in consumed, settings, post_each_drop=post_each_drop)
+
+
+def load_as_one_drop(books: Books, inputs: Inputs, load_id: str, settings: Settings = DEFAULTS) -> None:
+    """Book the new checkouts of all exports together, so that a payment also finds a settlement of a later drop."""
+    if load_id in books.finished_loads():
+        return
+    new = not_yet_booked(inputs.activities.drop("drop_date"), books.sales(), settings)
+    rejects = books.reject(misdated_exports(new), load_id)
+    with Scratch(books.spark) as scratch:
+        drop = Reconciliation.of(without_exports(new, rejects), inputs.settlement, scratch, settings)
+        books.post(load_id, drop.lines(inputs.sales_report, latest_snapshot(inputs.listing_costs)), drop.failed())
 
 
 def update_books(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> Books:
@@ -120,19 +148,24 @@ class LoadInterrupted(Exception):
 def incremental_run_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, stop_after: str = "sales"
 ) -> DataFrame:
-    """A recovery drill: stop a load between two table writes, start again, and total what each drop added."""
+    """A recovery drill: stop a load between two table writes, start again, and total what each drop added.
+
+    The stop comes when the second drop has written to the table `stop_after`, so that one drop is finished, one is
+    half written and the rest are still to come.
+    """
+    writes = count(1)
 
     def stop(table: str) -> None:
-        if table == stop_after:
+        if table == stop_after and next(writes) == 2:
             raise LoadInterrupted(table)
 
-    folder = output_folder(spark, output)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     try:
-        load_pending_drops(Books(spark, folder, after_write=stop), Inputs(spark, data_dir))
+        load_pending_drops(Books(spark, folder, after_write=stop), inputs, post_each_drop=True)
     except LoadInterrupted:
         log.info("Stopped after writing to %s; starting again from the stored tables", stop_after)
     books = Books(spark, folder)
-    load_pending_drops(books, Inputs(spark, data_dir))
+    load_pending_drops(books, inputs, post_each_drop=True)
     return load_totals(books)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators.activities import misdated_exports, normalize
+from stallbook.operators.activities import misdated_exports, normalize, without_exports
 from stallbook.operators.calendar import latest_snapshot
 from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.operators.reconciliation import Reconciliation
@@ -19,15 +19,17 @@ _BATCH = "all-exports"
 def reconcile_all(inputs: Inputs, settings: Settings = DEFAULTS, scratch: Scratch | None = None) -> Reconciliation:
     """Match all sound payment exports with all settlement exports."""
     scratch = scratch or Scratch(inputs.spark)
-    rejects = scratch.materialize(misdated_exports(inputs.activities))
-    return Reconciliation.of(inputs.activities, rejects, inputs.settlement, scratch, settings)
+    activities = inputs.activities.drop("drop_date")
+    sound = without_exports(activities, scratch.materialize(misdated_exports(activities)))
+    return Reconciliation.of(sound, inputs.settlement, scratch, settings)
 
 
 def activities_normalized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One typed row for each distinct state of an operation. Misdated exports go to a rejects table."""
-    activities = Inputs(spark, data_dir).activities
+    activities = Inputs(spark, data_dir).activities.drop("drop_date")
     rejects = Table(spark, f"{output_folder(spark, output)}/rejects", REJECTS)
-    return normalize(activities, rejects.append(misdated_exports(activities), _BATCH).read_batch(_BATCH))
+    rejects.append(misdated_exports(activities), _BATCH)
+    return normalize(without_exports(activities, rejects.read_batch(_BATCH)))
 
 
 def payments_settled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

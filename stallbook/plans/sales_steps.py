@@ -8,9 +8,10 @@ from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.functions.text import listing_id
 from stallbook.operators import activities, order_lines, payments
 from stallbook.operators.calendar import latest_snapshot
+from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.joins import matching
 from stallbook.operators.repeats import merge_repeats, newest
-from stallbook.plans.incremental import book_exports
+from stallbook.plans.incremental import load_as_one_drop
 from stallbook.plans.reconciliation import activities_normalized, payments_settled, payments_with_units, reconcile_all
 from stallbook.schemas import SALES, conform
 from stallbook.sources.books import Books
@@ -28,7 +29,7 @@ _LOAD_ID = "all-exports"
 def unbooked_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows whose checkout is not in the sales history."""
     inputs = Inputs(spark, data_dir)
-    return activities.not_yet_booked(inputs.activities, inputs.sales_history)
+    return not_yet_booked(inputs.activities, inputs.sales_history)
 
 
 def dated_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +212,7 @@ def history_as_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def _loaded_books(spark: SparkSession, data_dir: str, output: str | None) -> Books:
     inputs = Inputs(spark, data_dir)
     books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
-    if _LOAD_ID not in books.finished_loads():
-        cost_sheet = latest_snapshot(inputs.listing_costs)
-        book_exports(books, _LOAD_ID, inputs.activities, inputs.settlement, inputs.sales_report, cost_sheet)
+    load_as_one_drop(books, inputs, _LOAD_ID)
     return books
 
 

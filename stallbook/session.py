@@ -13,6 +13,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep all cores busy on a small drop. Large shuffles are sized by the advisory partition size instead.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load generates more classes than the default cache holds, so the next load would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds per-session artifacts, and looking for them slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -37,8 +37,8 @@ class Books:
         self._ledger = Table(spark, f"{folder}/ledger", columns(schemas.LEDGER, drop_date=DAY), "file_date")
         self._cancelled = Table(spark, f"{folder}/cancelled", columns(schemas.CANCELLED, drop_date=DAY), "file_date")
         self._skips = Table(spark, f"{folder}/skipped", columns(_LOADS, missing_feeds=TEXT))
+        self._rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self.inventory = Table(spark, f"{folder}/inventory", schemas.INVENTORY)
-        self.rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self.loads = Table(spark, f"{folder}/loads", _LOADS)
         for table in (self._sales, self._ledger, self._cancelled, self.inventory):
             table.verify()
@@ -61,7 +61,12 @@ class Books:
 
     def skipped(self) -> DataFrame:
         """The drops that are still waiting for a feed."""
-        return self._skips.read(self._skips.batches() - self.finished_loads())
+        unfinished = self._skips.read(self._skips.batches() - self.finished_loads())
+        return unfinished.join(self.loads.read(), "drop_date", "left_anti")
+
+    def rejects(self) -> DataFrame:
+        """The files that were set aside, and why."""
+        return self._rejects.read().distinct()
 
     def finished_loads(self) -> set[str]:
         """The ids of the loads that made all their writes."""
@@ -71,15 +76,15 @@ class Books:
         """Start the sales table with order lines that were booked elsewhere, unless that was done before."""
         if HISTORY_LOAD not in self.finished_loads():
             schemas.require_schema(history, schemas.SALES, "The sales history")
-            self._sales.append(_filed(history.hint("rebalance", "file_date"), None), HISTORY_LOAD)
-            self.loads.append(self._log_entry(HISTORY_LOAD, None), HISTORY_LOAD)
+            self._sales.append(_filed(history.hint("rebalance", "file_date")), HISTORY_LOAD)
+            self.loads.append(self._log_entries(HISTORY_LOAD), HISTORY_LOAD)
         return self
 
-    def post(self, load_id: str, lines: DataFrame, failed: DataFrame, drop_date: date | None = None) -> None:
+    def post(self, load_id: str, lines: DataFrame, failed: DataFrame, drop_dates: Sequence[date] = ()) -> None:
         """Append order lines, their ledger rows and the failed payments, and then enter the load as finished."""
 
         def append(name: str, table: Table, rows: DataFrame) -> None:
-            table.append(_filed(rows, drop_date), load_id)
+            table.append(_filed(rows), load_id)
             if self._after_write:
                 self._after_write(name)
 
@@ -88,13 +93,17 @@ class Books:
             append("ledger", self._ledger, ledger_entries(self.sales_added_by(load_id)))
 
         side_by_side(self.spark, book_lines, lambda: append("cancelled", self._cancelled, failed))
-        self.loads.append(self._log_entry(load_id, drop_date), load_id)
+        self.loads.append(self._log_entries(load_id, drop_dates), load_id)
         log.info("Loaded %s", load_id)
 
-    def report_skip(self, load_id: str, missing_feeds: Sequence[str], drop_date: date | None = None) -> None:
+    def reject(self, files: DataFrame, batch: str) -> DataFrame:
+        """Record rejected files, in place of those recorded under the same name, and read them back."""
+        return self._rejects.append(files, batch).read_batch(batch)
+
+    def report_skip(self, load_id: str, missing_feeds: Sequence[str], drop_dates: Sequence[date] = ()) -> None:
         """Record that a drop was left for later because it lacks some feeds."""
         missing = ",".join(missing_feeds)
-        self._skips.append(self._log_entry(load_id, drop_date).withColumn("missing_feeds", F.lit(missing)), load_id)
+        self._skips.append(self._log_entries(load_id, drop_dates).withColumn("missing_feeds", F.lit(missing)), load_id)
         log.warning("Skipped %s, which lacks %s", load_id, missing)
 
     def amend_sales(self, lines: DataFrame, changed: Column) -> None:
@@ -109,10 +118,12 @@ class Books:
         by_date = lines.hint("rebalance", "file_date")
         self._ledger.replace(ledger_entries(by_date).sortWithinPartitions(*CHRONOLOGICAL))
 
-    def _log_entry(self, load_id: str, drop_date: date | None) -> DataFrame:
-        entry = self.spark.range(1, numPartitions=1).select(F.lit(load_id), F.lit(drop_date), F.current_timestamp())
-        return entry.toDF(*_LOADS.names)
+    def _log_entries(self, load_id: str, drop_dates: Sequence[date] = ()) -> DataFrame:
+        drop_date = F.explode_outer(F.lit(list(drop_dates)))
+        entries = self.spark.range(1, numPartitions=1).select(F.lit(load_id), drop_date, F.current_timestamp())
+        return entries.toDF(*_LOADS.names)
 
 
-def _filed(rows: DataFrame, drop_date: date | None) -> DataFrame:
-    return rows.withColumn("drop_date", F.lit(drop_date).cast(DAY)).sortWithinPartitions(*CHRONOLOGICAL)
+def _filed(rows: DataFrame) -> DataFrame:
+    dated = rows if "drop_date" in rows.columns else rows.withColumn("drop_date", F.lit(None))
+    return dated.sortWithinPartitions(*CHRONOLOGICAL)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_key, is_malformed_moment
 from stallbook.functions.text import typed
-from stallbook.operators.activities import misdated_exports, not_yet_booked
+from stallbook.operators.activities import misdated_exports
 from stallbook.operators.calendar import distinct_dates
+from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.joins import lookup, unmatched
 from stallbook.operators.repeats import newest
 from stallbook.schemas import DELIVERIES, REJECTS, TEXT, columns

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from stallbook.functions.money import total
-from stallbook.functions.status import is_failed, is_refunded, is_shipping
-from stallbook.operators.activities import not_yet_booked
-from stallbook.operators.joins import lookup
-from stallbook.plans.incremental import Drops
+from stallbook.operators.calendar import distinct_dates
+from stallbook.operators.checkouts import books_checkout, new_in_turn
+from stallbook.plans.incremental import load_drops
 from stallbook.plans.ingestion import raw_table
 from stallbook.schemas import DAY, INSTANT, MONEY, REJECTS, TEXT, WHOLE, columns
 from stallbook.settings import DEFAULTS, Settings
@@ -71,18 +70,20 @@ def stream_drop_folder(spark: SparkSession, data_dir: str, output: str | None =
 def load_arriving_drops(
     activities: DataFrame, data_dir: str, books: Books, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
-    """Book each drop as its payment exports arrive. Its other feeds must lie in `data_dir` by then."""
+    """Book each drop as its payment exports arrive.
+
+    Its other feeds must lie in `data_dir` by then; otherwise it is reported as skipped, and left to a batch run.
+    An export that arrives after the rest of its drop is still loaded.
+    """
 
     def store(batch: DataFrame, number: int) -> None:
-        inputs = Inputs(books.spark, data_dir)
+        label, load_id = f"stream{number}", F.col("load_id")
+        by_this_batch_or_a_batch_run = load_id.startswith(f"{label}-") | ~load_id.startswith("stream")
+        done = distinct_dates(books.loads.read().where(by_this_batch_or_a_batch_run), "drop_date")
         with Scratch(books.spark) as scratch:
-            arrived = scratch.materialize(batch, partition_by="drop_date")
-            drops = Drops(arrived, inputs.settlement, inputs.sales_report, inputs.listing_costs)
-            for day in drops.dates("activities"):
-                # With the batch number in its id, an export that arrives after the rest of its drop still loads.
-                load_id = f"{day}.{number}"
-                if not {load_id, day.isoformat()} & books.finished_loads():
-                    drops.load(day, books, load_id, settings)
+            arrived = scratch.materialize(batch)
+            pending = set(distinct_dates(arrived, "drop_date")) - set(done)
+            load_drops(books, arrived, Inputs(books.spark, data_dir), lambda day: day in pending, settings, label)
 
     return start(activities, f"{books.folder}/checkpoints/sales", store, every)
 
@@ -110,17 +111,13 @@ def pass_new_checkouts(
     """
     spark = activities.sparkSession
     passed = _passed_rows(spark, folder)
-    books_checkout = F.isnotnull("date_created") & ~is_failed(settings) & (~is_shipping() | is_refunded())
 
     def store(batch: DataFrame, number: int) -> None:
         earlier = passed.read(passed.batches() - {str(number)}).where("books_checkout")
         booked = sales.select("external_reference").union(earlier.select("external_reference"))
-        bookings = batch.where("books_checkout").groupBy("external_reference").agg(F.min("drop_date").alias("booked_on"))
-        rows = lookup(batch, bookings, "external_reference", match_nulls=settings.match_null_keys)
-        rows = rows.where(F.isnull("booked_on") | (F.col("drop_date") <= F.col("booked_on")))
-        passed.append(not_yet_booked(rows, booked, settings), str(number))
+        passed.append(new_in_turn(batch, booked, settings), str(number))
 
-    marked = activities.withColumn("books_checkout", books_checkout).select(*_PASSED_ROWS.names)
+    marked = activities.withColumn("books_checkout", books_checkout(settings)).select(*_PASSED_ROWS.names)
     return start(marked, f"{folder}/checkpoints/new_activities", store, every)
 
 

@@ -18,11 +18,12 @@ from stallbook.plans import (
     sales_steps,
     stock_steps,
     stocking,
+    tabulation,
     trading,
 )
 from stallbook.streaming import alerts, loads, payments, sessions
 
-_BATCH = (reconciliation, incremental, drop_folder, ingestion, maintenance)
+_BATCH = (reconciliation, incremental, drop_folder, ingestion, tabulation, maintenance)
 _REPORTS = (audits, trading, stocking, associations, estimation)
 _STREAMS = (loads, payments, sessions, alerts)
 _STEPS = (file_steps, sales_steps, stock_steps)

@@ -41,7 +41,7 @@ def time_of_day(zoneless: Column) -> Column:
 
 def epoch_seconds(zoneless: Column) -> Column:
     """Seconds since 1970 of a zoneless timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), zoneless)
+    return (zoneless - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

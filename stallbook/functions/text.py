@@ -1,13 +1,17 @@
 """Identifiers and hand-typed cells."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from stallbook.schemas import WHOLE
+from stallbook.schemas import DAY, WHOLE
 from stallbook.settings import DEFAULTS, Settings
 
 _DIGEST_LENGTH = 64
+# Spreadsheets store a date as the number of days since this one.
+_SPREADSHEET_EPOCH = date(1899, 12, 30)
 
 
 def listing_id(item_id: Column | str, settings: Settings = DEFAULTS) -> Column:
@@ -35,4 +39,7 @@ def typed(cell: Column, data_type: DataType) -> Column:
     if data_type == WHOLE:
         number = cell.try_cast(DecimalType(38, 18))
         return F.when(number == F.floor(number), number.try_cast(WHOLE))
+    if data_type == DAY:
+        serial = F.date_add(F.lit(_SPREADSHEET_EPOCH), cell.try_cast("double").try_cast("int"))
+        return F.coalesce(serial, cell.try_cast(DAY))
     return cell.try_cast(data_type)

@@ -7,11 +7,10 @@ from stallbook import schemas
 from stallbook.operators import corrections, runs
 from stallbook.operators.activities import current_operations
 from stallbook.operators.calendar import distinct_dates, latest_snapshot
-from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.operators.repeats import newest
 from stallbook.schemas import DAY, MONEY, TEXT, WHOLE, columns
 from stallbook.settings import DEFAULTS, Settings
-from stallbook.sources.books import Books
+from stallbook.sources.books import Books, rebuild_ledger
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import materialize, output_folder
 from stallbook.sources.tables import MergedTable, Table
@@ -82,7 +81,5 @@ def product_cost_backfill(
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the ledger table by one rebuilt from the sales history, after a loss or a correction."""
-    # The lines are shuffled before they multiply into ledger rows.
-    lines = Inputs(spark, data_dir).sales_history.hint("rebalance", "file_date")
     table = Table(spark, f"{output_folder(spark, output)}/ledger", schemas.LEDGER, "file_date")
-    return table.replace(ledger_entries(lines).sortWithinPartitions(*CHRONOLOGICAL)).read()
+    return rebuild_ledger(table, Inputs(spark, data_dir).sales_history).read()

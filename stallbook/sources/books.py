@@ -90,7 +90,7 @@ class Books:
 
         def book_lines() -> None:
             append("sales", self._sales, lines)
-            append("ledger", self._ledger, ledger_entries(self.sales_added_by(load_id)))
+            append("ledger", self._ledger, ledger_entries(self._sales.read_batch(load_id)))
 
         side_by_side(self.spark, book_lines, lambda: append("cancelled", self._cancelled, failed))
         self.loads.append(self._log_entries(load_id, drop_dates), load_id)
@@ -113,10 +113,9 @@ class Books:
             affected = lines.where(F.col("file_date").isin(dates)).hint("rebalance", "file_date")
             self._sales.replace_dates(affected.sortWithinPartitions(*CHRONOLOGICAL), dates)
 
-    def rebuild_ledger(self, lines: DataFrame) -> None:
-        """Replace the whole ledger by that of `lines`, which are shuffled before they multiply into entries."""
-        by_date = lines.hint("rebalance", "file_date")
-        self._ledger.replace(ledger_entries(by_date).sortWithinPartitions(*CHRONOLOGICAL))
+    def rebuild_ledger(self) -> None:
+        """Replace the ledger by that of the whole sales table, after an import or a correction."""
+        rebuild_ledger(self._ledger, self.sales())
 
     def _log_entries(self, load_id: str, drop_dates: Sequence[date] = ()) -> DataFrame:
         drop_date = F.explode_outer(F.lit(list(drop_dates)))
@@ -124,6 +123,11 @@ class Books:
         return entries.toDF(*_LOADS.names)
 
 
+def rebuild_ledger(ledger: Table, lines: DataFrame) -> Table:
+    """Replace a ledger that is filed by export date. The lines are shuffled before they multiply into entries."""
+    return ledger.replace(ledger_entries(lines.hint("rebalance", "file_date")).sortWithinPartitions(*CHRONOLOGICAL))
+
+
 def _filed(rows: DataFrame) -> DataFrame:
     dated = rows if "drop_date" in rows.columns else rows.withColumn("drop_date", F.lit(None))
     return dated.sortWithinPartitions(*CHRONOLOGICAL)

@@ -53,6 +53,12 @@ def bind_cells(chunks: DataFrame, feed: Feed) -> DataFrame:
     return records.select(*cells, "row_no", F.col("file_path").alias("source_file"))
 
 
+def typed_rows(chunks: DataFrame, feed: Feed) -> DataFrame:
+    """Like `bind_cells`, with the declared types."""
+    types = {field.name: field.dataType for field in feed.schema if field.dataType != TEXT}
+    return bind_cells(chunks, feed).withColumns({name: typed(F.col(name), kind) for name, kind in types.items()})
+
+
 def judge(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Add to each file its ``verdict``, a ``detail`` that explains a rejection, its header and its ``row_count``."""
     timestamps = F.transform("records", lambda record: F.get(record["cells"], F.col("timestamp_place")))
@@ -131,11 +137,16 @@ class Exports:
 
     def rows(self, feed: Feed) -> DataFrame:
         """The typed rows of all accepted files of a feed, with ``row_no``, ``source_file`` and ``file_date``."""
-        return self._rows_of(accepted(self.verdicts), feed)
+        return self.rows_of(accepted(self.verdicts), feed)
 
     def snapshot(self, feed: Feed) -> DataFrame:
         """Like `rows`, for the newest accepted file only."""
-        return self._rows_of(current_files(self.verdicts), feed)
+        return self.rows_of(current_files(self.verdicts), feed)
+
+    def rows_of(self, files: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+        """Like `rows`, for chosen files, whose columns `carried` are added to their rows."""
+        origins = files.where(of_feeds([feed])).select(F.col("file_path").alias("source_file"), "file_date", *carried)
+        return lookup(typed_rows(self.chunks, feed), origins, "source_file", "inner")
 
     def archive(self, verdicts: DataFrame, table: Table) -> Table:
         """File the bytes of the accepted ones among some dated exports under their export date."""
@@ -143,14 +154,9 @@ class Exports:
         return replace_files(table, with_content(accepted(keyed), self._deliveries), keyed, "file_path")
 
     def _decode(self) -> DataFrame:
-        rules = {feed.name: (feed.header_rows, feed.headers[0]) for feed in self._feeds}
+        rules = {feed.name: feed.header_rule for feed in self._feeds}
         return decode(with_content(self.files.where(~_lacks_date()), self._deliveries), rules)
 
-    def _rows_of(self, files: DataFrame, feed: Feed) -> DataFrame:
-        origins = files.where(of_feeds([feed])).select(F.col("file_path").alias("source_file"), "file_date")
-        numbers = {field.name: typed(F.col(field.name), field.dataType) for field in feed.schema if field.dataType != TEXT}
-        return lookup(bind_cells(self.chunks, feed).withColumns(numbers), origins, "source_file", "inner")
-
 
 def accepted(verdicts: DataFrame) -> DataFrame:
     """The files that may be loaded."""
@@ -162,9 +168,9 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") != "accepted").select(*REJECTS.names)
 
 
-def current_files(verdicts: DataFrame) -> DataFrame:
-    """Each feed's newest accepted file. A newer but rejected file never wins."""
-    return newest(accepted(verdicts), "feed", ("file_date", "modified_at", "file_path"))
+def current_files(verdicts: DataFrame, *per: str) -> DataFrame:
+    """The newest accepted file of each feed, or of each feed and value of `per`. A rejected file never wins."""
+    return newest(accepted(verdicts), ["feed", *per], ("file_date", "modified_at", "file_path"))
 
 
 def replace_files(table: Table, rows: DataFrame, files: DataFrame, path_column: str) -> Table:

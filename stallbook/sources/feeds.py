@@ -28,6 +28,11 @@ class Feed:
     date_in_name: Callable[[Column | str], Column] | None = None
     keeps_other_columns: bool = False
 
+    @property
+    def header_rule(self) -> tuple[tuple[int, ...], str]:
+        """The rows where the header may stand, and the text by which it is known."""
+        return self.header_rows, self.headers[0]
+
     @property
     def required_headers(self) -> list[str]:
         """The headers without which a file is rejected."""

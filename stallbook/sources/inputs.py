@@ -29,37 +29,37 @@ class Inputs:
     @cached_property
     def activities(self) -> DataFrame:
         """Payment and shipping operations, as each export showed them."""
-        return self._read("activities")
+        return self.table("activities")
 
     @cached_property
     def settlement(self) -> DataFrame:
         """Movements of money, as each export showed them."""
-        return self._read("settlement")
+        return self.table("settlement")
 
     @cached_property
     def sales_report(self) -> DataFrame:
         """Orders and packs, as each export showed them."""
-        return self._read("sales_report")
+        return self.table("sales_report")
 
     @cached_property
     def stock_home(self) -> DataFrame:
         """Snapshots of the seller's own stock sheet."""
-        return self._read("stock_home")
+        return self.table("stock_home")
 
     @cached_property
     def stock_full(self) -> DataFrame:
         """Snapshots of the stock in the marketplace's fulfilment warehouse."""
-        return self._read("stock_full")
+        return self.table("stock_full")
 
     @cached_property
     def listing_costs(self) -> DataFrame:
         """Snapshots of the cost sheet."""
-        return self._read("listing_costs")
+        return self.table("listing_costs")
 
     @cached_property
     def drop_files(self) -> DataFrame:
         """Undecoded deliveries to the drop folder."""
-        return self._read("drop_files")
+        return self.table("drop_files")
 
     @cached_property
     def sales_history(self) -> DataFrame:
@@ -80,7 +80,8 @@ class Inputs:
         pattern = f"{literal(self.folder)}/{{{name}.parquet}}"
         return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
-    def _read(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """The named table in its declared columns and types."""
         return schemas.conform(self.spark.read.parquet(literal(self._path(name))), INPUT_SCHEMAS[name], name)
 
     def _path(self, name: str) -> str:

@@ -72,33 +72,34 @@ def compact_date(file_name: Column | str) -> Column:
 
 def iso_date(file_name: Column | str) -> Column:
     """The first ``-yyyy-MM-d`` in a file name."""
-    year, month, day = _groups(file_name, r"-(\d{4})-(\d\d)-(\d\d?)")
+    year, month, day = _parts(file_name, r"-(\d{4}-\d\d-\d\d?)", "-")
     return _real_date(year, month, day)
 
 
 def day_first_date(file_name: Column | str) -> Column:
     """The first ``_d-MM-yyyy_`` in a file name."""
-    day, month, year = _groups(file_name, r"_(\d\d?)-(\d\d)-(\d{4})_")
+    day, month, year = _parts(file_name, r"_(\d\d?-\d\d-\d{4})_", "-")
     return _real_date(year, month, day)
 
 
 def spelled_date(file_name: Column | str) -> Column:
     """The first date like ``_5_de_octubre_de_2023`` in a file name."""
-    return _spanish_date(file_name, rf"_(\d\d?)_de_({_MONTH_NAME})_de_(\d{{4}})")
+    return _spanish_date(file_name, rf"_(\d\d?_de_(?:{_MONTH_NAME})_de_\d{{4}})", "_de_")
 
 
 def reported_day(sale_date: Column | str) -> Column:
     """The date that starts text like ``5 de octubre de 2023 14:32 hs.``."""
-    return _spanish_date(sale_date, rf"\A(\d\d?) de ({_MONTH_NAME}) de (\d{{4}})")
+    return _spanish_date(sale_date, rf"\A(\d\d? de (?:{_MONTH_NAME}) de \d{{4}})", " de ")
 
 
-def _spanish_date(text: Column | str, pattern: str) -> Column:
-    day, month_name, year = _groups(text, pattern)
+def _spanish_date(text: Column | str, pattern: str, separator: str) -> Column:
+    day, month_name, year = _parts(text, pattern, separator)
     return _real_date(year, F.find_in_set(month_name, F.lit(",".join(SPANISH_MONTHS))).cast("string"), day)
 
 
-def _groups(text: Column | str, pattern: str) -> list[Column]:
-    return [F.regexp_extract(text, pattern, group) for group in (1, 2, 3)]
+def _parts(text: Column | str, pattern: str, separator: str) -> list[Column]:
+    found = F.regexp_extract(text, pattern, 1)
+    return [F.substring_index(F.substring_index(found, separator, count), separator, -1) for count in (1, 2, 3)]
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:

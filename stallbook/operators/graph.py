@@ -1,53 +1,61 @@
 """Connected groups by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import Scratch, materialize
 
-# So few memberships that one task joins them up faster than the cluster can start another pass.
+# So few ties that one task joins them up faster than the cluster can start another pass.
 SMALL_REMAINDER = 100_000
 
 
 def connected_groups(memberships: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """Give each ``member`` a ``label`` that it shares with all members it can reach through any chain of ``link``.
 
-    A null link connects nothing. In each pass every member merges into the first, in a fresh pseudo-random order,
-    of all those that it shares a link with. A link of any size collapses at once and a chain about halves, so the
-    passes are logarithmic in number and each works on less data. Only counts and minima are taken per key, and
-    those combine before the shuffle.
+    A null link connects nothing. In each pass every member merges into the first, in a pseudo-random order, of all
+    those that it shares a link with. A link of any size collapses at once and a chain about halves, so the passes
+    are logarithmic in number and each works on less data. Only counts and minima are taken per key, and those
+    combine before the shuffle.
     """
     with Scratch(memberships.sparkSession) as scratch:
-        remaining = scratch.materialize(_shared_links(memberships.where(F.isnotnull("link")), seed=0))
-        merges = []
+        ties = scratch.materialize(_ties(memberships.where(F.isnotnull("link")), seed=0))
+        merges = [materialize(_merges(ties.union(memberships.select("member", _rank(seed=0)))))]
         while True:
-            merges.append(remaining.groupBy("member").agg(F.min("first")["member"].alias("label")))
-            merged = lookup(remaining, merges[-1], "member", "inner").select(F.col("label").alias("member"), "link")
-            remaining = scratch.materialize(_shared_links(merged, seed=len(merges)))
-            left_over = remaining.count()
-            if left_over <= small_remainder:
+            # Links with the same first member become one. An order serves for two passes, which lets a member
+            # with very many links collapse as well.
+            merged = lookup(ties, merges[-1], "member", "inner").select("label", "first.member").toDF("member", "link")
+            ties = scratch.materialize(_ties(merged.distinct(), seed=len(merges) // 2))
+            if ties.count() <= small_remainder:
                 break
-        if left_over:
-            merges.append(_join_up(remaining.select("member", F.col("first.member").alias("other"))))
+            merges.append(scratch.materialize(_merges(ties)))
 
         # From the smallest table back to the largest, so that the largest is joined only once.
-        labels = merges.pop()
-        for earlier in [*reversed(merges), memberships.select("member", F.col("member").alias("label")).distinct()]:
-            onward = labels.select(F.col("member").alias("label"), F.col("label").alias("onward"))
-            labels = lookup(earlier, onward, "label").select("member", F.coalesce("onward", "label").alias("label"))
-        return materialize(labels)
-
-
-def _shared_links(memberships: DataFrame, seed: int) -> DataFrame:
-    """The memberships of links that still have several members, each with the link's ``first`` member."""
-    distinct = memberships.select("member", "link").distinct()
-    rank = F.struct(F.xxhash64("member", F.lit(seed)).alias("rank"), "member")
-    links = distinct.groupBy("link").agg(F.min(rank).alias("first"), F.count("*").alias("members"))
-    return lookup(distinct, links.where(F.col("members") > 1).drop("members"), "link", "inner")
+        onward = reduce(_follow, reversed(merges[1:]), _join_up(ties.select("member", F.col("first.member").alias("other"))))
+        return _follow(materialize(onward), merges[0])
+
+
+def _rank(seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), "member").alias("rank"), "member")
+
+
+def _ties(memberships: DataFrame, seed: int) -> DataFrame:
+    """For each membership of a link that is still shared, the ``member`` and the link's ``first`` member."""
+    links = memberships.groupBy("link").agg(F.min(_rank(seed)).alias("first"), F.count("*").alias("members"))
+    return lookup(memberships, links.where(F.col("members") > 1), "link", "inner").select("member", "first")
+
+
+def _merges(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("member").agg(F.min("first")["member"].alias("label"))
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    onward = later.select(F.col("member").alias("label"), F.col("label").alias("onward"))
+    return lookup(earlier, onward, "label").select("member", F.coalesce("onward", "label").alias("label"))
 
 
 def _join_up(pairs: DataFrame) -> DataFrame:

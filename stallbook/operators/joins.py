@@ -9,7 +9,7 @@ left to Spark, which goes by the size that it measures.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -17,7 +17,7 @@ Keys = str | Sequence[str]
 # A key with more rows than this is worth spreading, over that many tasks. Only the most frequent keys are sought.
 HOT_KEY_ROWS = 100_000
 _SALTS = 256
-_MOST_HOT_KEYS = 100
+_MOST_HOT_KEYS = 500
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -51,7 +51,14 @@ def hot_keys(table: DataFrame, on: Keys, more_rows_than: int = HOT_KEY_ROWS) ->
     return [key for key, rows in table.agg(leaders).first()[0] or [] if rows > more_rows_than]
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int], match_nulls: bool = True) -> DataFrame:
+def is_hot(on: Keys, hot: Sequence[int]) -> Column:
+    """True for the rows that have one of the keys found by `hot_keys`."""
+    return F.xxhash64(*key_list(on)).isin(*hot)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int], match_nulls: bool = True
+) -> DataFrame:
     """A left `lookup` in a table with `hot` keys, which Spark cannot split by itself.
 
     Their rows are dealt out over many tasks, and each row that asks for such a key goes to all of those.
@@ -59,7 +66,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int
     if not hot:
         return lookup(rows, table, on, match_nulls=match_nulls)
     keys = key_list(on)
-    salt = F.when(F.xxhash64(*keys).isin(*hot), F.pmod(F.xxhash64(*table.columns), F.lit(_SALTS)))
+    salt = F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*table.columns), F.lit(_SALTS)))
     salted = (table if match_nulls else table.dropna(subset=keys)).withColumn("_salt", salt)
     # At most one row for each hot key and salt.
     salts = F.broadcast(salted.where(F.isnotnull("_salt")).select(*keys, "_salt").distinct())

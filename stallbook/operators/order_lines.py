@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import DEDUCTIONS, goods_cost, total
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import is_hot, lookup
 from stallbook.operators.repeats import drop_key, newest
 from stallbook.schemas import LEDGER, MONEY, SALES
 from stallbook.settings import DEFAULTS, Settings
@@ -27,6 +27,8 @@ LINE_KEY = (
     "shipment_status",
     "pack_id",
 )
+# The part of that key by which a line with very many payments is recognised, such as a best seller's counter sales.
+HOT_LINE_KEY = ("order_id", "sku", "external_reference")
 # The order in which the books list their rows.
 CHRONOLOGICAL = ("file_date", "date_created", "time_created")
 
@@ -99,21 +101,38 @@ def with_units(payments: DataFrame, sales_report: DataFrame, settings: Settings
     )
 
 
-def group_into_lines(payments: DataFrame) -> DataFrame:
+def group_into_lines(payments: DataFrame, hot_lines: Sequence[int] = ()) -> DataFrame:
     """Collapse the payments of each order line into one row.
 
     Operation ids and payment types become two lists that are in step. Each payment repeats the units of its order,
     so the quantity is their mean.
+
+    `hot_lines` are the hot keys of `HOT_LINE_KEY`. Those lines are first collapsed hour by hour, on many tasks, and
+    the task that finishes one only strings its pieces together.
     """
+    payments = payments.withColumn("payment_count", F.lit(1))
+    if hot_lines:
+        hot = is_hot(HOT_LINE_KEY, hot_lines)
+        hour = F.concat_ws(" ", "file_date", "date_created", F.substring("time_created", 1, 2))
+        pieces = _collapse(payments.where(hot).withColumn("hour", hour), "hour").drop("hour")
+        payments = payments.where(~hot).unionByName(pieces)
+    return _collapse(payments).drop("payment_count")
+
+
+def _collapse(payments: DataFrame, *also_by: str) -> DataFrame:
     listed = ("operation_id", "payment_type")
     entry = F.struct(*CHRONOLOGICAL, *[F.coalesce(name, F.lit("")).alias(name) for name in listed])
-    lines = payments.groupBy(*LINE_KEY, *drop_key(payments)).agg(
+    # Spark sorts the groups, by the first eight bytes of the first key where it can. Order ids all begin alike.
+    sort_prefix = F.xxhash64(*HOT_LINE_KEY, *also_by).alias("sort_prefix")
+    lines = payments.groupBy(sort_prefix, *LINE_KEY, *drop_key(payments), *also_by).agg(
         *[F.max(name).alias(name) for name in CHRONOLOGICAL],
         *[total(name, MONEY).alias(name) for name in PAYMENT_AMOUNTS],
-        F.avg("quantity").alias("quantity"),
+        F.sum("payment_count").alias("payment_count"),
+        (F.sum(F.col("quantity") * F.col("payment_count")) / F.sum("payment_count")).alias("quantity"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
     )
-    return lines.withColumns({name: F.array_join(f"entries.{name}", ",") for name in listed}).drop("entries")
+    lists = {name: F.array_join(f"entries.{name}", ",") for name in listed}
+    return lines.withColumns(lists).drop("entries", "sort_prefix")
 
 
 def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
+from stallbook.operators.joins import hot_keys
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import Scratch
 
@@ -47,9 +48,14 @@ class Reconciliation:
         """The bookable payments with their units and channel."""
         return order_lines.with_units(self.bookable(), sales_report, self.settings)
 
+    def uncosted_lines(self, sales_report: DataFrame) -> DataFrame:
+        """Those payments, collapsed into order lines."""
+        hot_lines = hot_keys(self.operations, order_lines.HOT_LINE_KEY)
+        return order_lines.group_into_lines(self.with_units(sales_report), hot_lines)
+
     def lines(self, sales_report: DataFrame, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
         """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""
-        grouped = order_lines.group_into_lines(self.with_units(sales_report))
+        grouped = self.uncosted_lines(sales_report)
         if cost_date is not None:
             grouped = grouped.withColumn("snapshot_date", cost_date)
         return order_lines.cost_lines(grouped, costs, self.settings)

@@ -58,7 +58,7 @@ def drop_folder_run(
 ) -> DataFrame:
     """Update the sales, ledger, cancelled and inventory tables from raw files, and return the new order lines."""
     inputs = Inputs(spark, data_dir)
-    books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
+    books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
     return load_deliveries(books, inputs.drop_files, settings)
 
 

@@ -100,7 +100,7 @@ def load_pending_drops(
 ) -> None:
     """Load every drop that the books do not have yet."""
     consumed = set(distinct_dates(books.loads.read(), "drop_date"))
-    books.open_with(inputs.sales_history)
+    books.open_with(inputs.opening_sales)
     load_drops(books, inputs.activities, inputs, lambda day: day not in consumed, settings, post_each_drop=post_each_drop)
 
 
@@ -119,7 +119,7 @@ def update_books(spark: SparkSession, data_dir: str, output: str | None = None,
     """One whole run: load the pending drops, then refresh the reorder advice if both stock feeds exist."""
     inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     load_pending_drops(books, inputs, settings)
-    if inputs.has("stock_home", "stock_full") and not (inputs.stock_home.isEmpty() or inputs.stock_full.isEmpty()):
+    if inputs.has("stock_home", "stock_full"):
         home, full = latest_snapshot(inputs.stock_home), latest_snapshot(inputs.stock_full)
         books.inventory.replace(replenishment(home, full, books.sales(), settings))
     else:

@@ -73,11 +73,13 @@ def _ingest(spark: SparkSession, data_dir: str, output: str | None, feed: feeds.
 def ingest_cost_workbook(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace the cost table by the newest readable version of the cost sheet."""
+    """Replace the cost table by the newest accepted cost sheet. Without one, the table stays as it is."""
     schema = columns(schemas.COST_SHEET, row_no=WHOLE, source_file=TEXT)
     table = Table(spark, f"{output_folder(spark, output)}/costs", schema)
     with Scratch(spark) as scratch:
         exports = Exports(Inputs(spark, data_dir).drop_files, scratch, [feeds.LISTING_COSTS], settings)
+        if accepted(exports.verdicts).isEmpty():
+            return schemas.no_rows(spark, schema)
         return table.replace(exports.snapshot(feeds.LISTING_COSTS)).read()
 
 

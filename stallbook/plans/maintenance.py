@@ -7,10 +7,11 @@ from stallbook import schemas
 from stallbook.operators import corrections, runs
 from stallbook.operators.activities import current_operations
 from stallbook.operators.calendar import distinct_dates, latest_snapshot
+from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.operators.repeats import newest
 from stallbook.schemas import DAY, MONEY, TEXT, WHOLE, columns
 from stallbook.settings import DEFAULTS, Settings
-from stallbook.sources.books import Books, rebuild_ledger
+from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import materialize, output_folder
 from stallbook.sources.tables import MergedTable, Table
@@ -60,7 +61,7 @@ def listing_cost_history(spark: SparkSession, data_dir: str, output: str | None
 def late_refund_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the sales table for refunds that came after a checkout's first load, and return all its lines."""
     inputs = Inputs(spark, data_dir)
-    books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
+    books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
     stored = books.sales()
     refunds = materialize(corrections.late_refunds(stored, current_operations(inputs.activities)))
     lines = corrections.apply_late_refunds(stored, refunds)
@@ -73,7 +74,7 @@ def product_cost_backfill(
 ) -> DataFrame:
     """Fill in the sales table's missing product costs from the latest cost sheet, and return all its lines."""
     inputs = Inputs(spark, data_dir)
-    books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
+    books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
     lines = corrections.backfill_costs(books.sales(), latest_snapshot(inputs.listing_costs), settings)
     books.amend_sales(lines, F.col("backfilled"))
     return lines.drop("drop_date")
@@ -82,4 +83,6 @@ def product_cost_backfill(
 def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the ledger table by one rebuilt from the sales history, after a loss or a correction."""
     table = Table(spark, f"{output_folder(spark, output)}/ledger", schemas.LEDGER, "file_date")
-    return rebuild_ledger(table, Inputs(spark, data_dir).sales_history).read()
+    # The lines are shuffled and sorted before they multiply into ledger rows.
+    lines = Inputs(spark, data_dir).sales_history.hint("rebalance", "file_date").sortWithinPartitions(*CHRONOLOGICAL)
+    return table.replace(ledger_entries(lines)).read()

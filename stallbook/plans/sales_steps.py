@@ -166,8 +166,9 @@ def amounts_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncosted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as they are before the cost lookup."""
-    with_units = payments_with_units(spark, data_dir)
-    return order_lines.group_into_lines(with_units).select(*with_units.columns)
+    inputs = Inputs(spark, data_dir)
+    lines = reconcile_all(inputs).uncosted_lines(inputs.sales_report)
+    return lines.select(*[name for name in SALES.names if name != "product_cost"])
 
 
 def payment_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def failures_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that the load starts from, which are none for a new seller."""
-    return Inputs(spark, data_dir).sales_history
+    return Inputs(spark, data_dir).opening_sales
 
 
 def history_in_load_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def default_conf(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Within the block, apply those of `defaults` that the session does not set itself."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import schemas
+from stallbook.functions.dates import month_start
 from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.schemas import DAY, INSTANT, TEXT, columns
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 HISTORY_LOAD = "history"
 
+# The growing tables are filed by the month of the export, a column that readers of the books do not see.
+_MONTH = "file_month"
+_FILING = columns(drop_date=DAY, file_month=DAY)
 _LOADS = columns(load_id=TEXT, drop_date=DAY, recorded_at=INSTANT)
 
 
@@ -33,9 +37,9 @@ class Books:
         self.spark = spark
         self.folder = folder
         self._after_write = after_write
-        self._sales = Table(spark, f"{folder}/sales", columns(schemas.SALES, drop_date=DAY), "file_date")
-        self._ledger = Table(spark, f"{folder}/ledger", columns(schemas.LEDGER, drop_date=DAY), "file_date")
-        self._cancelled = Table(spark, f"{folder}/cancelled", columns(schemas.CANCELLED, drop_date=DAY), "file_date")
+        self._sales = Table(spark, f"{folder}/sales", columns(schemas.SALES, _FILING), _MONTH)
+        self._ledger = Table(spark, f"{folder}/ledger", columns(schemas.LEDGER, _FILING), _MONTH)
+        self._cancelled = Table(spark, f"{folder}/cancelled", columns(schemas.CANCELLED, _FILING), _MONTH)
         self._skips = Table(spark, f"{folder}/skipped", columns(_LOADS, missing_feeds=TEXT))
         self._rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self.inventory = Table(spark, f"{folder}/inventory", schemas.INVENTORY)
@@ -45,19 +49,19 @@ class Books:
 
     def sales(self) -> DataFrame:
         """All order lines. ``drop_date`` is null for those that did not come from a dated drop."""
-        return self._sales.read(self.finished_loads())
+        return self._finished_rows(self._sales)
 
     def ledger(self) -> DataFrame:
         """One row for each order line and kind of amount."""
-        return self._ledger.read(self.finished_loads())
+        return self._finished_rows(self._ledger)
 
     def cancelled(self) -> DataFrame:
-        """The payments that did not go through, once for each load that saw them."""
-        return self._cancelled.read(self.finished_loads())
+        """The payments that did not go through, once for each drop that showed them."""
+        return self._finished_rows(self._cancelled)
 
     def sales_added_by(self, load_id: str) -> DataFrame:
         """The order lines that one load wrote."""
-        return self._sales.read_batch(load_id).drop("drop_date")
+        return self._sales.read_batch(load_id).drop(*_FILING.names)
 
     def skipped(self) -> DataFrame:
         """The drops that are still waiting for a feed."""
@@ -76,7 +80,7 @@ class Books:
         """Start the sales table with order lines that were booked elsewhere, unless that was done before."""
         if HISTORY_LOAD not in self.finished_loads():
             schemas.require_schema(history, schemas.SALES, "The sales history")
-            self._sales.append(_filed(history.hint("rebalance", "file_date")), HISTORY_LOAD)
+            self._sales.append(_by_month(history), HISTORY_LOAD)
             self.loads.append(self._log_entries(HISTORY_LOAD), HISTORY_LOAD)
         return self
 
@@ -84,15 +88,15 @@ class Books:
         """Append order lines, their ledger rows and the failed payments, and then enter the load as finished."""
 
         def append(name: str, table: Table, rows: DataFrame) -> None:
-            table.append(_filed(rows), load_id)
+            table.append(rows, load_id)
             if self._after_write:
                 self._after_write(name)
 
         def book_lines() -> None:
-            append("sales", self._sales, lines)
+            append("sales", self._sales, _by_month(lines))
             append("ledger", self._ledger, ledger_entries(self._sales.read_batch(load_id)))
 
-        side_by_side(self.spark, book_lines, lambda: append("cancelled", self._cancelled, failed))
+        side_by_side(self.spark, book_lines, lambda: append("cancelled", self._cancelled, _by_month(failed)))
         self.loads.append(self._log_entries(load_id, drop_dates), load_id)
         log.info("Loaded %s", load_id)
 
@@ -107,15 +111,17 @@ class Books:
         log.warning("Skipped %s, which lacks %s", load_id, missing)
 
     def amend_sales(self, lines: DataFrame, changed: Column) -> None:
-        """Store a corrected copy of `sales`. Only export dates that have a `changed` line are written again."""
-        dates = distinct_dates(lines.where(changed), "file_date")
-        if dates:
-            affected = lines.where(F.col("file_date").isin(dates)).hint("rebalance", "file_date")
-            self._sales.replace_dates(affected.sortWithinPartitions(*CHRONOLOGICAL), dates)
+        """Store a corrected copy of `sales`. Only the months that have a `changed` line are written again."""
+        filed = lines.withColumn(_MONTH, month_start("file_date"))
+        if months := distinct_dates(filed.where(changed), _MONTH):
+            self._sales.replace_dates(_by_month(filed.where(F.col(_MONTH).isin(months))), months)
 
     def rebuild_ledger(self) -> None:
         """Replace the ledger by that of the whole sales table, after an import or a correction."""
-        rebuild_ledger(self._ledger, self.sales())
+        self._ledger.replace(ledger_entries(self._sales.read(self.finished_loads())))
+
+    def _finished_rows(self, table: Table) -> DataFrame:
+        return table.read(self.finished_loads()).drop(_MONTH)
 
     def _log_entries(self, load_id: str, drop_dates: Sequence[date] = ()) -> DataFrame:
         drop_date = F.explode_outer(F.lit(list(drop_dates)))
@@ -123,11 +129,8 @@ class Books:
         return entries.toDF(*_LOADS.names)
 
 
-def rebuild_ledger(ledger: Table, lines: DataFrame) -> Table:
-    """Replace a ledger that is filed by export date. The lines are shuffled before they multiply into entries."""
-    return ledger.replace(ledger_entries(lines.hint("rebalance", "file_date")).sortWithinPartitions(*CHRONOLOGICAL))
-
-
-def _filed(rows: DataFrame) -> DataFrame:
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Arrange rows so that each month gets files of a good size, in load and time order; a large month is split."""
     dated = rows if "drop_date" in rows.columns else rows.withColumn("drop_date", F.lit(None))
-    return dated.sortWithinPartitions(*CHRONOLOGICAL)
+    filed = dated.withColumn(_MONTH, month_start("file_date"))
+    return filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, *CHRONOLOGICAL)

@@ -11,7 +11,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice
+from itertools import chain, islice, repeat
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ NULL_TEXTS = frozenset({"", "NA", "N/A", "null"})
 
 _ROWS_PER_CHUNK = 64
 _CHUNKS_PER_BATCH = 128
+_XML_BLOCK_BYTES = 64 * 1024
 _CELLS = pa.list_(pa.string())
 _CHUNK_FIELDS = pa.schema(
     {
@@ -119,12 +120,12 @@ def _sheet_rows(content: bytes) -> NumberedRows:
     for link in ElementTree.fromstring(workbook.read("xl/_rels/workbook.xml.rels")):
         parts[link.attrib["Id"]] = part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
         if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_rich_text(item, namespace) for item, namespace in _elements(workbook, part, "si")]
+            shared = [_rich_text(item, namespace) for item, namespace in _children(workbook, part, "{*}sst")]
     sheets = ElementTree.fromstring(workbook.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
     sheet_ids = [value for sheet in sheets for name, value in sheet.items() if name.endswith("}id")]
 
     number = 0
-    for row, namespace in _elements(workbook, parts[sheet_ids[0]], "row"):
+    for row, namespace in _children(workbook, parts[sheet_ids[0]], "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
         cells: list[str | None] = []
         for cell in row.findall(f"{namespace}c"):
@@ -132,25 +133,33 @@ def _sheet_rows(content: bytes) -> NumberedRows:
                 cells += [None] * (_column_index(address.rstrip("0123456789")) - len(cells))
             kind, stored = cell.get("t"), cell.findtext(f"{namespace}v")
             if kind == "s" and stored:
-                cells.append(shared[int(stored)])
-            elif kind == "inlineStr":
-                cells.append("".join(_rich_text(item, namespace) for item in cell))
-            else:
-                cells.append(None if kind == "e" else stored)
+                stored = shared[int(stored)]
+            elif kind == "inlineStr" and len(cell):
+                stored = _rich_text(cell[-1], namespace)
+            cells.append(None if kind == "e" else stored)
         yield number, cells
 
 
-def _elements(workbook: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Each element of that name with its namespace, emptied after use so that a sheet is never whole in memory."""
-    suffix = "}" + name
-    for _, element in ElementTree.iterparse(workbook.open(part)):
-        if element.tag.endswith(suffix):
-            yield element, element.tag.removesuffix(name)
-            element.clear()
+def _children(workbook: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """The children of one element, with their namespace. Each is dropped after use, so a sheet is never held whole."""
+    tree = ElementTree.TreeBuilder()
+    document, parser, stream = tree.start("document", {}), ElementTree.XMLParser(target=tree), workbook.open(part)
+    while True:
+        block = stream.read(_XML_BLOCK_BYTES)
+        parser.feed(block)
+        for parent in document.iterfind(parent_path):
+            # The last child may continue in the next block.
+            finished = parent[:-1] if block else parent[:]
+            del parent[: len(finished)]
+            yield from zip(finished, repeat(parent.tag[: parent.tag.find("}") + 1]))
+        if not block:
+            parser.close()
+            return
 
 
 def _rich_text(item: ElementTree.Element, namespace: str) -> str:
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    text = f"{namespace}t"
+    return item.findtext(text) or "".join(run.findtext(text, "") for run in item.findall(f"{namespace}r"))
 
 
 def _column_index(letters: str) -> int:

@@ -63,12 +63,15 @@ class Inputs:
 
     @cached_property
     def sales_history(self) -> DataFrame:
-        """Order lines booked earlier. A new seller has none; a stored table must have exactly the declared columns."""
-        if not self.has("sales_history"):
-            return schemas.no_rows(self.spark, schemas.SALES)
-        history = self.spark.read.parquet(literal(self._path("sales_history")))
+        """Order lines booked earlier. Being a stored table, it must have exactly the declared columns."""
+        history = self._open("sales_history")
         schemas.require_schema(history, schemas.SALES, "sales_history")
-        return history.select(*schemas.SALES.names)
+        return history.selectExpr(*schemas.SALES.names)
+
+    @property
+    def opening_sales(self) -> DataFrame:
+        """The order lines that new books start with: the sales history, or none if there is no such table."""
+        return self.sales_history if self.has("sales_history") else schemas.no_rows(self.spark, schemas.SALES)
 
     def has(self, *names: str) -> bool:
         """Whether all the named tables exist."""
@@ -82,7 +85,12 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """The named table in its declared columns and types."""
-        return schemas.conform(self.spark.read.parquet(literal(self._path(name))), INPUT_SCHEMAS[name], name)
+        return schemas.conform(self._open(name), INPUT_SCHEMAS[name], name)
+
+    def _open(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise FileNotFoundError(f"This job needs the table {name}, which is not at {self._path(name)}")
+        return self.spark.read.parquet(literal(self._path(name)))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

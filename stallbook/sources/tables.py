@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.schemas import conform, no_rows, require_schema
+from stallbook.session import default_conf
 from stallbook.sources.filesystem import Folder, literal
 
 _MARKER = "_COMMITTED"
@@ -116,7 +117,11 @@ class Table:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[literal(f"{self.path}/{folder}") for folder in folders]).selectExpr(*self.schema.names)
+        # Spark would start a task for every subfolder just to list it.
+        listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        with default_conf(self.spark, listers):
+            rows = reader.parquet(*[literal(f"{self.path}/{folder}") for folder in folders])
+        return rows.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, batch: str, dates: Collection[date | str] = ()) -> "Table":
         if not re.fullmatch(r"[\w.-]*", batch):

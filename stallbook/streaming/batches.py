@@ -14,6 +14,8 @@ _STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,10 +25,12 @@ def start(
     """Call `store` with each micro-batch and its number. After a failure, it is called again with the same ones.
 
     With `every`, such as ``"5 minutes"``, the query keeps running. Without, it takes what is waiting and ends.
+    A query's state keeps the ``spark.sql.shuffle.partitions`` of its first start, by default one for each core.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with default_conf(stream.sparkSession, _STATE_CONF):
+    spark = stream.sparkSession
+    with default_conf(spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         return writer.foreachBatch(store).start()
 
 

@@ -93,7 +93,7 @@ def stream_incremental_run(
 ) -> DataFrame:
     """Run the sales load as a restartable stream, and return the order lines that the drops added."""
     inputs = Inputs(spark, data_dir)
-    books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
+    books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
     load_arriving_drops(inputs.stream("activities"), data_dir, books, settings).awaitTermination()
     return books.sales().where(F.isnotnull("drop_date"))
 

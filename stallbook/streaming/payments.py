@@ -1,7 +1,5 @@
 """Live tables about payments, from overlapping exports that may arrive in any order."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,11 +108,12 @@ def match_settlements(
         return paired.where(F.col("lag_days").between(0, longest_lag_days))
 
     def store(batch: DataFrame, number: int) -> None:
-        name, reach = str(number), timedelta(longest_lag_days)
+        name = str(number)
         new = seen.append(batch.sortWithinPartitions("is_settlement", "day"), name).read_batch(name)
         first, last = new.agg(F.min("day"), F.max("day")).first()
         if first is not None:
-            earlier = seen.read(seen.batches() - {name}).where(F.col("day").between(first - reach, last + reach))
+            near = F.col("day").between(F.lit(first) - longest_lag_days, F.lit(last) + longest_lag_days)
+            earlier = seen.read(seen.batches() - {name}).where(near)
             matches.append(pairs(new, new.union(earlier)).union(pairs(earlier, new)), name)
 
     return start(first_sightings(events), f"{folder}/checkpoints/settlement_matches", store, every)

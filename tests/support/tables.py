@@ -26,7 +26,7 @@ _HISTORY_AMOUNTS = (
     "amount_refunded",
 )
 # Values for the columns that are never null.
-_FILLED = {
+NEVER_NULL = {
     "activities": {**_ORIGIN, "operation_id": "1"},
     "settlement": _ORIGIN,
     "sales_report": _ORIGIN,
@@ -53,7 +53,7 @@ def arrow_table(name, rows):
     full_rows = []
     for number, row in enumerate(rows, 1):
         assert set(row) <= set(schema.names), set(row) - set(schema.names)
-        row = {"row_no": number, **_FILLED[name], **row}
+        row = {"row_no": number, **NEVER_NULL[name], **row}
         full_rows.append({k: Decimal(str(v)) if k in money and v is not None else v for k, v in row.items()})
     return pa.Table.from_pylist(full_rows, schema)
 
@@ -109,7 +109,7 @@ def roughen(source, folder):
         if name == "drop_files":
             continue
         for row in rows:
-            row.update({k: None for k in row if k not in (*_FILLED[name], "row_no") and chance.random() < 0.01})
+            row.update({k: None for k in row if k not in (*NEVER_NULL[name], "row_no") and chance.random() < 0.01})
         if "row_no" not in INPUT_SCHEMAS[name].names:
             rows += [dict(row) for row in chance.sample(rows, len(rows) // 20)]
     history = tables["sales_history"]

@@ -117,7 +117,6 @@ def test_forecast_beats_the_reorder_rule(spark, scale):
 
     assert_matches_sql(result.drop("forecast_units"), tables, truth)
     errors = forecast.held_out_errors(result).first()
-    print(errors)
     assert errors.model_error < errors.rule_error
     assert errors.forecast_units == pytest.approx(errors.actual_units, rel=0.35)
     assert result.where("NOT forecast_units BETWEEN 0 AND 1e9").isEmpty()
@@ -169,7 +168,6 @@ def test_fee_estimates_beat_a_flat_rate(spark, scale):
 
     rows = beside(tables, estimation.missing_fee_estimate(spark, folder), truth, "operation_id")
 
-    print(abs(rows.estimated_fee - rows.fee).mean(), abs(rows.flat * rows.transaction_amount - rows.fee).mean())
     assert rows.settled_fee.equals(rows.fee)
     assert rows.estimated_fee.between(0, rows.transaction_amount).all()
     assert abs(rows.estimated_fee - rows.fee).mean() <= 0.8 * abs(rows.flat * rows.transaction_amount - rows.fee).mean()
@@ -191,7 +189,6 @@ def test_segments_are_tight(spark, scale):
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(rows.segment).mean()
     distances = ((points.values[:, None] - centres.values) ** 2).sum(axis=2)
-    print((distances.argmin(axis=1) + 1 == rows.segment).mean(), distances[rows.index, rows.segment - 1].sum() / (points.values**2).sum())
     assert list(centres.sort_values("line_count", ascending=False).index) == [1, 2, 3, 4, 5]
     assert (distances.argmin(axis=1) + 1 == rows.segment).mean() >= 0.95
     assert distances[rows.index, rows.segment - 1].sum() <= 0.35 * (points.values**2).sum()

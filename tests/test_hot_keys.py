@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import hot_keys, lookup, matching, salted_lookup, unmatched
+from stallbook.operators.order_lines import HOT_LINE_KEY, group_into_lines
 from stallbook.operators.repeats import newest
+from stallbook.plans.reconciliation import payments_with_units
 from tests.support.compare import assert_same_rows, rows_of
 
 ROWS = 30_000
@@ -48,6 +50,14 @@ def test_hot_key_of_the_table_is_salted(spark, skewed, match_nulls):
     assert not match_nulls or largest_task_share(salted) < 0.15
 
 
+def test_hot_lines_built_from_pieces_are_the_same_lines(spark, rough_dir):
+    payments = payments_with_units(spark, rough_dir)
+    hot = hot_keys(payments, HOT_LINE_KEY, more_rows_than=2)
+
+    assert len(hot) > 100
+    assert_same_rows(rows_of(group_into_lines(payments, hot)), rows_of(group_into_lines(payments)))
+
+
 def test_newest_row_is_chosen_before_the_shuffle(skewed):
     plan = newest(skewed, "key", ["payload"])._jdf.queryExecution().executedPlan().toString()
 

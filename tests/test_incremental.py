@@ -149,7 +149,7 @@ def test_stored_table_with_other_columns_is_an_error(spark, output):
 
 
 def test_new_seller_starts_without_a_history(spark, tmp_path):
-    history = Inputs(spark, str(tmp_path)).sales_history
+    history = Inputs(spark, str(tmp_path)).opening_sales
 
     assert history.schema == schemas.SALES
     assert history.isEmpty()

@@ -55,7 +55,8 @@ def _import_history(args: argparse.Namespace) -> None:
     if books.finished_loads():
         raise SystemExit("These books are in use already. A history can only be imported into new ones.")
     is_workbook = args.history.endswith(".xlsx")
-    books.open_with(read_sales_workbook(spark, args.history) if is_workbook else spark.read.parquet(literal(args.history)))
+    history = read_sales_workbook(spark, args.history) if is_workbook else spark.read.parquet(literal(args.history))
+    books.open_with(history)
     books.rebuild_ledger()
     print(f"Order lines imported: {books.sales_added_by(HISTORY_LOAD).count()}.")
 
@@ -103,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Settings):
         if field.type in _OPTION_KINDS:
             option = "--" + field.name.replace("_", "-")
-            settings.add_argument(option, default=field.default, help="default: %(default)s", **_OPTION_KINDS[field.type])
+            kind = _OPTION_KINDS[field.type]
+            settings.add_argument(option, default=field.default, help="default: %(default)s", **kind)
 
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

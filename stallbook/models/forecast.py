@@ -47,7 +47,8 @@ def held_out_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, settings: S
         trailing_demand(days.where(F.col("date_created") <= cutoff), settings)
         .join(forecast(days, cutoff, horizon), "sku")
         .join(actual, "sku", "left")
-        .select("sku", or_zero("units").alias("actual_units"), F.col("units_sold").alias("rule_units"), "forecast_units")
+        .withColumns({"actual_units": or_zero("units"), "rule_units": F.col("units_sold")})
+        .select("sku", "actual_units", "rule_units", "forecast_units")
     )
 
 

@@ -37,7 +37,8 @@ def best_partners(sales: DataFrame, count: int = 5, wide_pack: int = WIDE_PACK)
     confidence = F.col("packs_together") / F.col("packs")
     partner_share = F.col("partner_packs") / contents.agg(F.count_distinct("pack_id")).scalar()
     lift = confidence / partner_share
-    return best.select("sku", "place", "partner_sku", "packs_together", confidence.alias("confidence"), lift.alias("lift"))
+    measures = confidence.alias("confidence"), lift.alias("lift")
+    return best.select("sku", "place", "partner_sku", "packs_together", *measures)
 
 
 def _count_pairs(contents: DataFrame) -> DataFrame:
@@ -60,8 +61,10 @@ def _count_contenders(contents: DataFrame, wide: DataFrame, count: int) -> DataF
     """
     widest_first = [F.desc("pack_size"), "pack_id"]
     numbered = wide.select("pack_id", "pack_size").distinct().orderBy(*widest_first).limit(MOST_WIDE_PACKS)
-    numbered = F.broadcast(numbered.select("pack_id", F.row_number().over(Window.orderBy(*widest_first)).alias("pack_no")))
-    lists = contents.join(numbered, "pack_id").groupBy("sku").agg(F.sort_array(F.collect_list("pack_no")).alias("packs"))
+    pack_no = F.row_number().over(Window.orderBy(*widest_first))
+    numbered = F.broadcast(numbered.select("pack_id", pack_no.alias("pack_no")))
+    wide_packs = F.sort_array(F.collect_list("pack_no"))
+    lists = contents.join(numbered, "pack_id").groupBy("sku").agg(wide_packs.alias("packs"))
     lists = materialize(lists)
     partner_lists = lists.toDF("partner_sku", "partner_packs")
 
@@ -122,7 +125,9 @@ def _grow(seeds: DataFrame, occurrences: DataFrame, members: list[str], added: s
     return lookup(seeds, siblings, ["pack_id", *stem], "inner").where(F.col(last) < F.col(added))
 
 
-def _grow_sparingly(occurrences: DataFrame, members: list[str], added: str, min_packs: int, wide_pack: int) -> DataFrame:
+def _grow_sparingly(
+    occurrences: DataFrame, members: list[str], added: str, min_packs: int, wide_pack: int
+) -> DataFrame:
     """Like `_grow`, without listing what each set's widest packs could add to it.
 
     Fewer than `min_packs` packs cannot make a set frequent. So that many are held back, and only asked whether they

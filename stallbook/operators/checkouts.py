@@ -46,18 +46,18 @@ def rejects_in_turn(
         activities.where(is_malformed_moment("date_created")).select(*origin, "external_reference", "date_created")
     )
     bookings = matching(_bookings(activities, sales, settings), malformed, "external_reference")
-    judged = scratch.materialize(_with_booking_date(malformed, bookings, settings))
+    checked = scratch.materialize(_with_booking_date(malformed, bookings, settings))
 
     # An export may be let off only because an earlier one booked its bad rows' checkouts, and that one may be
     # rejected itself. Each further pass settles at least the earliest date that is in such doubt.
     in_doubt = ~F.some(_is_new()) & (F.max("booked_on") > _BEFORE_ANY_DROP)
-    doubtful = distinct_dates(judged.groupBy(*origin).agg(in_doubt.alias("in_doubt")).where("in_doubt"), "drop_date")
+    doubtful = distinct_dates(checked.groupBy(*origin).agg(in_doubt.alias("in_doubt")).where("in_doubt"), "drop_date")
     if doubtful:
         bookings = scratch.materialize(bookings.distinct())
     for _ in doubtful:
-        standing = without_exports(bookings, misdated_exports(judged.where(_is_new())))
-        judged = scratch.materialize(_with_booking_date(malformed, standing, settings))
-    return misdated_exports(judged.where(_is_new()))
+        standing = without_exports(bookings, misdated_exports(checked.where(_is_new())))
+        checked = scratch.materialize(_with_booking_date(malformed, standing, settings))
+    return misdated_exports(checked.where(_is_new()))
 
 
 def _bookings(activities: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:

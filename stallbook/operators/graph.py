@@ -35,7 +35,8 @@ def connected_groups(memberships: DataFrame, small_remainder: int = SMALL_REMAIN
             merges.append(scratch.materialize(_merges(ties)))
 
         # From the smallest table back to the largest, so that the largest is joined only once.
-        onward = reduce(_follow, reversed(merges[1:]), _join_up(ties.select("member", F.col("first.member").alias("other"))))
+        last = _join_up(ties.select("member", F.col("first.member").alias("other")))
+        onward = reduce(_follow, reversed(merges[1:]), last)
         return _follow(materialize(onward), merges[0])
 
 

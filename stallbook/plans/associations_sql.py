@@ -19,8 +19,10 @@ WITH RECURSIVE contents AS ({_CONTENTS}),
 subsets AS (
     SELECT pack_id, [sku] AS skus FROM contents
     UNION ALL
-    SELECT pack_id, list_append(skus, sku) FROM subsets JOIN contents USING (pack_id) WHERE sku > skus[-1] AND len(skus) < 4
+    SELECT pack_id, list_append(skus, sku) FROM subsets JOIN contents USING (pack_id)
+    WHERE sku > skus[-1] AND len(skus) < 4
 )
-SELECT skus[1] AS sku_1, skus[2] AS sku_2, skus[3] AS sku_3, skus[4] AS sku_4, len(skus) AS sku_count, count(*) AS pack_count
+SELECT skus[1] AS sku_1, skus[2] AS sku_2, skus[3] AS sku_3, skus[4] AS sku_4, len(skus) AS sku_count,
+       count(*) AS pack_count
 FROM subsets WHERE len(skus) > 1 GROUP BY skus HAVING count(*) >= 3
 """

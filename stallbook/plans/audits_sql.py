@@ -37,7 +37,8 @@ SELECT source_file, file_date, count(*) AS row_count, count(DISTINCT operation_i
        count(*) FILTER (file_date - day > 30) AS late_rows,
        count(*) FILTER (known) AS known_rows, min(day) AS first_day, max(day) AS last_day
 FROM (
-    SELECT *, {MOMENT}::DATE AS day, rank() OVER (PARTITION BY operation_id ORDER BY file_date, source_file) AS sighting,
+    SELECT *, {MOMENT}::DATE AS day,
+           rank() OVER (PARTITION BY operation_id ORDER BY file_date, source_file) AS sighting,
            EXISTS (FROM sales_history h WHERE h.external_reference IS NOT DISTINCT FROM a.external_reference) AS known
     FROM activities a
 ) GROUP BY ALL

@@ -28,7 +28,8 @@ MOVEMENTS = "(SELECT DISTINCT * EXCLUDE (source_file, file_date, drop_date) FROM
 
 def latest(table: str) -> str:
     """The rows of a table's newest snapshot."""
-    return f"(SELECT * EXCLUDE (snapshot_date) FROM {table} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {table}))"
+    newest = f"(SELECT max(snapshot_date) FROM {table})"
+    return f"(SELECT * EXCLUDE (snapshot_date) FROM {table} WHERE snapshot_date = {newest})"
 
 
 STOCK_UNITS = f"""(
@@ -47,4 +48,5 @@ def total(amount: str, where: str = "true") -> str:
 
 def divided(amount: str, divisor: str) -> str:
     """Money over a count, to four places with halves away from zero. DuckDB's own division is in doubles."""
-    return f"(sign({amount}) * ((abs({amount}) * 20000)::HUGEINT + {divisor}) // (2 * {divisor}))::DECIMAL(28,0) * 0.0001"
+    ten_thousandths = f"((abs({amount}) * 20000)::HUGEINT + {divisor}) // (2 * {divisor})"
+    return f"(sign({amount}) * ({ten_thousandths}))::DECIMAL(28,0) * 0.0001"

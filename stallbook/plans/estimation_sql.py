@@ -11,5 +11,6 @@ fits AS (
            regr_intercept(ln(units), ln(price)) AS base
     FROM weeks GROUP BY sku HAVING count(*) >= 8 AND max(price) > 1.01 * min(price)
 )
-SELECT sku, week_count, if(abs(slope) < 1e-7, 0, slope) AS elasticity, if(abs(base) < 1e-7, 0, base) AS intercept FROM fits
+SELECT sku, week_count, if(abs(slope) < 1e-7, 0, slope) AS elasticity, if(abs(base) < 1e-7, 0, base) AS intercept
+FROM fits
 """

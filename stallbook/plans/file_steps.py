@@ -56,7 +56,8 @@ def current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet row in which each sales report's header was found, and the number of rows below it."""
-    return accepted(_exports(spark, data_dir, feeds.SALES_REPORT).inspect()).select("file_path", "header_row", "row_count")
+    files = accepted(_exports(spark, data_dir, feeds.SALES_REPORT).inspect())
+    return files.select("file_path", "header_row", "row_count")
 
 
 def payment_export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,10 @@ def payment_export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = accepted(_exports(spark, data_dir, feeds.ACTIVITIES).inspect())
     places = F.map_from_arrays(F.lit(feeds.ACTIVITIES.schema.names), column_places(feeds.ACTIVITIES))
     return files.select("file_path", "header", F.explode(places).alias("column_name", "place")).select(
-        "file_path", F.get("header", "place").alias("header_text"), (F.col("place") + 1).alias("position"), "column_name"
+        "file_path",
+        F.get("header", "place").alias("header_text"),
+        (F.col("place") + 1).alias("position"),
+        "column_name",
     )
 
 

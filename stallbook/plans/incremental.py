@@ -101,7 +101,9 @@ def load_pending_drops(
     """Load every drop that the books do not have yet."""
     consumed = set(distinct_dates(books.loads.read(), "drop_date"))
     books.open_with(inputs.opening_sales)
-    load_drops(books, inputs.activities, inputs, lambda day: day not in consumed, settings, post_each_drop=post_each_drop)
+    load_drops(
+        books, inputs.activities, inputs, lambda day: day not in consumed, settings, post_each_drop=post_each_drop
+    )
 
 
 def load_as_one_drop(books: Books, inputs: Inputs, load_id: str, settings: Settings = DEFAULTS) -> None:

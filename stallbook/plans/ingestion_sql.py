@@ -18,5 +18,6 @@ SELECT file_path, file_id, timezone('UTC', modified_at) AS modified_at,
                  WHEN 'stock_full' THEN try_strptime(regexp_extract(file_path, '_(\d\d?-\d\d-\d{{4}})_', 1), '%d-%m-%Y')
                  WHEN 'sales_report' THEN {_SPELLED_DATE} END::DATE AS file_date,
        octet_length(content) AS size_bytes
-FROM drop_files QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY drop_files.modified_at DESC, file_id DESC) = 1
+FROM drop_files
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY drop_files.modified_at DESC, file_id DESC) = 1
 """

@@ -104,8 +104,10 @@ SALES_RECONCILIATION_SQL = f"""
 SELECT {", ".join(SALES.names)}
 FROM (
     SELECT * REPLACE (trim(item_id, 'MCO') AS item_id),
-           if(date_created >= DATE '2023-06-01', quantity::DECIMAL(20,6) * unit_cost, NULL)::DECIMAL(18,4) AS product_cost
-    FROM ({GROUPED_LINES_SQL}) LEFT JOIN {latest("listing_costs")} ON trim(item_id, 'MCO') IS NOT DISTINCT FROM listing_id
+           if(date_created >= DATE '2023-06-01', quantity::DECIMAL(20,6) * unit_cost, NULL)::DECIMAL(18,4)
+               AS product_cost
+    FROM ({GROUPED_LINES_SQL})
+    LEFT JOIN {latest("listing_costs")} ON trim(item_id, 'MCO') IS NOT DISTINCT FROM listing_id
 )
 """
 

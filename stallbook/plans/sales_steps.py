@@ -50,7 +50,8 @@ def creation_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing id under which each exported row's cost is looked up."""
-    return Inputs(spark, data_dir).activities.select(*_EXPORTED_ROW, "item_id", listing_id("item_id").alias("listing_id"))
+    items = Inputs(spark, data_dir).activities.select(*_EXPORTED_ROW, "item_id")
+    return items.withColumn("listing_id", listing_id("item_id"))
 
 
 def distinct_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +179,8 @@ def payment_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product cost that the latest cost sheet gives each order line."""
-    lines = order_lines.cost_lines(uncosted_lines(spark, data_dir), latest_snapshot(Inputs(spark, data_dir).listing_costs))
+    inputs = Inputs(spark, data_dir)
+    lines = reconcile_all(inputs).lines(inputs.sales_report, latest_snapshot(inputs.listing_costs))
     return lines.select("operation_id", "item_id", "date_created", "quantity", "product_cost")
 
 

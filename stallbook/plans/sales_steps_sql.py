@@ -25,12 +25,14 @@ FROM activities a ANTI JOIN sales_history h ON a.external_reference IS NOT DISTI
 DATED_ACTIVITIES_SQL = "FROM activities WHERE date_created IS NOT NULL"
 
 POSITIVE_CHARGES_SQL = """
-SELECT source_file, row_no, -marketplace_fee AS marketplace_fee, -shipping_cost AS shipping_cost, -coupon_fee AS coupon_fee
+SELECT source_file, row_no,
+       -marketplace_fee AS marketplace_fee, -shipping_cost AS shipping_cost, -coupon_fee AS coupon_fee
 FROM activities
 """
 
 CREATION_TIMES_SQL = f"""
-SELECT source_file, row_no, {MOMENT}::DATE AS date_created, strftime({MOMENT}, '%H:%M:%S') AS time_created FROM activities
+SELECT source_file, row_no, {MOMENT}::DATE AS date_created, strftime({MOMENT}, '%H:%M:%S') AS time_created
+FROM activities
 """
 
 LISTING_IDS_SQL = "SELECT source_file, row_no, item_id, trim(item_id, 'MCO') AS listing_id FROM activities"

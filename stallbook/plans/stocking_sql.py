@@ -36,7 +36,8 @@ FROM ({STOCK_WITH_DEMAND_SQL})
 _COSTED_ADVICE = f"({INVENTORY_REPLENISHMENT_SQL}) LEFT JOIN {CURRENT_COSTS} USING (listing_id)"
 
 SUPPLIER_ORDERS_SQL = f"""
-SELECT upper(trim(provider, ' ')) AS supplier, count(*) AS line_count, count(*) FILTER (days_of_inv < 20) AS urgent_lines,
+SELECT upper(trim(provider, ' ')) AS supplier, count(*) AS line_count,
+       count(*) FILTER (days_of_inv < 20) AS urgent_lines,
        sum(suggested_order) AS order_units, coalesce(sum(suggested_order * unit_cost), 0) AS order_value,
        count(*) - count(unit_cost) AS uncosted_lines
 FROM {_COSTED_ADVICE} WHERE suggested_order > 0.001 GROUP BY ALL
@@ -96,12 +97,14 @@ _LEVELS = """(
 STOCKOUT_EPISODES_SQL = f"""
 WITH episodes AS (
     SELECT ml_code, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date, count(*) AS snapshots
-    FROM (SELECT *, step - row_number() OVER (PARTITION BY ml_code ORDER BY step) AS run FROM {_LEVELS} WHERE units <= 0)
+    FROM (SELECT *, step - row_number() OVER (PARTITION BY ml_code ORDER BY step) AS run
+          FROM {_LEVELS} WHERE units <= 0)
     GROUP BY ml_code, run
 )
 SELECT *, restocked_on - first_date AS days_out
 FROM (SELECT *, (SELECT min(snapshot_date) FROM {_LEVELS} l
-                 WHERE l.ml_code = e.ml_code AND snapshot_date > last_date AND units > 0) AS restocked_on FROM episodes e)
+                 WHERE l.ml_code = e.ml_code AND snapshot_date > last_date AND units > 0) AS restocked_on
+      FROM episodes e)
 """
 
 FULFILMENT_STOCK_AGE_SQL = f"""
@@ -123,7 +126,8 @@ levels AS (
     SELECT ml_code, snapshot_date, coalesce(sum(full_units), 0)::BIGINT AS full_units
     FROM stock_full WHERE ml_code IS NOT NULL GROUP BY ALL
 )
-SELECT *, CASE WHEN full_units = 0 THEN 0 WHEN units_sold = 0 THEN 365 ELSE least(365, full_units / (units_sold / 30)) END
+SELECT *,
+       CASE WHEN full_units = 0 THEN 0 WHEN units_sold = 0 THEN 365 ELSE least(365, full_units / (units_sold / 30)) END
            AS days_of_inv
 FROM (SELECT levels.*, coalesce(sum(units), 0)::BIGINT AS units_sold
       FROM levels LEFT JOIN sold ON sku = ml_code AND day BETWEEN snapshot_date - 30 AND snapshot_date GROUP BY ALL)

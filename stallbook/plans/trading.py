@@ -11,7 +11,8 @@ from stallbook.sources.tables import publish
 
 def sales_history_statement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole history in order, with line numbers and running net receipts, and return that running total."""
-    stored = publish(finance.statement(Inputs(spark, data_dir).sales_history), f"{output_folder(spark, output)}/statement")
+    statement = finance.statement(Inputs(spark, data_dir).sales_history)
+    stored = publish(statement, f"{output_folder(spark, output)}/statement")
     return stored.select("line_no", *CHRONOLOGICAL, "operation_id", "net_received_amount", "running_net")
 
 

@@ -17,7 +17,8 @@ _ATTEMPTS = f"(SELECT *, {MOMENT} AS moment FROM {CURRENT_OPERATIONS} WHERE mome
 SALES_HISTORY_STATEMENT_SQL = """
 SELECT *, (sum(net_received_amount) OVER (ORDER BY line_no))::DECIMAL(28,4) AS running_net
 FROM (
-    SELECT row_number() OVER (ORDER BY file_date, date_created, time_created, operation_id, net_received_amount) AS line_no,
+    SELECT row_number() OVER (ORDER BY file_date, date_created, time_created, operation_id, net_received_amount)
+               AS line_no,
            file_date, date_created, time_created, operation_id, net_received_amount
     FROM sales_history
 )
@@ -42,14 +43,16 @@ WITH margins AS (
 )
 SELECT sale_month, side, place, sku, margin, revenue, units
 FROM (
-    SELECT *, 'best' AS side, row_number() OVER (PARTITION BY sale_month ORDER BY margin DESC, sku) AS place FROM margins
+    SELECT *, 'best' AS side, row_number() OVER (PARTITION BY sale_month ORDER BY margin DESC, sku) AS place
+    FROM margins
     UNION ALL SELECT *, 'worst', row_number() OVER (PARTITION BY sale_month ORDER BY margin, sku) FROM margins
 ) WHERE place <= 10
 """
 
 SKU_ABC_CLASSES_SQL = f"""
 SELECT sku, revenue, place, through / overall AS cumulative_share,
-       CASE WHEN through - revenue < 0.8 * overall THEN 'A' WHEN through - revenue < 0.95 * overall THEN 'B' ELSE 'C' END
+       CASE WHEN through - revenue < 0.8 * overall THEN 'A'
+            WHEN through - revenue < 0.95 * overall THEN 'B' ELSE 'C' END
            AS abc_class
 FROM (
     SELECT *, row_number() OVER w AS place, sum(revenue) OVER w AS through, sum(revenue) OVER () AS overall
@@ -96,7 +99,8 @@ FROM (
            {total("transaction_amount", "transaction_type = 'REFUND'")} AS refunded,
            {total("transaction_amount", "transaction_type = 'CHARGEBACK'")} AS charged_back,
            {total("transaction_amount", "transaction_type = 'PAYOUT'")} AS paid_out,
-           ({total("transaction_amount")} - settled - refunded - charged_back - paid_out)::DECIMAL(28,4) AS other_amount,
+           ({total("transaction_amount")} - settled - refunded - charged_back - paid_out)::DECIMAL(28,4)
+               AS other_amount,
            {total("mkp_fee_amount")} AS fees, {total("taxes_amount")} AS taxes,
            ({total("transaction_amount")} + fees + taxes)::DECIMAL(28,4) AS net_change
     FROM {MOVEMENTS} WHERE settlement_date IS NOT NULL GROUP BY settlement_date
@@ -112,14 +116,16 @@ costs AS (
     SELECT listing_id, snapshot_date AS cost_date, max(unit_cost) AS cost
     FROM listing_costs WHERE unit_cost IS NOT NULL GROUP BY ALL
 )
-SELECT sold.*, cost_date, (units * cost)::DECIMAL(18,4) AS product_cost, (product_cost - total_amount)::DECIMAL(18,4) AS loss
+SELECT sold.*, cost_date, (units * cost)::DECIMAL(18,4) AS product_cost,
+       (product_cost - total_amount)::DECIMAL(18,4) AS loss
 FROM sold ASOF JOIN costs ON sold.listing_id = costs.listing_id AND sold_on >= cost_date
 WHERE total_amount < product_cost
 """
 
 PAYMENT_METHOD_MIX_SQL = f"""
 WITH pairings AS (
-    SELECT sale_month, unnest(string_split(operation_id, ',')) AS operation, unnest(string_split(payment_type, ',')) AS kind,
+    SELECT sale_month, unnest(string_split(operation_id, ',')) AS operation,
+           unnest(string_split(payment_type, ',')) AS kind,
            list_unique(list_filter(string_split(operation_id, ','), lambda item: item <> '')) > 1 AS is_split
     FROM {_MONTHLY}
 )
@@ -133,7 +139,8 @@ FROM (
 
 PAYMENT_FAILURE_RATES_SQL = f"""
 WITH weekly AS (
-    SELECT *, date_trunc('week', moment)::DATE AS week_start, if({FAILED}, status_detail, NULL) AS cause FROM {_ATTEMPTS}
+    SELECT *, date_trunc('week', moment)::DATE AS week_start, if({FAILED}, status_detail, NULL) AS cause
+    FROM {_ATTEMPTS}
 )
 SELECT week_start, payment_type, count(*) AS attempts, count(*) FILTER (status = 'cancelled') AS cancelled,
        count(*) FILTER (status = 'rejected') AS rejected, count(*) FILTER (status = 'pending') AS pending,

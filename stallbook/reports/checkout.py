@@ -64,7 +64,8 @@ def recoveries(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     attempts = materialize(
         payment_attempts(current_operations(activities))
         .where(F.isnotnull("order_id") & (is_approved() | is_failed(settings)))
-        .select("order_id", epoch_seconds(F.col("created_at")).alias("second"), "operation_id", "payment_type", "status")
+        .withColumn("second", epoch_seconds(F.col("created_at")))
+        .select("order_id", "second", "operation_id", "payment_type", "status")
     )
     failures, approvals = attempts.where(is_failed(settings)), attempts.where(is_approved()).drop("status")
     return with_next_event(failures, approvals, "order_id").select(

@@ -68,7 +68,10 @@ def smoothed_weeks(sales: DataFrame, alpha: float = 0.3) -> DataFrame:
         .groupBy("sku", week_start("date_created").alias("week"))
         .agg(F.sum("quantity").alias("units"))
         .groupBy("sku")
-        .agg(F.min("week").alias("first_week"), F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("sold"))
+        .agg(
+            F.min("week").alias("first_week"),
+            F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("sold"),
+        )
         .withColumn("week_start", weeks)
         .withColumn("units", F.transform("week_start", lambda week: or_zero(F.try_element_at("sold", week))))
         .withColumn("smoothed_units", F.aggregate("units", F.array().cast("array<double>"), add_week))

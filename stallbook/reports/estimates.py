@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, week_start
+from stallbook.functions.money import total
 from stallbook.operators.calendar import last_date
-from stallbook.schemas import MONEY
+from stallbook.operators.subtotals import with_subtotals
+from stallbook.schemas import MONEY, WHOLE
 from stallbook.sources.scratch import materialize
 
 # 2^16 registers count distinct values with a standard error of 0.4%.
@@ -23,14 +25,19 @@ def _distinct_sketch(name: str) -> Column:
 def weekly_sketches(sales: DataFrame) -> DataFrame:
     """For each week and channel, the number of lines and a sketch each of the distinct orders and SKUs."""
     return sales.groupBy(week_start("date_created").alias("week_start"), "marketplace").agg(
-        F.count("*").alias("line_count"), _distinct_sketch("order_id").alias("orders"), _distinct_sketch("sku").alias("skus")
+        F.count("*").alias("line_count"),
+        _distinct_sketch("order_id").alias("orders"),
+        _distinct_sketch("sku").alias("skus"),
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct orders and SKUs from `weekly_sketches` alone. A null week or channel marks a total over it."""
-    return sketches.cube("week_start", "marketplace").agg(
-        F.sum("line_count").alias("line_count"),
+    return with_subtotals(
+        sketches,
+        "week_start",
+        "marketplace",
+        total("line_count", WHOLE).alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("sku_estimate"),
     )

@@ -12,6 +12,7 @@ from stallbook.operators.order_lines import CHRONOLOGICAL
 from stallbook.operators.ordering import running_total
 from stallbook.operators.repeats import distinct_reported, top_per_key
 from stallbook.operators.runs import snapshot_costs
+from stallbook.operators.subtotals import with_subtotals
 from stallbook.reports.matching import current_sales
 from stallbook.schemas import MONEY, MONEY_TOTAL
 from stallbook.settings import DEFAULTS, Settings
@@ -19,6 +20,15 @@ from stallbook.sources.scratch import materialize
 
 # The kinds of movement that get a column of their own in the cash report.
 _CASH_COLUMNS = {"SETTLEMENT": "settled", "REFUND": "refunded", "CHARGEBACK": "charged_back", "PAYOUT": "paid_out"}
+# The amounts of the profit and loss report, from the top line down.
+_PROFIT_AMOUNTS = (
+    "transaction_amount",
+    "sale_amount",
+    *DEDUCTIONS,
+    "amount_refunded",
+    "net_received_amount",
+    "product_cost",
+)
 
 
 def _margin() -> Column:
@@ -31,29 +41,29 @@ def statement(sales: DataFrame) -> DataFrame:
     numbered = sales.withColumn("stored_at", F.monotonically_increasing_id())
     order = [*CHRONOLOGICAL, "operation_id", "net_received_amount", "stored_at"]
     return running_total(numbered, order, "net_received_amount").select(
-        F.col("position").alias("line_no"), *sales.columns, F.col("running_total").cast(MONEY_TOTAL).alias("running_net")
+        F.col("position").alias("line_no"),
+        *sales.columns,
+        F.col("running_total").cast(MONEY_TOTAL).alias("running_net"),
     )
 
 
 def profit_and_loss(sales: DataFrame) -> DataFrame:
     """Sales, deductions and margin by month and channel. A null month or channel marks a subtotal over it."""
     keys = ["sale_month", "marketplace"]
-    amounts = ["transaction_amount", "sale_amount", *DEDUCTIONS, "amount_refunded", "net_received_amount", "product_cost"]
     lines = sales.withColumn("sale_month", month_start("date_created"))
     cells = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
-        *[total(name).alias(name) for name in amounts],
+        *[total(name).alias(name) for name in _PROFIT_AMOUNTS],
         F.count_if(F.isnull("product_cost")).alias("uncosted_lines"),
         _margin(),
     )
     # Sums are subtotalled from the few cells. Only the orders, which do not add up, go through the cube themselves.
-    measures = [field for field in cells.schema if field.name not in keys]
-    sums = cells.cube(*keys).agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures])
+    measures = [total(field.name, field.dataType).alias(field.name) for field in cells.schema if field.name not in keys]
+    sums = with_subtotals(cells, *keys, *measures)
     orders = lines.cube(*keys).agg(F.count_distinct("order_id").alias("order_count"))
-    return lookup(sums, orders, keys).select(
-        *keys, "line_count", "order_count", "units", *amounts, "uncosted_lines", "margin"
-    )
+    report = lookup(sums, orders, keys).fillna({"order_count": 0})
+    return report.select(*keys, "line_count", "order_count", "units", *_PROFIT_AMOUNTS, "uncosted_lines", "margin")
 
 
 def margin_extremes(sales: DataFrame, count: int = 10) -> DataFrame:

@@ -69,7 +69,8 @@ def cover_history(stock_full: DataFrame, sales_report: DataFrame, settings: Sett
         F.col("sku").alias("ml_code"), reported_day("sale_date").alias("snapshot_date"), "units"
     )
     # Snapshots and sales share one timeline per SKU, which turns a range join into a sliding sum.
-    lookback = Window.partitionBy("ml_code").orderBy(F.unix_date("snapshot_date")).rangeBetween(-settings.lookback_days, 0)
+    by_day = Window.partitionBy("ml_code").orderBy(F.unix_date("snapshot_date"))
+    lookback = by_day.rangeBetween(-settings.lookback_days, 0)
     velocity = cover.daily_velocity(F.col("units_sold"), settings)
     return (
         levels.unionByName(sales, allowMissingColumns=True)

@@ -23,7 +23,9 @@ def families(sales: DataFrame, stock_home: DataFrame, stock_full: DataFrame) ->
     sizes = (
         labels.join(owners.groupBy("member").count(), "member", "left")
         .groupBy("label")
-        .agg(F.min("member").alias("family_sku"), F.count("*").alias("sku_count"), F.sum("count").alias("listing_count"))
+        .agg(
+            F.min("member").alias("family_sku"), F.count("*").alias("sku_count"), F.sum("count").alias("listing_count")
+        )
         .fillna({"listing_count": 0})
     )
     return lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "sku")

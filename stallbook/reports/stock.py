@@ -68,7 +68,8 @@ def idle_stock(
 ) -> DataFrame:
     """The stocked SKUs that never sold, or not for long, counting approved payments that are not booked yet."""
     paid = activities.where(is_approved()).select("sku", moment("date_created").cast("date"))
-    last_sales = sales.select("sku", "date_created").union(paid).groupBy("sku").agg(F.max("date_created").alias("last_sale"))
+    sold = sales.select("sku", "date_created").union(paid)
+    last_sales = sold.groupBy("sku").agg(F.max("date_created").alias("last_sale"))
     return (
         stock_per_sku(latest_snapshot(stock_home), latest_snapshot(stock_full))
         .where(F.col("stock_units") > 0)

@@ -45,7 +45,8 @@ def later_than(deliveries: DataFrame, consumed: DataFrame) -> DataFrame:
     """The deliveries that came after every consumed delivery of their path."""
     arrival = F.struct(*DELIVERY_KEY[1:])
     seen = consumed.select(F.col("file_path").alias("seen_path"), arrival.alias("seen_arrival"))
-    return deliveries.join(seen, [F.col("file_path") == F.col("seen_path"), arrival <= F.col("seen_arrival")], "left_anti")
+    overtaken = (F.col("file_path") == F.col("seen_path")) & (arrival <= F.col("seen_arrival"))
+    return deliveries.join(seen, overtaken, "left_anti")
 
 
 def with_content(files: DataFrame, deliveries: DataFrame) -> DataFrame:

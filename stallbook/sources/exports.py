@@ -59,7 +59,7 @@ def typed_rows(chunks: DataFrame, feed: Feed) -> DataFrame:
     return bind_cells(chunks, feed).withColumns({name: typed(F.col(name), kind) for name, kind in types.items()})
 
 
-def judge(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def with_verdicts(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Add to each file its ``verdict``, a ``detail`` that explains a rejection, its header and its ``row_count``."""
     timestamps = F.transform("records", lambda record: F.get(record["cells"], F.col("timestamp_place")))
     bad_timestamp = F.when(of_feeds([ACTIVITIES]), F.array_min(F.filter(timestamps, is_malformed_moment)))
@@ -80,17 +80,17 @@ def judge(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS
         "bad_timestamp": F.col("bad_timestamp"),
     }
     verdict = F.coalesce(*[F.when(detail.isNotNull(), name) for name, detail in faults.items()], F.lit("accepted"))
-    judged = files.join(findings, "file_path", "left")
-    judged = judged.withColumns({"verdict": verdict, "detail": F.coalesce(*faults.values())})
-    return judged.drop("error", "bad_timestamp")
+    checked = files.join(findings, "file_path", "left")
+    checked = checked.withColumns({"verdict": verdict, "detail": F.coalesce(*faults.values())})
+    return checked.drop("error", "bad_timestamp")
 
 
 def excuse_booked_rows(verdicts: DataFrame, chunks: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     """Accept the payment exports whose bad timestamps all belong to checkouts that are booked already."""
     misdated = misdated_exports(not_yet_booked(bind_cells(chunks, ACTIVITIES), sales, settings))
-    judged = verdicts.join(misdated.select("file_path", F.lit(True).alias("still_bad")), "file_path", "left")
+    checked = verdicts.join(misdated.select("file_path", F.lit(True).alias("still_bad")), "file_path", "left")
     excused = (F.col("verdict") == "bad_timestamp") & F.isnull("still_bad")
-    return judged.withColumn("verdict", F.when(excused, "accepted").otherwise(F.col("verdict"))).drop("still_bad")
+    return checked.withColumn("verdict", F.when(excused, "accepted").otherwise(F.col("verdict"))).drop("still_bad")
 
 
 class Exports:
@@ -120,7 +120,7 @@ class Exports:
 
     def inspect(self) -> DataFrame:
         """Each file's verdict from a single pass, for jobs that do not need the rows and so need not keep them."""
-        return judge(self.files, self._decode(), self._feeds)
+        return with_verdicts(self.files, self._decode(), self._feeds)
 
     @cached_property
     def chunks(self) -> DataFrame:
@@ -130,7 +130,7 @@ class Exports:
     @cached_property
     def verdicts(self) -> DataFrame:
         """Each file with its verdict."""
-        verdicts = judge(self.files, self.chunks, self._feeds)
+        verdicts = with_verdicts(self.files, self.chunks, self._feeds)
         if self._sales is not None:
             verdicts = excuse_booked_rows(verdicts, self.chunks, self._sales, self._settings)
         return self._scratch.materialize(verdicts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import time_of_day
 from stallbook.schemas import SALES, SchemaError, conform
 from stallbook.sources.decoding import decode
-from stallbook.sources.exports import judge, rejected, typed_rows
+from stallbook.sources.exports import rejected, typed_rows, with_verdicts
 from stallbook.sources.feeds import Feed
 from stallbook.sources.filesystem import literal
 from stallbook.sources.scratch import materialize
@@ -20,7 +20,7 @@ def read_sales_workbook(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(literal(path)).withColumnRenamed("path", "file_path")
     files = files.withColumns({"feed": F.lit(SALES_WORKBOOK.name), "file_date": F.lit(None)})
     chunks = materialize(decode(files, {SALES_WORKBOOK.name: SALES_WORKBOOK.header_rule}))
-    if fault := rejected(judge(files, chunks, [SALES_WORKBOOK])).first():
+    if fault := rejected(with_verdicts(files, chunks, [SALES_WORKBOOK])).first():
         raise SchemaError(f"{fault.file_path} is no sales table ({fault.verdict}: {fault.detail})")
 
     # A cell that is formatted as a time holds a fraction of a day.
@@ -32,4 +32,5 @@ def read_sales_workbook(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one for each task, in the dialect of the payment exports."""
-    rows.write.csv(path, header=True, sep=";", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed = rows.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.csv(path, header=True, sep=";", escape='"')

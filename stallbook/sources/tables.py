@@ -18,6 +18,7 @@ from stallbook.session import default_conf
 from stallbook.sources.filesystem import Folder, literal
 
 _MARKER = "_COMMITTED"
+_VISIBLE = "[^_.]*"
 _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
 
 
@@ -74,13 +75,14 @@ class Table:
         return self._write(rows, _PATCH, "", dates)
 
     def verify(self) -> None:
-        """Fail if the files written last have other columns than the declared ones."""
-        stored = StructType([field for field in self.schema if field.name != self.filed_by])
+        """Fail if the folder holds anything but this table, or its newest files have other columns."""
+        if foreign := [name for name in self._folder.glob(_VISIBLE) if not name.startswith("version=")]:
+            raise SchemaError(f"{self.path} holds {foreign[0]}, which is not part of a stored table")
         for version in reversed(self._versions()):
-            for folder in self._folder.glob(f"{version.folder}/{self.filed_by}=*" if self.filed_by else version.folder):
-                if self._folder.size(folder):
-                    require_schema(self.spark.read.parquet(literal(f"{self.path}/{folder}")), stored, self.path)
-                    return
+            if self._folder.glob(f"{version.folder}/{_VISIBLE}"):
+                stored = self.spark.read.parquet(literal(f"{self.path}/{version.folder}"))
+                require_schema(stored, self.schema, self.path)
+                return
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished versions, which may be deleted while no job uses the table."""
@@ -118,7 +120,8 @@ class Table:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         # Spark would start a task for every subfolder just to list it.
-        listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        cores = self.spark.sparkContext.defaultParallelism
+        listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with default_conf(self.spark, listers):
             rows = reader.parquet(*[literal(f"{self.path}/{folder}") for folder in folders])
         return rows.selectExpr(*self.schema.names)

@@ -117,7 +117,8 @@ def pass_new_checkouts(
         booked = sales.select("external_reference").union(earlier.select("external_reference"))
         passed.append(new_in_turn(batch, booked, settings), str(number))
 
-    marked = activities.withColumn("books_checkout", books_checkout(settings)).select(*_PASSED_ROWS.names, "operation_type")
+    marked = activities.withColumn("books_checkout", books_checkout(settings))
+    marked = marked.select(*_PASSED_ROWS.names, "operation_type")
     return start(marked, f"{folder}/checkpoints/new_activities", store, every)
 
 

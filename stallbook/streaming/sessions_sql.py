@@ -9,7 +9,8 @@ WITH attempts AS (
 ),
 gaps AS (SELECT *, moment - lag(moment) OVER (PARTITION BY external_reference ORDER BY moment) AS gap FROM attempts),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY external_reference ORDER BY moment) AS session
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY external_reference ORDER BY moment)
+                  AS session
     FROM gaps
 )
 SELECT external_reference, min(moment) AS first_at, max(moment) AS last_at, count(DISTINCT operation_id) AS attempts,

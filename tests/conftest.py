@@ -11,8 +11,13 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        # Any job that joins without a key fails its test.
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -35,22 +35,24 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, connection, sql):
-    """A DataFrame has the columns, types and rows of a query."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    """A DataFrame or an Arrow table has the columns, types and rows of a query. Returns the number of rows."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     return actual.num_rows
 
 
 def _columns(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
 def _grouped(rows):
     groups = defaultdict(list)
     for row in rows:
         cells = sorted(row.items())
-        groups[tuple((name, _exact(value)) for name, value in cells)].append([v for _, v in cells if isinstance(v, float)])
+        key = tuple((name, _exact(value)) for name, value in cells)
+        groups[key].append([value for _, value in cells if isinstance(value, float)])
     return groups
 
 

@@ -21,7 +21,7 @@ def csv_bytes(rows, line_end="\r\n"):
 
 
 def packed_workbook(sheet_data, shared_items=""):
-    """A workbook around raw XML. Its first sheet is not the part called ``sheet1``, which holds a decoy."""
+    """A workbook around raw XML. Its first sheet is not the part called ``sheet1``, which is an empty decoy."""
     parts = {
         "xl/workbook.xml": (
             f'<workbook {_SHEET} xmlns:r="{_LINKS}"><sheets><sheet name="Datos" r:id="b"/>'
@@ -32,7 +32,7 @@ def packed_workbook(sheet_data, shared_items=""):
             f'<Relationship Id="b" Type="{_LINKS}/worksheet" Target="/xl/worksheets/data.xml"/>'
             f'<Relationship Id="c" Type="{_LINKS}/sharedStrings" Target="sharedStrings.xml"/></Relationships>'
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_SHEET}><sheetData><row><c><v>0</v></c></row></sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {_SHEET}><sheetData/></worksheet>",
         "xl/worksheets/data.xml": f"<worksheet {_SHEET}><sheetData>{sheet_data}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {_SHEET}>{shared_items}</sst>",
     }

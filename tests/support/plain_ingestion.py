@@ -43,7 +43,7 @@ class PlainFile:
 
 
 def read_files(folder):
-    """The last delivery of every file that belongs to a feed, judged and decoded."""
+    """The last delivery of every file that belongs to a feed, checked and decoded."""
     feeds = {feed.name: feed for feed in ALL_FEEDS}
     routed = database(folder).sql(
         f"SELECT r.file_path, feed, file_date, r.modified_at, content FROM ({DROP_FOLDER_ROUTING_SQL}) r "
@@ -51,7 +51,7 @@ def read_files(folder):
     )
     files = [PlainFile(path, feeds[feed], *rest) for path, feed, *rest in routed.fetchall()]
     for file in files:
-        file.verdict = _judge(file)
+        file.verdict = _check(file)
     return files
 
 
@@ -60,21 +60,23 @@ def accepted(files, *feeds):
 
 
 def feed_rows(files, feed, without=(), typed=True):
-    return [{k: v for k, v in row.items() if k not in without} for file in accepted(files, feed) for row in file.rows(typed)]
+    rows = (row for file in accepted(files, feed) for row in file.rows(typed))
+    return [{name: value for name, value in row.items() if name not in without} for row in rows]
 
 
 def newest(files, feed):
     return max(accepted(files, feed), key=lambda file: (file.file_date or date.min, file.modified_at, file.path))
 
 
-def _judge(file):
+def _check(file):
     if file.feed.date_in_name and not file.file_date:
         return "bad_name"
     try:
         grid = _csv_grid(file.content) if file.feed is ACTIVITIES else _sheet_grid(file.content)
     except (ValueError, zipfile.BadZipFile):
         return "unreadable"
-    grid = {n: {p: v for p, v in cells.items() if v not in ("", "NA", "N/A", "null", None)} for n, cells in grid.items()}
+    nulls = ("", "NA", "N/A", "null", None)
+    grid = {number: {place: text for place, text in row.items() if text not in nulls} for number, row in grid.items()}
     file.header_row = file.feed.header_rows[-1]
     if file.feed is SALES_REPORT and "# de venta" in grid.get(3, {}).values():
         file.header_row = 3

@@ -1,6 +1,11 @@
 """The incremental load done the slow way: one drop after the other, in DuckDB."""
 
-from stallbook.plans.sales_steps_sql import APPENDED_FAILURES_SQL, APPENDED_LEDGER_SQL, APPENDED_SALES_SQL
+from stallbook.plans.sales_steps_sql import (
+    APPENDED_FAILURES_SQL,
+    APPENDED_LEDGER_SQL,
+    APPENDED_SALES_SQL,
+    SALES_AFTER_LOAD_SQL,
+)
 from tests.support.compare import database, rows_of
 
 _ADDED = {"sales": APPENDED_SALES_SQL, "ledger": APPENDED_LEDGER_SQL, "cancelled": APPENDED_FAILURES_SQL}
@@ -20,5 +25,5 @@ def load_one_by_one(folder):
             drop.register(name, table)
         for table, sql in _ADDED.items():
             added[table] += [{**row, "drop_date": day} for row in rows_of(drop.sql(sql))]
-        drop.register("sales_history", drop.sql(f"FROM sales_history UNION ALL ({APPENDED_SALES_SQL})").to_arrow_table())
+        drop.register("sales_history", drop.sql(SALES_AFTER_LOAD_SQL).to_arrow_table())
     return added, drop

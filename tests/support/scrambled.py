@@ -17,6 +17,7 @@ _ROWS = {
     "sales_history": 300,
 }
 _DAYS = [date(2023, 1, 1) + timedelta(days) for days in (0, 59, 120, 121, 141, 150, 151, 152, 171, 181, 182, 212)]
+_TIMES = ["0:0:0", "00:30:00", "1:0:1", "23:45:00"]
 _OPERATIONS = ["", *map(str, range(150))]
 _SALES = [f"V{number}" for number in range(40)]
 _SKUS = ["", "007", "7", "A", "a", " A", "B", "C", "ñ", "～", "🛒"]
@@ -37,8 +38,8 @@ _TEXTS = {
     "payment_type": ["card", "cash", "", "unknown"],
     "transaction_type": ["SETTLEMENT"] * 3 + ["REFUND", "CHARGEBACK", "PAYOUT", "OTHER"],
     "sale_status": ["Entregado", "Entregado", "Paquete"],
-    "sale_date": ["1 de junio de 2023 1:00 hs.", "31 de junio de 2023", "01 de julio de 2023", "2 de mayo de 2023", "ayer"],
-    "date_created": [f"{day:%d/%m/%Y} {time}" for day in _DAYS[4:] for time in ("0:0:0", "00:30:00", "1:0:1", "23:45:00")],
+    "sale_date": ["1 de junio de 2023 1:00 hs.", "31 de junio de 2023", "01 de julio de 2023", "2 de mayo de 2023", ""],
+    "date_created": [f"{day:%d/%m/%Y} {time}" for day in _DAYS[4:] for time in _TIMES],
     "time_created": ["09:00:00", "18:00:00"],
 }
 
@@ -52,7 +53,8 @@ def scrambled_tables(folder, seed):
         if field.dataType == DAY:
             return chance.choice(_DAYS if field.name in ("date_created", "settlement_date") else _DAYS[-4:])
         if field.dataType == MONEY:
-            return chance.choice([0] * (12 if "refund" in field.name else 2) + [100, 100, -10, "0.0001", "-33.3333", 250])
+            zeros = [0] * (12 if "refund" in field.name else 2)
+            return chance.choice([*zeros, 100, 100, -10, "0.0001", "-33.3333", 250])
         if field.dataType in (WHOLE, REAL):
             return chance.choice([-1, 0, 0, 1, 2, 3, 30, 2.5 if field.dataType == REAL else 2])
         texts = _TEXTS.get(field.name, ["x", "y"])

@@ -113,7 +113,7 @@ def roughen(source, folder):
         if "row_no" not in INPUT_SCHEMAS[name].names:
             rows += [dict(row) for row in chance.sample(rows, len(rows) // 20)]
     history = tables["sales_history"]
-    best_seller = next({"sku": row["sku"], "item_id": row["item_id"]} for row in history if row["sku"] and row["item_id"])
+    best_seller = {name: next(row[name] for row in history if row[name]) for name in ("sku", "item_id")}
     for row in chance.sample(history, len(history) // 3):
         row.update(best_seller)
     for row in chance.sample(history, len(history) // 20):

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
@@ -46,8 +47,12 @@ def test_chains_hubs_and_loners(spark, small_remainder):
 
 
 def test_product_families(spark, rough_dir):
-    sources = [("sales_history", "sku", "item_id"), ("stock_home", "sku", "listing_id"), ("stock_full", "ml_code", "listing_id")]
-    groups = walk_groups((row[sku], row[listing]) for name, sku, listing in sources for row in read_rows(rough_dir, name))
+    sources = {
+        "sales_history": itemgetter("sku", "item_id"),
+        "stock_home": itemgetter("sku", "listing_id"),
+        "stock_full": itemgetter("ml_code", "listing_id"),
+    }
+    groups = walk_groups(link_in(row) for name, link_in in sources.items() for row in read_rows(rough_dir, name))
 
     families = associations.product_families(spark, rough_dir)
 
@@ -108,4 +113,5 @@ def test_packs_with_a_billion_pairs(spark, tmp_path):
         ("S20000", 3),
         *[(f"S0000{number}", 2) for number in range(4)],
     ]
-    assert listed(associations.frequent_bundles(spark, folder), "sku_1", "sku_2", "pack_count") == [("S20000", "S29999", 3)]
+    bundles = associations.frequent_bundles(spark, folder)
+    assert listed(bundles, "sku_1", "sku_2", "pack_count") == [("S20000", "S29999", 3)]

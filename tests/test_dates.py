@@ -44,7 +44,8 @@ def test_session_time_zone_changes_nothing(spark, set_conf):
 @pytest.mark.parametrize(
     ("read", "expected"),
     [
-        (dates.compact_date, {"a-20230701093000-b": date(2023, 7, 1), "a-20230231093000-20230701093000-": None, "a": None}),
+        (dates.compact_date, {"a-20230701093000-b": date(2023, 7, 1), "a-20230231093000-20230701093000-": None}),
+        (dates.compact_date, {"undated": None}),
         (dates.iso_date, {"a-2023-07-1-b": date(2023, 7, 1), "a-2023-07-123": date(2023, 7, 12), "a-2023-7-1": None}),
         (dates.day_first_date, {"a_1-06-2023_": date(2023, 6, 1), "a_31-06-2023_": None, "a_1-06-2023.": None}),
         (dates.spelled_date, {"a_9_de_diciembre_de_2023": date(2023, 12, 9), "a_3_de_Julio_de_2023": None}),

@@ -55,7 +55,9 @@ def test_cells_without_addresses_formulas_errors_and_rich_text():
     )
     shared = "<si><r><t>ne</t></r><r><rPr><b/></rPr><t>grita</t></r><rPh><t>phonetic</t></rPh></si>"
 
-    assert decoded("x.xlsx", packed_workbook(sheet, shared)) == (["a"], {1: ["negrita", None, "1234567890123456789012"]})
+    header, records = decoded("x.xlsx", packed_workbook(sheet, shared))
+
+    assert (header, records) == (["a"], {1: ["negrita", None, "1234567890123456789012"]})
 
 
 @pytest.mark.parametrize(

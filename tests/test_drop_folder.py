@@ -133,7 +133,7 @@ def test_tabulated_tables_hold_every_accepted_row(spark, data_dir, files, output
 def test_command_line_from_files_to_reports(spark, tmp_path, output, capsys):
     folder, tables = tmp_path / "exports [july]", str(tmp_path / "tables")
     (folder / "Archive").mkdir(parents=True)
-    (folder / "Archive" / NAMES[feeds.ACTIVITIES]).write_bytes(export(feeds.ACTIVITIES, [payment("9", "in a subfolder")]))
+    (folder / "Archive" / NAMES[feeds.ACTIVITIES]).write_bytes(export(feeds.ACTIVITIES, [payment("9", "ignored")]))
     for name, content in example_files():
         (folder / name.replace("Product_Costs", "Mis costos")).write_bytes(content)
     options = ["--books", output, "--cost-file-prefix", "Mis costos"]
@@ -153,7 +153,7 @@ def test_command_line_from_files_to_reports(spark, tmp_path, output, capsys):
 
 def test_history_is_imported_from_a_workbook(spark, tmp_path, output):
     lines = [
-        {"date_created": 45078, "time_created": 0.75, "file_date": 45080, "sku": "007", "sale_amount": 10.5, "quantity": 2},
+        dict(date_created=45078, time_created=0.75, file_date=45080, sku="007", sale_amount=10.5, quantity=2),
         {"date_created": "2023-06-02 00:00:00", "time_created": "09:30:00", "file_date": 45080},
     ]
     (tmp_path / "history.xlsx").write_bytes(export(SALES_WORKBOOK, lines))

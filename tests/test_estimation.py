@@ -108,7 +108,8 @@ def test_forecast_beats_the_reorder_rule(spark, scale):
     cutoff = "(SELECT max(date_created) - 30 FROM everything)"
     truth = f"""
         WITH everything AS (FROM sales_history)
-        SELECT sku, coalesce(sum(quantity) FILTER (date_created > {cutoff}), 0) AS actual_units, units_sold AS rule_units
+        SELECT sku, coalesce(sum(quantity) FILTER (date_created > {cutoff}), 0) AS actual_units,
+               units_sold AS rule_units
         FROM (WITH sales_history AS (FROM everything WHERE date_created <= {cutoff}) FROM ({DEMAND_PER_SKU_SQL}))
         JOIN everything USING (sku) GROUP BY sku, units_sold
     """
@@ -145,14 +146,16 @@ def test_failure_model_beats_the_base_rate(spark, scale):
 
     failures, others = rows.failed.sum(), (~rows.failed).sum()
     area_under_curve = (rows.failure_probability.rank()[rows.failed].mean() - (failures + 1) / 2) / others
-    print(area_under_curve, log_loss(rows.failure_probability), log_loss(base_rate))
     assert (rows.failed == rows.did_fail).all()
     assert area_under_curve >= 0.65
     assert log_loss(rows.failure_probability) < log_loss(base_rate)
 
 
 def test_failure_model_without_failures_to_learn_from(spark, tmp_path):
-    attempts = [payment("old", "A", date_created="1/1/2023 0:0:0"), payment("new", "B", payment_type=None, status="rejected")]
+    attempts = [
+        payment("old", "A", date_created="1/1/2023 0:0:0"),
+        payment("new", "B", payment_type=None, status="rejected"),
+    ]
 
     scored = payment_risk.held_out_failures(Inputs(spark, write_tables(tmp_path, activities=attempts)).activities)
 
@@ -161,10 +164,14 @@ def test_failure_model_without_failures_to_learn_from(spark, tmp_path):
 
 def test_fee_estimates_beat_a_flat_rate(spark, scale):
     folder, tables = scale
-    kept = f"{CURRENT_OPERATIONS} WHERE status = 'approved' AND operation_type = 'regular_payment' AND transaction_amount > 0"
+    kept = f"{CURRENT_OPERATIONS} WHERE status = 'approved' AND operation_type = 'regular_payment'"
+    kept += " AND transaction_amount > 0"
     flat_rate = f"SELECT -sum(marketplace_fee) / sum(transaction_amount) FROM {kept} AND marketplace_fee < 0"
-    settled = "SELECT max(-mkp_fee_amount) FROM settlement WHERE transaction_type = 'SETTLEMENT' AND source_id = operation_id"
-    truth = f"SELECT operation_id, ({settled}) AS fee, ({flat_rate}) AS flat FROM {kept} AND coalesce(marketplace_fee, 0) = 0"
+    settled = "FROM settlement WHERE transaction_type = 'SETTLEMENT' AND source_id = operation_id"
+    truth = f"""
+        SELECT operation_id, (SELECT max(-mkp_fee_amount) {settled}) AS fee, ({flat_rate}) AS flat
+        FROM {kept} AND coalesce(marketplace_fee, 0) = 0
+    """
 
     rows = beside(tables, estimation.missing_fee_estimate(spark, folder), truth, "operation_id")
 

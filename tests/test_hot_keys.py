@@ -22,7 +22,8 @@ def skewed(spark, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     key = F.when(F.col("id") % 3 != 0, F.col("id").cast("string"))
-    return spark.range(ROWS, numPartitions=8).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("payload"))
+    payload = F.md5(F.col("id").cast("string"))
+    return spark.range(ROWS, numPartitions=8).select(key.alias("key"), payload.alias("payload"))
 
 
 def largest_task_share(rows):

@@ -13,6 +13,7 @@ from stallbook.streaming.loads import stream_incremental_run
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.example import listed
 from tests.support.plain_loading import load_one_by_one
+from tests.support.scrambled import scrambled_tables
 from tests.support.streams import Arrivals
 from tests.support.tables import payment, read_rows, shipment, write_tables
 
@@ -24,8 +25,9 @@ def one_by_one(rough_dir):
     return load_one_by_one(rough_dir)
 
 
-def in_drop(number, *rows, file="export"):
-    return [{**row, "drop_date": DAYS[number], "file_date": DAYS[number], "source_file": f"{file}{number}"} for row in rows]
+def in_drop(number, *rows):
+    origin = {"drop_date": DAYS[number], "file_date": DAYS[number], "source_file": f"export{number}"}
+    return [{**row, **origin} for row in rows]
 
 
 def write_drops(folder, activities, settled=range(len(DAYS)), **tables):
@@ -53,6 +55,14 @@ def test_one_pass_equals_loading_drop_after_drop(spark, rough_dir, one_by_one, o
     assert listed(books.skipped(), "missing_feeds") == [("settlement",)]
 
 
+def test_one_pass_equals_loading_drop_after_drop_on_scrambled_rows(spark, tmp_path):
+    folder = scrambled_tables(tmp_path, seed=2)
+
+    added = incremental.incremental_run(spark, folder).where("drop_date IS NOT NULL")
+
+    assert_same_rows(rows_of(added), load_one_by_one(folder)[0]["sales"])
+
+
 def test_recovery_drill_equals_a_run_that_never_stopped(spark, rough_dir, one_by_one):
     amounts = defaultdict(list)
     for table, rows in one_by_one[0].items():
@@ -84,7 +94,7 @@ def test_first_load_of_a_checkout_is_final(spark, tmp_path, output):
         *in_drop(1, payment("1", "refunded later", status="refunded", amount_refunded=100)),
         *in_drop(1, payment("2", "only failed", status="rejected"), payment("6", "shipped first")),
     ]
-    history = [{"external_reference": "in history", "operation_id": "0"}, {"external_reference": None, "operation_id": "0"}]
+    history = [{"external_reference": "in history"}, {"external_reference": None}]
 
     books = incremental.update_books(spark, write_drops(tmp_path, activities, sales_history=history), output)
 
@@ -137,7 +147,8 @@ def test_half_written_load_is_invisible_and_is_completed_once(spark, tmp_path, o
 
     incremental.load_pending_drops(books, inputs)
 
-    assert listed(incremental.load_totals(books), "table_name", "row_count") == [("cancelled", 1), ("ledger", 4), ("sales", 1)]
+    totals = incremental.load_totals(books)
+    assert listed(totals, "table_name", "row_count") == [("cancelled", 1), ("ledger", 4), ("sales", 1)]
 
 
 def test_stored_table_with_other_columns_is_an_error(spark, output):

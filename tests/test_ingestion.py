@@ -1,6 +1,6 @@
-import hashlib
 from collections import defaultdict
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
@@ -24,7 +24,8 @@ def test_verdicts(spark, data_dir, files, output):
     verdicts = ingestion.quarantine_bad_files(spark, data_dir, output)
 
     assert listed(verdicts, *verdicts.columns) == sorted(
-        (file.path, file.feed.name, file.verdict, len(file.records) if file.verdict == "accepted" else None) for file in files
+        (file.path, file.feed.name, file.verdict, len(file.records) if file.verdict == "accepted" else None)
+        for file in files
     )
     bad = sorted((file.path, file.verdict) for file in files if file.verdict != "accepted")
     assert listed(Table(spark, f"{output}/rejects", REJECTS).read(), "file_path", "verdict") == bad
@@ -95,7 +96,7 @@ def test_archive_holds_the_accepted_dated_exports(spark, data_dir, files):
     archived = ingestion.archive_raw_exports(spark, data_dir)
 
     assert listed(archived, *archived.columns) == sorted(
-        (file.path, file.feed.name, f"{file.file_date:%Y%m%d}", len(file.content), hashlib.sha256(file.content).hexdigest())
+        (file.path, file.feed.name, f"{file.file_date:%Y%m%d}", len(file.content), sha256(file.content).hexdigest())
         for file in plain.accepted(files, *feeds.DATED_FEEDS)
     )
 
@@ -134,12 +135,14 @@ def test_first_fault_is_the_verdict(spark, tmp_path):
 
     verdicts = ingestion.quarantine_bad_files(spark, folder)
 
-    assert listed(verdicts, "file_path", "verdict", "row_count") == sorted((path, *case[1:]) for path, case in cases.items())
+    expected = sorted((path, *case[1:]) for path, case in cases.items())
+    assert listed(verdicts, "file_path", "verdict", "row_count") == expected
 
 
 def test_columns_bind_by_header_and_text_stays_unchanged(spark, tmp_path):
-    row = payment("007", " A;\n\"B\" ", order_id="12345678901234567890", transaction_amount="mil", coupon_fee="-0.00005")
-    grid = [["Extra", *reversed(feeds.ACTIVITIES.headers)], ["x", *map(row.get, reversed(feeds.ACTIVITIES.schema.names))]]
+    row = payment("007", ' A;\n"B" ', order_id="12345678901234567890", transaction_amount="mil", coupon_fee="-0.00005")
+    headers, names = feeds.ACTIVITIES.headers[::-1], feeds.ACTIVITIES.schema.names[::-1]
+    grid = [["Extra", *headers], ["x", *map(row.get, names)]]
     content = b"\xef\xbb\xbf" + csv_bytes([*grid, [], ["only the extra column"], ["NA", "null"]], "\n")
     folder = write_tables(tmp_path, drop_files=deliveries(("activities-collection-20230701093000-a.csv", content)))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import pro_rata
+from stallbook.operators.order_lines import CHRONOLOGICAL
 from stallbook.operators.ordering import median_per_key, with_next_event
 from stallbook.plans import sales_steps
 from stallbook.plans.trading import sales_history_statement
@@ -42,7 +43,7 @@ def test_statement_is_written_in_order_and_copies_span_files(spark, tmp_path):
 
 
 def test_history_listings_are_sorted(spark, data_dir):
-    loaded = sales_steps.history_in_load_order(spark, data_dir).select("file_date", "date_created", "time_created").collect()
+    loaded = sales_steps.history_in_load_order(spark, data_dir).select(*CHRONOLOGICAL).collect()
     recent = sales_steps.history_newest_first(spark, data_dir).select("date_created").collect()
 
     assert (loaded, recent) == (sorted(loaded), sorted(recent, reverse=True))
@@ -55,7 +56,8 @@ def test_median_of_keys_that_span_pages(spark):
 
     medians = median_per_key(table(spark, [(k, v) for k in values for v in values[k]], "key", "value"), "key", "value")
 
-    assert listed(medians, "key", "row_count", "median") == sorted((k, len(v), statistics.median(v)) for k, v in values.items())
+    expected = sorted((key, len(each), statistics.median(each)) for key, each in values.items())
+    assert listed(medians, "key", "row_count", "median") == expected
 
 
 def test_next_event_within_and_across_days(spark):
@@ -65,8 +67,9 @@ def test_next_event_within_and_across_days(spark):
         return [(chance.choice(keys), chance.randrange(-30, 30) * 28_800, number) for number in range(count)]
 
     probes, events = some(200, "abc"), some(60, "ab")
+    asking, happened = table(spark, probes, "key", "second", "probe"), table(spark, events, "key", "second", "name")
 
-    found = with_next_event(table(spark, probes, "key", "second", "probe"), table(spark, events, "key", "second", "name"), "key")
+    found = with_next_event(asking, happened, "key")
 
     assert [event and tuple(event) for _, event in listed(found, "probe", "next_event")] == [
         min(((at, name) for other, at, name in events if other == key and at >= second), default=None)

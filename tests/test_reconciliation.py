@@ -21,7 +21,8 @@ def test_example_worked_by_hand(spark, tmp_path, output):
 
     assert listed(sales, *LINE_COLUMNS) == LINES
     first = sales.where("order_id = 'V1'").first()
-    assert (first.date_created, first.time_created, first.payment_type) == (date(2023, 6, 11), "18:00:00", "card,wallet")
+    assert (first.date_created, first.time_created) == (date(2023, 6, 11), "18:00:00")
+    assert first.payment_type == "card,wallet"
     assert sales.where("order_id = 'V4'").first().marketplace == "Tienda propia"
     cancelled = Table(spark, f"{output}/cancelled", CANCELLED).read()
     assert listed(cancelled, "operation_id", "shipping_cost_by_seller", "transaction_amount") == [("3", 30, 30)]
@@ -121,7 +122,9 @@ def odd_lines(spark, odd_cases):
     ],
 )
 def test_odd_case(odd_lines, order, columns, expected):
-    assert sorted(tuple(line[name] for name in columns.split()) for line in odd_lines if line.order_id == order) == expected
+    lines = [line for line in odd_lines if line.order_id == order]
+
+    assert sorted(tuple(line[name] for name in columns.split()) for line in lines) == expected
 
 
 def test_missing_keys_can_be_kept_apart(spark, odd_cases):

@@ -18,7 +18,11 @@ from tests.support.tables import payment, write_tables
 ANY_ORDER = {
     "operations": (payments.stream_operations_upsert, payments_sql.STREAM_OPERATIONS_UPSERT_SQL, ["activities"]),
     "totals": (payments.stream_daily_payment_totals, payments_sql.STREAM_DAILY_PAYMENT_TOTALS_SQL, ["activities"]),
-    "matches": (payments.stream_settlement_match, payments_sql.STREAM_SETTLEMENT_MATCH_SQL, ["activities", "settlement"]),
+    "matches": (
+        payments.stream_settlement_match,
+        payments_sql.STREAM_SETTLEMENT_MATCH_SQL,
+        ["activities", "settlement"],
+    ),
     "sessions": (sessions.stream_payment_sessions, sessions_sql.STREAM_PAYMENT_SESSIONS_SQL, ["activities"]),
     "alerts": (alerts.stream_reorder_alerts, alerts_sql.STREAM_REORDER_ALERTS_SQL, ["sales_history"]),
 }
@@ -74,7 +78,8 @@ def test_alert_is_withdrawn_when_the_window_moves_on(spark, tmp_path, output):
     arrivals = Arrivals(source, tmp_path, "sales_history")
 
     arrivals.deliver(lambda row: row["quantity"] == 30)
-    assert listed(alerts.stream_reorder_alerts(spark, arrivals.folder, output), "sku", "sales_until_arrival") == [("A", 20)]
+    raised = alerts.stream_reorder_alerts(spark, arrivals.folder, output)
+    assert listed(raised, "sku", "sales_until_arrival") == [("A", 20)]
     arrivals.deliver()
     assert alerts.stream_reorder_alerts(spark, arrivals.folder, output).isEmpty()
 

@@ -15,7 +15,8 @@ MONDAY, TUESDAY, WEDNESDAY = (date(2023, 7, day) for day in (3, 4, 5))
 
 
 def rows(spark, **days):
-    return spark.sql("SELECT * FROM VALUES " + ",".join(f"('{n}', DATE'{d}')" for n, d in days.items()) + " AS (name, day)")
+    values = ", ".join(f"('{name}', DATE '{day}')" for name, day in days.items())
+    return spark.sql(f"VALUES {values} AS (name, day)")
 
 
 def names(frame):
@@ -65,6 +66,13 @@ def test_bad_writes_are_refused(spark, output):
         table.append(rows(spark, a=MONDAY), "../elsewhere")
 
 
+def test_foreign_files_are_not_taken_for_an_empty_table(spark, output):
+    rows(spark, a=MONDAY).write.parquet(output)
+
+    with pytest.raises(SchemaError, match="not part of a stored table"):
+        Table(spark, output, SCHEMA).verify()
+
+
 def test_small_merges_do_not_rewrite_a_large_table(spark, output):
     def ones(count):
         return spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(1).alias("n"))
@@ -72,7 +80,10 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, output):
     def rewrites():
         return len(list(Path(output).glob("*_replace_*")))
 
-    table = MergedTable(spark, output, columns(key=TEXT, n=WHOLE), lambda mix: mix.groupBy("key").agg(F.sum("n").alias("n")))
+    def add_up(mix):
+        return mix.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, output, columns(key=TEXT, n=WHOLE), add_up)
     for batch, count in [("large", 10_000), ("small", 10), ("small", 10), ("large-too", 10_000)]:
         table.merge(ones(count), batch)
     assert (listed(table.read().groupBy("n").count(), "n", "count"), rewrites()) == ([(2, 9_990), (3, 10)], 1)
@@ -93,7 +104,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, tmp_pa
 
 
 def test_cluster_must_name_a_shared_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": "hdfs://shared/", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = "hdfs://shared/"
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = "yarn"
     assert shared_folder(cluster) == "hdfs://shared"
 

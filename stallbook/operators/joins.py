@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits an oversized partition across tasks, but only if both sides of the join come straight from
-a shuffle, and only on a side that is not padded with nulls. A side that was just aggregated by the key normally
-skips its shuffle, which silently turns the splitting off. A null-safe comparison partitions by other expressions
-than the bare key, so the joins here always have the shape that can be split. Whether to broadcast a table is
-left to Spark, which goes by the size that it measures.
+a shuffle, and only on a side that is not padded with nulls. A side that was just grouped or joined by the same key
+skips its shuffle, which silently turns the splitting off. So the joins here compare copies of the keys, which Spark
+cannot trace back to an earlier partitioning. Whether to broadcast a table is left to Spark, which goes by its size.
 """
 
 from collections.abc import Sequence
@@ -27,12 +26,16 @@ def key_list(keys: Keys) -> list[str]:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True) -> DataFrame:
     """Join `table` to `rows` on equally named columns. Hot keys of `rows` are split; in an inner join, all are."""
-    aliases = {key: f"_lookup_{key}" for key in key_list(on)}
-    if not match_nulls:
-        for key in aliases:
-            table = table.where(F.isnotnull(key))
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    keys, equals = key_list(on), "<=>" if match_nulls else "="
+    asking = rows.selectExpr("*", *[f"{_copy(key)} AS _asked_{key}" for key in keys])
+    offering = table.withColumnsRenamed({key: f"_offered_{key}" for key in keys})
+    condition = " AND ".join(f"_asked_{key} {equals} {_copy('_offered_' + key)}" for key in keys)
+    helpers = [f"_{side}_{key}" for side in ("asked", "offered") for key in keys]
+    return asking.join(offering, F.expr(condition), how).drop(*helpers)
+
+
+def _copy(column: str) -> str:
+    return f"greatest({column}, {column})"
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:

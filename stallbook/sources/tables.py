@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stallbook.schemas import conform, no_rows, require_schema
+from stallbook.schemas import SchemaError, conform, no_rows, require_schema
 from stallbook.session import default_conf
 from stallbook.sources.filesystem import Folder, literal
 

@@ -1,5 +1,7 @@
 """One key with a third of the rows must not end up in one task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ def skewed(spark, set_conf):
 
 
 def largest_task_share(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count") / F.sum("count")).first()[0]
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
 
 
 @pytest.mark.parametrize("join", [lookup, matching, unmatched])
@@ -36,7 +39,14 @@ def test_hot_key_of_the_rows_is_split(skewed, join):
     if join is unmatched:
         per_key = per_key.dropna()
 
-    assert largest_task_share(join(skewed, per_key, "key").where("payload > rand()::string")) < 0.15
+    assert largest_task_share(join(skewed, per_key, "key")) < 0.15
+
+
+def test_hot_key_is_split_when_both_sides_were_just_joined_by_it(skewed):
+    per_key = skewed.groupBy("key").count()
+    rows, table = lookup(skewed, per_key, "key"), lookup(per_key.toDF("key", "a"), per_key.toDF("key", "b"), "key")
+
+    assert largest_task_share(lookup(rows, table, "key")) < 0.15
 
 
 @pytest.mark.parametrize("match_nulls", [True, False])

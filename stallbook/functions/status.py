@@ -1,4 +1,4 @@
-"""What kind of operation a row is. No test is ever null, so a test and its negation cover all rows."""
+"""What kind of operation or movement a row is. No test is ever null, so its negation covers all other rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def is_failed(settings: Settings = DEFAULTS) -> Column:
 def is_shipping() -> Column:
     """The operation pays for a shipment rather than for goods."""
     return F.col("operation_type").eqNullSafe("shipping")
+
+
+def settles_sale() -> Column:
+    """The movement pays out a sale, as opposed to a refund, chargeback, adjustment or withdrawal."""
+    return F.col("transaction_type").eqNullSafe("SETTLEMENT")

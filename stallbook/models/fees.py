@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import or_zero
-from stallbook.functions.status import is_approved
+from stallbook.functions.status import is_approved, settles_sale
 from stallbook.operators.activities import current_operations
 from stallbook.operators.joins import lookup
-from stallbook.reports.matching import sale_settlements
 from stallbook.sources.scratch import materialize
 
 # The rate belongs to the listing, and a fixed charge raises it for cheap sales. These are the groups of comparable
@@ -43,7 +42,7 @@ def missing_fees(activities: DataFrame, settlement: DataFrame) -> DataFrame:
         .select("operation_id", "item_id", "transaction_amount", "marketplace_fee")
     )
     settled = (
-        sale_settlements(settlement)
+        settlement.where(settles_sale())
         .groupBy(F.col("source_id").alias("operation_id"))
         .agg(F.max(-F.col("mkp_fee_amount")).alias("settled_fee"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.operators.repeats import top_per_key
+from stallbook.session import task_count
 from stallbook.sources.scratch import materialize
 
 WIDE_PACK = 64
@@ -74,8 +75,7 @@ def _count_contenders(contents: DataFrame, wide: DataFrame, count: int) -> DataF
     beginnings = lists.select("*", F.posexplode("packs").alias("index", "pack_no")).select(
         "sku", "pack_no", F.slice("packs", 1, F.col("index") + 1).alias("beginning")
     )
-    tasks = max(contents.sparkSession.sparkContext.defaultParallelism, contents.rdd.getNumPartitions())
-    rankings = beginnings.drop("sku").distinct().repartition(tasks, "beginning")
+    rankings = beginnings.drop("sku").distinct().repartition(task_count(contents), "beginning")
     rankings = lookup(rankings, partner_lists.withColumn("pack_no", F.explode("partner_packs")), "pack_no", "inner")
     rankings = rankings.select("beginning", "partner_sku", shared_with_partner("beginning").alias("packs_together"))
     # One leader more than needed, because a SKU may find itself among them.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.calendar import latest_snapshot
-from stallbook.reports import matching, quality
+from stallbook.reports import blind_spots, matching, quality
 from stallbook.sources.inputs import Inputs
 
 
@@ -82,3 +82,15 @@ def report_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping cost that never reaches an order line."""
     return matching.lost_shipping(Inputs(spark, data_dir).activities)
+
+
+def unbooked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that the incremental load leaves out because it had booked the checkout before."""
+    inputs = Inputs(spark, data_dir)
+    return blind_spots.never_booked(inputs.activities, inputs.sales_history)
+
+
+def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxes and fees that the incremental load misses because they settled in a later drop."""
+    inputs = Inputs(spark, data_dir)
+    return blind_spots.settled_after_load(inputs.activities, inputs.settlement)

@@ -10,10 +10,9 @@ from stallbook.operators.corrections import late_refunds, with_list_findings
 from stallbook.operators.joins import lookup
 from stallbook.operators.order_lines import CHRONOLOGICAL
 from stallbook.operators.ordering import running_total
-from stallbook.operators.repeats import distinct_reported, top_per_key
+from stallbook.operators.repeats import current_sales, distinct_reported, top_per_key
 from stallbook.operators.runs import snapshot_costs
 from stallbook.operators.subtotals import with_subtotals
-from stallbook.reports.matching import current_sales
 from stallbook.schemas import MONEY, MONEY_TOTAL
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import materialize

@@ -7,8 +7,8 @@ from stallbook.functions import cover
 from stallbook.functions.dates import days_between, reported_day
 from stallbook.functions.money import or_zero
 from stallbook.operators.calendar import last_date, with_snapshot_order
+from stallbook.operators.repeats import current_sales
 from stallbook.operators.runs import with_run_no
-from stallbook.reports.matching import current_sales
 from stallbook.settings import DEFAULTS, Settings
 
 

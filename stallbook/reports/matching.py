@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import days_between
 from stallbook.functions.money import pro_rata, total
-from stallbook.functions.status import is_approved, is_failed, is_refunded, is_shipping
+from stallbook.functions.status import is_approved, is_failed, is_refunded, is_shipping, settles_sale
 from stallbook.operators.activities import current_operations, with_valid_moment
 from stallbook.operators.calendar import last_date
 from stallbook.operators.corrections import listed_operations
 from stallbook.operators.joins import lookup, unmatched
-from stallbook.operators.repeats import distinct_reported, newest
+from stallbook.operators.repeats import current_sales, distinct_reported
 from stallbook.schemas import MONEY, MONEY_TOTAL
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import materialize
@@ -19,16 +19,6 @@ from stallbook.sources.scratch import materialize
 _PACK_SUMMARY = "Paquete"
 
 
-def current_sales(sales_report: DataFrame) -> DataFrame:
-    """Each numbered sale as its newest report shows it."""
-    return newest(sales_report.where(F.isnotnull("sale_no")), "sale_no")
-
-
-def sale_settlements(settlement: DataFrame) -> DataFrame:
-    """The movements that pay out a sale, as opposed to refunds, chargebacks, adjustments and withdrawals."""
-    return settlement.where(F.col("transaction_type") == "SETTLEMENT")
-
-
 def unsettled(activities: DataFrame, settlement: DataFrame) -> DataFrame:
     """The approved operations that no movement names, with their age on the day of the last export."""
     approved = with_valid_moment(current_operations(activities).where(is_approved()))
@@ -68,7 +58,7 @@ def fee_differences(activities: DataFrame, settlement: DataFrame) -> DataFrame:
         .select("operation_id", "item_id", (-F.col("marketplace_fee")).alias("reported_fee"))
     )
     settled = (
-        distinct_reported(sale_settlements(settlement))
+        distinct_reported(settlement.where(settles_sale()))
         .groupBy(F.col("source_id").alias("operation_id"))
         .agg((-F.sum("mkp_fee_amount")).cast(MONEY).alias("settled_fee"))
     )

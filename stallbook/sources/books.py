@@ -77,8 +77,8 @@ class Books:
         return self.loads.batches()
 
     def open_with(self, history: DataFrame) -> "Books":
-        """Start the sales table with order lines that were booked elsewhere, unless that was done before."""
-        if HISTORY_LOAD not in self.finished_loads():
+        """Start the sales table with order lines that were booked elsewhere. Books in use stay as they are."""
+        if not self.finished_loads():
             schemas.require_schema(history, schemas.SALES, "The sales history")
             self._sales.append(_by_month(history), HISTORY_LOAD)
             self.loads.append(self._log_entries(HISTORY_LOAD), HISTORY_LOAD)
@@ -111,13 +111,19 @@ class Books:
         log.warning("Skipped %s, which lacks %s", load_id, missing)
 
     def amend_sales(self, lines: DataFrame, changed: Column) -> None:
-        """Store a corrected copy of `sales`. Only the months that have a `changed` line are written again."""
+        """Store a corrected copy of `sales`. Only the months that have a `changed` line are written again.
+
+        The ledger goes first: if the job stops in between, running it again still finds the lines to correct.
+        """
         filed = lines.withColumn(_MONTH, month_start("file_date"))
         if months := distinct_dates(filed.where(changed), _MONTH):
-            self._sales.replace_dates(_by_month(filed.where(F.col(_MONTH).isin(months))), months)
+            affected = _by_month(filed.where(F.col(_MONTH).isin(months)))
+            if self._ledger.exists():
+                self._ledger.replace_dates(ledger_entries(affected), months)
+            self._sales.replace_dates(affected, months)
 
     def rebuild_ledger(self) -> None:
-        """Replace the ledger by that of the whole sales table, after an import or a correction."""
+        """Replace the ledger by that of the whole sales table, after an import or a loss."""
         self._ledger.replace(ledger_entries(self._sales.read(self.finished_loads())))
 
     def _finished_rows(self, table: Table) -> DataFrame:

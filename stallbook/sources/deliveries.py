@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.repeats import newest
+from stallbook.session import task_count
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.feeds import ALL_FEEDS, LISTING_COSTS, Feed
 from stallbook.sources.filesystem import literal
@@ -49,10 +50,15 @@ def later_than(deliveries: DataFrame, consumed: DataFrame) -> DataFrame:
     return deliveries.join(seen, overtaken, "left_anti")
 
 
+def no_older_than(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out what came before all `wanted` deliveries. This test reaches the scan, so old contents go unread."""
+    since = wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]
+    return deliveries.where(F.col("modified_at") >= F.timestamp_micros(F.lit(since).cast("long")))
+
+
 def with_content(files: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add its content to each chosen delivery, spread evenly over the tasks however it was stored."""
-    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, deliveries.rdd.getNumPartitions())
-    contents = deliveries.select(*DELIVERY_KEY, "content").repartition(tasks, *DELIVERY_KEY)
+    contents = deliveries.select(*DELIVERY_KEY, "content").repartition(task_count(deliveries), *DELIVERY_KEY)
     # The hint keeps Spark from broadcasting the contents to the few tasks that hold the much smaller file list.
     return contents.join(files.hint("shuffle_hash"), list(DELIVERY_KEY))
 

@@ -16,7 +16,15 @@ from stallbook.operators.repeats import newest
 from stallbook.schemas import DELIVERIES, REJECTS, TEXT, columns
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.decoding import decode
-from stallbook.sources.deliveries import DELIVERY_KEY, by_feed, last_deliveries, later_than, route, with_content
+from stallbook.sources.deliveries import (
+    DELIVERY_KEY,
+    by_feed,
+    last_deliveries,
+    later_than,
+    no_older_than,
+    route,
+    with_content,
+)
 from stallbook.sources.feeds import ACTIVITIES, ALL_FEEDS, DATED_FEEDS, Feed
 from stallbook.sources.scratch import Scratch
 from stallbook.sources.tables import Table
@@ -117,6 +125,7 @@ class Exports:
         self.files = last_deliveries(self._deliveries.drop("content"))
         if consumed is not None:
             self.files = later_than(self.files, consumed)
+            self._deliveries = no_older_than(self._deliveries, self.files)
 
     def inspect(self) -> DataFrame:
         """Each file's verdict from a single pass, for jobs that do not need the rows and so need not keep them."""

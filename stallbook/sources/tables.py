@@ -46,6 +46,11 @@ class Table:
         self.schema = schema
         self.filed_by = filed_by
         self._folder = Folder(spark, path)
+        self._verified = False
+
+    def exists(self) -> bool:
+        """Whether the table has been written to."""
+        return bool(self._versions())
 
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, or none before the first write. Later writes do not change the DataFrame.
@@ -78,11 +83,15 @@ class Table:
         """Fail if the folder holds anything but this table, or its newest files have other columns."""
         if foreign := [name for name in self._folder.glob(_VISIBLE) if not name.startswith("version=")]:
             raise SchemaError(f"{self.path} holds {foreign[0]}, which is not part of a stored table")
-        for version in reversed(self._versions()):
-            if self._folder.glob(f"{version.folder}/{_VISIBLE}"):
-                stored = self.spark.read.parquet(literal(f"{self.path}/{version.folder}"))
-                require_schema(stored, self.schema, self.path)
-                return
+        with_files = (each.folder for each in self._versions()[::-1] if self._folder.glob(f"{each.folder}/{_VISIBLE}"))
+        if newest := next(with_files, None):
+            stored = self.spark.read.parquet(literal(f"{self.path}/{newest}"))
+            if self.filed_by in stored.columns:
+                # Folder names have no type of their own.
+                declared_type = self.schema[self.filed_by].dataType
+                stored = stored.withColumn(self.filed_by, stored[self.filed_by].cast(declared_type))
+            require_schema(stored, self.schema, self.path)
+        self._verified = True
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished versions, which may be deleted while no job uses the table."""
@@ -129,6 +138,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, batch: str, dates: Collection[date | str] = ()) -> "Table":
         if not re.fullmatch(r"[\w.-]*", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
+        if not self._verified:
+            self.verify()
         last = max((_Version.at(path).number for path in self._folder.glob("version=*")), default=0)
         folder = _Version(last + 1, mode, batch).folder
         conform(rows, self.schema, self.path).write.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by)

@@ -7,11 +7,10 @@ from pyspark.sql.types import BooleanType
 
 from stallbook.functions.dates import days_between
 from stallbook.functions.money import total
-from stallbook.functions.status import is_approved
+from stallbook.functions.status import is_approved, settles_sale
 from stallbook.operators.activities import payment_attempts, with_valid_moment
 from stallbook.operators.joins import lookup
 from stallbook.operators.repeats import EXPORT_ORDER
-from stallbook.reports.matching import sale_settlements
 from stallbook.schemas import ACTIVITY_EXPORT, DAY, MONEY, MONEY_TOTAL, TEXT, WHOLE, columns
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch, output_folder
@@ -92,10 +91,10 @@ def match_settlements(
     """
     spark = activities.sparkSession
     seen, matches = Table(spark, f"{folder}/money_events", _MONEY_EVENTS), _matches(spark, folder)
-    approved = with_valid_moment(activities.where(is_approved()))
+    approved, settled = with_valid_moment(activities.where(is_approved())), settlement.where(settles_sale())
     events = (
         approved.select("operation_id", F.col("created_at").cast("date"), F.lit(False), F.lit(None).cast(MONEY))
-        .union(sale_settlements(settlement).select("source_id", "settlement_date", F.lit(True), "transaction_amount"))
+        .union(settled.select("source_id", "settlement_date", F.lit(True), "transaction_amount"))
         .toDF(*_MONEY_EVENTS.names)
         .where(F.isnotnull("operation_id") & F.isnotnull("day"))
     )

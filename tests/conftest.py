@@ -16,6 +16,7 @@ def spark():
         # Any job that joins without a key fails its test.
         "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

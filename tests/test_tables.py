@@ -64,6 +64,10 @@ def test_bad_writes_are_refused(spark, output):
         table.replace(rows(spark, a=MONDAY).drop("day"))
     with pytest.raises(ValueError, match="batch name"):
         table.append(rows(spark, a=MONDAY), "../elsewhere")
+    table.replace(rows(spark, a=MONDAY))
+    with pytest.raises(SchemaError, match="unexpected"):
+        Table(spark, output, columns(name=TEXT)).replace(rows(spark, b=MONDAY))
+    assert names(table.read()) == "a"
 
 
 def test_foreign_files_are_not_taken_for_an_empty_table(spark, output):

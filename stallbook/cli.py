@@ -7,16 +7,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 from stallbook.catalog import JOBS
 from stallbook.plans.drop_folder import load_deliveries
 from stallbook.plans.tabulation import write_input_tables
-from stallbook.schemas import SALES, conform
+from stallbook.reports.quality import ledger_gaps
+from stallbook.schemas import CANCELLED, SALES, conform
 from stallbook.session import build_session
 from stallbook.settings import Settings
 from stallbook.sources.books import HISTORY_LOAD, Books
 from stallbook.sources.deliveries import read_folder
-from stallbook.sources.filesystem import literal
-from stallbook.sources.spreadsheets import read_sales_workbook, write_csv
+from stallbook.sources.filesystem import Folder, literal
+from stallbook.sources.spreadsheets import read_workbook, with_workbook_headers, write_csv
 
 _BOOK_TABLES = {
     "sales": Books.sales,
@@ -54,19 +58,36 @@ def _import_history(args: argparse.Namespace) -> None:
     books = Books(spark, args.books)
     if books.finished_loads():
         raise SystemExit("These books are in use already. A history can only be imported into new ones.")
-    is_workbook = args.history.endswith(".xlsx")
-    history = read_sales_workbook(spark, args.history) if is_workbook else spark.read.parquet(literal(args.history))
-    books.open_with(history)
+
+    def read(path: str, schema: StructType) -> DataFrame:
+        return read_workbook(spark, path, schema) if path.endswith(".xlsx") else spark.read.parquet(literal(path))
+
+    books.open_with(read(args.history, SALES), read(args.cancelled, CANCELLED) if args.cancelled else None)
     books.rebuild_ledger()
     print(f"Order lines imported: {books.sales_added_by(HISTORY_LOAD).count()}.")
 
 
 def _rebuild_ledger(args: argparse.Namespace) -> None:
-    Books(build_session(args.master), args.books).rebuild_ledger()
+    _existing_books(args).rebuild_ledger()
+
+
+def _check(args: argparse.Namespace) -> None:
+    books = _existing_books(args)
+    print(f"Loads finished: {len(books.finished_loads())}. Drops waiting for a feed: {books.skipped().count()}.")
+    for folder in books.obsolete_folders():
+        print(f"May be deleted: {folder}")
+    if gaps := ledger_gaps(books.sales(), books.ledger()).count():
+        raise SystemExit(f"The ledger differs from the sales table in {gaps} totals. Run rebuild-ledger.")
+    print("The ledger agrees with the sales table.")
 
 
 def _export(args: argparse.Namespace) -> None:
-    write_csv(_BOOK_TABLES[args.table](Books(build_session(args.master), args.books)), args.to)
+    rows = _BOOK_TABLES[args.table](_existing_books(args))
+    rows = with_workbook_headers(rows) if args.workbook_headers else rows
+    if args.parquet:
+        rows.write.parquet(args.to)
+    else:
+        write_csv(rows, args.to)
 
 
 def _tabulate(args: argparse.Namespace) -> None:
@@ -92,6 +113,13 @@ def _list_jobs(_args: argparse.Namespace) -> None:
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _existing_books(args: argparse.Namespace) -> Books:
+    spark = build_session(args.master)
+    if not Folder(spark, args.books).exists():
+        raise SystemExit(f"There are no books in {args.books}.")
+    return Books(spark, args.books)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args})
 
@@ -120,12 +148,17 @@ def _parser() -> argparse.ArgumentParser:
 
     history = add("import-history", _import_history, "open new books with earlier order lines", spark, books)
     history.add_argument("history", help="an .xlsx workbook or a Parquet table")
+    history.add_argument("--cancelled", help="likewise, the earlier failed payments")
 
     add("rebuild-ledger", _rebuild_ledger, "work the ledger out afresh from the sales table", spark, books)
 
-    export = add("export", _export, "write a table of the books as CSV", spark, books)
+    add("check", _check, "compare the ledger with the sales table, and list what may be deleted", spark, books)
+
+    export = add("export", _export, "copy a table of the books for another program to read", spark, books)
     export.add_argument("table", choices=_BOOK_TABLES)
     export.add_argument("--to", required=True, help="a new folder")
+    export.add_argument("--parquet", action="store_true", help="write Parquet instead of CSV")
+    export.add_argument("--workbook-headers", action="store_true", help="head the columns as the seller's sheets do")
 
     tabulate = add("tabulate", _tabulate, "turn exports and books into input tables for the jobs", spark, books, rules)
     tabulate.add_argument("drop_folder")

@@ -19,14 +19,14 @@ SPANISH_MONTHS = (
     "diciembre",
 )
 _MONTH_NAME = "|".join(SPANISH_MONTHS)
-
-# The second branch swallows any other text, which then rewrites to something that cannot be cast.
-_DAY_FIRST_MOMENT = r"(?s)\A(?:(\d\d?)/(\d\d?)/((?!0000)\d{4}) (\d\d?:\d\d?:\d\d?)|.*)\z"
+# A group for the year, which stays empty for the year 0000 because there was none.
+_YEAR = r"(?:0000|(\d{4}))"
 
 
 def moment(text: Column | str) -> Column:
     """The zoneless timestamp of text that is exactly ``d/M/yyyy H:m:s``."""
-    return F.regexp_replace(text, _DAY_FIRST_MOMENT, "$3-$2-$1 $4").try_cast("timestamp_ntz")
+    pattern = rf"(\d\d?)/(\d\d?)/{_YEAR} (\d\d?:\d\d?:\d\d?)\z"
+    return _rearranged(text, pattern, "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
 def is_malformed_moment(text: Column | str) -> Column:
@@ -66,41 +66,37 @@ def date_key(day: Column | str) -> Column:
 
 def compact_date(file_name: Column | str) -> Column:
     """The day of the first ``-yyyyMMddHHmmss-`` in a file name; the time of day must be real too."""
-    digits = F.regexp_extract(file_name, r"-(\d{14})-", 1)
-    return moment(F.regexp_replace(digits, r"(....)(..)(..)(..)(..)(..)", "$3/$2/$1 $4:$5:$6")).cast("date")
+    pattern = rf".*?-{_YEAR}(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)-"
+    return _rearranged(file_name, pattern, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz").cast("date")
 
 
 def iso_date(file_name: Column | str) -> Column:
     """The first ``-yyyy-MM-d`` in a file name."""
-    year, month, day = _parts(file_name, r"-(\d{4}-\d\d-\d\d?)", "-")
-    return _real_date(year, month, day)
+    return _rearranged(file_name, rf".*?-{_YEAR}-(\d\d)-(\d\d?)", "$1-$2-$3").try_cast("date")
 
 
 def day_first_date(file_name: Column | str) -> Column:
     """The first ``_d-MM-yyyy_`` in a file name."""
-    day, month, year = _parts(file_name, r"_(\d\d?-\d\d-\d{4})_", "-")
-    return _real_date(year, month, day)
+    return _rearranged(file_name, rf".*?_(\d\d?)-(\d\d)-{_YEAR}_", "$3-$2-$1").try_cast("date")
 
 
 def spelled_date(file_name: Column | str) -> Column:
     """The first date like ``_5_de_octubre_de_2023`` in a file name."""
-    return _spanish_date(file_name, rf"_(\d\d?_de_(?:{_MONTH_NAME})_de_\d{{4}})", "_de_")
+    return _spanish_date(file_name, rf".*?_(\d\d?)_de_({_MONTH_NAME})_de_{_YEAR}")
 
 
 def reported_day(sale_date: Column | str) -> Column:
     """The date that starts text like ``5 de octubre de 2023 14:32 hs.``."""
-    return _spanish_date(sale_date, rf"\A(\d\d? de (?:{_MONTH_NAME}) de \d{{4}})", " de ")
-
-
-def _spanish_date(text: Column | str, pattern: str, separator: str) -> Column:
-    day, month_name, year = _parts(text, pattern, separator)
-    return _real_date(year, F.find_in_set(month_name, F.lit(",".join(SPANISH_MONTHS))).cast("string"), day)
+    return _spanish_date(sale_date, rf"(\d\d?) de ({_MONTH_NAME}) de {_YEAR}")
 
 
-def _parts(text: Column | str, pattern: str, separator: str) -> list[Column]:
-    found = F.regexp_extract(text, pattern, 1)
-    return [F.substring_index(F.substring_index(found, separator, count), separator, -1) for count in (1, 2, 3)]
+def _spanish_date(text: Column | str, pattern: str) -> Column:
+    year_first = _rearranged(text, pattern, "$3-$2-$1")
+    for number, name in enumerate(SPANISH_MONTHS, 1):
+        year_first = F.replace(year_first, F.lit(name), F.lit(str(number)))
+    return year_first.try_cast("date")
 
 
-def _real_date(year: Column, month: Column, day: Column) -> Column:
-    return F.when(year > "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+def _rearranged(text: Column | str, pattern: str, layout: str) -> Column:
+    """The groups of the `pattern` that starts `text`, in a new `layout`. Without a match, all of them are empty."""
+    return F.regexp_replace(text, rf"(?s)\A(?:{pattern})?.*", layout)

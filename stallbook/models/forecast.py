@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import or_zero
-from stallbook.operators.inventory import daily_units, trailing_demand
+from stallbook.operators.inventory import daily_units, trailing_demand, with_advice, with_demand
+from stallbook.operators.joins import lookup
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import materialize
 
@@ -39,8 +40,7 @@ def forecast(days: DataFrame, origin: date, horizon: int = HORIZON_DAYS) -> Data
 def held_out_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast the last `horizon` days from the earlier ones, beside what sold and what the reorder rule expected."""
     days = materialize(daily_units(sales))
-    last_day = days.agg(F.max("date_created")).first()[0] or date.today()
-    cutoff = last_day - timedelta(horizon)
+    cutoff = _last_day(days) - timedelta(horizon)
     days = days.where(F.isnotnull("sku"))
     actual = days.where(F.col("date_created") > cutoff).groupBy("sku").agg(F.sum("quantity").alias("units"))
     return (
@@ -52,6 +52,19 @@ def held_out_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, settings: S
     )
 
 
+def forecast_advice(stock: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each stock line's order size by the fixed rule, and by the same rule with the forecast as its demand."""
+    days = materialize(daily_units(sales))
+    expected = forecast(days.where(F.isnotnull("sku")), _last_day(days), settings.velocity_days)
+    by_rule = with_advice(with_demand(stock, days, settings), settings).select(
+        "sku", "total_units", F.col("units_sold").alias("rule_units"), F.col("suggested_order").alias("rule_order")
+    )
+    by_forecast = lookup(by_rule, expected, "sku").withColumn("units_sold", or_zero("forecast_units"))
+    return with_advice(by_forecast, settings).select(
+        *by_rule.columns, F.col("units_sold").alias("forecast_units"), F.col("suggested_order").alias("forecast_order")
+    )
+
+
 def held_out_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute errors of the model and of the rule, from the rows of `held_out_forecast`."""
     return forecasts.agg(
@@ -63,6 +76,10 @@ def held_out_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _last_day(days: DataFrame) -> date:
+    return days.agg(F.max("date_created")).first()[0] or date.today()
+
+
 def _examples(days: DataFrame, origins: list[date], horizon: int) -> DataFrame:
     """For each origin and each SKU sold by then: its features, and as ``label`` the units that followed."""
     age = F.datediff("origin", "date_created")

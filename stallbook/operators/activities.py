@@ -66,7 +66,9 @@ def current_operations(activities: DataFrame) -> DataFrame:
 
 def with_valid_moment(activities: DataFrame) -> DataFrame:
     """The rows with a real creation time, which is added as the zoneless ``created_at``."""
-    return activities.withColumn("created_at", moment("date_created")).where(F.isnotnull("created_at"))
+    # Spark would copy a plain expression into the filter, and so parse every row twice.
+    parsed_once = F.explode(F.array(moment("date_created")))
+    return activities.withColumn("created_at", parsed_once).where(F.isnotnull("created_at"))
 
 
 def payment_attempts(activities: DataFrame) -> DataFrame:

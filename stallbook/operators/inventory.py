@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions import cover
 from stallbook.functions.money import or_zero
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import hot_keys, lookup, salted_lookup
 from stallbook.schemas import INVENTORY, STOCK_HOME_SHEET, conform
 from stallbook.settings import DEFAULTS, Settings
 
@@ -14,7 +14,8 @@ def combine_locations(home: DataFrame, full: DataFrame, settings: Settings = DEF
     """The home stock sheet with each SKU's fulfilment stock. SKUs that are not on the home sheet do not appear."""
     stored = full.select(F.col("ml_code").alias("sku"), "full_units")
     return (
-        lookup(home.select(*STOCK_HOME_SHEET.names), stored, "sku", match_nulls=settings.match_null_keys)
+        home.select(*STOCK_HOME_SHEET.names)
+        .transform(salted_lookup, stored, "sku", hot_keys(stored, "sku"), settings.match_null_keys)
         .fillna({"full_units": 0})
         .withColumn("total_units", F.col("home_units") + F.col("full_units"))
     )

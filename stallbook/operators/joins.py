@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits an oversized partition across tasks, but only if both sides of the join come straight from
-a shuffle, and only on a side that is not padded with nulls. A side that was just grouped or joined by the same key
-skips its shuffle, which silently turns the splitting off. So the joins here compare copies of the keys, which Spark
-cannot trace back to an earlier partitioning. Whether to broadcast a table is left to Spark, which goes by its size.
+Every join here leads with a hash of its key. Spark sorts by that far faster than by identifiers that all begin
+alike. It also makes both sides come straight from a shuffle, without which adaptive execution cannot split an
+oversized partition. Keys that `hot_keys` has found are salted on top of that. Whether to broadcast a table is left
+to Spark, which goes by its size.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
+# The hashes of some keys, as `hot_keys` returns them.
+HotKeys = Sequence[int]
 
-# A key with more rows than this is worth spreading, over that many tasks. Only the most frequent keys are sought.
-HOT_KEY_ROWS = 100_000
+# A key with more rows than this is worth spreading over `_SALTS` tasks.
+HOT_KEY_ROWS = 10_000
 _SALTS = 256
-_MOST_HOT_KEYS = 500
+# The search for hot keys is shared among this many tasks. Each keeps a few counters and reports its leaders.
+_SEARCHES = 64
+_COUNTERS_PER_SEARCH = 96
+_LEADERS_PER_SEARCH = 8
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -24,18 +29,39 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True) -> DataFrame:
-    """Join `table` to `rows` on equally named columns. Hot keys of `rows` are split; in an inner join, all are."""
-    keys, equals = key_list(on), "<=>" if match_nulls else "="
-    asking = rows.selectExpr("*", *[f"{_copy(key)} AS _asked_{key}" for key in keys])
-    offering = table.withColumnsRenamed({key: f"_offered_{key}" for key in keys})
-    condition = " AND ".join(f"_asked_{key} {equals} {_copy('_offered_' + key)}" for key in keys)
-    helpers = [f"_{side}_{key}" for side in ("asked", "offered") for key in keys]
-    return asking.join(offering, F.expr(condition), how).drop(*helpers)
+def hot_keys(rows: DataFrame, *keys: Keys, more_rows_than: int = HOT_KEY_ROWS) -> HotKeys:
+    """The hashes of the most frequent values of any of `keys`. One pass with fixed-size sketches finds up to 512."""
+    hashes = rows.select(F.explode(F.array(*[F.xxhash64(*key_list(key)) for key in keys])).alias("hash"))
+    leaders = F.expr(f"approx_top_k(hash, {_LEADERS_PER_SEARCH}, {_COUNTERS_PER_SEARCH})")
+    searches = hashes.groupBy(F.pmod("hash", F.lit(_SEARCHES))).agg(leaders.alias("leaders")).collect()
+    return sorted(value for search in searches for value, count in search.leaders if count > more_rows_than)
+
+
+def is_hot(on: Keys, hot: HotKeys) -> Column:
+    """True for the rows that have one of the keys found by `hot_keys`."""
+    return F.expr(f"xxhash64({', '.join(key_list(on))}) IN ({', '.join(f'{value}L' for value in hot)})")
 
 
-def _copy(column: str) -> str:
-    return f"greatest({column}, {column})"
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True, hot: HotKeys = ()
+) -> DataFrame:
+    """Join `table` to `rows` on equally named columns. `how` is inner, left, left_semi or left_anti.
+
+    Those of `rows` that have a `hot` key are dealt out over many tasks, each of which gets that key's table rows.
+    """
+    keys, equals = key_list(on), "<=>" if match_nulls else "="
+    # Equal values have equal hashes only if they have the same type.
+    typed_keys = [f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    asked = offered = F.expr(f"xxhash64({', '.join(typed_keys)})")
+    if hot:
+        asked = asked.bitwiseXOR(F.coalesce(_salt(rows, keys, hot), F.lit(0)))
+        salts = F.sequence(F.lit(0), F.when(is_hot(typed_keys, hot), _SALTS - 1).otherwise(0))
+        table, offered = table.withColumn("_offered", F.explode(salts)), offered.bitwiseXOR(F.col("_offered"))
+    renamed = {key: f"_offered_{key}" for key in keys}
+    offering = table.withColumn("_offered", offered).withColumnsRenamed(renamed)
+    condition = " AND ".join(["_asked = _offered", *[f"{key} {equals} {name}" for key, name in renamed.items()]])
+    joined = rows.withColumn("_asked", asked).join(offering, F.expr(condition), how)
+    return joined.drop("_asked", "_offered", *renamed.values())
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
@@ -48,29 +74,23 @@ def unmatched(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = T
     return lookup(rows, table.select(*key_list(on)).distinct(), on, "left_anti", match_nulls)
 
 
-def hot_keys(table: DataFrame, on: Keys, more_rows_than: int = HOT_KEY_ROWS) -> list[int]:
-    """The hashes of a table's most frequent keys, found by a sketch of fixed size in one pass without a shuffle."""
-    leaders = F.call_function("approx_top_k", F.xxhash64(*key_list(on)), F.lit(_MOST_HOT_KEYS))
-    return [key for key, rows in table.agg(leaders).first()[0] or [] if rows > more_rows_than]
-
-
-def is_hot(on: Keys, hot: Sequence[int]) -> Column:
-    """True for the rows that have one of the keys found by `hot_keys`."""
-    return F.xxhash64(*key_list(on)).isin(*hot)
-
-
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, hot: Sequence[int], match_nulls: bool = True
+    rows: DataFrame, table: DataFrame, on: Keys, hot_in_table: HotKeys, match_nulls: bool = True, hot: HotKeys = ()
 ) -> DataFrame:
-    """A left `lookup` in a table with `hot` keys, which Spark cannot split by itself.
+    """A left `lookup` in a table that may have very many rows for a key, which Spark cannot split by itself.
 
-    Their rows are dealt out over many tasks, and each row that asks for such a key goes to all of those.
+    The rows of keys that are `hot_in_table` are dealt out over many tasks, and each row that asks for such a key
+    goes to all of those.
     """
-    if not hot:
-        return lookup(rows, table, on, match_nulls=match_nulls)
+    if not hot_in_table:
+        return lookup(rows, table, on, match_nulls=match_nulls, hot=hot)
     keys = key_list(on)
-    salt = F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*table.columns), F.lit(_SALTS)))
-    salted = (table if match_nulls else table.dropna(subset=keys)).withColumn("_salt", salt)
+    salted = (table if match_nulls else table.dropna(subset=keys)).withColumn("_salt", _salt(table, keys, hot_in_table))
     # At most one row for each hot key and salt.
-    salts = F.broadcast(salted.where(F.isnotnull("_salt")).select(*keys, "_salt").distinct())
-    return lookup(lookup(rows, salts, keys), salted, [*keys, "_salt"]).drop("_salt")
+    salts = F.broadcast(salted.where(is_hot(keys, hot_in_table)).select(*keys, "_salt").distinct())
+    return lookup(lookup(rows, salts, keys), salted, [*keys, "_salt"], hot=hot).drop("_salt")
+
+
+def _salt(rows: DataFrame, keys: Keys, hot: HotKeys) -> Column:
+    """Null unless the key is hot. It follows from the row's content, so a task that runs again deals the same way."""
+    return F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))

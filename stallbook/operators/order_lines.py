@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import DEDUCTIONS, goods_cost, total
+from stallbook.functions.money import DEDUCTIONS, goods_cost, or_zero
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
-from stallbook.operators.joins import is_hot, lookup
+from stallbook.operators.joins import HotKeys, hot_keys, is_hot, lookup, salted_lookup
 from stallbook.operators.repeats import drop_key, newest
 from stallbook.schemas import LEDGER, MONEY, SALES
 from stallbook.settings import DEFAULTS, Settings
@@ -55,23 +55,25 @@ def reported_units(sales_report: DataFrame, within: Sequence[str] = ()) -> DataF
     return current.where(F.col("units") != 0).select("sale_no", "units", "channel", *within)
 
 
-def units_by_order(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def units_by_order(
+    payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()
+) -> DataFrame:
     """Add ``quantity`` and ``marketplace`` as reported for the order. An unreported order has quantity 0."""
     orders = units.withColumnsRenamed({"sale_no": "order_id", "units": "quantity", "channel": "marketplace"})
     keys = ["order_id", *drop_key(payments)]
-    return lookup(payments, orders, keys, match_nulls=settings.match_null_keys).fillna({"quantity": 0})
+    return lookup(payments, orders, keys, match_nulls=settings.match_null_keys, hot=hot).fillna({"quantity": 0})
 
 
-def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
     """Give payments that still have quantity 0 the whole units and the channel reported for their pack."""
-    packs = units.withColumnRenamed("sale_no", "pack_id")
+    packs, keys = units.withColumnRenamed("sale_no", "pack_id"), ["pack_id", *drop_key(payments)]
     unreported = F.col("quantity") == 0
     from_pack = {
         "quantity": F.when(unreported, F.col("units")).otherwise(F.col("quantity")),
         "marketplace": F.when(unreported, F.col("channel")).otherwise(F.col("marketplace")),
     }
     return (
-        lookup(payments, packs, ["pack_id", *drop_key(payments)], match_nulls=settings.match_null_keys)
+        lookup(payments, packs, keys, match_nulls=settings.match_null_keys, hot=hot)
         .withColumns(from_pack)
         .drop("units", "channel")
         .fillna({"quantity": 0, "marketplace": settings.default_channel})
@@ -90,49 +92,51 @@ def neutralize_refunds(payments: DataFrame) -> DataFrame:
     return payments.withColumns(booked_as_refund(~refunded.eqNullSafe(0), refunded))
 
 
-def with_units(payments: DataFrame, sales_report: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bookable payments with their units and channel, by order or else by pack, and with refunds neutralised."""
-    units = reported_units(sales_report, drop_key(payments))
+def with_units(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
+    """Bookable payments with their `reported_units`, by order or else by pack, and with refunds neutralised."""
     return (
-        payments.transform(units_by_order, units, settings)
-        .transform(units_by_pack, units, settings)
+        payments.transform(units_by_order, units, settings, hot)
+        .transform(units_by_pack, units, settings, hot)
         .transform(neutralize_refunds)
         .selectExpr(*[name for name in SALES.names if name != "product_cost"], *drop_key(payments))
     )
 
 
-def group_into_lines(payments: DataFrame, hot_lines: Sequence[int] = ()) -> DataFrame:
+def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
     """Collapse the payments of each order line into one row.
 
     Operation ids and payment types become two lists that are in step. Each payment repeats the units of its order,
     so the quantity is their mean.
 
-    `hot_lines` are the hot keys of `HOT_LINE_KEY`. Those lines are first collapsed hour by hour, on many tasks, and
-    the task that finishes one only strings its pieces together.
+    Lines that are `hot` in `HOT_LINE_KEY` are first collapsed hour by hour, on many tasks, and the task that
+    finishes one only strings its pieces together.
     """
     payments = payments.withColumn("payment_count", F.lit(1))
-    if hot_lines:
-        hot = is_hot(HOT_LINE_KEY, hot_lines)
+    if hot:
+        crowded = is_hot(HOT_LINE_KEY, hot)
         hour = F.concat_ws(" ", "file_date", "date_created", F.substring("time_created", 1, 2))
-        pieces = _collapse(payments.where(hot).withColumn("hour", hour), "hour").drop("hour")
-        payments = payments.where(~hot).unionByName(pieces)
+        pieces = _collapse(payments.where(crowded).withColumn("hour", hour), "hour").drop("hour")
+        payments = payments.where(~crowded).unionByName(pieces)
     return _collapse(payments).drop("payment_count")
 
 
 def _collapse(payments: DataFrame, *also_by: str) -> DataFrame:
+    """One row for each line. Nearly all have a single payment, so one sort is cheaper than a two-phase aggregation."""
+    keys = [*LINE_KEY, *drop_key(payments), *also_by]
     listed = ("operation_id", "payment_type")
-    entry = F.struct(*CHRONOLOGICAL, *[F.coalesce(name, F.lit("")).alias(name) for name in listed])
-    # Spark sorts the groups, by the first eight bytes of the first key where it can. Order ids all begin alike.
-    sort_prefix = F.xxhash64(*HOT_LINE_KEY, *also_by).alias("sort_prefix")
-    lines = payments.groupBy(sort_prefix, *LINE_KEY, *drop_key(payments), *also_by).agg(
-        *[F.max(name).alias(name) for name in CHRONOLOGICAL],
-        *[total(name, MONEY).alias(name) for name in PAYMENT_AMOUNTS],
-        F.sum("payment_count").alias("payment_count"),
-        (F.sum(F.col("quantity") * F.col("payment_count")) / F.sum("payment_count")).alias("quantity"),
-        F.sort_array(F.collect_list(entry)).alias("entries"),
+    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*CHRONOLOGICAL, *listed)
+    line = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = F.sum("payment_count").over(line)
+    lines = payments.fillna("", listed).select(
+        *keys,
+        *[F.max(name).over(line).alias(name) for name in CHRONOLOGICAL],
+        *[or_zero(F.sum(name).over(line)).cast(MONEY).alias(name) for name in PAYMENT_AMOUNTS],
+        *[F.array_join(F.collect_list(name).over(line), ",").alias(name) for name in listed],
+        count.alias("payment_count"),
+        (F.sum(F.col("quantity") * F.col("payment_count")).over(line) / count).alias("quantity"),
+        F.row_number().over(in_order).alias("place"),
     )
-    lists = {name: F.array_join(f"entries.{name}", ",") for name in listed}
-    return lines.withColumns(lists).drop("entries", "sort_prefix")
+    return lines.where(F.col("place") == 1).drop("place")
 
 
 def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -145,7 +149,7 @@ def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS
     cost = F.when(F.col("date_created") >= settings.cost_start, goods_cost(F.col("quantity"), F.col("unit_cost")))
     return (
         lines.withColumn("item_id", listing_id("item_id", settings))
-        .transform(lookup, unit_costs, keys, match_nulls=settings.match_null_keys)
+        .transform(salted_lookup, unit_costs, keys, hot_keys(unit_costs, keys), settings.match_null_keys)
         .withColumn("product_cost", cost)
         .selectExpr(*SALES.names, *drop_key(lines))
     )

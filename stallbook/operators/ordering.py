@@ -26,12 +26,12 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     so the order should tell nearly all rows apart. The partitions of the result are in order.
     """
     pages = _paginate(rows, order)
-    sizes = pages.groupBy("_page").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_sum"))
     # One row per shuffle partition, whatever the size of the table.
-    sizes = rows.sparkSession.createDataFrame(page_list := sizes.toArrow())
+    page_list = pages.groupBy("_page").agg(F.count("*").alias("_rows"), F.sum(amount).alias("_sum")).toArrow()
+    page_count = max(page_list["_page"].to_pylist(), default=0) + 1
     so_far = Window.orderBy("_page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
+    offsets = rows.sparkSession.createDataFrame(page_list).select(
         "_page",
         (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
         (F.sum("_sum").over(so_far) - F.col("_sum")).alias("_sum_before"),
@@ -39,7 +39,7 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     )
     in_page = Window.partitionBy("_page").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pages.repartitionById(max(page_list["_page"].to_pylist(), default=0) + 1, "_page")
+        pages.repartitionById(page_count, "_page")
         .join(F.broadcast(offsets), "_page")
         .select(
             *rows.columns,
@@ -100,7 +100,7 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: str) -> DataFrame
     rest_of_day = Window.partitionBy(key, "day").orderBy(F.desc("second"))
     answers = (
         timeline.withColumn("on_same_day", F.min("event").over(rest_of_day))
-        .join(days.where(F.isnotnull("on_later_day")), [key, "day"], "left")
+        .transform(lookup, days.where(F.isnotnull("on_later_day")), [key, "day"])
         .select(key, "second", F.coalesce("on_same_day", "on_later_day").alias("next_event"))
     )
     return lookup(probes, answers, [key, "second"])

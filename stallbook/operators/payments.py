@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import deductions, or_zero
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
-from stallbook.operators.joins import hot_keys, lookup, salted_lookup
+from stallbook.operators.joins import HotKeys, hot_keys, lookup, salted_lookup
 from stallbook.operators.repeats import distinct_reported, drop_key
 from stallbook.schemas import CANCELLED, MONEY, TEXT
 from stallbook.settings import DEFAULTS, Settings
@@ -55,23 +55,34 @@ def payments_per_checkout(payments: DataFrame) -> DataFrame:
     return payments.groupBy("external_reference", *drop_key(payments)).agg(F.count("*").alias("payments"))
 
 
-def allocate_shipping(operations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace shipping operations by equal shares on the payments of their checkout.
+def shipment_shares(operations: DataFrame) -> DataFrame:
+    """For each shipping operation, the equal ``share`` of it that falls on each payment of its checkout.
 
-    A payment appears once for each shipment of its checkout, and keeps its own shipping cost if there is none.
-    Rows without a reference are not known to be one checkout, so each of them bears a whole shipment.
+    Rows without a reference are not known to be one checkout, so each of them bears a whole shipment. Refunded
+    operations neither give nor take a share.
     """
     checkout = ["external_reference", *drop_key(operations)]
-    shipments, payments = split(operations, is_shipping())
+    shipments, payments = split(operations.where(~is_refunded()), is_shipping())
     sharers = F.when(F.isnull("external_reference"), 1).otherwise(F.col("payments"))
-    shares = lookup(shipments, payments_per_checkout(payments), checkout, "inner").select(
-        *checkout, (F.col("shipping_cost") / sharers).cast(MONEY).alias("share"), F.lit(True).alias("shipped")
-    )
+    share = (F.col("shipping_cost") / sharers).cast(MONEY).alias("share")
+    return lookup(shipments, payments_per_checkout(payments), checkout, "inner").select(*checkout, share)
+
+
+def allocate_shipping(
+    operations: DataFrame, shares: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = (), hot_shares: HotKeys = ()
+) -> DataFrame:
+    """The unrefunded payments among `operations`, with their `shipment_shares` as ``shipping_cost_by_seller``.
+
+    A payment appears once for each shipment of its checkout, and keeps its own shipping cost if there is none.
+    """
+    checkout = ["external_reference", *drop_key(operations)]
+    shares = shares.withColumn("shipped", F.lit(True))
+    borne = F.when(F.col("shipped"), F.col("share")).otherwise(F.col("shipping_cost"))
     return (
-        lookup(payments, shares, checkout, match_nulls=settings.match_null_keys)
-        .withColumn("shipping_cost", F.when(F.col("shipped"), F.col("share")).otherwise(F.col("shipping_cost")))
-        .withColumnRenamed("shipping_cost", "shipping_cost_by_seller")
-        .drop("share", "shipped")
+        operations.where(~is_refunded() & ~is_shipping())
+        .transform(salted_lookup, shares, checkout, hot_shares, settings.match_null_keys, hot)
+        .withColumn("shipping_cost_by_seller", borne)
+        .drop("shipping_cost", "share", "shipped")
     )
 
 
@@ -105,18 +116,17 @@ def backfill_gross(payments: DataFrame) -> DataFrame:
     return payments.withColumn("transaction_amount", gross.cast(MONEY))
 
 
-def settle(operations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The full figures of each payment that was not refunded, from the rows of `attach_settlement`.
+def settle(payments: DataFrame) -> DataFrame:
+    """The full figures of each payment, from the rows of `allocate_shipping`.
 
     Failed payments are still among them, so they take their share of shipping with them when they are set aside.
     """
     return (
-        allocate_shipping(operations.where(~is_refunded()), settings)
-        .transform(backfill_fee)
+        payments.transform(backfill_fee)
         .transform(derive_customer_shipping)
         .transform(recompute_net)
         .transform(backfill_gross)
-        .selectExpr(*SETTLED_COLUMNS, *drop_key(operations))
+        .selectExpr(*SETTLED_COLUMNS, *drop_key(payments))
     )
 
 

@@ -1,40 +1,62 @@
-"""The whole reconciliation, from exports to order lines and failed payments."""
+"""The whole reconciliation, from exports to order lines and failed payments.
+
+Activities that have a ``drop_date`` keep it, and are looked up only in the exports of that same drop. Without it,
+all exports count as one drop. What several later steps read is stored once, which also tells Spark its true size.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 
+from stallbook.functions.status import is_shipping
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
-from stallbook.operators.joins import hot_keys
+from stallbook.operators.joins import HotKeys, hot_keys
+from stallbook.operators.repeats import drop_key
+from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import Scratch
 
+# The columns by which a payment looks up its shipping and its units.
+_LOOKUP_KEYS = ("external_reference", "order_id", "pack_id")
 
-@dataclass(frozen=True)
-class Reconciliation:
-    """Operations that are matched with their settlement, and the tables that follow from them.
 
-    Activities that have a ``drop_date`` keep it, and are looked up only in the exports of that same drop. Without
-    it, all exports count as one drop.
-    """
+@dataclass(frozen=True)
+class MatchedOperations:
+    """Distinct operations beside their settlement, and the payments that follow from them."""
 
     operations: DataFrame
-    settings: Settings = DEFAULTS
+    shares: DataFrame
+    # Keys that very many payments look up, and checkouts that have very many shipments.
+    hot_lookups: HotKeys
+    hot_shares: HotKeys
+    settings: Settings
 
     @classmethod
-    def of(
-        cls, activities: DataFrame, settlement: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
-    ) -> "Reconciliation":
-        """Match sound exports. Shipments, payments, refunds and failures all start from this, so it is done once."""
-        matched = payments.attach_settlement(normalize(activities), settlement, settings)
-        return cls(scratch.materialize(matched), settings)
+    def of(cls, activities: DataFrame, settlement: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS) -> Self:
+        """Match the rows of sound payment exports with those of settlement exports."""
+        operations = scratch.materialize(payments.attach_settlement(normalize(activities), settlement, settings))
+        drop = drop_key(operations)
+        shares, hot_lookups, hot_shares = side_by_side(
+            activities.sparkSession,
+            lambda: scratch.materialize(payments.shipment_shares(operations)),
+            lambda: hot_keys(operations, *[[key, *drop] for key in _LOOKUP_KEYS]),
+            lambda: hot_keys(operations.where(is_shipping()), ["external_reference", *drop]),
+        )
+        return cls(operations, shares, hot_lookups, hot_shares, settings)
+
+    def shipped(self) -> DataFrame:
+        """Every payment that was not refunded, with the shipping cost that it bears."""
+        return payments.allocate_shipping(
+            self.operations, self.shares, self.settings, self.hot_lookups, self.hot_shares
+        )
 
     @cached_property
     def settled(self) -> DataFrame:
-        """Every payment that was not refunded, with its full figures."""
-        return payments.settle(self.operations, self.settings)
+        """Those payments with their full figures."""
+        return payments.settle(self.shipped())
 
     def failed(self) -> DataFrame:
         """The rows for the cancelled table."""
@@ -44,18 +66,45 @@ class Reconciliation:
         """The successful and the refunded payments."""
         return order_lines.bookable(self.settled, self.operations, self.settings)
 
-    def with_units(self, sales_report: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class Reconciliation:
+    """Matched operations and reported units, and the order lines that follow from them."""
+
+    matched: MatchedOperations
+    units: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        activities: DataFrame,
+        settlement: DataFrame,
+        sales_report: DataFrame,
+        scratch: Scratch,
+        settings: Settings = DEFAULTS,
+    ) -> Self:
+        """Reconcile the rows of sound payment exports with those of settlement exports and sales reports."""
+        matched, units = side_by_side(
+            activities.sparkSession,
+            lambda: MatchedOperations.of(activities, settlement, scratch, settings),
+            lambda: scratch.materialize(order_lines.reported_units(sales_report, drop_key(activities))),
+        )
+        return cls(matched, units)
+
+    def with_units(self) -> DataFrame:
         """The bookable payments with their units and channel."""
-        return order_lines.with_units(self.bookable(), sales_report, self.settings)
+        matched = self.matched
+        return order_lines.with_units(matched.bookable(), self.units, matched.settings, matched.hot_lookups)
 
-    def uncosted_lines(self, sales_report: DataFrame) -> DataFrame:
+    def uncosted_lines(self) -> DataFrame:
         """Those payments, collapsed into order lines."""
-        hot_lines = hot_keys(self.operations, order_lines.HOT_LINE_KEY)
-        return order_lines.group_into_lines(self.with_units(sales_report), hot_lines)
+        # A line can only be hot if its checkout is.
+        hot_lines = self.matched.hot_lookups and hot_keys(self.matched.operations, order_lines.HOT_LINE_KEY)
+        return order_lines.group_into_lines(self.with_units(), hot_lines)
 
-    def lines(self, sales_report: DataFrame, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
+    def lines(self, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
         """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""
-        grouped = self.uncosted_lines(sales_report)
+        grouped = self.uncosted_lines()
         if cost_date is not None:
             grouped = grouped.withColumn("snapshot_date", cost_date)
-        return order_lines.cost_lines(grouped, costs, self.settings)
+        return order_lines.cost_lines(grouped, costs, self.matched.settings)

@@ -5,57 +5,52 @@ Every window here runs on at most one row per key and date, so the calendar boun
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stallbook.operators.calendar import with_snapshot_order
 from stallbook.operators.repeats import EXPORT_ORDER, newest
 from stallbook.schemas import DAY, MONEY, TEXT, WHOLE, columns
 
 _STATE = columns(status=TEXT, status_detail=TEXT, shipment_status=TEXT, amount_refunded=MONEY)
-# A version remembers the exports that showed it, so that one which arrives out of order can still split it.
-OPERATION_VERSIONS = columns(
-    columns(operation_id=TEXT, version_no=WHOLE),
-    _STATE,
-    valid_from=DAY,
-    valid_to=DAY,
-    sightings=ArrayType(columns(file_date=DAY, source_file=TEXT, row_no=WHOLE)),
-)
+OPERATION_VERSION = columns(columns(operation_id=TEXT, version_no=WHOLE), _STATE, valid_from=DAY, valid_to=DAY)
+# A version is stored once for each export date that showed it, so that an export that comes late can still split it.
+SIGHTED_VERSION = columns(OPERATION_VERSION, file_date=DAY, source_file=TEXT, row_no=WHOLE)
 
 
 def with_run_no(rows: DataFrame, key: str, order: str, *state: str, step: str | None = None) -> DataFrame:
-    """Number each key's runs of equal `state` from 1, in ``run_no``. A gap in the counter `step` also ends a run."""
+    """Number each key's runs of equal `state` from 1, in ``run_no``, and mark the rows where one ``starts_run``.
+
+    A gap in the counter `step` also ends a run.
+    """
     window = Window.partitionBy(key).orderBy(order)
     continues: Column = F.lag(order).over(window).isNotNull()
     for name in state:
         continues &= F.lag(name).over(window).eqNullSafe(F.col(name))
     if step:
         continues &= F.lag(step).over(window).eqNullSafe(F.col(step) - 1)
-    marked = rows.withColumn("_starts", ~continues)
-    return marked.withColumn("run_no", F.count_if("_starts").over(window)).drop("_starts")
+    return rows.withColumn("starts_run", ~continues).withColumn("run_no", F.count_if("starts_run").over(window))
 
 
 def as_open_versions(activities: DataFrame) -> DataFrame:
     """Each exported row as a version of its own, for `merge_operation_versions`."""
-    return activities.withColumns(
-        {
-            "version_no": F.lit(1),
-            "valid_from": F.col("file_date"),
-            "valid_to": F.lit(None),
-            "sightings": F.array(F.struct(*EXPORT_ORDER)),
-        }
-    )
+    return activities.withColumns({"version_no": F.lit(1), "valid_from": F.col("file_date"), "valid_to": F.lit(None)})
 
 
-def merge_operation_versions(versions: DataFrame) -> DataFrame:
-    """Reduce any mix of versions to one per unbroken run of equal states. Each is closed when the next begins."""
-    sightings = versions.select("operation_id", *_STATE.names, F.inline("sightings"))
-    daily = newest(sightings, ["operation_id", "file_date"], EXPORT_ORDER[1:])
-    return (
-        with_run_no(daily, "operation_id", "file_date", *_STATE.names)
-        .groupBy("operation_id", F.col("run_no").alias("version_no"), *_STATE.names)
-        .agg(F.min("file_date").alias("valid_from"), F.collect_list(F.struct(*EXPORT_ORDER)).alias("sightings"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("operation_id").orderBy("version_no")))
-    )
+def merge_operation_versions(sighted: DataFrame) -> DataFrame:
+    """Make one version of each unbroken run of equal states, and close it on the day that the next begins."""
+    by_date = Window.partitionBy("operation_id").orderBy("file_date")
+    start = F.when(F.col("starts_run"), F.col("file_date"))
+    version = {
+        "version_no": F.col("run_no"),
+        "valid_from": F.max(start).over(by_date),
+        "valid_to": F.min(start).over(by_date.rowsBetween(1, Window.unboundedFollowing)),
+    }
+    daily = newest(sighted, ["operation_id", "file_date"], EXPORT_ORDER[1:])
+    return with_run_no(daily, "operation_id", "file_date", *_STATE.names).withColumns(version)
+
+
+def operation_versions(sighted: DataFrame) -> DataFrame:
+    """Each version once, however many exports showed it."""
+    return sighted.where(F.col("file_date") == F.col("valid_from")).select(*OPERATION_VERSION.names)
 
 
 def snapshot_costs(listing_costs: DataFrame) -> DataFrame:

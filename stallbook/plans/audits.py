@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.calendar import latest_snapshot
+from stallbook.plans.reconciliation import match_all
 from stallbook.reports import blind_spots, matching, quality
+from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.inputs import Inputs
 
 
@@ -44,10 +46,10 @@ def missing_sku_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sku_proposals(Inputs(spark, data_dir).sales_history)
 
 
-def missing_cost_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_cost_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The listings whose margin is unknown for lack of a cost."""
     inputs = Inputs(spark, data_dir)
-    return quality.uncosted_listings(inputs.sales_history, latest_snapshot(inputs.listing_costs))
+    return quality.uncosted_listings(inputs.sales_history, latest_snapshot(inputs.listing_costs), settings)
 
 
 def fee_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +75,29 @@ def fee_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.fee_differences(inputs.activities, inputs.settlement)
 
 
-def report_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_payment_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales report against the payments: what matches, what differs and what either side lacks."""
     inputs = Inputs(spark, data_dir)
-    return matching.sales_against_payments(inputs.activities, inputs.sales_report, inputs.settlement)
+    return matching.sales_against_payments(inputs.activities, inputs.sales_report, inputs.settlement, settings)
 
 
-def shipping_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_leakage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The shipping cost that never reaches an order line."""
-    return matching.lost_shipping(Inputs(spark, data_dir).activities)
+    return matching.lost_shipping(Inputs(spark, data_dir).activities, settings)
 
 
-def unbooked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbooked_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue that the incremental load leaves out because it had booked the checkout before."""
     inputs = Inputs(spark, data_dir)
-    return blind_spots.never_booked(inputs.activities, inputs.sales_history)
+    return blind_spots.never_booked(inputs.activities, inputs.sales_history, settings)
 
 
 def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxes and fees that the incremental load misses because they settled in a later drop."""
     inputs = Inputs(spark, data_dir)
     return blind_spots.settled_after_load(inputs.activities, inputs.settlement)
+
+
+def double_counted_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The payments that the reconciliation books more than once, with the revenue that this overstates."""
+    return blind_spots.booked_repeatedly(match_all(Inputs(spark, data_dir), settings).bookable())

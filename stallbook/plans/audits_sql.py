@@ -12,6 +12,7 @@ from stallbook.plans.common_sql import (
     latest,
     total,
 )
+from stallbook.plans.reconciliation_sql import PAYMENTS_WITH_UNITS_SQL
 from stallbook.streaming.loads_sql import STREAM_NEW_REFERENCES_SQL
 
 DROP_READINESS_SQL = """
@@ -191,3 +192,11 @@ JOIN (SELECT source_id AS operation_id, -sum(taxes_amount) AS taxes, -sum(mkp_fe
       FROM {MOVEMENTS} WHERE transaction_type = 'SETTLEMENT' GROUP BY ALL) USING (operation_id)
 WHERE settled_in > drop_date
 """
+
+DOUBLE_COUNTED_PAYMENTS_SQL = f"""
+SELECT operation_id, count(*) AS times_booked, {total("sale_amount")} AS booked_amount,
+       {total("sale_amount", "copy_no > 1")} AS overstated_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY operation_id ORDER BY sale_amount DESC NULLS LAST) AS copy_no
+      FROM ({PAYMENTS_WITH_UNITS_SQL}))
+GROUP BY operation_id HAVING count(*) > 1
+"""

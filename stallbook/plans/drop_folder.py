@@ -1,10 +1,8 @@
 """The whole job from raw files: take a folder of exports and bring the books up to date."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.inventory import replenishment
@@ -14,8 +12,7 @@ from stallbook.schemas import INVENTORY, SALES, no_rows
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
 from stallbook.sources.books import Books
-from stallbook.sources.deliveries import DELIVERY_KEY
-from stallbook.sources.exports import Exports, accepted, of_feeds, rejected
+from stallbook.sources.exports import Exports, of_feeds, rejected
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch, output_folder
 
@@ -29,27 +26,15 @@ def load_deliveries(books: Books, deliveries: DataFrame, settings: Settings = DE
     if they were used, so neither a failure nor a missing feed strands them. The folder itself is never changed.
     """
     spark, archive = books.spark, archive_table(books.spark, books.folder)
-    added, used = no_rows(spark, SALES), []
     with Scratch(spark) as scratch:
         exports = Exports(deliveries, scratch, settings=settings, consumed=archive.read(), sales=books.sales())
         books.reject(rejected(exports.verdicts), "drop-folder")
-        fingerprints = _fingerprints(exports)
-        # The same payment exports give the same id, so a retry finds the load that it is to complete.
-        load_id = f"files-{fingerprints.get(feeds.ACTIVITIES.name)}"
-
-        missing = _missing(feeds.SALES_FEEDS, fingerprints)
-        if not missing:
-            used += feeds.SALES_FEEDS
-            if load_id not in books.finished_loads():
-                _post_sales(books, exports, load_id, scratch, settings)
-                added = books.sales_added_by(load_id)
-        elif feeds.ACTIVITIES.name not in missing:
-            books.report_skip(load_id, missing)
-
-        if _refresh_inventory(books, exports, fingerprints, books.sales(), settings):
-            used += feeds.STOCK_FEEDS
-        if used:
-            exports.archive(exports.verdicts.where(of_feeds([feed for feed in used if feed.date_in_name])), archive)
+        added = _load_sales(books, exports, scratch, settings)
+        _refresh_inventory(books, exports, books.sales(), settings)
+
+        complete = [group for group in (feeds.SALES_FEEDS, feeds.STOCK_FEEDS) if not exports.missing(group)]
+        if used := [feed for group in complete for feed in group if feed.date_in_name]:
+            exports.archive(exports.verdicts.where(of_feeds(used)), archive)
     return added
 
 
@@ -69,34 +54,31 @@ def drop_folder_inventory(
     inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
         exports = Exports(inputs.drop_files, scratch, feeds.STOCK_FEEDS, settings)
-        refreshed = _refresh_inventory(books, exports, _fingerprints(exports), inputs.sales_history, settings)
-    return books.inventory.read() if refreshed else no_rows(spark, INVENTORY)
-
-
-def _fingerprints(exports: Exports) -> dict[str, str]:
-    """For each feed that has accepted files, a digest of which deliveries these are."""
-    digest = F.hex(F.bit_xor(F.xxhash64(*DELIVERY_KEY)))
-    return dict(accepted(exports.verdicts).groupBy("feed").agg(digest).collect())
-
-
-def _missing(needed: Sequence[feeds.Feed], fingerprints: dict[str, str]) -> list[str]:
-    return [feed.name for feed in needed if feed.name not in fingerprints]
-
+        _refresh_inventory(books, exports, inputs.sales_history, settings)
+        return no_rows(spark, INVENTORY) if exports.missing(feeds.STOCK_FEEDS) else books.inventory.read()
+
+
+def _load_sales(books: Books, exports: Exports, scratch: Scratch, settings: Settings) -> DataFrame:
+    nothing = no_rows(books.spark, SALES)
+    if exports.missing([feeds.ACTIVITIES]):
+        return nothing
+    # The same payment exports give the same id, so a retry finds the load that it is to complete.
+    load_id = f"files-{exports.summary[feeds.ACTIVITIES.name].fingerprint}"
+    if load_id in books.finished_loads():
+        return nothing
+    if missing := exports.missing(feeds.SALES_FEEDS):
+        books.report_skip(load_id, missing)
+        return nothing
 
-def _post_sales(books: Books, exports: Exports, load_id: str, scratch: Scratch, settings: Settings) -> None:
     new = not_yet_booked(exports.rows(feeds.ACTIVITIES), books.sales(), settings)
-    drop = Reconciliation.of(new, exports.rows(feeds.SETTLEMENT), scratch, settings)
-    lines = drop.lines(exports.rows(feeds.SALES_REPORT), exports.snapshot(feeds.LISTING_COSTS))
-    books.post(load_id, lines, drop.failed())
+    drop = Reconciliation.of(new, exports.rows(feeds.SETTLEMENT), exports.rows(feeds.SALES_REPORT), scratch, settings)
+    books.post(load_id, drop.lines(exports.snapshot(feeds.LISTING_COSTS)), drop.matched.failed())
+    return books.sales_added_by(load_id)
 
 
-def _refresh_inventory(
-    books: Books, exports: Exports, fingerprints: dict[str, str], sales: DataFrame, settings: Settings
-) -> bool:
-    missing = _missing(feeds.STOCK_FEEDS, fingerprints)
-    if missing:
+def _refresh_inventory(books: Books, exports: Exports, sales: DataFrame, settings: Settings) -> None:
+    if missing := exports.missing(feeds.STOCK_FEEDS):
         log.warning("The inventory stays as it is, for lack of %s", ", ".join(missing))
-        return False
+        return
     home, full = exports.snapshot(feeds.STOCK_HOME), exports.snapshot(feeds.STOCK_FULL)
     books.inventory.replace(replenishment(home, full, sales, settings))
-    return True

@@ -5,7 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.models import elasticity, fees, forecast, payment_risk, segments
+from stallbook.operators.calendar import latest_snapshot
+from stallbook.operators.inventory import combine_locations
 from stallbook.reports import estimates
+from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import output_folder
 from stallbook.sources.tables import publish
@@ -43,9 +46,16 @@ def demand_forecast(spark: SparkSession, data_dir: str, output: str | None = Non
     return forecasts
 
 
-def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_replenishment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The units to reorder by the demand forecast, beside those by the fixed rule, which never forgets a sale."""
+    inputs = Inputs(spark, data_dir)
+    stock = combine_locations(latest_snapshot(inputs.stock_home), latest_snapshot(inputs.stock_full), settings)
+    return forecast.forecast_advice(stock, inputs.sales_history, settings)
+
+
+def payment_failure_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The predicted chance of failure of each attempt in the last four weeks, beside what happened."""
-    return payment_risk.held_out_failures(Inputs(spark, data_dir).activities)
+    return payment_risk.held_out_failures(Inputs(spark, data_dir).activities, settings=settings)
 
 
 def missing_fee_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_key
-from stallbook.operators.joins import matching
 from stallbook.plans.ingestion import drop_folder_routing
 from stallbook.sources import feeds
 from stallbook.sources.exports import Exports, accepted, bind_cells, column_places, current_files, of_feeds, rejected
@@ -74,9 +73,7 @@ def payment_export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_export_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the accepted payment exports as text, before any amount is typed."""
-    exports = _exports(spark, data_dir, feeds.ACTIVITIES)
-    files = accepted(exports.verdicts).withColumnRenamed("file_path", "source_file")
-    return matching(bind_cells(exports.chunks, feeds.ACTIVITIES), files, "source_file")
+    return bind_cells(_exports(spark, data_dir, feeds.ACTIVITIES).accepted_chunks, feeds.ACTIVITIES)
 
 
 def fulfilment_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def load_drops(
     days = sorted(cost_dates)
     pending = F.col("drop_date").isin(days)
     activities, sales = activities.where(pending), books.sales()
+    settlement, sales_report = inputs.settlement.where(pending), inputs.sales_report.where(pending)
     cost_date = F.map_from_arrays(F.lit(days), F.lit([cost_dates[day] for day in days]))[F.col("drop_date")]
     costs = inputs.listing_costs.where(F.col("snapshot_date").isin(set(cost_dates.values())))
 
@@ -56,10 +57,10 @@ def load_drops(
         new = new_in_turn(without_exports(activities, rejects), sales, settings)
         drops, _ = side_by_side(
             books.spark,
-            lambda: Reconciliation.of(new, inputs.settlement.where(pending), scratch, settings),
+            lambda: Reconciliation.of(new, settlement, sales_report, scratch, settings),
             lambda: books.reject(rejects, f"{label}-{days[0]}"),
         )
-        lines, failed = drops.lines(inputs.sales_report.where(pending), costs, cost_date), drops.failed()
+        lines, failed = drops.lines(costs, cost_date), drops.matched.failed()
         if not post_each_drop:
             books.post(f"{label}-{days[0]}", lines, failed, days)
             return
@@ -113,8 +114,9 @@ def load_as_one_drop(books: Books, inputs: Inputs, load_id: str, settings: Setti
     new = not_yet_booked(inputs.activities.drop("drop_date"), books.sales(), settings)
     rejects = books.reject(misdated_exports(new), load_id)
     with Scratch(books.spark) as scratch:
-        drop = Reconciliation.of(without_exports(new, rejects), inputs.settlement, scratch, settings)
-        books.post(load_id, drop.lines(inputs.sales_report, latest_snapshot(inputs.listing_costs)), drop.failed())
+        sound = without_exports(new, rejects)
+        drop = Reconciliation.of(sound, inputs.settlement, inputs.sales_report, scratch, settings)
+        books.post(load_id, drop.lines(latest_snapshot(inputs.listing_costs)), drop.matched.failed())
 
 
 def update_books(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> Books:

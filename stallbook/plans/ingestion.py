@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook import schemas
 from stallbook.schemas import DAY, TEXT, WHOLE, columns
+from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
 from stallbook.sources.deliveries import last_deliveries, route
@@ -64,10 +65,18 @@ def ingest_sales_report_workbooks(spark: SparkSession, data_dir: str, output: st
 
 
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, feed: feeds.Feed) -> DataFrame:
-    table = raw_table(spark, output_folder(spark, output), feed)
+    """Store a feed's accepted files in its raw table, and list the others in the rejects table."""
+    folder = output_folder(spark, output)
+    table, rejects = raw_table(spark, folder, feed), Table(spark, f"{folder}/rejects", schemas.REJECTS)
     with Scratch(spark) as scratch:
         exports = Exports(Inputs(spark, data_dir).drop_files, scratch, [feed])
-        return replace_files(table, exports.rows(feed), exports.verdicts, "source_file").read()
+        verdicts = exports.verdicts
+        side_by_side(
+            spark,
+            lambda: replace_files(table, exports.rows(feed), verdicts, "source_file"),
+            lambda: rejects.append(rejected(verdicts), feed.name),
+        )
+    return table.read()
 
 
 def ingest_cost_workbook(
@@ -78,7 +87,7 @@ def ingest_cost_workbook(
     table = Table(spark, f"{output_folder(spark, output)}/costs", schema)
     with Scratch(spark) as scratch:
         exports = Exports(Inputs(spark, data_dir).drop_files, scratch, [feeds.LISTING_COSTS], settings)
-        if accepted(exports.verdicts).isEmpty():
+        if exports.missing([feeds.LISTING_COSTS]):
             return schemas.no_rows(spark, schema)
         return table.replace(exports.snapshot(feeds.LISTING_COSTS)).read()
 

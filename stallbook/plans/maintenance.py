@@ -13,14 +13,21 @@ from stallbook.schemas import DAY, MONEY, TEXT, WHOLE, columns
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
-from stallbook.sources.scratch import materialize, output_folder
+from stallbook.sources.scratch import Scratch, materialize, output_folder
 from stallbook.sources.tables import MergedTable, Table
 
+# With more drops waiting than this, sorting them into folders is cheaper than searching the input for each.
+LONG_BACKLOG = 8
+
 
 def merge_drops(table: MergedTable, rows: DataFrame) -> DataFrame:
     """Merge the drops that the table has not seen, one at a time and in order, and return the table."""
-    for day in distinct_dates(rows, "drop_date"):
-        table.merge(rows.where(F.col("drop_date") == day), day.isoformat())
+    pending = [day for day in distinct_dates(rows, "drop_date") if not table.has_merged(day.isoformat())]
+    with Scratch(rows.sparkSession) as scratch:
+        if len(pending) > LONG_BACKLOG:
+            rows = scratch.materialize(rows.where(F.col("drop_date").isin(pending)), partition_by="drop_date")
+        for day in pending:
+            table.merge(rows.where(F.col("drop_date") == day), day.isoformat())
     return table.read()
 
 
@@ -47,8 +54,8 @@ def settlement_merge(spark: SparkSession, data_dir: str, output: str | None = No
 def operation_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a versioned table of how each operation's status, shipment and refund changed from export to export."""
     path = f"{output_folder(spark, output)}/operation_versions"
-    table = MergedTable(spark, path, runs.OPERATION_VERSIONS, runs.merge_operation_versions)
-    return merge_drops(table, runs.as_open_versions(Inputs(spark, data_dir).activities)).drop("sightings")
+    table = MergedTable(spark, path, runs.SIGHTED_VERSION, runs.merge_operation_versions)
+    return runs.operation_versions(merge_drops(table, runs.as_open_versions(Inputs(spark, data_dir).activities)))
 
 
 def listing_cost_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.operators.activities import misdated_exports, normalize, without_exports
 from stallbook.operators.calendar import latest_snapshot
 from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
-from stallbook.operators.reconciliation import Reconciliation
+from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
 from stallbook.schemas import CANCELLED, LEDGER, REJECTS, SALES
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
@@ -16,40 +16,52 @@ from stallbook.sources.tables import Table
 _BATCH = "all-exports"
 
 
-def reconcile_all(inputs: Inputs, settings: Settings = DEFAULTS, scratch: Scratch | None = None) -> Reconciliation:
-    """Match all sound payment exports with all settlement exports."""
-    scratch = scratch or Scratch(inputs.spark)
+def sound_exports(inputs: Inputs, folder: str) -> DataFrame:
+    """The rows of all payment exports but the misdated ones, which go to the rejects table in `folder`."""
     activities = inputs.activities.drop("drop_date")
-    sound = without_exports(activities, scratch.materialize(misdated_exports(activities)))
-    return Reconciliation.of(sound, inputs.settlement, scratch, settings)
+    rejects = Table(inputs.spark, f"{folder}/rejects", REJECTS).append(misdated_exports(activities), _BATCH)
+    return without_exports(activities, rejects.read_batch(_BATCH))
+
+
+def match_all(
+    inputs: Inputs, settings: Settings = DEFAULTS, scratch: Scratch | None = None, output: str | None = None
+) -> MatchedOperations:
+    """Match all sound payment exports with all settlement exports."""
+    activities = sound_exports(inputs, output_folder(inputs.spark, output))
+    return MatchedOperations.of(activities, inputs.settlement, scratch or Scratch(inputs.spark), settings)
+
+
+def reconcile_all(
+    inputs: Inputs, settings: Settings = DEFAULTS, scratch: Scratch | None = None, output: str | None = None
+) -> Reconciliation:
+    """Like `match_all`, together with all sales reports."""
+    activities, scratch = sound_exports(inputs, output_folder(inputs.spark, output)), scratch or Scratch(inputs.spark)
+    return Reconciliation.of(activities, inputs.settlement, inputs.sales_report, scratch, settings)
 
 
 def activities_normalized(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One typed row for each distinct state of an operation. Misdated exports go to a rejects table."""
-    activities = Inputs(spark, data_dir).activities.drop("drop_date")
-    rejects = Table(spark, f"{output_folder(spark, output)}/rejects", REJECTS)
-    rejects.append(misdated_exports(activities), _BATCH)
-    return normalize(without_exports(activities, rejects.read_batch(_BATCH)))
+    return normalize(sound_exports(Inputs(spark, data_dir), output_folder(spark, output)))
 
 
 def payments_settled(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each payment with its settled gross, tax, fee, share of shipping and recomputed net."""
-    return reconcile_all(Inputs(spark, data_dir), settings).settled
+    return match_all(Inputs(spark, data_dir), settings).settled
 
 
 def payments_with_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each successful or refunded payment with its units and sales channel."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile_all(inputs, settings).with_units(inputs.sales_report)
+    return reconcile_all(Inputs(spark, data_dir), settings).with_units()
 
 
 def failed_payments(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the payments that did not go through to the cancelled table, and return them."""
-    cancelled = Table(spark, f"{output_folder(spark, output)}/cancelled", CANCELLED)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    cancelled = Table(spark, f"{folder}/cancelled", CANCELLED)
     with Scratch(spark) as scratch:
-        cancelled.append(reconcile_all(Inputs(spark, data_dir), settings, scratch).failed(), _BATCH)
+        cancelled.append(match_all(inputs, settings, scratch, folder).failed(), _BATCH)
     return cancelled.read_batch(_BATCH)
 
 
@@ -60,12 +72,12 @@ def sales_reconciliation(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     sales, cancelled = Table(spark, f"{folder}/sales", SALES), Table(spark, f"{folder}/cancelled", CANCELLED)
     with Scratch(spark) as scratch:
-        drop = reconcile_all(inputs, settings, scratch)
-        lines = drop.lines(inputs.sales_report, latest_snapshot(inputs.listing_costs))
+        drop = reconcile_all(inputs, settings, scratch, folder)
+        lines = drop.lines(latest_snapshot(inputs.listing_costs))
         side_by_side(
             spark,
             lambda: sales.append(lines.sortWithinPartitions(*CHRONOLOGICAL), _BATCH),
-            lambda: cancelled.append(drop.failed(), _BATCH),
+            lambda: cancelled.append(drop.matched.failed(), _BATCH),
         )
     return sales.read_batch(_BATCH)
 
@@ -74,10 +86,10 @@ def sales_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The reconciled order lines in long format, one row for each kind of amount. Writes the ledger table."""
-    inputs = Inputs(spark, data_dir)
-    ledger = Table(spark, f"{output_folder(spark, output)}/ledger", LEDGER)
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    ledger = Table(spark, f"{folder}/ledger", LEDGER)
     with Scratch(spark) as scratch:
-        drop = reconcile_all(inputs, settings, scratch)
-        lines = drop.lines(inputs.sales_report, latest_snapshot(inputs.listing_costs))
+        drop = reconcile_all(inputs, settings, scratch, folder)
+        lines = drop.lines(latest_snapshot(inputs.listing_costs))
         ledger.append(ledger_entries(lines.sortWithinPartitions(*CHRONOLOGICAL)), _BATCH)
     return ledger.read_batch(_BATCH)

@@ -12,7 +12,13 @@ from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.joins import matching
 from stallbook.operators.repeats import merge_repeats, newest
 from stallbook.plans.incremental import load_as_one_drop
-from stallbook.plans.reconciliation import activities_normalized, payments_settled, payments_with_units, reconcile_all
+from stallbook.plans.reconciliation import (
+    activities_normalized,
+    match_all,
+    payments_settled,
+    payments_with_units,
+    reconcile_all,
+)
 from stallbook.schemas import SALES, conform
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
@@ -78,7 +84,7 @@ def refund_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile_all(Inputs(spark, data_dir)).operations.where(~is_refunded())
+    return match_all(Inputs(spark, data_dir)).operations.where(~is_refunded())
 
 
 def settlement_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def shipping_sharers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping cost that each payment bears."""
-    return payments.allocate_shipping(_matched(spark, data_dir)).select(*_PAYMENT, "shipping_cost_by_seller")
+    return match_all(Inputs(spark, data_dir)).shipped().select(*_PAYMENT, "shipping_cost_by_seller")
 
 
 def backfilled_fees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +122,7 @@ def backfilled_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each buyer paid for shipping: the settled gross less the value of the goods."""
-    derived = payments.derive_customer_shipping(payments.allocate_shipping(_matched(spark, data_dir)))
+    derived = payments.derive_customer_shipping(match_all(Inputs(spark, data_dir)).shipped())
     return derived.select(*_PAYMENT, "sale_amount", "transaction_amount", "shipping_cost_by_customer")
 
 
@@ -145,7 +151,7 @@ def failure_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bookable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful payments, with the refunds back among them."""
-    return reconcile_all(Inputs(spark, data_dir)).bookable()
+    return match_all(Inputs(spark, data_dir)).bookable()
 
 
 def order_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +173,7 @@ def amounts_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncosted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines as they are before the cost lookup."""
-    inputs = Inputs(spark, data_dir)
-    lines = reconcile_all(inputs).uncosted_lines(inputs.sales_report)
+    lines = reconcile_all(Inputs(spark, data_dir)).uncosted_lines()
     return lines.select(*[name for name in SALES.names if name != "product_cost"])
 
 
@@ -180,13 +185,13 @@ def payment_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product cost that the latest cost sheet gives each order line."""
     inputs = Inputs(spark, data_dir)
-    lines = reconcile_all(inputs).lines(inputs.sales_report, latest_snapshot(inputs.listing_costs))
+    lines = reconcile_all(inputs).lines(latest_snapshot(inputs.listing_costs))
     return lines.select("operation_id", "item_id", "date_created", "quantity", "product_cost")
 
 
 def failures_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed payments in the columns, order and types of the cancelled table, without writing them."""
-    return reconcile_all(Inputs(spark, data_dir)).failed()
+    return match_all(Inputs(spark, data_dir)).failed()
 
 
 # Into the books.

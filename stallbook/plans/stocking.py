@@ -74,6 +74,13 @@ def fulfilment_cover_history(spark: SparkSession, data_dir: str, settings: Setti
     return fulfilment.cover_history(inputs.stock_full, inputs.sales_report, settings)
 
 
+def fulfilment_transfers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What to send from home to the fulfilment warehouse, which the reorder advice hides by adding both stocks up."""
+    inputs = Inputs(spark, data_dir)
+    home, full = latest_snapshot(inputs.stock_home), latest_snapshot(inputs.stock_full)
+    return fulfilment.transfers(home, full, inputs.sales_history, settings)
+
+
 def sku_trailing_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The demand of every SKU ever sold, stocked or not."""
     return demand.demand_by_recency(Inputs(spark, data_dir).sales_history, settings)

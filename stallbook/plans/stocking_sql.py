@@ -54,6 +54,20 @@ FROM (
 )
 """
 
+FULFILMENT_TRANSFERS_SQL = f"""
+WITH stocked AS (
+    SELECT sku, units_sold,
+           (SELECT greatest(sum(h.home_units), 0) FROM {latest("stock_home")} h WHERE h.sku = d.sku)::BIGINT
+               AS home_units,
+           (SELECT greatest(sum(f.full_units), 0) FROM {latest("stock_full")} f WHERE f.ml_code = d.sku)::BIGINT
+               AS full_units
+    FROM ({DEMAND_PER_SKU_SQL}) d WHERE sku IN (SELECT ml_code FROM {latest("stock_full")})
+)
+SELECT sku, home_units, full_units, ceil(units_sold * 20 / 30)::BIGINT - full_units AS units_needed,
+       least(units_needed, home_units) AS units_to_send, greatest(units_needed - home_units, 0) AS units_short
+FROM stocked WHERE units_needed > 0
+"""
+
 DEAD_STOCK_SQL = f"""
 WITH sold AS (
     SELECT sku, max(date_created) AS last_sale

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import typed
+from stallbook.operators.joins import matching
 from stallbook.schemas import DAY, conform
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
-from stallbook.sources.exports import Exports, accepted, current_files
+from stallbook.sources.exports import Exports, current_files, typed_rows
 from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
 from stallbook.sources.scratch import Scratch, output_folder
 
@@ -30,8 +31,7 @@ def write_input_tables(deliveries: DataFrame, folder: str, settings: Settings =
 
     def write(feed: feeds.Feed) -> None:
         schema = INPUT_SCHEMAS[feed.name]
-        chosen = current_files(files, "snapshot_date") if "snapshot_date" in schema.names else files
-        rows = exports.rows_of(chosen, feed, *dates)
+        rows = typed_rows(newest_sheets if "snapshot_date" in schema.names else chunks, feed, "file_date", *dates)
         if feed is feeds.SETTLEMENT:
             rows = rows.withColumn("transaction_type", other_column("TRANSACTION_TYPE"))
             rows = rows.withColumn("settlement_date", typed(other_column("SETTLEMENT_DATE"), DAY))
@@ -39,7 +39,8 @@ def write_input_tables(deliveries: DataFrame, folder: str, settings: Settings =
 
     with Scratch(spark) as scratch:
         exports = Exports(deliveries, scratch, settings=settings)
-        files = accepted(exports.verdicts).withColumns(dates)
+        chunks, files = exports.accepted_chunks.withColumns(dates), exports.verdicts.withColumns(dates)
+        newest_sheets = matching(chunks, current_files(files, "snapshot_date"), "file_path")
         side_by_side(spark, *[partial(write, feed) for feed in feeds.ALL_FEEDS])
 
 

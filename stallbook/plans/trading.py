@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.order_lines import CHRONOLOGICAL
 from stallbook.reports import checkout, finance
+from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import output_folder
 from stallbook.sources.tables import publish
@@ -47,10 +48,10 @@ def settlement_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.cash_balance(Inputs(spark, data_dir).settlement)
 
 
-def below_cost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_cost_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reported sales that made a loss."""
     inputs = Inputs(spark, data_dir)
-    return finance.sales_below_cost(inputs.sales_report, inputs.listing_costs)
+    return finance.sales_below_cost(inputs.sales_report, inputs.listing_costs, settings)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +59,11 @@ def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkout.method_mix(Inputs(spark, data_dir).sales_history)
 
 
-def payment_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failure_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often, and why, each payment type failed in each week."""
-    return checkout.failure_rates(Inputs(spark, data_dir).activities)
+    return checkout.failure_rates(Inputs(spark, data_dir).activities, settings)
 
 
-def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_payment_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether, when and how the buyer went on to pay after each failed payment."""
-    return checkout.recoveries(Inputs(spark, data_dir).activities)
+    return checkout.recoveries(Inputs(spark, data_dir).activities, settings)

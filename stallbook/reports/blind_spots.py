@@ -1,4 +1,4 @@
-"""The money that the incremental load misses, because it books each checkout once and each drop by itself."""
+"""The money that the rules of the load miss or count twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from stallbook.functions.status import is_approved, is_shipping, settles_sale
 from stallbook.operators.checkouts import new_in_turn
 from stallbook.operators.corrections import listed_operations
 from stallbook.operators.joins import unmatched
+from stallbook.operators.order_lines import neutralize_refunds
 from stallbook.operators.repeats import EXPORT_ORDER, newest, reported_columns, top_per_key
-from stallbook.schemas import MONEY
+from stallbook.schemas import MONEY, MONEY_TOTAL
 from stallbook.settings import DEFAULTS, Settings
 
 
@@ -53,3 +54,20 @@ def settled_after_load(activities: DataFrame, settlement: DataFrame) -> DataFram
         .where(F.col("settled_in") > F.col("drop_date"))
         .select("operation_id", "order_id", "drop_date", "settled_in", "missed_taxes", missed_fee.alias("missed_fee"))
     )
+
+
+def booked_repeatedly(payments: DataFrame) -> DataFrame:
+    """The operations that are among the bookable `payments` more than once, and the sales that this overstates.
+
+    An operation is repeated for each of its exported states, each of its movements and each shipment of its checkout.
+    """
+    return (
+        neutralize_refunds(payments)
+        .groupBy("operation_id")
+        .agg(
+            F.count("*").alias("times_booked"),
+            total("sale_amount").alias("booked_amount"),
+            (total("sale_amount") - or_zero(F.max("sale_amount"))).cast(MONEY_TOTAL).alias("overstated_amount"),
+        )
+        .where(F.col("times_booked") > 1)
+    )

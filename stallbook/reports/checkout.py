@@ -8,6 +8,7 @@ from stallbook.functions.money import total
 from stallbook.functions.status import has_status, is_approved, is_failed
 from stallbook.functions.text import list_items
 from stallbook.operators.activities import current_operations, payment_attempts
+from stallbook.operators.joins import matching
 from stallbook.operators.ordering import with_next_event
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import materialize
@@ -67,7 +68,8 @@ def recoveries(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         .withColumn("second", epoch_seconds(F.col("created_at")))
         .select("order_id", "second", "operation_id", "payment_type", "status")
     )
-    failures, approvals = attempts.where(is_failed(settings)), attempts.where(is_approved()).drop("status")
+    failures = attempts.where(is_failed(settings))
+    approvals = matching(attempts.where(is_approved()).drop("status"), failures, "order_id")
     return with_next_event(failures, approvals, "order_id").select(
         "operation_id",
         "order_id",

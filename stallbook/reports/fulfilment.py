@@ -1,4 +1,4 @@
-"""The history of the stock in the marketplace's warehouse. Every window has at most one row per SKU and day."""
+"""The stock in the marketplace's warehouse. Every window has at most one row per SKU and day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from stallbook.functions import cover
 from stallbook.functions.dates import days_between, reported_day
 from stallbook.functions.money import or_zero
 from stallbook.operators.calendar import last_date, with_snapshot_order
+from stallbook.operators.inventory import trailing_demand
 from stallbook.operators.repeats import current_sales
 from stallbook.operators.runs import with_run_no
 from stallbook.settings import DEFAULTS, Settings
@@ -80,3 +81,22 @@ def cover_history(stock_full: DataFrame, sales_report: DataFrame, settings: Sett
         .where(F.isnotnull("full_units"))
         .withColumn("days_of_inv", cover.days_of_cover(F.col("full_units"), velocity, settings))
     )
+
+
+def transfers(home: DataFrame, full: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each SKU that the warehouse will run out of within the lead time, the units to send there from home.
+
+    What the home store cannot supply remains as ``units_short``.
+    """
+    at_home = home.groupBy("sku").agg(F.sum("home_units").alias("home_units"))
+    in_warehouse = full.groupBy(F.col("ml_code").alias("sku")).agg(F.sum("full_units").alias("full_units"))
+    expected = F.ceil(F.col("units_sold") * settings.lead_time_days / settings.velocity_days)
+    return (
+        in_warehouse.join(trailing_demand(sales, settings), "sku")
+        .join(at_home, "sku", "left")
+        .withColumns({name: F.greatest(name, F.lit(0)) for name in ("home_units", "full_units")})
+        .select("sku", "home_units", "full_units", (expected - F.col("full_units")).alias("units_needed"))
+        .where(F.col("units_needed") > 0)
+        .withColumn("units_to_send", F.least("units_needed", "home_units"))
+        .withColumn("units_short", F.col("units_needed") - F.col("units_to_send"))
+    )

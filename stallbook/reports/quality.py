@@ -12,6 +12,7 @@ from stallbook.operators.calendar import latest_snapshot
 from stallbook.operators.corrections import lacks_cost, listed_operations, with_list_findings
 from stallbook.operators.inventory import unit_costs
 from stallbook.operators.joins import lookup
+from stallbook.operators.order_lines import ledger_entries
 from stallbook.operators.ordering import median_per_key
 from stallbook.operators.repeats import distinct_reported
 from stallbook.schemas import MONEY
@@ -111,6 +112,19 @@ def rule_breaches(sales: DataFrame) -> DataFrame:
     )
 
 
+def ledger_gaps(sales: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The export dates and kinds of amount for which a stored ledger has other rows or money than the sales give."""
+    keys = ["file_date", "transaction_type"]
+    due, stored = (rows.select(*keys, "amount") for rows in (ledger_entries(sales), ledger))
+    return (
+        due.withColumn("sign", F.lit(1))
+        .union(stored.withColumn("sign", F.lit(-1)))
+        .groupBy(*keys)
+        .agg(F.sum("sign").alias("missing_rows"), total(F.col("sign") * F.col("amount")).alias("missing_amount"))
+        .where((F.col("missing_rows") != 0) | (F.col("missing_amount") != 0))
+    )
+
+
 def sku_proposals(sales: DataFrame) -> DataFrame:
     """For lines without a SKU, the one that their listing most often has under the same title, or else at all."""
     tally = (

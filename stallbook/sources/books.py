@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,18 @@ class Books:
         """The ids of the loads that made all their writes."""
         return self.loads.batches()
 
-    def open_with(self, history: DataFrame) -> "Books":
-        """Start the sales table with order lines that were booked elsewhere. Books in use stay as they are."""
+    def obsolete_folders(self) -> list[str]:
+        """The superseded and unfinished writes of all tables, which may be deleted while no job uses the books."""
+        tables = (self._sales, self._ledger, self._cancelled, self.inventory, self._rejects, self._skips, self.loads)
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
+    def open_with(self, history: DataFrame, cancelled: DataFrame | None = None) -> Self:
+        """Start with order lines, and any failed payments, that were booked elsewhere. Books in use do not change."""
         if not self.finished_loads():
             schemas.require_schema(history, schemas.SALES, "The sales history")
+            if cancelled is not None:
+                schemas.require_schema(cancelled, schemas.CANCELLED, "The history of failed payments")
+                self._cancelled.append(_by_month(cancelled), HISTORY_LOAD)
             self._sales.append(_by_month(history), HISTORY_LOAD)
             self.loads.append(self._log_entries(HISTORY_LOAD), HISTORY_LOAD)
         return self
@@ -93,7 +102,7 @@ class Books:
                 self._after_write(name)
 
         def book_lines() -> None:
-            append("sales", self._sales, _by_month(lines))
+            append("sales", self._sales, _by_month(lines).sortWithinPartitions(_MONTH, *CHRONOLOGICAL))
             append("ledger", self._ledger, ledger_entries(self._sales.read_batch(load_id)))
 
         side_by_side(self.spark, book_lines, lambda: append("cancelled", self._cancelled, _by_month(failed)))
@@ -115,9 +124,9 @@ class Books:
 
         The ledger goes first: if the job stops in between, running it again still finds the lines to correct.
         """
-        filed = lines.withColumn(_MONTH, month_start("file_date"))
+        filed = _by_month(lines)
         if months := distinct_dates(filed.where(changed), _MONTH):
-            affected = _by_month(filed.where(F.col(_MONTH).isin(months)))
+            affected = filed.where(F.col(_MONTH).isin(months))
             if self._ledger.exists():
                 self._ledger.replace_dates(ledger_entries(affected), months)
             self._sales.replace_dates(affected, months)
@@ -136,7 +145,6 @@ class Books:
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that each month gets files of a good size, in load and time order; a large month is split."""
+    """Add the filing columns. No shuffle follows: a load spans few months, and a history comes in load order."""
     dated = rows if "drop_date" in rows.columns else rows.withColumn("drop_date", F.lit(None))
-    filed = dated.withColumn(_MONTH, month_start("file_date"))
-    return filed.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, *CHRONOLOGICAL)
+    return dated.withColumn(_MONTH, month_start("file_date"))

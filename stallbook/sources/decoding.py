@@ -11,7 +11,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import chain, islice, repeat
+from itertools import batched, chain, islice, repeat
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,8 +27,6 @@ _XML_BLOCK_BYTES = 64 * 1024
 _CELLS = pa.list_(pa.string())
 _CHUNK_FIELDS = pa.schema(
     {
-        "file_path": pa.string(),
-        "feed": pa.string(),
         "header_row": pa.int32(),
         "header": _CELLS,
         "records": pa.list_(pa.struct({"row_no": pa.int64(), "cells": _CELLS})),
@@ -36,8 +34,7 @@ _CHUNK_FIELDS = pa.schema(
     }
 )
 _CHUNK_COLUMNS = (
-    "file_path string, feed string, header_row int, header array<string>, "
-    "records array<struct<row_no: bigint, cells: array<string>>>, error string"
+    "header_row int, header array<string>, records array<struct<row_no: bigint, cells: array<string>>>, error string"
 )
 _DAMAGE = (
     ValueError,
@@ -57,22 +54,24 @@ HeaderRule = tuple[tuple[int, ...], str]
 
 
 def decode(files: DataFrame, header_rules: Mapping[str, HeaderRule]) -> DataFrame:
-    """Chunks of the non-blank rows of each file, given ``file_path``, ``feed`` and ``content``.
+    """Replace the ``content`` of each file by chunks of its non-blank rows. A file also has ``file_path`` and ``feed``.
 
     Every file gives at least one chunk. A damaged file gives one with an ``error``, possibly after good ones.
     """
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         chunks = (
-            {"file_path": path.as_py(), "feed": feed.as_py(), **chunk}
-            for batch in batches
-            for path, feed, content in zip(*batch.columns)
+            (index, chunk)
+            for index, (path, feed, content) in enumerate(zip(batch["file_path"], batch["feed"], batch["content"]))
             for chunk in file_chunks(path.as_py(), content.as_py(), header_rules[feed.as_py()])
         )
-        while some := list(islice(chunks, _CHUNKS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _CHUNK_FIELDS)
+        for some in batched(chunks, _CHUNKS_PER_BATCH):
+            origins = batch.drop_columns("content").take([index for index, _ in some])
+            decoded = pa.RecordBatch.from_pylist([chunk for _, chunk in some], _CHUNK_FIELDS)
+            yield pa.record_batch(origins.columns + decoded.columns, origins.column_names + decoded.column_names)
 
-    return files.select("file_path", "feed", "content").mapInArrow(decode_batches, _CHUNK_COLUMNS)
+    schema = f"{files.drop('content').schema.toDDL()}, {_CHUNK_COLUMNS}"
+    return files.mapInArrow(lambda batches: chain.from_iterable(map(decode_batch, batches)), schema)
 
 
 def file_chunks(path: str, content: bytes, header_rule: HeaderRule) -> Iterator[dict]:

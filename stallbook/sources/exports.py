@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from stallbook.functions.text import typed
 from stallbook.operators.activities import misdated_exports
 from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.checkouts import not_yet_booked
-from stallbook.operators.joins import lookup, unmatched
+from stallbook.operators.joins import lookup, matching, unmatched
 from stallbook.operators.repeats import newest
 from stallbook.schemas import DELIVERIES, REJECTS, TEXT, columns
 from stallbook.settings import DEFAULTS, Settings
@@ -32,6 +33,8 @@ from stallbook.sources.tables import Table
 ARCHIVE = columns(DELIVERIES, feed=TEXT, date_key=TEXT)
 
 _TIMESTAMP_HEADER = ACTIVITIES.headers[ACTIVITIES.schema.names.index("date_created")]
+# What makes one stock or cost sheet newer than another.
+_SNAPSHOT_ORDER = ("file_date", "modified_at", "file_path")
 
 
 def of_feeds(feeds: Sequence[Feed]) -> Column:
@@ -41,11 +44,11 @@ def of_feeds(feeds: Sequence[Feed]) -> Column:
 
 def column_places(feed: Feed) -> Column:
     """Where in a file's ``header`` each declared column stands, from 0, or -1 if it is absent."""
-    return F.array(*[_place_of(header) for header in feed.headers])
+    return F.transform(F.lit(list(feed.headers)), _place_of)
 
 
-def bind_cells(chunks: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's decoded rows as text under the declared column names, with ``source_file`` and ``row_no``.
+def bind_cells(chunks: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+    """A feed's decoded rows as text under the declared column names, with ``row_no``, ``source_file`` and `carried`.
 
     Columns are found by header in each file. One that a file lacks is null, and of a repeated one the first counts.
     """
@@ -58,27 +61,25 @@ def bind_cells(chunks: DataFrame, feed: Feed) -> DataFrame:
         pairs = F.transform("others", lambda other: F.concat(other["text"], F.lit("="), F.get("cells", other["place"])))
         cells.append(F.array_join(pairs, "|").alias("other_columns"))
     records = located.select("*", F.inline("records"))
-    return records.select(*cells, "row_no", F.col("file_path").alias("source_file"))
+    return records.select(*cells, "row_no", F.col("file_path").alias("source_file"), *carried)
 
 
-def typed_rows(chunks: DataFrame, feed: Feed) -> DataFrame:
+def typed_rows(chunks: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Like `bind_cells`, with the declared types."""
-    types = {field.name: field.dataType for field in feed.schema if field.dataType != TEXT}
-    return bind_cells(chunks, feed).withColumns({name: typed(F.col(name), kind) for name, kind in types.items()})
+    casts = {field.name: typed(F.col(field.name), field.dataType) for field in feed.schema if field.dataType != TEXT}
+    return bind_cells(chunks, feed, *carried).withColumns(casts)
 
 
-def with_verdicts(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """Add to each file its ``verdict``, a ``detail`` that explains a rejection, its header and its ``row_count``."""
+def file_verdicts(chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    """Each decoded file with its ``verdict``, a ``detail`` that explains a rejection, its header and ``row_count``."""
+    found = ("header_row", "header", "error", "bad_timestamp")
     timestamps = F.transform("records", lambda record: F.get(record["cells"], F.col("timestamp_place")))
     bad_timestamp = F.when(of_feeds([ACTIVITIES]), F.array_min(F.filter(timestamps, is_malformed_moment)))
-    findings = (
+    files = (
         chunks.withColumn("timestamp_place", _place_of(_TIMESTAMP_HEADER))
         .withColumns({"bad_timestamp": bad_timestamp, "row_count": F.array_size("records")})
-        .groupBy("file_path")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *[F.min(name).alias(name) for name in ("header_row", "header", "error", "bad_timestamp")],
-        )
+        .groupBy(*[name for name in chunks.columns if name not in (*found, "records")])
+        .agg(F.sum("row_count").alias("row_count"), *[F.min(name).alias(name) for name in found])
     )
     required = by_feed(lambda feed: F.lit(feed.required_headers).cast("array<string>"), feeds)
     faults = {
@@ -88,8 +89,7 @@ def with_verdicts(files: DataFrame, chunks: DataFrame, feeds: Sequence[Feed] = A
         "bad_timestamp": F.col("bad_timestamp"),
     }
     verdict = F.coalesce(*[F.when(detail.isNotNull(), name) for name, detail in faults.items()], F.lit("accepted"))
-    checked = files.join(findings, "file_path", "left")
-    checked = checked.withColumns({"verdict": verdict, "detail": F.coalesce(*faults.values())})
+    checked = files.withColumns({"verdict": verdict, "detail": F.coalesce(*faults.values())})
     return checked.drop("error", "bad_timestamp")
 
 
@@ -101,6 +101,14 @@ def excuse_booked_rows(verdicts: DataFrame, chunks: DataFrame, sales: DataFrame,
     return checked.withColumn("verdict", F.when(excused, "accepted").otherwise(F.col("verdict"))).drop("still_bad")
 
 
+class FeedSummary(NamedTuple):
+    """What has been accepted of one feed."""
+
+    newest_file: str
+    # The same for the same deliveries, in whatever order.
+    fingerprint: str
+
+
 class Exports:
     """The files of some feeds among the deliveries, each decoded once however many tables are taken from it.
 
@@ -122,49 +130,63 @@ class Exports:
         self._feeds = feeds
         self._settings = settings
         self._sales = sales
-        self.files = last_deliveries(self._deliveries.drop("content"))
-        if consumed is not None:
-            self.files = later_than(self.files, consumed)
-            self._deliveries = no_older_than(self._deliveries, self.files)
+        self._files = last_deliveries(self._deliveries.drop("content"))
+        if consumed is not None and not consumed.isEmpty():
+            self._files = scratch.materialize(later_than(self._files, consumed))
+            self._deliveries = no_older_than(self._deliveries, self._files)
 
     def inspect(self) -> DataFrame:
         """Each file's verdict from a single pass, for jobs that do not need the rows and so need not keep them."""
-        return with_verdicts(self.files, self._decode(), self._feeds)
-
-    @cached_property
-    def chunks(self) -> DataFrame:
-        """The decoded files."""
-        return self._scratch.materialize(self._decode(), partition_by="feed" if len(self._feeds) > 1 else None)
+        return file_verdicts(self._decode(), self._feeds)
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """Each file with its verdict."""
-        verdicts = with_verdicts(self.files, self.chunks, self._feeds)
+        verdicts = file_verdicts(self._chunks, self._feeds)
         if self._sales is not None:
-            verdicts = excuse_booked_rows(verdicts, self.chunks, self._sales, self._settings)
+            verdicts = excuse_booked_rows(verdicts, self._chunks, self._sales, self._settings)
         return self._scratch.materialize(verdicts)
 
+    @cached_property
+    def summary(self) -> dict[str, FeedSummary]:
+        """The feeds that have accepted files, by name."""
+        newest_file = F.max_by("file_path", F.struct(*_SNAPSHOT_ORDER))
+        fingerprint = F.hex(F.bit_xor(F.xxhash64(*DELIVERY_KEY)))
+        feeds = accepted(self.verdicts).groupBy("feed").agg(newest_file, fingerprint).collect()
+        return {feed: FeedSummary(*findings) for feed, *findings in feeds}
+
+    @cached_property
+    def accepted_chunks(self) -> DataFrame:
+        """The decoded files that may be loaded. Rejected ones are few, so leaving them out seldom takes a shuffle."""
+        return lookup(self._chunks, rejected(self.verdicts), "file_path", "left_anti")
+
+    def missing(self, feeds: Sequence[Feed]) -> list[str]:
+        """The names of those `feeds` that have no accepted file."""
+        return [feed.name for feed in feeds if feed.name not in self.summary]
+
     def rows(self, feed: Feed) -> DataFrame:
         """The typed rows of all accepted files of a feed, with ``row_no``, ``source_file`` and ``file_date``."""
-        return self.rows_of(accepted(self.verdicts), feed)
+        return typed_rows(self.accepted_chunks, feed, "file_date")
 
     def snapshot(self, feed: Feed) -> DataFrame:
-        """Like `rows`, for the newest accepted file only."""
-        return self.rows_of(current_files(self.verdicts), feed)
-
-    def rows_of(self, files: DataFrame, feed: Feed, *carried: str) -> DataFrame:
-        """Like `rows`, for chosen files, whose columns `carried` are added to their rows."""
-        origins = files.where(of_feeds([feed])).select(F.col("file_path").alias("source_file"), "file_date", *carried)
-        return lookup(typed_rows(self.chunks, feed), origins, "source_file", "inner")
+        """Like `rows`, for the newest accepted file only. The feed must not be `missing`."""
+        newest_file = F.col("file_path") == self.summary[feed.name].newest_file
+        return typed_rows(self._chunks.where(newest_file), feed, "file_date")
 
     def archive(self, verdicts: DataFrame, table: Table) -> Table:
         """File the bytes of the accepted ones among some dated exports under their export date."""
         keyed = verdicts.select(*DELIVERY_KEY, "feed", "verdict", date_key("file_date").alias("date_key"))
         return replace_files(table, with_content(accepted(keyed), self._deliveries), keyed, "file_path")
 
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        return self._scratch.materialize(self._decode(), partition_by="feed" if len(self._feeds) > 1 else None)
+
     def _decode(self) -> DataFrame:
-        rules = {feed.name: feed.header_rule for feed in self._feeds}
-        return decode(with_content(self.files.where(~_lacks_date()), self._deliveries), rules)
+        # A file that is rejected for its name need not be opened.
+        content = F.when(~_lacks_date(), F.col("content"))
+        files = with_content(self._files, self._deliveries).withColumn("content", content)
+        return decode(files, {feed.name: feed.header_rule for feed in self._feeds})
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
@@ -179,19 +201,24 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 def current_files(verdicts: DataFrame, *per: str) -> DataFrame:
     """The newest accepted file of each feed, or of each feed and value of `per`. A rejected file never wins."""
-    return newest(accepted(verdicts), ["feed", *per], ("file_date", "modified_at", "file_path"))
+    return newest(accepted(verdicts), ["feed", *per], _SNAPSHOT_ORDER)
 
 
 def replace_files(table: Table, rows: DataFrame, files: DataFrame, path_column: str) -> Table:
-    """Make `rows` all that a table filed by date holds of `files`. Only the dates of those files are written again."""
-    dates = distinct_dates(files, table.filed_by)
-    same_dates = table.read().where(F.col(table.filed_by).isin(dates))
-    others = unmatched(same_dates, files.withColumnRenamed("file_path", path_column), path_column)
-    together = others.unionByName(rows.select(*table.schema.names))
-    return table.replace_dates(together.hint("rebalance", table.filed_by), dates)
+    """Make `rows` all that a table filed by date holds of `files`.
+
+    New files are simply added. A date is written again only if it holds an earlier copy of one of them.
+    """
+    rows, resent, day = rows.select(*table.schema.names), [], table.filed_by
+    if table.exists():
+        paths = files.withColumnRenamed("file_path", path_column)
+        stored = table.read().where(F.col(day).isin(distinct_dates(files, day)))
+        resent = distinct_dates(matching(stored.select(day, path_column).distinct(), paths, path_column), day)
+        rows = rows.unionByName(unmatched(stored.where(F.col(day).isin(resent)), paths, path_column))
+    return table.replace_dates(rows.hint("rebalance", day), resent)
 
 
-def _place_of(header: str) -> Column:
+def _place_of(header: Column | str) -> Column:
     return (F.array_position("header", header) - 1).cast("int")
 
 

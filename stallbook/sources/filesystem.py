@@ -33,10 +33,6 @@ class Folder:
         """The bytes stored under a subfolder."""
         return self._files.getContentSummary(self._to_path(self._root, child)).getLength()
 
-    def make(self, child: str) -> None:
-        """Create a subfolder, unless it exists."""
-        self._files.mkdirs(self._to_path(self._root, child))
-
     def touch(self, child: str) -> None:
         """Create an empty file; fail if it exists."""
         self._files.create(self._to_path(self._root, child), False).close()

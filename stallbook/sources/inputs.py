@@ -77,11 +77,17 @@ class Inputs:
         """Whether all the named tables exist."""
         return all(Folder(self.spark, self._path(name)).exists() for name in names)
 
-    def stream(self, name: str) -> DataFrame:
-        """The named table as a stream, which takes in each of its files once."""
+    def stream(self, name: str, whole_drops: bool = False) -> DataFrame:
+        """The named table as a stream, which takes in each of its files once.
+
+        A backlog is worked off a gigabyte per core at a time, so that a failure loses only that much work. With
+        `whole_drops`, all waiting files are taken together instead, since one drop may span several.
+        """
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        if not whole_drops:
+            reader = reader.option("maxBytesPerTrigger", self.spark.sparkContext.defaultParallelism * 2**30)
         # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
-        pattern = f"{literal(self.folder)}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(pattern)
+        return reader.parquet(f"{literal(self.folder)}/{{{name}.parquet}}")
 
     def table(self, name: str) -> DataFrame:
         """The named table in its declared columns and types."""

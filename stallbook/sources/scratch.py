@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +50,11 @@ class Scratch:
         own columns, and gives the optimizer the true size to choose joins by.
         """
         path = f"{self._own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        # Dictionaries take long to build, and make a table look far smaller than it is in memory.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_exception: object) -> None:

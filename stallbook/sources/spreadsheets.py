@@ -2,32 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallbook.functions.dates import time_of_day
-from stallbook.schemas import SALES, SchemaError, conform
+from stallbook.schemas import DAY, SchemaError, conform
 from stallbook.sources.decoding import decode
-from stallbook.sources.exports import rejected, typed_rows, with_verdicts
-from stallbook.sources.feeds import Feed
+from stallbook.sources.exports import file_verdicts, rejected, typed_rows
+from stallbook.sources.feeds import STOCK_HOME, Feed
 from stallbook.sources.filesystem import literal
 from stallbook.sources.scratch import materialize
 
-# A sales table kept in a workbook has the declared column names, except that it writes the SKU's in capitals.
-SALES_WORKBOOK = Feed("sales", "", ".xlsx", SALES, tuple("SKU" if name == "sku" else name for name in SALES.names))
+# The headers that a seller's workbooks put over some columns of the books. The others go by their own names.
+_WORKBOOK_HEADERS = {
+    **dict(zip(STOCK_HOME.schema.names, STOCK_HOME.headers)),
+    "sku": "SKU",
+    "source_id": "SOURCE_ID",
+    "full_units": "Stock total almacenado",
+    "total_units": "Total",
+    "inv_60_days": "60_days_inv",
+}
 
 
-def read_sales_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """The order lines of a seller who has kept them in a workbook so far, to open the books with."""
+def workbook_layout(schema: StructType) -> Feed:
+    """How a table of the books looks when it is kept in a workbook."""
+    return Feed("workbook", "", ".xlsx", schema, tuple(_WORKBOOK_HEADERS.get(name, name) for name in schema.names))
+
+
+def read_workbook(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The sales or cancelled table of a seller who has kept it in a workbook so far, to open the books with."""
+    layout = workbook_layout(schema)
     files = spark.read.format("binaryFile").load(literal(path)).withColumnRenamed("path", "file_path")
-    files = files.withColumns({"feed": F.lit(SALES_WORKBOOK.name), "file_date": F.lit(None)})
-    chunks = materialize(decode(files, {SALES_WORKBOOK.name: SALES_WORKBOOK.header_rule}))
-    if fault := rejected(with_verdicts(files, chunks, [SALES_WORKBOOK])).first():
-        raise SchemaError(f"{fault.file_path} is no sales table ({fault.verdict}: {fault.detail})")
+    files = files.withColumns({"feed": F.lit(layout.name), "file_date": F.lit(None).cast(DAY)})
+    chunks = materialize(decode(files, {layout.name: layout.header_rule}))
+    if fault := rejected(file_verdicts(chunks, [layout])).first():
+        raise SchemaError(f"{fault.file_path} cannot be imported ({fault.verdict}: {fault.detail})")
 
     # A cell that is formatted as a time holds a fraction of a day.
     seconds = F.rint(F.col("time_created").try_cast("double") * 86_400)
     formatted = time_of_day(F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds))
-    lines = typed_rows(chunks, SALES_WORKBOOK).withColumn("time_created", F.coalesce(formatted, "time_created"))
-    return conform(lines, SALES)
+    return conform(typed_rows(chunks, layout).withColumn("time_created", F.coalesce(formatted, "time_created")), schema)
+
+
+def with_workbook_headers(rows: DataFrame) -> DataFrame:
+    """A table of the books under the headers of its workbook, so that dashboards built on that keep working."""
+    return rows.drop("drop_date").withColumnsRenamed(_WORKBOOK_HEADERS)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

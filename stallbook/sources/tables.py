@@ -8,7 +8,7 @@ ever changed or removed. A table takes one writer at a time.
 import re
 from collections.abc import Callable, Collection
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from stallbook.session import default_conf
 from stallbook.sources.filesystem import Folder, literal
 
 _MARKER = "_COMMITTED"
+# Lies in a date's subfolder if that takes the place of all earlier subfolders for the date.
+_SUPERSEDES = "_SUPERSEDES"
 _VISIBLE = "[^_.]*"
 _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
 
@@ -28,7 +30,7 @@ class _Version(NamedTuple):
     batch: str
 
     @classmethod
-    def at(cls, path: str) -> "_Version":
+    def at(cls, path: str) -> Self:
         number, mode, batch = path.split("/")[0].removeprefix("version=").split("_", 2)
         return cls(int(number), mode, batch)
 
@@ -67,16 +69,16 @@ class Table:
         """The names of all batches written so far."""
         return {version.batch for version in self._versions() if version.batch}
 
-    def replace(self, rows: DataFrame, batch: str = "") -> "Table":
+    def replace(self, rows: DataFrame, batch: str = "") -> Self:
         """Make `rows` the whole table."""
         return self._write(rows, _REPLACE, batch)
 
-    def append(self, rows: DataFrame, batch: str) -> "Table":
+    def append(self, rows: DataFrame, batch: str) -> Self:
         """Add `rows`. They take the place of rows appended under the same name, so a retry doubles nothing."""
         return self._write(rows, _APPEND, batch)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date | str]) -> "Table":
-        """Make `rows` the whole content of the subfolders for `dates`, and leave the other subfolders alone."""
+    def replace_dates(self, rows: DataFrame, dates: Collection[date | str]) -> Self:
+        """Add `rows`, which take the place of all that is stored for `dates`. Other dates keep what they have."""
         return self._write(rows, _PATCH, "", dates)
 
     def verify(self) -> None:
@@ -107,23 +109,25 @@ class Table:
 
     def _live_folders(self, batches: Collection[str] | None = None) -> list[str]:
         """The folders that make up the table, newest first."""
-        live, seen_batches, patched = [], set(), set()
+        live, seen_batches, superseded = [], set(), set()
         for version in reversed(self._versions()):
             if version.mode == _APPEND:
                 if version.batch in seen_batches or (batches is not None and version.batch not in batches):
                     continue
                 seen_batches.add(version.batch)
-            if patched or version.mode == _PATCH:
-                subfolders = {path.split("/")[1] for path in self._folder.glob(f"{version.folder}/{self.filed_by}=*")}
-                live += [f"{version.folder}/{name}" for name in sorted(subfolders - patched)]
-                if version.mode == _PATCH:
-                    patched |= subfolders
+            if superseded:
+                live += [f"{version.folder}/{name}" for name in sorted(self._subfolders(version) - superseded)]
             else:
                 live.append(version.folder)
             if version.mode == _REPLACE:
                 break
+            if version.mode == _PATCH:
+                superseded |= self._subfolders(version, f"/{_SUPERSEDES}")
         return live
 
+    def _subfolders(self, version: _Version, holding: str = "") -> set[str]:
+        return {path.split("/")[1] for path in self._folder.glob(f"{version.folder}/{self.filed_by}=*{holding}")}
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -135,7 +139,7 @@ class Table:
             rows = reader.parquet(*[literal(f"{self.path}/{folder}") for folder in folders])
         return rows.selectExpr(*self.schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, batch: str, dates: Collection[date | str] = ()) -> "Table":
+    def _write(self, rows: DataFrame, mode: str, batch: str, dates: Collection[date | str] = ()) -> Self:
         if not re.fullmatch(r"[\w.-]*", batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         if not self._verified:
@@ -143,9 +147,8 @@ class Table:
         last = max((_Version.at(path).number for path in self._folder.glob("version=*")), default=0)
         folder = _Version(last + 1, mode, batch).folder
         conform(rows, self.schema, self.path).write.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by)
-        # A date that is left without rows still needs its subfolder, to supersede the earlier one.
         for day in dates:
-            self._folder.make(f"{folder}/{self.filed_by}={day}")
+            self._folder.touch(f"{folder}/{self.filed_by}={day}/{_SUPERSEDES}")
         self._folder.touch(f"{folder}/{_MARKER}")
         return self
 
@@ -172,16 +175,20 @@ class MergedTable:
         """Whether the named batch is in the table."""
         return batch in self._table.batches()
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Insert new keys and update known ones. A batch that was merged before is ignored."""
+    def merge(self, rows: DataFrame, batch: str, combined: bool = False) -> None:
+        """Insert new keys and update known ones. A batch that was merged before is ignored.
+
+        `combined` says that `rows` need no combining among themselves, which saves a shuffle.
+        """
         if self.has_merged(batch):
             return
         rows = conform(rows, self._table.schema, self._table.path)
         base, *changes = self._table.version_sizes() or [0]
-        if 2 * sum(changes) >= base:
+        if base and 2 * sum(changes) >= base:
             self._table.replace(self._combine(rows.unionByName(self._table.read())), batch)
         else:
-            self._table.append(self._combine(rows), batch)
+            write = self._table.append if base else self._table.replace
+            write(rows if combined else self._combine(rows), batch)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

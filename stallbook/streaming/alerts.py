@@ -56,7 +56,7 @@ def watch_stock(
             .fillna({"stock_units": 0})
             .withColumns({"sales_until_arrival": cover.lead_time_demand(sold, settings), "alert": runs_out})
         )
-        alerts.merge(revised.withColumn("revision", F.lit(number)), str(number))
+        alerts.merge(revised.withColumn("revision", F.lit(number)), str(number), combined=True)
 
     lines = sales.where(F.isnotnull("sku")).select(*_DAILY_UNITS.names)
     return start(lines, f"{folder}/checkpoints/reorder_alerts", store, every)

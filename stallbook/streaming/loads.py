@@ -94,7 +94,7 @@ def stream_incremental_run(
     """Run the sales load as a restartable stream, and return the order lines that the drops added."""
     inputs = Inputs(spark, data_dir)
     books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
-    load_arriving_drops(inputs.stream("activities"), data_dir, books, settings).awaitTermination()
+    load_arriving_drops(inputs.stream("activities", whole_drops=True), data_dir, books, settings).awaitTermination()
     return books.sales().where(F.isnotnull("drop_date"))
 
 
@@ -127,5 +127,6 @@ def stream_new_references(
 ) -> DataFrame:
     """Consume each arriving drop once, and return the rows whose checkout had not been booked before it."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    pass_new_checkouts(inputs.stream("activities"), inputs.sales_history, folder, settings).awaitTermination()
+    drops = inputs.stream("activities", whole_drops=True)
+    pass_new_checkouts(drops, inputs.sales_history, folder, settings).awaitTermination()
     return _passed_rows(spark, folder).read().drop("books_checkout")

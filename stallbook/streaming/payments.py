@@ -9,7 +9,8 @@ from stallbook.functions.dates import days_between
 from stallbook.functions.money import total
 from stallbook.functions.status import is_approved, settles_sale
 from stallbook.operators.activities import payment_attempts, with_valid_moment
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, matching
+from stallbook.operators.payments import split
 from stallbook.operators.repeats import EXPORT_ORDER
 from stallbook.schemas import ACTIVITY_EXPORT, DAY, MONEY, MONEY_TOTAL, TEXT, WHOLE, columns
 from stallbook.sources.inputs import Inputs
@@ -99,23 +100,30 @@ def match_settlements(
         .where(F.isnotnull("operation_id") & F.isnotnull("day"))
     )
 
-    def pairs(payments: DataFrame, settlements: DataFrame) -> DataFrame:
-        payments = payments.where(~F.col("is_settlement")).select("operation_id", F.col("day").alias("created_on"))
-        settlements = settlements.where("is_settlement").withColumnRenamed("day", "settlement_date")
-        paired = lookup(settlements, payments, "operation_id", "inner")
-        paired = paired.withColumn("lag_days", days_between("created_on", "settlement_date"))
-        return paired.where(F.col("lag_days").between(0, longest_lag_days))
-
     def store(batch: DataFrame, number: int) -> None:
         name = str(number)
-        new = seen.append(batch.sortWithinPartitions("is_settlement", "day"), name).read_batch(name)
-        first, last = new.agg(F.min("day"), F.max("day")).first()
-        if first is not None:
-            near = F.col("day").between(F.lit(first) - longest_lag_days, F.lit(last) + longest_lag_days)
-            earlier = seen.read(seen.batches() - {name}).where(near)
-            matches.append(pairs(new, new.union(earlier)).union(pairs(earlier, new)), name)
-
-    return start(first_sightings(events), f"{folder}/checkpoints/settlement_matches", store, every)
+        arrived = seen.append(batch.distinct().sortWithinPartitions("day"), name).read_batch(name)
+        known = arrived.withColumn("is_new", F.lit(True))
+        if earlier_batches := seen.batches() - {name}:
+            first, last = (F.lit(day).cast(DAY) for day in arrived.agg(F.min("day"), F.max("day")).first())
+            near = F.col("day").between(first - longest_lag_days, last + longest_lag_days)
+            earlier = matching(seen.read(earlier_batches).where(near), arrived, "operation_id")
+            known = known.union(earlier.withColumn("is_new", F.lit(False)))
+            known = known.groupBy(*_MONEY_EVENTS.names).agg(F.every("is_new").alias("is_new"))
+        matches.append(_new_matches(known, longest_lag_days), name)
+
+    return start(events, f"{folder}/checkpoints/settlement_matches", store, every)
+
+
+def _new_matches(events: DataFrame, longest_lag_days: int) -> DataFrame:
+    """The pairs of a payment and its settlement of which at least one ``is_new``."""
+    settlements, payments = split(events, F.col("is_settlement"))
+    payments = payments.select("operation_id", F.col("day").alias("created_on"), F.col("is_new").alias("newly_paid"))
+    return (
+        lookup(settlements.withColumnRenamed("day", "settlement_date"), payments, "operation_id", "inner")
+        .withColumn("lag_days", days_between("created_on", "settlement_date"))
+        .where(F.col("lag_days").between(0, longest_lag_days) & (F.col("is_new") | F.col("newly_paid")))
+    )
 
 
 def stream_settlement_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def track_sessions(activities: DataFrame, folder: str, every: str | None = None)
         name = str(number)
         new = seen.append(batch.distinct(), name).read_batch(name)
         earlier = matching(seen.read(seen.batches() - {name}), new, _CHECKOUT)
-        sessions.merge(sessions_of(new.union(earlier)).withColumn("revision", F.lit(number)), name)
+        sessions.merge(sessions_of(new.union(earlier)).withColumn("revision", F.lit(number)), name, combined=True)
 
     return start(attempts.toDF(*_ATTEMPTS.names), f"{folder}/checkpoints/payment_sessions", store, every)
 

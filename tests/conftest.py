@@ -16,7 +16,10 @@ def spark():
         # Any job that joins without a key fails its test.
         "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        # The queries are too short to gain from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

@@ -14,13 +14,13 @@ from stallbook.plans import drop_folder, tabulation
 from stallbook.plans.ingestion import archive_table
 from stallbook.plans.sales_steps_sql import APPENDED_FAILURES_SQL, APPENDED_LEDGER_SQL, APPENDED_SALES_SQL
 from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
-from stallbook.schemas import SchemaError
+from stallbook.schemas import CANCELLED, SALES, SchemaError
 from stallbook.sources import feeds
 from stallbook.sources.books import Books
 from stallbook.sources.deliveries import watch_folder
 from stallbook.sources.exports import Exports
 from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
-from stallbook.sources.spreadsheets import SALES_WORKBOOK, read_sales_workbook
+from stallbook.sources.spreadsheets import read_workbook, workbook_layout
 from stallbook.streaming.loads import ingest_payment_exports, raw_table
 from tests.support import plain_ingestion as plain
 from tests.support.compare import assert_matches_sql, database
@@ -140,6 +140,7 @@ def test_command_line_from_files_to_reports(spark, tmp_path, output, capsys):
 
     main(["run", str(folder), *options])
     main(["export", "ledger", "--books", output, "--to", str(tmp_path / "ledger")])
+    main(["export", "inventory", "--books", output, "--to", str(tmp_path / "inventory"), "--workbook-headers"])
     main(["tabulate", str(folder), *options, "--to", tables])
     main(["job", "unlisted_skus", "--data", tables, "--csv", str(tmp_path / "unlisted")])
 
@@ -147,6 +148,7 @@ def test_command_line_from_files_to_reports(spark, tmp_path, output, capsys):
     assert listed(Books(spark, output).sales(), *LINE_COLUMNS) == LINES
     assert listed(Books(spark, output).inventory.read(), *ADVICE_COLUMNS) == ADVICE
     assert len(read_csv(tmp_path / "ledger")) == 27
+    assert {row["SKU"]: row["Total"] for row in read_csv(tmp_path / "inventory")} == dict(zip("ABCD", "4105"))
     assert [row["sku"] for row in read_csv(tmp_path / "unlisted")] == ["Z"]
     assert len(list(folder.iterdir())) == len(NAMES) + 1
 
@@ -156,25 +158,42 @@ def test_history_is_imported_from_a_workbook(spark, tmp_path, output):
         dict(date_created=45078, time_created=0.75, file_date=45080, sku="007", sale_amount=10.5, quantity=2),
         {"date_created": "2023-06-02 00:00:00", "time_created": "09:30:00", "file_date": 45080},
     ]
-    (tmp_path / "history.xlsx").write_bytes(export(SALES_WORKBOOK, lines))
+    (tmp_path / "history.xlsx").write_bytes(export(workbook_layout(SALES), lines))
+    (tmp_path / "failed.xlsx").write_bytes(export(workbook_layout(CANCELLED), [{"sku": "008", "file_date": 45080}]))
     command = ["import-history", str(tmp_path / "history.xlsx"), "--books", output]
 
-    main(command)
+    main([*command, "--cancelled", str(tmp_path / "failed.xlsx")])
 
     assert listed(Books(spark, output).sales(), "date_created", "time_created", "sku", "quantity") == [
         (date(2023, 6, 1), "18:00:00", "007", 2),
         (date(2023, 6, 2), "09:30:00", None, None),
     ]
     assert listed(Books(spark, output).ledger().dropna(subset="amount"), "amount") == [(10.5,)]
+    assert listed(Books(spark, output).cancelled(), "sku", "file_date") == [("008", date(2023, 6, 3))]
     with pytest.raises(SystemExit, match="in use already"):
-        main(command)
+        main([*command, "--cancelled", str(tmp_path / "failed.xlsx")])
+
+
+def test_check_finds_a_ledger_that_lacks_the_history(spark, output, capsys):
+    with pytest.raises(SystemExit, match="no books"):
+        main(["check", "--books", output])
+    Books(spark, output).open_with(frame(spark, "sales_history", [{"sale_amount": 10}]))
+
+    with pytest.raises(SystemExit, match="in 2 totals"):
+        main(["check", "--books", output])
+    for command in ("rebuild-ledger", "rebuild-ledger", "check"):
+        main([command, "--books", output])
+
+    *_, obsolete, verdict = capsys.readouterr().out.splitlines()
+    assert obsolete == f"May be deleted: {output}/ledger/version=00000001_replace_"
+    assert verdict == "The ledger agrees with the sales table."
 
 
 def test_other_workbook_is_no_history(spark, tmp_path):
     (tmp_path / "notes.xlsx").write_bytes(workbook_bytes([["notes"]]))
 
     with pytest.raises(SchemaError, match="missing_column"):
-        read_sales_workbook(spark, str(tmp_path / "notes.xlsx"))
+        read_workbook(spark, str(tmp_path / "notes.xlsx"), SALES)
 
 
 def test_real_folder_can_be_watched(spark, tmp_path, output):

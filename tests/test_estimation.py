@@ -1,6 +1,6 @@
 """Sketches against exact counts, and models against rows that they did not learn from."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -131,6 +131,23 @@ def test_forecast_never_sees_the_held_out_days(spark, data_dir):
     assert_same_rows(*[rows_of(forecast.held_out_forecast(rows).drop("actual_units")) for rows in (sales, boom)])
 
 
+def test_forecast_orders_for_steady_sellers_and_not_for_dead_ones(spark, tmp_path):
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(400)]
+    sales = [{"sku": "steady", "date_created": day, "quantity": 10.0} for day in days]
+    sales += [{"sku": sku, "date_created": days[0], "quantity": 30.0} for sku in ("dead", None)]
+    stock = [{"sku": sku, "home_units": 0} for sku in ("steady", "dead", "unsold", None)] + [{"sku": "steady"}]
+
+    advice = estimation.forecast_replenishment(spark, write_tables(tmp_path, sales_history=sales, stock_home=stock))
+
+    assert listed(advice, "sku", "total_units", "rule_order", "forecast_order") == [
+        (None, 0, 0, 0),
+        ("dead", 0, 60, 0),
+        ("steady", None, 0, 0),
+        ("steady", 0, pytest.approx(620), pytest.approx(600, rel=0.01)),
+        ("unsold", 0, 0, 0),
+    ]
+
+
 def test_failure_model_beats_the_base_rate(spark, scale):
     folder, tables = scale
     attempts = f"""

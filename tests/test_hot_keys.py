@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from stallbook.operators.joins import hot_keys, lookup, matching, salted_lookup, unmatched
 from stallbook.operators.order_lines import HOT_LINE_KEY, group_into_lines
 from stallbook.operators.repeats import newest
-from stallbook.plans.reconciliation import payments_with_units
-from tests.support.compare import assert_same_rows, rows_of
+from stallbook.plans.reconciliation import payments_with_units, sales_reconciliation
+from stallbook.plans.reconciliation_sql import SALES_RECONCILIATION_SQL
+from stallbook.plans.stocking import inventory_replenishment
+from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
+from tests.support.compare import assert_matches_sql, assert_same_rows, database, rows_of
+from tests.support.scrambled import scrambled_tables
 
 ROWS = 30_000
 
@@ -49,6 +53,22 @@ def test_hot_key_is_split_when_both_sides_were_just_joined_by_it(skewed):
     assert largest_task_share(lookup(rows, table, "key")) < 0.15
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_key_of_the_rows_is_salted_without_adaptive_execution(skewed, set_conf, how):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    table = skewed.where("payload < '002'").withColumnRenamed("payload", "found")
+    table = table.dropna() if how == "left_anti" else table
+
+    salted = lookup(skewed, table, "key", how, hot=hot_keys(skewed, "key", "payload", more_rows_than=1000))
+
+    assert Counter(salted.collect()) == Counter(lookup(skewed, table, "key", how).collect())
+    assert largest_task_share(salted) < 0.15
+
+
+def test_keys_of_different_widths_match(spark):
+    assert lookup(spark.range(3), spark.sql("VALUES (1), (7) AS (id)"), "id", "inner").collect() == [(1,)]
+
+
 @pytest.mark.parametrize("match_nulls", [True, False])
 def test_hot_key_of_the_table_is_salted(spark, skewed, match_nulls):
     asked = spark.sql("VALUES (NULL, 1), (NULL, 2), ('1', 3), ('absent', 4) AS (key, asker)")
@@ -69,6 +89,18 @@ def test_hot_lines_built_from_pieces_are_the_same_lines(spark, rough_dir):
     assert_same_rows(rows_of(group_into_lines(payments, hot)), rows_of(group_into_lines(payments)))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(sales_reconciliation, SALES_RECONCILIATION_SQL), (inventory_replenishment, INVENTORY_REPLENISHMENT_SQL)],
+    ids=["sales", "inventory"],
+)
+def test_salting_every_repeated_key_changes_no_result(spark, tmp_path, monkeypatch, job, sql):
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "more_rows_than", 1)
+    folder = scrambled_tables(tmp_path, seed=5)
+
+    assert assert_matches_sql(job(spark, folder), database(folder), sql) > 0
+
+
 def test_newest_row_is_chosen_before_the_shuffle(skewed):
     plan = newest(skewed, "key", ["payload"])._jdf.queryExecution().executedPlan().toString()
 

@@ -1,7 +1,9 @@
 from collections import defaultdict
 from decimal import Decimal
 from hashlib import sha256
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stallbook.plans import file_steps, ingestion
@@ -115,6 +117,16 @@ def test_resent_file_replaces_only_its_own_archived_copy(spark, tmp_path, output
     ]
 
 
+def test_new_file_is_archived_without_writing_its_date_again(spark, tmp_path, output):
+    names = [f"settlement-report-2023-07-1-{tag}.xlsx" for tag in ("first", "second")]
+    for name in names:
+        folder = write_tables(tmp_path / name, drop_files=deliveries((name, workbook_bytes([["SOURCE_ID"]]))))
+        archived = ingestion.archive_raw_exports(spark, folder, output)
+
+    assert listed(archived, "file_path") == [(name,) for name in names]
+    assert sum(pq.read_metadata(part).num_rows for part in Path(output).rglob("*.parquet")) == 2
+
+
 def test_first_fault_is_the_verdict(spark, tmp_path):
     # The damaged contents are made up for the test.
     misdated = export(feeds.ACTIVITIES, [payment("1", "A")] * 100 + [payment("2", "A", date_created="1/7/2023 10:00")])

@@ -37,6 +37,15 @@ def test_drops_may_be_merged_out_of_order_and_again(spark, tmp_path, output, job
     assert_matches_sql(job(spark, arrivals.folder, output), database(source), sql)
 
 
+def test_long_backlog_is_merged_like_a_short_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "LONG_BACKLOG", 2)
+    folder = scrambled_tables(tmp_path, seed=4)
+
+    merged = maintenance.settlement_merge(spark, folder)
+
+    assert_matches_sql(merged, database(folder), maintenance_sql.SETTLEMENT_MERGE_SQL)
+
+
 def test_corrections_reach_sales_and_ledger_and_spare_other_months(spark, tmp_path, output):
     history = [
         {"operation_id": "1,2,1", "sale_amount": 300, "item_id": "100", "product_cost": 9},

@@ -14,6 +14,7 @@ from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.operators.activities import misdated_exports, without_exports
 from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.joins import lookup, matching, unmatched
+from stallbook.session import is_small
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import Scratch
 
@@ -23,7 +24,7 @@ _BEFORE_ANY_DROP = date(1600, 1, 1)
 
 def not_yet_booked(activities: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows whose checkout is not in `sales`."""
-    return unmatched(activities, sales, "external_reference", settings.match_null_keys)
+    return unmatched(activities, _booked_before(activities, sales), "external_reference", settings.match_null_keys)
 
 
 def books_checkout(settings: Settings = DEFAULTS) -> Column:
@@ -60,9 +61,15 @@ def rejects_in_turn(
     return misdated_exports(checked.where(_is_new()))
 
 
+def _booked_before(activities: DataFrame, sales: DataFrame) -> DataFrame:
+    """The checkouts in `sales`. A small drop picks its own out during the scan, so a long history is not shuffled."""
+    arriving, booked = activities.select("external_reference"), sales.select("external_reference")
+    return matching(booked, arriving, "external_reference") if is_small(arriving) and not is_small(booked) else booked
+
+
 def _bookings(activities: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
     pending = activities.where(books_checkout(settings)).select("external_reference", "drop_date", "source_file")
-    return pending.union(sales.select("external_reference", F.lit(_BEFORE_ANY_DROP), F.lit(None)))
+    return pending.union(_booked_before(activities, sales).select("*", F.lit(_BEFORE_ANY_DROP), F.lit(None)))
 
 
 def _with_booking_date(rows: DataFrame, bookings: DataFrame, settings: Settings) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.session import is_small
+
 Keys = str | Sequence[str]
 # The hashes of some keys, as `hot_keys` returns them.
 HotKeys = Sequence[int]
@@ -30,7 +32,12 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def hot_keys(rows: DataFrame, *keys: Keys, more_rows_than: int = HOT_KEY_ROWS) -> HotKeys:
-    """The hashes of the most frequent values of any of `keys`. One pass with fixed-size sketches finds up to 512."""
+    """The hashes of the most frequent values of any of `keys`. One pass with fixed-size sketches finds up to 512.
+
+    A table that one task can take whole has none.
+    """
+    if is_small(rows):
+        return []
     hashes = rows.select(F.explode(F.array(*[F.xxhash64(*key_list(key)) for key in keys])).alias("hash"))
     leaders = F.expr(f"approx_top_k(hash, {_LEADERS_PER_SEARCH}, {_COUNTERS_PER_SEARCH})")
     searches = hashes.groupBy(F.pmod("hash", F.lit(_SEARCHES))).agg(leaders.alias("leaders")).collect()

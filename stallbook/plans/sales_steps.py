@@ -19,7 +19,7 @@ from stallbook.plans.reconciliation import (
     payments_with_units,
     reconcile_all,
 )
-from stallbook.schemas import SALES, conform
+from stallbook.schemas import CANCELLED, SALES, conform
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import output_folder
@@ -191,7 +191,7 @@ def line_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failures_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed payments in the columns, order and types of the cancelled table, without writing them."""
-    return match_all(Inputs(spark, data_dir)).failed()
+    return conform(match_all(Inputs(spark, data_dir)).failed(), CANCELLED)
 
 
 # Into the books.

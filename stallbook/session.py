@@ -41,6 +41,12 @@ def task_count(stored: DataFrame) -> int:
     return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files underneath, would broadcast `rows`. This runs no job."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -93,14 +93,6 @@ def file_verdicts(chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
     return checked.drop("error", "bad_timestamp")
 
 
-def excuse_booked_rows(verdicts: DataFrame, chunks: DataFrame, sales: DataFrame, settings: Settings) -> DataFrame:
-    """Accept the payment exports whose bad timestamps all belong to checkouts that are booked already."""
-    misdated = misdated_exports(not_yet_booked(bind_cells(chunks, ACTIVITIES), sales, settings))
-    checked = verdicts.join(misdated.select("file_path", F.lit(True).alias("still_bad")), "file_path", "left")
-    excused = (F.col("verdict") == "bad_timestamp") & F.isnull("still_bad")
-    return checked.withColumn("verdict", F.when(excused, "accepted").otherwise(F.col("verdict"))).drop("still_bad")
-
-
 class FeedSummary(NamedTuple):
     """What has been accepted of one feed."""
 
@@ -143,9 +135,7 @@ class Exports:
     def verdicts(self) -> DataFrame:
         """Each file with its verdict."""
         verdicts = file_verdicts(self._chunks, self._feeds)
-        if self._sales is not None:
-            verdicts = excuse_booked_rows(verdicts, self._chunks, self._sales, self._settings)
-        return self._scratch.materialize(verdicts)
+        return self._scratch.materialize(verdicts if self._sales is None else self._excuse_booked_rows(verdicts))
 
     @cached_property
     def summary(self) -> dict[str, FeedSummary]:
@@ -182,6 +172,15 @@ class Exports:
     def _chunks(self) -> DataFrame:
         return self._scratch.materialize(self._decode(), partition_by="feed" if len(self._feeds) > 1 else None)
 
+    def _excuse_booked_rows(self, verdicts: DataFrame) -> DataFrame:
+        """Accept the payment exports whose bad timestamps all belong to checkouts that are booked already."""
+        rows = bind_cells(self._chunks, ACTIVITIES).select("source_file", "external_reference", "date_created")
+        malformed = self._scratch.materialize(rows.where(is_malformed_moment("date_created")))
+        misdated = misdated_exports(not_yet_booked(malformed, self._sales, self._settings))
+        checked = verdicts.join(misdated.select("file_path", F.lit(True).alias("still_bad")), "file_path", "left")
+        excused = (F.col("verdict") == "bad_timestamp") & F.isnull("still_bad")
+        return checked.withColumn("verdict", F.when(excused, "accepted").otherwise(F.col("verdict"))).drop("still_bad")
+
     def _decode(self) -> DataFrame:
         # A file that is rejected for its name need not be opened.
         content = F.when(~_lacks_date(), F.col("content"))

@@ -65,6 +65,12 @@ def test_hot_key_of_the_rows_is_salted_without_adaptive_execution(skewed, set_co
     assert largest_task_share(salted) < 0.15
 
 
+def test_small_table_is_not_searched_for_hot_keys(spark):
+    unreadable = spark.range(100).select(F.raise_error(F.lit("made-up failure")).cast("string").alias("key"))
+
+    assert hot_keys(unreadable, "key") == []
+
+
 def test_keys_of_different_widths_match(spark):
     assert lookup(spark.range(3), spark.sql("VALUES (1), (7) AS (id)"), "id", "inner").collect() == [(1,)]
 
@@ -94,7 +100,8 @@ def test_hot_lines_built_from_pieces_are_the_same_lines(spark, rough_dir):
     [(sales_reconciliation, SALES_RECONCILIATION_SQL), (inventory_replenishment, INVENTORY_REPLENISHMENT_SQL)],
     ids=["sales", "inventory"],
 )
-def test_salting_every_repeated_key_changes_no_result(spark, tmp_path, monkeypatch, job, sql):
+def test_salting_every_repeated_key_changes_no_result(spark, tmp_path, set_conf, monkeypatch, job, sql):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setitem(hot_keys.__kwdefaults__, "more_rows_than", 1)
     folder = scrambled_tables(tmp_path, seed=5)
 

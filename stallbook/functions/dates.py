@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 # Month names as the sales report spells them.
 SPANISH_MONTHS = (
     "enero",

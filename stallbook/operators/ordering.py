@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import SECONDS_PER_DAY
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import materialize
 
-_SECONDS_PER_DAY = 86_400
-
 
 def _paginate(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the ordered rows into pages of similar size, numbered in ``_page``.
@@ -93,7 +92,7 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: str) -> DataFrame
         .unionByName(probes.select(key, "second"), allowMissingColumns=True)
         .groupBy(key, "second")
         .agg(F.min("event").alias("event"))
-        .withColumn("day", F.floor(F.col("second") / _SECONDS_PER_DAY))
+        .withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY))
     )
     later_days = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = timeline.groupBy(key, "day").agg(F.min(F.min("event")).over(later_days).alias("on_later_day"))

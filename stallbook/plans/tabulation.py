@@ -11,6 +11,7 @@ from stallbook.schemas import DAY, conform
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
+from stallbook.sources.deliveries import delivery_day_no
 from stallbook.sources.exports import Exports, current_files, typed_rows
 from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
 from stallbook.sources.scratch import Scratch, output_folder
@@ -23,7 +24,7 @@ def write_input_tables(deliveries: DataFrame, folder: str, settings: Settings =
     its day of delivery, and of several for one date the newest counts.
     """
     spark = deliveries.sparkSession
-    delivered_on = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86_400).cast("int"))
+    delivered_on = F.date_from_unix_date(delivery_day_no())
     dates = {"drop_date": delivered_on, "snapshot_date": F.coalesce("file_date", delivered_on)}
 
     def other_column(header: str) -> Column:

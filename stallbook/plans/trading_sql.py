@@ -25,7 +25,8 @@ FROM (
 """
 
 MONTHLY_PROFIT_AND_LOSS_SQL = f"""
-SELECT sale_month, marketplace, count(*) AS line_count, count(DISTINCT order_id) AS order_count, sum(quantity) AS units,
+SELECT sale_month, marketplace, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+       coalesce(sum(quantity), 0) AS units,
        {total("transaction_amount")} AS transaction_amount, {total("sale_amount")} AS sale_amount,
        {total("marketplace_fee")} AS marketplace_fee, {total("shipping_cost_by_seller")} AS shipping_cost_by_seller,
        {total("shipping_cost_by_customer")} AS shipping_cost_by_customer, {total("coupon_fee")} AS coupon_fee,

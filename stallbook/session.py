@@ -15,8 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep all cores busy on a small drop. Large shuffles are sized by the advisory partition size instead.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Hash rather than sort in a join whose smaller side turns out to have no partition above this size.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few months of a table need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load generates more classes than the default cache holds, so the next load would compile them all again.

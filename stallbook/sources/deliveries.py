@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import SECONDS_PER_DAY
 from stallbook.operators.repeats import newest
 from stallbook.session import task_count
 from stallbook.settings import DEFAULTS, Settings
@@ -50,10 +51,21 @@ def later_than(deliveries: DataFrame, consumed: DataFrame) -> DataFrame:
     return deliveries.join(seen, overtaken, "left_anti")
 
 
-def no_older_than(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave out what came before all `wanted` deliveries. This test reaches the scan, so old contents go unread."""
-    since = wanted.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-    return deliveries.where(F.col("modified_at") >= F.timestamp_micros(F.lit(since).cast("long")))
+def on_days_of(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries of the days on which a `wanted` one came. This test reaches the scan, so the rest go unread."""
+    days = {day for (day,) in wanted.select(delivery_day_no()).distinct().collect()}
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+    periods = [
+        f"modified_at >= timestamp_seconds({first * SECONDS_PER_DAY}) "
+        f"AND modified_at < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})"
+        for first, last in zip(firsts, lasts)
+    ]
+    return deliveries.where(" OR ".join(periods) or "false")
+
+
+def delivery_day_no() -> Column:
+    """The day of a delivery in UTC, counted from 1970."""
+    return F.floor(F.unix_seconds("modified_at") / SECONDS_PER_DAY).cast("int")
 
 
 def with_content(files: DataFrame, deliveries: DataFrame) -> DataFrame:

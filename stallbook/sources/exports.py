@@ -22,7 +22,7 @@ from stallbook.sources.deliveries import (
     by_feed,
     last_deliveries,
     later_than,
-    no_older_than,
+    on_days_of,
     route,
     with_content,
 )
@@ -125,7 +125,7 @@ class Exports:
         self._files = last_deliveries(self._deliveries.drop("content"))
         if consumed is not None and not consumed.isEmpty():
             self._files = scratch.materialize(later_than(self._files, consumed))
-            self._deliveries = no_older_than(self._deliveries, self._files)
+            self._deliveries = on_days_of(self._deliveries, self._files)
 
     def inspect(self) -> DataFrame:
         """Each file's verdict from a single pass, for jobs that do not need the rows and so need not keep them."""

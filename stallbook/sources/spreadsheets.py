@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.functions.dates import time_of_day
+from stallbook.functions.dates import SECONDS_PER_DAY, time_of_day
 from stallbook.schemas import DAY, SchemaError, conform
 from stallbook.sources.decoding import decode
 from stallbook.sources.exports import file_verdicts, rejected, typed_rows
@@ -38,7 +38,7 @@ def read_workbook(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise SchemaError(f"{fault.file_path} cannot be imported ({fault.verdict}: {fault.detail})")
 
     # A cell that is formatted as a time holds a fraction of a day.
-    seconds = F.rint(F.col("time_created").try_cast("double") * 86_400)
+    seconds = F.rint(F.col("time_created").try_cast("double") * SECONDS_PER_DAY)
     formatted = time_of_day(F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds))
     return conform(typed_rows(chunks, layout).withColumn("time_created", F.coalesce(formatted, "time_created")), schema)
 

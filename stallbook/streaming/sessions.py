@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType
 from stallbook.functions.dates import epoch_seconds
 from stallbook.functions.status import has_status
 from stallbook.operators.activities import payment_attempts
-from stallbook.operators.joins import lookup, matching
+from stallbook.operators.joins import HotKeys, hot_keys, is_hot, lookup, matching
 from stallbook.schemas import INSTANT, TEXT, WHOLE, columns
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import output_folder
@@ -24,31 +24,40 @@ _SESSIONS = columns(
 )
 
 
-def sessions_of(attempts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Split each checkout's attempts wherever more than the gap passes between two of them.
+def sessions_of(attempts: DataFrame, hot: HotKeys = ()) -> DataFrame:
+    """Split each checkout's attempts wherever more than the session gap passes between two of them.
 
-    Time is first cut into slots as long as the gap, since no session can end inside one. The window then sees one
-    row per slot, even for the reference that all counter sales share.
+    For a `hot` checkout, such as the one that all counter sales share, time is first cut into slots as long as the
+    gap. No session can end inside a slot, so the window needs only one row for each.
     """
-    slotted = attempts.withColumn("slot", F.floor(F.col("second") / gap_seconds))
-    by_slot = Window.partitionBy(_CHECKOUT).orderBy("slot")
-    slots = (
-        slotted.groupBy(_CHECKOUT, "slot")
-        .agg((F.min("second") - F.lag(F.max("second")).over(by_slot) > gap_seconds).alias("after_gap"))
-        .select(_CHECKOUT, "slot", F.count_if("after_gap").over(by_slot).alias("session"))
-    )
+    spans = attempts.withColumns({"first": F.col("second"), "last": F.col("second")})
+    if not hot:
+        return _summarize(_with_session_no(spans))
+    crowded = is_hot(_CHECKOUT, hot)
+    slotted = spans.where(crowded).withColumn("slot", F.floor(F.col("second") / SESSION_GAP_SECONDS))
+    slots = slotted.groupBy(_CHECKOUT, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    numbered = lookup(slotted, _with_session_no(slots).drop("first", "last"), [_CHECKOUT, "slot"], "inner")
+    return _summarize(numbered).union(sessions_of(attempts.where(~crowded)))
+
+
+def _with_session_no(spans: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(_CHECKOUT).orderBy("first")
+    after_gap = F.col("first") - F.lag("last").over(in_order) > SESSION_GAP_SECONDS
+    return spans.withColumn("after_gap", after_gap).withColumn("session_no", F.count_if("after_gap").over(in_order))
+
+
+def _summarize(numbered: DataFrame) -> DataFrame:
     return (
-        lookup(slotted, slots, [_CHECKOUT, "slot"], "inner")
-        .groupBy(_CHECKOUT, "session", "operation_id")
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.max("rejected").alias("rejected"))
-        .groupBy(_CHECKOUT, "session")
+        numbered.groupBy(_CHECKOUT, "session_no", "operation_id")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("rejected").alias("rejected"))
+        .groupBy(_CHECKOUT, "session_no")
         .agg(
             F.timestamp_seconds(F.min("first")).alias("first_at"),
             F.timestamp_seconds(F.max("last")).alias("last_at"),
             F.count("*").alias("attempts"),
             F.count_if("rejected").alias("rejected"),
         )
-        .drop("session")
+        .drop("session_no")
     )
 
 
@@ -68,7 +77,8 @@ def track_sessions(activities: DataFrame, folder: str, every: str | None = None)
         name = str(number)
         new = seen.append(batch.distinct(), name).read_batch(name)
         earlier = matching(seen.read(seen.batches() - {name}), new, _CHECKOUT)
-        sessions.merge(sessions_of(new.union(earlier)).withColumn("revision", F.lit(number)), name, combined=True)
+        revised = sessions_of(new.union(earlier), hot_keys(seen.read(), _CHECKOUT))
+        sessions.merge(revised.withColumn("revision", F.lit(number)), name, combined=True)
 
     return start(attempts.toDF(*_ATTEMPTS.names), f"{folder}/checkpoints/payment_sessions", store, every)
 

@@ -107,7 +107,8 @@ def _sheet_grid(content):
     if "xl/sharedStrings.xml" in archive.namelist():
         items = minidom.parseString(archive.read("xl/sharedStrings.xml")).getElementsByTagName("si")
         shared = [text_in(item, "t") for item in items]
-    for cell in minidom.parseString(archive.read("xl/worksheets/sheet1.xml")).getElementsByTagName("c"):
+    first_sheet = min(name for name in archive.namelist() if name.startswith("xl/worksheets/"))
+    for cell in minidom.parseString(archive.read(first_sheet)).getElementsByTagName("c"):
         letters, number = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
         value = text_in(cell, "v") or text_in(cell, "t")
         value = shared[int(value)] if cell.getAttribute("t") == "s" else value

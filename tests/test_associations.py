@@ -46,30 +46,50 @@ def test_chains_hubs_and_loners(spark, small_remainder):
     assert sorted(map(sorted, groups.values())) == sorted(sorted(members) for members, _ in walk_groups(memberships))
 
 
-def test_product_families(spark, rough_dir):
+@pytest.fixture(scope="module", params=["sparse", "rough"])
+def linked_dir(request, rough_dir, tmp_path_factory):
+    """In the sparse tables, all identifiers come from one small pool of texts that includes the empty and null."""
+    if request.param == "rough":
+        return rough_dir
+    chance, pool = random.Random(8), [*[None] * 60, *[""] * 5, "ñ", "～", "🛒", *map(str, range(150))]
+
+    def rows(*names):
+        return [{name: chance.choice(pool) for name in names} for _ in range(60)] * 2
+
+    return write_tables(
+        tmp_path_factory.mktemp("sparse"),
+        activities=rows("order_id", "external_reference"),
+        settlement=rows("order_id", "external_reference", "pack_id"),
+        sales_history=rows("order_id", "external_reference", "pack_id", "sku", "item_id"),
+        stock_home=rows("sku", "listing_id"),
+        stock_full=rows("ml_code", "listing_id"),
+    )
+
+
+def test_product_families(spark, linked_dir):
     sources = {
         "sales_history": itemgetter("sku", "item_id"),
         "stock_home": itemgetter("sku", "listing_id"),
         "stock_full": itemgetter("ml_code", "listing_id"),
     }
-    groups = walk_groups(link_in(row) for name, link_in in sources.items() for row in read_rows(rough_dir, name))
+    groups = walk_groups(link_in(row) for name, link_in in sources.items() for row in read_rows(linked_dir, name))
 
-    families = associations.product_families(spark, rough_dir)
+    families = associations.product_families(spark, linked_dir)
 
     assert listed(families, "sku", "family_sku", "sku_count", "listing_count") == sorted(
         (sku, min(skus), len(skus), len(listings)) for skus, listings in groups for sku in skus
     )
 
 
-def test_linked_orders(spark, rough_dir):
+def test_linked_orders(spark, linked_dir):
     groups = walk_groups(
-        (row["order_id"], row.get(kind) and (kind, row[kind]))
+        (row["order_id"], None if row.get(kind) is None else (kind, row[kind]))
         for name in ("activities", "settlement", "sales_history")
-        for row in read_rows(rough_dir, name)
+        for row in read_rows(linked_dir, name)
         for kind in ("external_reference", "pack_id")
     )
 
-    linked = associations.linked_orders(spark, rough_dir)
+    linked = associations.linked_orders(spark, linked_dir)
 
     assert listed(linked, "order_id", "group_order_id", "order_count") == sorted(
         (order, min(orders), len(orders)) for orders, _ in groups for order in orders

@@ -13,17 +13,21 @@ from stallbook.plans.stocking_sql import DEMAND_PER_SKU_SQL
 from stallbook.sources.inputs import Inputs
 from tests.support.compare import assert_matches_sql, assert_same_rows, database, rows_of
 from tests.support.example import listed
+from tests.support.invented import invented_seller
+from tests.support.scrambled import scrambled_tables
 from tests.support.tables import payment, write_tables
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    return str(data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["scrambled", "sf0.1"])
+def counted(request, data_root, tmp_path_factory):
+    if request.param == "scrambled":
+        return scrambled_tables(tmp_path_factory.mktemp("scrambled"), seed=6)
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
-def exact(large_dir):
-    return database(large_dir)
+def exact(counted):
+    return database(counted)
 
 
 def beside(exact, estimates, truth, *keys):
@@ -35,27 +39,27 @@ def beside(exact, estimates, truth, *keys):
     return joined
 
 
-def test_distinct_orders_are_within_five_percent(spark, large_dir, exact):
+def test_distinct_orders_are_within_five_percent(spark, counted, exact):
     truth = """
         SELECT date_trunc('week', date_created)::DATE AS week_start, marketplace, count(*) AS lines,
                count(DISTINCT order_id) AS orders, count(DISTINCT sku) AS skus
         FROM sales_history GROUP BY CUBE (week_start, marketplace)
     """
 
-    rows = beside(exact, estimation.approx_distinct_orders(spark, large_dir), truth, "week_start", "marketplace")
+    rows = beside(exact, estimation.approx_distinct_orders(spark, counted), truth, "week_start", "marketplace")
 
     assert (rows.line_count == rows.lines).all()
     assert (abs(rows.order_estimate - rows.orders) <= np.maximum(0.05 * rows.orders, 2)).all()
     assert (abs(rows.sku_estimate - rows.skus) <= np.maximum(0.05 * rows.skus, 2)).all()
 
 
-def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, large_dir, exact):
+def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, counted, exact):
     truth = """
         SELECT date_trunc('month', date_created)::DATE AS sale_month, marketplace, list(sale_amount) AS amounts
         FROM sales_history WHERE sale_amount > 0 GROUP BY ALL
     """
 
-    rows = beside(exact, estimation.approx_line_value_quantiles(spark, large_dir), truth, "sale_month", "marketplace")
+    rows = beside(exact, estimation.approx_line_value_quantiles(spark, counted), truth, "sale_month", "marketplace")
 
     for row in rows.itertuples():
         assert row.line_count == len(row.amounts)
@@ -65,8 +69,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, large_dir, e
             assert (row.amounts <= value).sum() >= (quantile - 0.005) * row.line_count - 1
 
 
-def test_best_sellers_are_all_found(spark, large_dir, exact):
-    exact.register("found", estimation.approx_best_sellers(spark, large_dir).toArrow())
+def test_best_sellers_are_all_found(spark, counted, exact):
+    exact.register("found", estimation.approx_best_sellers(spark, counted).toArrow())
 
     rows = exact.sql("""
         FROM (SELECT date_trunc('month', date_created)::DATE AS sale_month, sku, count(*) AS lines,
@@ -82,7 +86,7 @@ def test_best_sellers_are_all_found(spark, large_dir, exact):
     assert (abs(found.line_estimate - found.lines) <= 0.005 * found.of_month).all()
 
 
-def test_export_overlap(spark, large_dir, exact):
+def test_export_overlap(spark, counted, exact):
     truth = """
         WITH days AS (SELECT file_date, list(DISTINCT operation_id) AS ids FROM activities GROUP BY ALL)
         SELECT a.file_date AS earlier_date, b.file_date AS later_date, list_unique(a.ids || b.ids)::BIGINT AS in_either,
@@ -90,16 +94,17 @@ def test_export_overlap(spark, large_dir, exact):
         FROM days a JOIN days b ON a.file_date < b.file_date
     """
 
-    rows = beside(exact, estimation.approx_export_overlap(spark, large_dir), truth, "earlier_date", "later_date")
+    rows = beside(exact, estimation.approx_export_overlap(spark, counted), truth, "earlier_date", "later_date")
 
     assert (abs(rows.union_estimate - rows.in_either) <= 0.03 * rows.in_either + 2).all()
     assert (abs(rows.shared_estimate - rows.in_both) <= 0.05 * rows.in_either + 2).all()
     assert rows.shared_estimate.between(0, rows.union_estimate).all()
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def scale(request, data_root):
-    folder = str(data_root / request.param)
+@pytest.fixture(scope="module", params=["invented", "sf0.01", "sf0.1"])
+def scale(request, data_root, tmp_path_factory):
+    is_invented = request.param == "invented"
+    folder = invented_seller(tmp_path_factory.mktemp("seller")) if is_invented else str(data_root / request.param)
     return folder, database(folder)
 
 

@@ -12,6 +12,8 @@ from stallbook.plans.reconciliation import payments_with_units, sales_reconcilia
 from stallbook.plans.reconciliation_sql import SALES_RECONCILIATION_SQL
 from stallbook.plans.stocking import inventory_replenishment
 from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
+from stallbook.streaming.sessions import stream_payment_sessions
+from stallbook.streaming.sessions_sql import STREAM_PAYMENT_SESSIONS_SQL
 from tests.support.compare import assert_matches_sql, assert_same_rows, database, rows_of
 from tests.support.scrambled import scrambled_tables
 
@@ -97,8 +99,12 @@ def test_hot_lines_built_from_pieces_are_the_same_lines(spark, rough_dir):
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(sales_reconciliation, SALES_RECONCILIATION_SQL), (inventory_replenishment, INVENTORY_REPLENISHMENT_SQL)],
-    ids=["sales", "inventory"],
+    [
+        (sales_reconciliation, SALES_RECONCILIATION_SQL),
+        (inventory_replenishment, INVENTORY_REPLENISHMENT_SQL),
+        (stream_payment_sessions, STREAM_PAYMENT_SESSIONS_SQL),
+    ],
+    ids=["sales", "inventory", "sessions"],
 )
 def test_salting_every_repeated_key_changes_no_result(spark, tmp_path, set_conf, monkeypatch, job, sql):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

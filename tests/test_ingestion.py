@@ -14,9 +14,15 @@ from tests.support import plain_ingestion as plain
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.example import listed
 from tests.support.files import csv_bytes, deliveries, export, workbook_bytes
+from tests.support.invented import messy_drop_folder
 from tests.support.tables import payment, write_tables
 
 
+@pytest.fixture(scope="module", params=["messy", "sample"])
+def data_dir(request, data_dir, tmp_path_factory):
+    return messy_drop_folder(tmp_path_factory.mktemp("messy")) if request.param == "messy" else data_dir
+
+
 @pytest.fixture(scope="module")
 def files(data_dir):
     return plain.read_files(data_dir)

@@ -1,11 +1,13 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
 from stallbook.operators.checkouts import new_in_turn, not_yet_booked
 from stallbook.plans import audits, reconciliation, stocking, trading
+from stallbook.sources.deliveries import on_days_of
 from stallbook.sources.inputs import Inputs
 from tests.support.example import listed
 from tests.support.tables import payment, write_tables
@@ -58,3 +60,17 @@ def test_small_drop_filters_a_long_history_before_any_shuffle(spark, tmp_path, s
 
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*sales_history\.parquet", plan_of(new))
     assert listed(new, "operation_id") == [("3",), ("4",)]
+
+
+def test_only_the_days_of_wanted_deliveries_are_read(spark, tmp_path):
+    files = [
+        {"file_id": day, "file_path": str(day), "modified_at": datetime(2023, 7, day, tzinfo=UTC), "content": b""}
+        for day in range(1, 8)
+    ]
+    deliveries = Inputs(spark, write_tables(tmp_path, drop_files=files)).drop_files
+
+    read = on_days_of(deliveries, deliveries.where("file_id IN (2, 5, 6)"))
+
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(modified_at", plan_of(read))
+    assert listed(read, "file_id") == [(2,), (5,), (6,)]
+    assert on_days_of(deliveries, deliveries.limit(0)).isEmpty()

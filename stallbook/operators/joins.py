@@ -38,7 +38,7 @@ def hot_keys(rows: DataFrame, *keys: Keys, more_rows_than: int = HOT_KEY_ROWS) -
     """
     if is_small(rows):
         return []
-    hashes = rows.select(F.explode(F.array(*[F.xxhash64(*key_list(key)) for key in keys])).alias("hash"))
+    hashes = rows.select(F.explode(F.array(*[F.expr(_hash(key)) for key in keys])).alias("hash"))
     leaders = F.expr(f"approx_top_k(hash, {_LEADERS_PER_SEARCH}, {_COUNTERS_PER_SEARCH})")
     searches = hashes.groupBy(F.pmod("hash", F.lit(_SEARCHES))).agg(leaders.alias("leaders")).collect()
     return sorted(value for search in searches for value, count in search.leaders if count > more_rows_than)
@@ -46,7 +46,8 @@ def hot_keys(rows: DataFrame, *keys: Keys, more_rows_than: int = HOT_KEY_ROWS) -
 
 def is_hot(on: Keys, hot: HotKeys) -> Column:
     """True for the rows that have one of the keys found by `hot_keys`."""
-    return F.expr(f"xxhash64({', '.join(key_list(on))}) IN ({', '.join(f'{value}L' for value in hot)})")
+    hashes = ", ".join(f"{value}L" for value in hot)
+    return F.expr(f"{_hash(on)} IN ({hashes})")
 
 
 def lookup(
@@ -57,18 +58,20 @@ def lookup(
     Those of `rows` that have a `hot` key are dealt out over many tasks, each of which gets that key's table rows.
     """
     keys, equals = key_list(on), "<=>" if match_nulls else "="
+    renamed = {key: f"_offered_{key}" for key in keys}
+    table = table.withColumnsRenamed(renamed)
     # Equal values have equal hashes only if they have the same type.
-    typed_keys = [f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
-    asked = offered = F.expr(f"xxhash64({', '.join(typed_keys)})")
+    table_keys = [f"CAST({name} AS {rows.schema[key].dataType.simpleString()})" for key, name in renamed.items()]
+    asked, offered = F.expr(_hash(keys)), F.expr(_hash(table_keys))
     if hot:
+        salts = F.sequence(F.lit(0), F.when(is_hot(table_keys, hot), _SALTS - 1).otherwise(0))
+        table = table.withColumn("_copy", F.explode(salts))
         asked = asked.bitwiseXOR(F.coalesce(_salt(rows, keys, hot), F.lit(0)))
-        salts = F.sequence(F.lit(0), F.when(is_hot(typed_keys, hot), _SALTS - 1).otherwise(0))
-        table, offered = table.withColumn("_offered", F.explode(salts)), offered.bitwiseXOR(F.col("_offered"))
-    renamed = {key: f"_offered_{key}" for key in keys}
-    offering = table.withColumn("_offered", offered).withColumnsRenamed(renamed)
-    condition = " AND ".join(["_asked = _offered", *[f"{key} {equals} {name}" for key, name in renamed.items()]])
-    joined = rows.withColumn("_asked", asked).join(offering, F.expr(condition), how)
-    return joined.drop("_asked", "_offered", *renamed.values())
+        offered = offered.bitwiseXOR(F.col("_copy"))
+    same_key = F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in renamed.items()))
+    # As a column of its own, the hash cannot be mistaken for the partitioning of an earlier lookup by the same key.
+    joined = rows.withColumn("_asked", asked).join(table, (F.col("_asked") == offered) & same_key, how)
+    return joined.drop("_asked", "_copy", *renamed.values())
 
 
 def matching(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
@@ -98,6 +101,10 @@ def salted_lookup(
     return lookup(lookup(rows, salts, keys), salted, [*keys, "_salt"], hot=hot).drop("_salt")
 
 
+def _hash(keys: Keys) -> str:
+    return f"xxhash64({', '.join(key_list(keys))})"
+
+
 def _salt(rows: DataFrame, keys: Keys, hot: HotKeys) -> Column:
     """Null unless the key is hot. It follows from the row's content, so a task that runs again deals the same way."""
     return F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))

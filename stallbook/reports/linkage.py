@@ -37,8 +37,10 @@ def order_groups(activities: DataFrame, settlement: DataFrame, sales: DataFrame)
     rows = settlement.select(*ties).union(sales.select(*ties))
     rows = rows.unionByName(activities.select(*ties[:2]), allowMissingColumns=True).where(F.isnotnull("order_id"))
     # The prefixes keep a checkout apart from a pack of the same text.
-    links = F.array(F.concat(F.lit("checkout:"), "external_reference"), F.concat(F.lit("pack:"), "pack_id"))
-    memberships = rows.select(F.col("order_id").alias("member"), F.explode_outer(F.array_compact(links)).alias("link"))
+    checkout, pack = F.concat(F.lit("checkout:"), "external_reference"), F.concat(F.lit("pack:"), "pack_id")
+    has_both = F.isnotnull("external_reference") & F.isnotnull("pack_id")
+    links = F.when(has_both, F.array(checkout, pack)).otherwise(F.array(F.coalesce(checkout, pack)))
+    memberships = rows.select(F.col("order_id").alias("member"), F.explode(links).alias("link"))
     labels = connected_groups(materialize(memberships.distinct()))
     sizes = labels.groupBy("label").agg(F.min("member").alias("group_order_id"), F.count("*").alias("order_count"))
     return lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "order_id")

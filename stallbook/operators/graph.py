@@ -1,20 +1,15 @@
 """Connected groups by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.sources.scratch import Scratch, materialize
 
-# So few ties that one task joins them up faster than the cluster can start another pass.
-SMALL_REMAINDER = 100_000
 
-
-def connected_groups(memberships: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_groups(memberships: DataFrame) -> DataFrame:
     """Give each ``member`` a ``label`` that it shares with all members it can reach through any chain of ``link``.
 
     A null link connects nothing. In each pass every member merges into the first, in a pseudo-random order, of all
@@ -30,14 +25,14 @@ def connected_groups(memberships: DataFrame, small_remainder: int = SMALL_REMAIN
             # with very many links collapse as well.
             merged = lookup(ties, merges[-1], "member", "inner").select("label", "first.member").toDF("member", "link")
             ties = scratch.materialize(_ties(merged.distinct(), seed=len(merges) // 2))
-            if ties.count() <= small_remainder:
+            if ties.isEmpty():
                 break
-            merges.append(scratch.materialize(_merges(ties)))
+            merges.append(_merges(ties))
 
+        if len(merges) == 1:
+            return merges[0]
         # From the smallest table back to the largest, so that the largest is joined only once.
-        last = _join_up(ties.select("member", F.col("first.member").alias("other")))
-        onward = reduce(_follow, reversed(merges[1:]), last)
-        return _follow(materialize(onward), merges[0])
+        return _follow(materialize(reduce(_follow, reversed(merges[1:]))), merges[0])
 
 
 def _rank(seed: int) -> Column:
@@ -57,23 +52,3 @@ def _merges(ties: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     onward = later.select(F.col("member").alias("label"), F.col("label").alias("onward"))
     return lookup(earlier, onward, "label").select("member", F.coalesce("onward", "label").alias("label"))
-
-
-def _join_up(pairs: DataFrame) -> DataFrame:
-    """Label a bounded number of pairs by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(member: str) -> str:
-            while parent.setdefault(member, member) != member:
-                parent[member] = parent[parent[member]]
-                member = parent[member]
-            return member
-
-        for batch in batches:
-            for member, other in zip(*batch.to_pydict().values()):
-                parent[root(member)] = root(other)
-        yield pa.record_batch({"member": list(parent), "label": [root(member) for member in parent]})
-
-    return pairs.coalesce(1).mapInArrow(label, "member string, label string")

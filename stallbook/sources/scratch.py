@@ -43,13 +43,17 @@ class Scratch:
         self._spark = spark
         self._own_folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """An unused path inside this folder."""
+        return f"{self._own_folder}/{uuid.uuid4().hex}"
+
     def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write `rows` and read them back.
 
         This cuts the lineage like a checkpoint does. Being Parquet, it also lets each later step read only its
         own columns, and gives the optimizer the true size to choose joins by.
         """
-        path = f"{self._own_folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         # Dictionaries take long to build, and make a table look far smaller than it is in memory.
         rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(literal(path))

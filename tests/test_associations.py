@@ -32,15 +32,14 @@ def walk_groups(memberships):
         yield members, links
 
 
-@pytest.mark.parametrize("small_remainder", [0, 1000])
-def test_chains_hubs_and_loners(spark, small_remainder):
+def test_chains_hubs_and_loners(spark):
     chain = [(f"c{number + step:03}", f"link{number}") for number in range(60) for step in (0, 1)]
     hub = [(f"h{number}", "c000") for number in range(500)]
     memberships = [*chain, *chain, *hub, ("h7", "tail"), ("end", "tail"), ("loner", None), ("", None), ("own", "own")]
     frame = spark.createDataFrame(pa.table(list(zip(*memberships)), ["member", "link"]))
 
     groups = defaultdict(list)
-    for member, label in connected_groups(frame, small_remainder).collect():
+    for member, label in connected_groups(frame).collect():
         groups[label].append(member)
 
     assert sorted(map(sorted, groups.values())) == sorted(sorted(members) for members, _ in walk_groups(memberships))

@@ -144,8 +144,8 @@ class Words:
 
 def lower_words(texts: Ragged, in_word: np.ndarray) -> Words:
     """Lower-case A to Z and take as words the runs of those bytes for which the `byte_table` `in_word` is true."""
-    data = np.frombuffer(texts.values.tobytes().lower(), np.uint8)
-    inside = in_word[data]
+    lowered = texts.values.tobytes().lower()
+    data, inside = np.frombuffer(lowered, np.uint8), np.frombuffer(lowered.translate(in_word.tobytes()), bool)
     starts, ends = true_runs(inside, texts.bounds)
     coded = to_binary(Ragged(data[inside], bounds_of(ends - starts))).dictionary_encode()
     numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, texts.bounds))

@@ -9,8 +9,8 @@ arrays of three kinds:
 - ``contexts``, for each row: how often each word is followed, and by how many words once, twice and more often;
 - ``words``, for each column: how many different words each word follows.
 
-To score a corpus, its bigrams go to their cells, where they are found by binary search. Counting and scoring take
-the rows in several passes over the corpus, so that the shuffle files on disk at any time stay a fraction of it.
+To score a corpus, its bigrams go to their cells, where they are found by binary search. Scoring takes the rows in
+several passes over the corpus, so that the shuffle files on disk at any time stay a fraction of its size.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,8 @@ class BigramModel:
         return self._read("grids", _GRID_COLUMNS)
 
     def bigrams(self) -> DataFrame:
-        """The array of each cell, with the ``pass`` that it belongs to."""
-        return self._read("bigrams", f"{_ARRAY_COLUMNS}, pass int")
+        """The array of each cell."""
+        return self._read("bigrams", _ARRAY_COLUMNS)
 
     def margins(self) -> DataFrame:
         """The array of each row and of each column."""
@@ -85,9 +86,7 @@ def count_bigrams(docs: DataFrame, folder: str, cell_bytes: int = CELL_BYTES, pa
     layout = {"side": side, "passes": F.lit(passes), "cell_bytes": F.lit(cell_bytes).cast("long")}
     with frames.workspace(model.spark):
         _sizes(texts).withColumns(layout).write.parquet(f"{folder}/grids")
-        for number in range(passes):
-            counts = _dealt(texts, model, number, passes, "bigrams")
-            _summed(counts).write.parquet(f"{folder}/bigrams/pass={number}")
+        _summed(_dealt(texts, model, passes)).write.parquet(f"{folder}/bigrams")
         _summed(model.bigrams().mapInArrow(_margins, _PART_COLUMNS)).write.parquet(f"{folder}/margins")
     return model
 
@@ -117,7 +116,7 @@ def log_perplexities(docs: DataFrame, model: BigramModel, counted_on_docs: bool
         score = partial(_score_cell, left_out=int(counted_on_docs))
         sums = []
         for number in range(passes):
-            asked = _dealt(texts, model, number, passes, "asked").join(crowded, _CELL, "left")
+            asked = _dealt(texts, model, passes, asked_in=number).join(crowded, _CELL, "left")
             known = _arrays_by_cell(model, totals, number).join(crowded, _CELL, "left")
             meeting = asked.withColumn("copy", F.pmod("task", copies)).unionByName(
                 known.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))), allowMissingColumns=True
@@ -149,10 +148,10 @@ def _sizes(texts: DataFrame) -> DataFrame:
     return texts.groupBy("lang").agg(F.sum(F.length("text")).alias("n_bytes"))
 
 
-def _dealt(texts: DataFrame, model: BigramModel, number: int, passes: int, kind: str) -> DataFrame:
-    """The bigrams of one pass, combined for each slab of text and each cell."""
+def _dealt(texts: DataFrame, model: BigramModel, passes: int, asked_in: int | None = None) -> DataFrame:
+    """All bigrams, or those `asked_in` one pass, combined for each slab of text and each cell."""
     placed = texts.join(model.grids().select("lang", "side"), "lang").withColumn("task", F.spark_partition_id())
-    return placed.mapInArrow(partial(_deal, number=number, passes=passes, kind=kind), _PART_COLUMNS)
+    return placed.mapInArrow(partial(_deal, passes=passes, asked_in=asked_in), _PART_COLUMNS)
 
 
 def _summed(parts: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def _language_totals(model: BigramModel) -> DataFrame:
         F.array(*[F.sum(F.when(F.col("kind") == kind, F.col(name))) for name in _SUMMARY])
         for kind in ("bigrams", "words")
     ]
-    stored = model.bigrams().drop("pass").union(model.margins())
+    stored = model.bigrams().union(model.margins())
     return stored.groupBy("lang").agg(F.array(*summaries).alias("summaries"))
 
 
@@ -187,15 +186,16 @@ def _arrays_by_cell(model: BigramModel, totals: DataFrame, number: int) -> DataF
     side, first_row, along = F.col("side"), number * F.col("side"), F.col("along")
     each = F.explode(F.sequence(F.lit(0), side - 1))
     totals = totals.join(model.grids(), "lang").withColumn("column", each).withColumn("kind", F.lit("totals"))
+    in_pass = F.col("row").between(first_row, first_row + side - 1)
     shared = (
         model.margins()
         .join(model.grids(), "lang")
-        .where(F.isnull("row") | F.col("row").between(first_row, first_row + side - 1))
+        .where(F.isnull("row") | in_pass)
         .unionByName(totals, allowMissingColumns=True)
         .withColumn("along", each)
         .withColumns({"row": F.coalesce("row", first_row + along), "column": F.coalesce("column", along)})
     )
-    own = model.bigrams().where(F.col("pass") == number)
+    own = model.bigrams().join(model.grids(), "lang").where(in_pass)
     return shared.unionByName(own, allowMissingColumns=True).select(*_CELL, "kind", "arrays", "summaries")
 
 
@@ -216,24 +216,26 @@ def _share(hashes: np.ndarray, shares: np.ndarray | int) -> np.ndarray:
     return hashes * shares >> HASH_BITS
 
 
-def _deal(batches: Iterator[pa.RecordBatch], number: int, passes: int, kind: str) -> Iterator[pa.RecordBatch]:
-    """Count the bigrams of pass `number` by cell. Those that are ``asked`` for also say where they occur."""
+def _deal(batches: Iterator[pa.RecordBatch], passes: int, asked_in: int | None) -> Iterator[pa.RecordBatch]:
+    """Count bigrams by cell. Those that are asked for also say where they occur."""
+    kind = "bigrams" if asked_in is None else "asked"
     for batch in batches:
         for rows, texts in arrays.slabs(batch["text"]):
-            keys, owners = _bigrams(texts)
-            in_pass = np.flatnonzero(_share(keys >> HASH_BITS, passes) == number)
-            keys, owners, slab = keys[in_pass], owners[in_pass], batch[rows]
+            (keys, owners), slab = _bigrams(texts), batch[rows]
+            if kind == "asked":
+                in_pass = np.flatnonzero(_share(keys >> HASH_BITS, passes) == asked_in)
+                keys, owners = keys[in_pass], owners[in_pass]
             side = slab["side"].to_numpy().astype(np.uint64)[owners]
             langs = slab["lang"].dictionary_encode().indices.to_numpy().astype(np.uint64)[owners]
             row, column = _share(keys >> HASH_BITS, side * passes), _share(keys & HASH_MASK, side)
             cells = langs << np.uint64(40) | row << np.uint64(20) | column
-            order = np.lexsort((keys, cells))
+            order = pc.sort_indices(pa.array(cells).dictionary_encode().indices).to_numpy().view(np.int64)
             docs, parts = slab["doc"].to_numpy(), []
             for start, end in pairwise([*np.flatnonzero(arrays.starts_run(cells[order])).tolist(), len(order)]):
                 first, chosen = order[start], order[start:end]
-                content = HashArray.of_sorted(keys[chosen]).to_arrays()
+                content = HashArray.of_sorted(np.sort(keys[chosen])).to_arrays()
                 if kind == "asked":
-                    content += _occurrences(owners[chosen], docs)
+                    content += _occurrences(owners[chosen][np.argsort(keys[chosen], kind="stable")], docs)
                 lang, task = (slab[name][owners[first]].as_py() for name in ("lang", "task"))
                 parts.append((lang, kind, int(row[first]), int(column[first]), task, pack(content)))
             yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART)))

@@ -18,7 +18,7 @@ def q_grams(data: np.ndarray) -> np.ndarray:
 
 
 def sort_suffixes(grams: np.ndarray, depth: int, block: int = _SUFFIXES_PER_BLOCK) -> np.ndarray:
-    """The suffix array of the text with these `q_grams`, sorted by at least the first `depth` bytes.
+    """The suffixes of the text with these `q_grams`, sorted by at least their first `depth` bytes, padded with zeros.
 
     Each suffix has a pointer to where its bucket begins in the array. Suffixes that share `offset` bytes are
     sorted by the pointers of the suffixes `offset` further on. That splits their bucket, and each part is refined

@@ -4,21 +4,23 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, frames, kneser_ney
 from stallbook.llm.kneser_ney import BigramModel
-from stallbook.sources.scratch import Scratch, materialize
+from stallbook.sources.scratch import materialize
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = b"#*$%&|<>"
 # White space, and the bytes of UTF-8 that continue a character.
 _NO_NEW_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-_REPEAT_WINDOW_WORDS = 8
+_RUN_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -28,93 +30,119 @@ class QualityRules:
     min_words: int = 20
     # At most so many in a hundred words may lie in a run of eight that the text repeats.
     max_repeat_percent: int = 30
-    # A language's band reaches so many interquartile ranges of log-perplexity beyond its quartiles...
-    fence: float = 3.0
-    # ...and at least from its median perplexity divided by this factor to that median times the factor.
-    min_band_factor: float = 2.0
+    # On a logarithmic scale, a language's band reaches so many times as far from its median perplexity as its upper
+    # quartile does, which is about three standard deviations. Copies would distort the lower quartile.
+    band_reach: float = 4.5
+    # It reaches at least from the median divided by this factor to the median times this factor.
+    min_band_factor: float = 3.0
     # The lowest and the highest perplexity, for languages whose band is given rather than estimated.
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
 
+class Measures(NamedTuple):
+    """What a text shows by itself. Words are split at ASCII white space, and a run is eight of them."""
+
+    n_words: int
+    word_chars: int
+    n_symbols: int
+    # Lines that have a word and equal an earlier line.
+    n_dup_lines: int
+    # Words in a run that occurs twice or more, its first occurrence included.
+    n_repeat_words: int
+    n_distinct_pairs: int
+    # A hash of the run that sorts first, which copies share, and most near copies too.
+    family: int
+
+
 def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: BigramModel | None = None) -> DataFrame:
     """Judge each document, which has ``doc_id``, ``text`` and ``lang``.
 
-    The result adds the `measures` of the text and ``base_failed`` if it is too short or repetitive; its
+    The result adds the counts among its `Measures`, and ``base_failed`` if it is too short or repetitive; its
     ``perplexity`` and the band of its language, ``min_perplexity`` to ``max_perplexity``; and ``kept`` if it
-    passes both. Too high a perplexity marks noise, and too low a one lists and templates. Without a `model`, one
-    is counted on `docs` themselves. The bands come from exact quartiles over all documents.
+    passes both. Too high a perplexity marks noise, and too low a one lists and templates. The bands come from
+    exact quantiles over all documents, in which a family of copies counts once.
+
+    Without a `model`, one is counted on `docs` themselves. That one knows a text with copies by heart, so a low
+    perplexity then rejects only a text in which most word pairs are repeats. Copies are left to deduplication.
 
     A null or blank text has no words and no perplexity. A null language is one of its own, and a language that
-    the model lacks is judged by the base rules alone. Long texts are measured whole. Every row gets a verdict;
-    rows with the same id, language and text get the same, and count once towards the quartiles.
+    the model lacks is judged by the base rules alone. Long texts are measured whole. Every row gets a verdict, and
+    repeated rows get the same.
     """
-    docs, name = _judged(docs, rules, model)
-    return frames.with_fields(docs, F.col(name)).drop(name)
+    return frames.with_facts(docs, _verdicts(docs, rules, model), {"doc": kneser_ney.document_key()})
 
 
 def keep_good_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: BigramModel | None = None
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that `with_quality` keeps."""
-    docs, name = _judged(docs, rules, model)
-    return docs.where(F.col(name)["kept"]).drop(name)
+    key = frames.unused_name()
+    rejected = materialize(_verdicts(docs, rules, model).where(~F.col("kept")).select(F.col("doc").alias(key)))
+    return docs.withColumn(key, kneser_ney.document_key()).join(rejected, key, "left_anti").drop(key)
 
 
-def measures(text: bytes) -> tuple[int, int, int, int, int]:
-    """A text's words, the characters in them, its symbols, its repeated lines, and its words in repeated runs.
-
-    Words are split at ASCII white space. A repeated line has a word and equals an earlier line. A repeated run is
-    eight words that occur at least twice; its first occurrence counts too.
-    """
+def measures(text: bytes) -> Measures:
+    """The measures of a text in UTF-8."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(*(words[skip:] for skip in range(_REPEAT_WINDOW_WORDS))))
+    runs = list(zip(*(words[skip:] for skip in range(_RUN_WORDS))))
     repeat_words = 0
-    if len(set(windows)) < len(windows):
-        counts = Counter(windows)
-        starts = np.flatnonzero([counts[window] > 1 for window in windows])
-        repeat_words = int(arrays.covered(len(words), starts, starts + _REPEAT_WINDOW_WORDS).sum())
-    return (
-        len(words),
-        len(text.translate(None, _NO_NEW_WORD_CHARACTER)),
-        len(text) - len(text.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        repeat_words,
+    if len(set(runs)) < len(runs):
+        counts = Counter(runs)
+        starts = np.flatnonzero([counts[run] > 1 for run in runs])
+        repeat_words = int(arrays.covered(len(words), starts, starts + _RUN_WORDS).sum())
+    return Measures(
+        n_words=len(words),
+        word_chars=len(text.translate(None, _NO_NEW_WORD_CHARACTER)),
+        n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
+        n_dup_lines=len(lines) - len(set(lines)),
+        n_repeat_words=repeat_words,
+        n_distinct_pairs=len(set(pairwise(words))),
+        family=xxhash.xxh64_intdigest(b" ".join(min(runs, default=words))) >> 1,
     )
 
 
-def perplexity_bands(scores: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``min_perplexity`` and ``max_perplexity`` of each ``lang`` among `kneser_ney.log_perplexities`."""
-    # Rounding leaves some ten thousand distinct values, so that is all that a language's quartiles have to hold.
-    quartiles = F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75])
-    low, median, high = (F.col("quartiles")[number] for number in range(3))
-    margin, least = rules.fence * (high - low), math.log(rules.min_band_factor)
-    band = F.array(F.exp(F.least(low - margin, median - least)), F.exp(F.greatest(high + margin, median + least)))
+def perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``min_perplexity`` and ``max_perplexity`` of each ``lang``, from each ``family`` and ``log_perplexity``."""
+    # Rounding leaves some ten thousand distinct values, so that is all that a language's quantiles have to hold.
+    families = scored.groupBy("lang", "family").agg(F.round(F.max("log_perplexity"), 3).alias("score"))
+    languages = families.groupBy("lang").agg(F.percentile("score", [0.5, 0.75]).alias("quantiles"))
+    median, quartile = F.col("quantiles")[0], F.col("quantiles")[1]
+    reach = F.greatest(rules.band_reach * (quartile - median), F.lit(math.log(rules.min_band_factor)))
+    band = F.array(F.exp(median - reach), F.exp(median + reach))
     for lang, given in rules.bands.items():
         band = F.when(F.col("lang") == lang, F.lit([float(edge) for edge in given])).otherwise(band)
-    languages = scores.groupBy("lang").agg(quartiles.alias("quartiles"))
     return languages.select("lang", band[0].alias("min_perplexity"), band[1].alias("max_perplexity"))
 
 
-def _judged(docs: DataFrame, rules: QualityRules, model: BigramModel | None) -> tuple[DataFrame, str]:
-    """`docs` with a struct of findings, and the name of that column."""
-    with Scratch(docs.sparkSession) as scratch:
+def _verdicts(docs: DataFrame, rules: QualityRules, model: BigramModel | None) -> DataFrame:
+    """The findings for each `kneser_ney.document_key` ``doc``."""
+    measured = frames.on_texts(_measure_slab, ", ".join(f"{name} long" for name in Measures._fields))
+    with frames.workspace(docs.sparkSession) as scratch:
         counted = model or kneser_ney.count_bigrams(docs, scratch.new_path())
         scores = kneser_ney.log_perplexities(docs, counted, counted_on_docs=model is None)
-    name, score = frames.unused_name(), frames.unused_name()
-    banded = scores.join(materialize(perplexity_bands(scores, rules)), "lang").select(
-        "doc", F.struct(F.exp("log_perplexity").alias("perplexity"), "min_perplexity", "max_perplexity").alias(score)
+        own = docs.select(kneser_ney.document_key().alias("doc"), measured.alias("measures")).select("doc", "measures.*")
+        scored = materialize(own.distinct().join(scores, "doc", "left"))
+    bands = materialize(perplexity_bands(scored.where(F.isnotnull("log_perplexity")), rules))
+
+    words, perplexity = F.col("n_words"), F.exp("log_perplexity")
+    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
+    too_low = perplexity < F.col("min_perplexity")
+    if model is None:
+        too_low &= 2 * F.col("n_distinct_pairs") < words
+    out_of_band = F.coalesce(too_low | (perplexity > F.col("max_perplexity")), F.lit(False))
+    return scored.join(bands, "lang", "left").select(
+        "doc",
+        *Measures._fields[:5],
+        failed.alias("base_failed"),
+        (~failed & ~out_of_band).alias("kept"),
+        perplexity.alias("perplexity"),
+        "min_perplexity",
+        "max_perplexity",
+        "n_distinct_pairs",
     )
-    measured = docs.withColumn(name, frames.on_texts(_measure_slab, ", ".join(f"{key} long" for key in _MEASURES)))
-
-    words, repeat_words = F.col(name)["n_words"], F.col(name)["n_repeat_words"]
-    failed = (words < rules.min_words) | (100 * repeat_words > rules.max_repeat_percent * words)
-    in_band = F.col(score)["perplexity"].between(F.col(score)["min_perplexity"], F.col(score)["max_perplexity"])
-    kept = F.when(failed, False).otherwise(F.coalesce(in_band, F.lit(True)))
-    findings = F.struct(f"{name}.*", failed.alias("base_failed"), kept.alias("kept"), f"{score}.*")
-    joined = frames.with_facts(measured, banded, {"doc": kneser_ney.document_key()})
-    return joined.withColumn(name, findings).drop(score), name
 
 
 def _measure_slab(texts: arrays.Ragged) -> pa.Array:
-    return pa.array([measures(text.tobytes()) for text in texts], pa.struct(dict.fromkeys(_MEASURES, pa.int64())))
+    fields = pa.struct(dict.fromkeys(Measures._fields, pa.int64()))
+    return pa.array([tuple(measures(text.tobytes())) for text in texts], fields)

@@ -75,7 +75,7 @@ def test_hash_arrays_survive_packing(keys):
 @given(st.lists(st.sampled_from(["a b c d ", "é", " ", "\n", "\r", "#|", "\x85", "\x1c", "🙂 "])).map("".join))
 @settings(deadline=None)
 def test_measures_equal_brute_force(text):
-    assert quality.measures(text.encode()) == plain.measures(text)
+    assert quality.measures(text.encode())[:5] == plain.measures(text)
 
 
 def test_noise_and_templates_go_and_prose_stays(spark):
@@ -84,7 +84,9 @@ def test_noise_and_templates_go_and_prose_stays(spark):
     noise = " ".join("".join(chance.choices("qwxzvj", k=9)) for _ in range(100))
     offers = [" ".join(f"buy {chance.choice('abcdefgh')}{chance.randint(0, 1)}" for _ in range(60)) for _ in range(3)]
     rows = [(number, prose(number + 10, 200)) for number in range(60)] + [(70, noise), *enumerate(offers, 71)]
-    rows += [(80, f"{prose(5, 30)} " * 2), *odd_documents()]
+    # Most rows are copies or near copies of one good text.
+    copies = [(100 + number, f"{prose(7, 100)} {prose(number % 50, 2)}") for number in range(300)]
+    rows += [(80, f"{prose(5, 30)} " * 2), *copies, *odd_documents()]
     docs = documents(spark, rows).withColumns({"doc": F.lit("x"), "kept": F.lit(0)})
     judged = quality.with_quality(docs).collect()
     by_id = {row.doc_id: row for row in judged}
@@ -94,6 +96,7 @@ def test_noise_and_templates_go_and_prose_stays(spark):
         (id, *plain.measures(text)) for id, text in rows
     )
     assert all(by_id[number].kept and by_id[number].doc == "x" for number in range(60))
+    assert all(by_id[id].kept and by_id[id].perplexity < by_id[id].min_perplexity for id, _ in copies)
     assert by_id[70].perplexity > by_id[70].max_perplexity and by_id[71].perplexity < by_id[71].min_perplexity
     assert [(by_id[id].base_failed, by_id[id].kept) for id in (70, 71)] == [(False, False)] * 2
     assert [(by_id[id].base_failed, by_id[id].kept) for id in (80, 1000, 1001)] == [(True, False)] * 3
@@ -101,9 +104,10 @@ def test_noise_and_templates_go_and_prose_stays(spark):
 
 
 def test_each_language_has_its_own_band(spark):
-    rows = [("wide", float(value)) for value in range(3, 8)] + [("narrow", 5.0), ("given", 1.0)]
-    rules = quality.QualityRules(fence=1.0, min_band_factor=2.0, bands={"given": (10, 20)})
-    bands = quality.perplexity_bands(spark.createDataFrame(rows, "lang string, log_perplexity double"), rules)
+    rows = [("wide", value, float(value)) for value in [*range(3, 8), *[3] * 9]] + [("narrow", 0, 5.0), ("given", 0, 1.0)]
+    rules = quality.QualityRules(band_reach=3.0, min_band_factor=2.0, bands={"given": (10, 20)})
+    scored = spark.createDataFrame(rows, "lang string, family long, log_perplexity double")
+    bands = quality.perplexity_bands(scored, rules)
 
     assert {lang: pytest.approx(band) for lang, *band in bands.collect()} == {
         "wide": [math.exp(2), math.exp(8)],

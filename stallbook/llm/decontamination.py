@@ -133,7 +133,8 @@ class _Benchmark:
         words = arrays.lower_words(texts, _IN_WORD)
         in_vocabulary = pc.index_in(words.distinct, self._vocabulary).fill_null(-1).to_numpy()
         spelled = Ragged(in_vocabulary[words.numbers.values], words.numbers.bounds)
-        earlier = (earlier_spans.flatten().field(edge).to_numpy() for edge in ("first_word", "end_word"))
+        words_before = spelled.bounds[earlier_spans.value_parent_indices().to_numpy()]
+        earlier = (words_before + earlier_spans.flatten().field(edge).to_numpy() for edge in ("first_word", "end_word"))
         hit = arrays.covered(len(spelled.values), *earlier)
         item_ids = [set(ids) for ids in earlier_items.to_pylist()]
         for windows in self._sets:

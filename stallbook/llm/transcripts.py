@@ -79,6 +79,9 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     # One made-up count is shared among the names, or their number would outweigh a small sample.
     tables[1][1:] += 1 / _NAME_HASHES - _SMOOTHING
     emissions = tuple(_log_shares(table + _SMOOTHING, axis=0) for table in tables[1:])
+    # Style and recency describe a marker. That a line has none is evidence only once, through the name.
+    for feature in (1, 2):
+        emissions[feature][0], emissions[feature][1:] = 0, _log_shares(tables[1 + feature][1:] + _SMOOTHING, axis=0)
     return TranscriptModel(roles, _log_shares((tables[0] + _SMOOTHING) * allowed, axis=1), emissions)
 
 

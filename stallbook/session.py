@@ -1,5 +1,7 @@
 """The Spark session and how jobs share it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# How many open `default_conf` blocks rely on each setting of each session.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,12 +62,22 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def default_conf(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, apply those of `defaults` that the session does not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Within the block, apply those of `defaults` that the session does not set itself.
+
+    Blocks may overlap in several threads. A default stays until the last block that asked for it has ended.
+    """
+    with _BORROWING:
+        borrowed = [key for key in defaults if _BORROWERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            if not _BORROWERS[spark, key]:
+                spark.conf.set(key, defaults[key])
+            _BORROWERS[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _BORROWING:
+            for key in borrowed:
+                _BORROWERS[spark, key] -= 1
+                if not _BORROWERS[spark, key]:
+                    del _BORROWERS[spark, key]
+                    spark.conf.unset(key)

@@ -2,9 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import or_zero
@@ -21,20 +20,22 @@ _HALF_LIVES = {"fast": 7, "medium": 21, "slow": 63}
 _REPLAY_LAGS = (0, 10, 20, 30)
 # A young SKU's rate is spread over at least these days, so that one first sale is not read as a daily habit.
 _SHORTEST_LIFE = 21
-# With fewer examples than this, the features are averaged instead of weighted.
-_FEWEST_EXAMPLES = 50
-# Counts are skewed: the median, which minimises the absolute error, lies about this far below the mean.
-_MEAN_TO_MEDIAN = 0.5
+# The fit starts from equal weights, which count for as much as about this many units sold.
+_PRIOR_UNITS = 50.0
+# A SKU whose mean is well below one unit most likely sells none, and forecasting that lowers the absolute error.
+# The replays choose the best of these cut-offs that leaves their forecasts at most this share short of their sales.
+_CUT_OFFS = [step / 50 for step in range(51)]
+_MOST_BIAS = 0.1
 
 
 def forecast(days: DataFrame, origin: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each SKU's ``forecast_units`` for the `horizon` days after `origin`, from its daily units up to then."""
     known = days.where(F.col("date_created") <= origin)
     origins = [origin - timedelta(horizon + lag) for lag in _REPLAY_LAGS]
-    weights = _fit(_examples(known, origins, horizon))
-    mean = sum(weight * F.col(name) for name, weight in zip(_HALF_LIVES, weights))
-    median = F.greatest(mean - _MEAN_TO_MEDIAN, F.lit(0.0))
-    return _examples(known, [origin], horizon).select("sku", median.alias("forecast_units"))
+    replays = materialize(_examples(known, origins, horizon))
+    mean = sum(weight * F.col(name) for name, weight in zip(_HALF_LIVES, _fit_weights(replays)))
+    expected = _zero_below(mean, F.lit(_fit_cut_off(replays, mean)))
+    return _examples(known, [origin], horizon).select("sku", expected.alias("forecast_units"))
 
 
 def held_out_forecast(sales: DataFrame, horizon: int = HORIZON_DAYS, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,11 +100,21 @@ def _examples(days: DataFrame, origins: list[date], horizon: int) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame) -> list[float]:
-    """Least-squares weights of the features. Variance grows with the level, so best sellers count for less."""
-    examples = materialize(examples.withColumn("weight", 1 / (1 + F.col("slow"))))
-    if examples.count() < _FEWEST_EXAMPLES:
-        return [1 / len(_HALF_LIVES)] * len(_HALF_LIVES)
-    assembled = VectorAssembler(inputCols=list(_HALF_LIVES), outputCol="features").transform(examples)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.05, solver="normal")
-    return regression.fit(assembled).coefficients.toArray().tolist()
+def _fit_weights(replays: DataFrame) -> list[float]:
+    """Ridge regression towards equal weights. Variance grows with the level, so best sellers count for less."""
+    size, terms = len(_HALF_LIVES), [*_HALF_LIVES, "label"]
+    products = [F.col(one) * F.col(other) / (1 + F.col("slow")) for one in _HALF_LIVES for other in terms]
+    moments = np.array(replays.agg(*[or_zero(F.sum(product)) for product in products]).first()).reshape(size, -1)
+    return np.linalg.solve(moments[:, :-1] + _PRIOR_UNITS * np.eye(size), moments[:, -1] + _PRIOR_UNITS / size).tolist()
+
+
+def _fit_cut_off(replays: DataFrame, mean: Column) -> float:
+    expected, sold = _zero_below(mean, F.col("cut_off")), F.col("label")
+    trials = replays.withColumn("cut_off", F.explode(F.lit(_CUT_OFFS))).groupBy("cut_off")
+    outcomes = trials.agg(F.sum(F.abs(expected - sold)), F.sum(expected) >= (1 - _MOST_BIAS) * F.sum(sold)).collect()
+    # Rounding keeps the order of summation from breaking a tie.
+    return min(((round(error, 6), cut_off) for cut_off, error, allowed in outcomes if allowed), default=(0, 0.0))[1]
+
+
+def _zero_below(mean: Column, cut_off: Column) -> Column:
+    return F.when(mean >= cut_off, mean).otherwise(0.0)

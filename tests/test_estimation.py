@@ -128,6 +128,15 @@ def test_forecast_beats_the_reorder_rule(spark, scale):
     assert result.where("NOT forecast_units BETWEEN 0 AND 1e9").isEmpty()
 
 
+def test_forecast_holds_for_slow_sellers(spark, data_root):
+    sales = Inputs(spark, str(data_root / "sf0.1")).sales_history.where("pmod(xxhash64(operation_id), 10) = 0")
+
+    errors = forecast.held_out_errors(forecast.held_out_forecast(sales)).first()
+
+    assert errors.model_error < errors.rule_error
+    assert errors.forecast_units == pytest.approx(errors.actual_units, rel=0.35)
+
+
 def test_forecast_never_sees_the_held_out_days(spark, data_dir):
     sales = Inputs(spark, data_dir).sales_history
     held_out = F.datediff(F.lit(sales.agg(F.max("date_created")).first()[0]), "date_created") < 30

@@ -6,17 +6,14 @@ wholesale order or a pack id that many sales share by mistake, are only searched
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.operators.repeats import top_per_key
-from stallbook.session import task_count
 from stallbook.sources.scratch import materialize
 
 WIDE_PACK = 64
-# Bounds the list of wide packs that is broadcast, and the lists per SKU. Further ones are counted like narrow packs.
-MOST_WIDE_PACKS = 4096
 
 
 def pack_contents(sales: DataFrame) -> DataFrame:
@@ -29,8 +26,8 @@ def pack_contents(sales: DataFrame) -> DataFrame:
 def best_partners(sales: DataFrame, count: int = 5, wide_pack: int = WIDE_PACK) -> DataFrame:
     """For each SKU, the `count` SKUs that share most packs with it, with confidence and lift."""
     contents = pack_contents(sales)
-    wide = contents.where(F.col("pack_size") > wide_pack)
-    together = _count_pairs(contents) if wide.isEmpty() else _count_contenders(contents, wide, count)
+    any_wide = not contents.where(F.col("pack_size") > wide_pack).isEmpty()
+    together = _count_contenders(contents, count, wide_pack) if any_wide else _count_pairs(contents)
     best = top_per_key(together, "sku", [F.desc("packs_together"), "partner_sku"], count)
 
     packs_of = contents.groupBy("sku").agg(F.count("*").alias("packs"))
@@ -52,47 +49,49 @@ def _count_pairs(contents: DataFrame) -> DataFrame:
     )
 
 
-def _count_contenders(contents: DataFrame, wide: DataFrame, count: int) -> DataFrame:
+def _count_contenders(contents: DataFrame, count: int, wide_pack: int) -> DataFrame:
     """Pair counts that are exact for each SKU's best partners, and never too high for the others.
 
-    List each SKU's wide packs from the widest down. Take the last of them that it shares with a partner: all
-    their common wide packs lie in the list up to there. A best partner that shares no narrow pack must therefore
-    be among the leaders of that pack for that beginning of the list. SKUs of the same huge packs begin their lists
-    alike, so such a pack is ranked once for all of them instead of once for each.
+    SKUs that lie in the same wide packs are of one ``kind``, and wide packs are counted between kinds, so a huge
+    pack costs no more than the few kinds in it. A best partner either shares a narrow pack, or is among the
+    leaders by wide packs alone.
     """
-    widest_first = [F.desc("pack_size"), "pack_id"]
-    numbered = wide.select("pack_id", "pack_size").distinct().orderBy(*widest_first).limit(MOST_WIDE_PACKS)
-    pack_no = F.row_number().over(Window.orderBy(*widest_first))
-    numbered = F.broadcast(numbered.select("pack_id", pack_no.alias("pack_no")))
-    wide_packs = F.sort_array(F.collect_list("pack_no"))
-    lists = contents.join(numbered, "pack_id").groupBy("sku").agg(wide_packs.alias("packs"))
-    lists = materialize(lists)
-    partner_lists = lists.toDF("partner_sku", "partner_packs")
-
-    def shared_with_partner(packs: str) -> Column:
-        return F.coalesce(F.array_size(F.array_intersect(packs, "partner_packs")), F.lit(0)).cast("long")
-
-    beginnings = lists.select("*", F.posexplode("packs").alias("index", "pack_no")).select(
-        "sku", "pack_no", F.slice("packs", 1, F.col("index") + 1).alias("beginning")
-    )
-    rankings = beginnings.drop("sku").distinct().repartition(task_count(contents), "beginning")
-    rankings = lookup(rankings, partner_lists.withColumn("pack_no", F.explode("partner_packs")), "pack_no", "inner")
-    rankings = rankings.select("beginning", "partner_sku", shared_with_partner("beginning").alias("packs_together"))
-    # One leader more than needed, because a SKU may find itself among them.
-    leaders = top_per_key(rankings, "beginning", [F.desc("packs_together"), "partner_sku"], count + 1)
-    from_wide = lookup(beginnings, leaders, "beginning", "inner").select("sku", "partner_sku", "packs_together")
-
-    from_narrow = _count_pairs(contents.join(numbered, "pack_id", "left_anti"))
-    from_narrow = lookup(lookup(from_narrow, lists, "sku"), partner_lists, "partner_sku")
-    from_narrow = from_narrow.select("sku", "partner_sku", F.col("packs_together") + shared_with_partner("packs"))
+    is_wide = F.col("pack_size") > wide_pack
+    wide, narrow = contents.where(is_wide), contents.where(~is_wide)
+    # 128 bits stand for a set of packs, however large it is.
+    digest = F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), "pack_id")) for seed in range(2)])
+    kinds = materialize(wide.groupBy("sku").agg(digest.alias("kind")))
+    # One more of each kind than needed, because a SKU may find itself among them.
+    smallest = materialize(top_per_key(kinds, "kind", ["sku"], count + 1))
+    examples = lookup(wide, smallest.where("place = 1"), "sku", "inner").select("pack_id", "kind", "sku")
+    between = materialize(_count_in_blocks(examples, wide_pack))
+
+    best_first = [F.desc("in_wide"), "partner_sku"]
+    leading_kinds = top_per_key(between, "kind", best_first, count + 1).drop("place", "partner_sku")
+    members = smallest.select(F.col("kind").alias("partner_kind"), F.col("sku").alias("partner_sku"))
+    leaders = top_per_key(lookup(leading_kinds, members, "partner_kind", "inner"), "kind", best_first, count + 1)
+    from_wide = lookup(kinds, leaders, "kind", "inner").select("sku", "partner_sku", "in_wide")
+
+    pairs = lookup(lookup(_count_pairs(narrow), kinds, "sku"), kinds.toDF("partner_sku", "partner_kind"), "partner_sku")
+    pairs = lookup(pairs, between.drop("partner_sku"), ["kind", "partner_kind"]).fillna({"in_wide": 0})
     return (
-        from_wide.where(F.col("sku") != F.col("partner_sku"))
-        .union(from_narrow)
+        pairs.select("sku", "partner_sku", (F.col("packs_together") + F.col("in_wide")).alias("packs_together"))
+        .union(from_wide.where(F.col("sku") != F.col("partner_sku")))
         .groupBy("sku", "partner_sku")
         .agg(F.max("packs_together").alias("packs_together"))
     )
 
 
+def _count_in_blocks(examples: DataFrame, block_size: int) -> DataFrame:
+    """The packs that any two kinds share, as ``in_wide``. The kinds of a pack are dealt to tasks in blocks."""
+    blocks = examples.groupBy("pack_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    examples = lookup(examples, blocks, "pack_id", "inner")
+    own = examples.select("pack_id", "kind", F.pmod(F.xxhash64("kind"), "blocks").alias("block"))
+    partners = examples.select("pack_id", "kind", "sku", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = lookup(own, partners.toDF("pack_id", "partner_kind", "partner_sku", "block"), ["pack_id", "block"], "inner")
+    return pairs.groupBy("kind", "partner_kind", "partner_sku").agg(F.count("*").alias("in_wide"))
+
+
 def frequent_sets(sales: DataFrame, min_packs: int = 3, largest: int = 4, wide_pack: int = WIDE_PACK) -> DataFrame:
     """Every set of 2 to `largest` SKUs that at least `min_packs` packs contain, with its members in order.
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, week_start
 from stallbook.functions.money import total
-from stallbook.operators.calendar import last_date
 from stallbook.operators.subtotals import with_subtotals
 from stallbook.schemas import MONEY, WHOLE
 from stallbook.sources.scratch import materialize
@@ -82,7 +81,7 @@ def export_overlap(activities: DataFrame) -> DataFrame:
     days = materialize(activities.groupBy("file_date").agg(_distinct_sketch("operation_id").alias("sketch")))
     earlier = (
         days.toDF("earlier_date", "earlier")
-        .withColumn("later_date", F.sequence("earlier_date", last_date(days, "file_date")))
+        .withColumn("later_date", days.agg(F.collect_list("file_date")).scalar())
         .withColumn("later_date", F.explode("later_date"))
         .where(F.col("later_date") > F.col("earlier_date"))
     )

@@ -107,11 +107,9 @@ def mixed_packs(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("packs"), sales_history=as_history(packs) + odd_rows)
 
 
-@pytest.mark.parametrize("most_wide_packs", [3, 4096])
-def test_wide_packs_give_the_same_partners_as_all_pairs(spark, mixed_packs, monkeypatch, most_wide_packs):
-    monkeypatch.setattr(baskets, "MOST_WIDE_PACKS", most_wide_packs)
-
-    partners = baskets.best_partners(Inputs(spark, mixed_packs).sales_history, wide_pack=4)
+@pytest.mark.parametrize("wide_pack", [4, 26])
+def test_wide_packs_give_the_same_partners_as_all_pairs(spark, mixed_packs, wide_pack):
+    partners = baskets.best_partners(Inputs(spark, mixed_packs).sales_history, wide_pack=wide_pack)
 
     assert_matches_sql(partners, database(mixed_packs), BOUGHT_TOGETHER_SQL)
 

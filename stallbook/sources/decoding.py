@@ -105,8 +105,17 @@ def _find_header(rows: NumberedRows, candidates: tuple[int, ...], mark: str) ->
 def _csv_rows(content: bytes) -> NumberedRows:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    width = None
-    for number, cells in enumerate(filter(None, csv.reader(text, delimiter=";")), 1):
+    width, ended = None, False
+
+    def lines() -> Iterator[str]:
+        nonlocal ended
+        yield from text
+        ended = True
+
+    for number, cells in enumerate(filter(None, csv.reader(lines(), delimiter=";")), 1):
+        # Within a record, the reader asks for another line only while a quote is open.
+        if ended:
+            raise ValueError(f"the file ends inside a quoted field of record {number}")
         width = width or len(cells)
         if len(cells) > width:
             raise ValueError(f"record {number} is longer than the header")

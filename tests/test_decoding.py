@@ -80,6 +80,8 @@ def test_header_is_found_below_the_banner(grid, header, row_numbers):
         ("empty.csv", b""),
         ("latin.csv", b"a;b\n" + b"1;2\n" * 5000 + "ñ;2\n".encode("latin-1")),
         ("ragged.csv", b"a;b\n1;2;3\n"),
+        ("cut in quotes.csv", b'a;b\n1;"two\n'),
+        ("cut after a quote.csv", b'a;b\n1;2\n"'),
         ("empty.xlsx", b""),
         ("cut.xlsx", workbook_bytes([HEADER])[:300]),
         ("unclosed.xlsx", packed_workbook("<row>")),
@@ -90,3 +92,7 @@ def test_header_is_found_below_the_banner(grid, header, row_numbers):
 )
 def test_damage_is_reported_instead_of_raised(path, content):
     assert list(file_chunks(path, content, FIRST_ROW))[-1]["error"]
+
+
+def test_only_the_first_character_of_a_field_opens_a_quote():
+    assert decoded("x.csv", b'a;b\n5" disk;"x"y"') == (["a", "b"], {1: ['5" disk', 'xy"', None]})

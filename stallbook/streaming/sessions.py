@@ -1,19 +1,23 @@
 """Sessions of payment attempts, which expose retries and bursts of rejected cards."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, timedelta
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from stallbook.functions.dates import epoch_seconds
+from stallbook.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from stallbook.functions.status import has_status
 from stallbook.operators.activities import payment_attempts
+from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.joins import HotKeys, hot_keys, is_hot, lookup, matching
-from stallbook.schemas import INSTANT, TEXT, WHOLE, columns
+from stallbook.schemas import DAY, INSTANT, TEXT, WHOLE, columns
 from stallbook.sources.inputs import Inputs
-from stallbook.sources.scratch import output_folder
+from stallbook.sources.scratch import Scratch, output_folder
 from stallbook.sources.tables import MergedTable, Table
-from stallbook.streaming.batches import last_revision, start
+from stallbook.streaming.batches import start
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -47,38 +51,73 @@ def _with_session_no(spans: DataFrame) -> DataFrame:
 
 
 def _summarize(numbered: DataFrame) -> DataFrame:
+    """A session's ``revision`` is the last batch that brought one of its attempts."""
+    latest = [F.max(name).alias(name) for name in ("last", "rejected", "revision")]
     return (
         numbered.groupBy(_CHECKOUT, "session_no", "operation_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("rejected").alias("rejected"))
+        .agg(F.min("first").alias("first"), *latest)
         .groupBy(_CHECKOUT, "session_no")
         .agg(
             F.timestamp_seconds(F.min("first")).alias("first_at"),
             F.timestamp_seconds(F.max("last")).alias("last_at"),
             F.count("*").alias("attempts"),
             F.count_if("rejected").alias("rejected"),
+            F.max("revision").alias("revision"),
         )
         .drop("session_no")
     )
 
 
+def _outermost(sessions: DataFrame) -> DataFrame:
+    """Sessions only grow, so a stored one is out of date exactly if a later one of its checkout covers it."""
+    widest_first = Window.partitionBy(_CHECKOUT).orderBy("first_at", F.desc("revision"))
+    reach = F.max("last_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return sessions.withColumn("reach", reach).where("reach IS NULL OR reach < last_at").drop("reach")
+
+
 def _sessions(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(spark, f"{folder}/payment_sessions", _SESSIONS, last_revision(_CHECKOUT))
+    return MergedTable(spark, f"{folder}/payment_sessions", _SESSIONS, _outermost)
+
+
+def _week_of(second: Column) -> Column:
+    """The first of the seven days, counted from 1970, under which a moment is filed."""
+    return F.date_from_unix_date((F.floor(second / (7 * SECONDS_PER_DAY)) * 7).cast("int"))
+
+
+def _weeks_within_gap(rows: DataFrame, first: Column, last: Column) -> set[date]:
+    ends = F.array(_week_of(first - SESSION_GAP_SECONDS), _week_of(last + SESSION_GAP_SECONDS))
+    return set(distinct_dates(rows.select(F.explode(ends).alias("week")), "week"))
+
+
+def revised_sessions(new: DataFrame, earlier: DataFrame, revision: int, scratch: Scratch) -> DataFrame:
+    """The sessions that hold a `new` attempt. Of the `earlier` attempts, only the weeks that they span are read."""
+    weeks = _weeks_within_gap(new, F.col("second"), F.col("second"))
+    for widening in count():
+        nearby = earlier.where(F.col("week").isin(weeks))
+        found = sessions_of(new.union(matching(nearby, new, _CHECKOUT)), hot_keys(new.union(nearby), _CHECKOUT))
+        revised = scratch.materialize(found.where(F.col("revision") == revision))
+        unread = _weeks_within_gap(revised, F.unix_seconds("first_at"), F.unix_seconds("last_at")) - weeks
+        if not unread:
+            return revised
+        # A session goes on beyond what was read. Reaching twice as far each time keeps the passes few.
+        weeks |= {week + timedelta(weeks=step) for week in unread for step in range(1 - 2**widening, 2**widening)}
 
 
 def track_sessions(activities: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Work the sessions of a checkout out afresh whenever it gets new rows, as a late one may join two of them."""
-    spark = activities.sparkSession
-    seen, sessions = Table(spark, f"{folder}/payment_attempts", _ATTEMPTS), _sessions(spark, folder)
+    """Work a session out afresh whenever it gets new rows. A late one may join two sessions."""
+    spark, sessions = activities.sparkSession, _sessions(activities.sparkSession, folder)
+    seen = Table(spark, f"{folder}/payment_attempts", columns(_ATTEMPTS, revision=WHOLE, week=DAY), "week")
     attempts = payment_attempts(activities.where(F.isnotnull(_CHECKOUT))).select(
         _CHECKOUT, epoch_seconds(F.col("created_at")), "operation_id", has_status("rejected")
     )
 
     def store(batch: DataFrame, number: int) -> None:
         name = str(number)
-        new = seen.append(batch.distinct(), name).read_batch(name)
-        earlier = matching(seen.read(seen.batches() - {name}), new, _CHECKOUT)
-        revised = sessions_of(new.union(earlier), hot_keys(seen.read(), _CHECKOUT))
-        sessions.merge(revised.withColumn("revision", F.lit(number)), name, combined=True)
+        filed = batch.distinct().withColumns({"revision": F.lit(number), "week": _week_of(F.col("second"))})
+        new = seen.append(filed.hint("rebalance", "week"), name).read_batch(name)
+        with Scratch(spark) as scratch:
+            revised = revised_sessions(new, seen.read(seen.batches() - {name}), number, scratch)
+            sessions.merge(revised, name, combined=True)
 
     return start(attempts.toDF(*_ATTEMPTS.names), f"{folder}/checkpoints/payment_sessions", store, every)
 

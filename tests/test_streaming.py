@@ -1,7 +1,8 @@
 """Streams give the same tables however their rows are batched, and across a crash."""
 
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -72,6 +73,22 @@ def test_late_attempt_joins_two_sessions(spark, tmp_path, output):
     ]
 
 
+def test_a_batch_reads_only_the_weeks_of_its_sessions(spark, tmp_path, output):
+    unbroken = [datetime(2023, 7, 1) + timedelta(minutes=30 * step) for step in range(48 * 20)]
+    moments = {"old": datetime(2022, 1, 6, 12), **dict(enumerate(unbroken))}
+    activities = [payment(str(name), "A", date_created=f"{at:%d/%m/%Y %H:%M:%S}") for name, at in moments.items()]
+    arrivals = Arrivals(write_tables(tmp_path, activities=activities), tmp_path, "activities")
+    arrivals.deliver(lambda row: row["operation_id"] != "900")
+    sessions.stream_payment_sessions(spark, arrivals.folder, output)
+    # The old week's rows are damaged on purpose, so that reading them would fail. Its footer stays whole.
+    (old_week,) = Path(output, "payment_attempts").glob("*/week=2022-*/*.parquet")
+    old_week.write_bytes(b"PAR1" + b"\xff" * 60 + old_week.read_bytes()[64:])
+    old_week.with_name(f".{old_week.name}.crc").write_bytes(b"")
+    arrivals.deliver()
+
+    assert listed(sessions.stream_payment_sessions(spark, arrivals.folder, output), "attempts") == [(1,), (960,)]
+
+
 def test_alert_is_withdrawn_when_the_window_moves_on(spark, tmp_path, output):
     sales = [{"sku": "A", "date_created": date(2023, 1, 1), "quantity": 30}, {"sku": "A", "quantity": 3}]
     source = write_tables(tmp_path, sales_history=sales, stock_home=[{"sku": "A", "home_units": 2}])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from stallbook.plans import (
     associations,
     audits,
+    closing,
     drop_folder,
     estimation,
     file_steps,
@@ -23,7 +24,7 @@ from stallbook.plans import (
 )
 from stallbook.streaming import alerts, loads, payments, sessions
 
-_BATCH = (reconciliation, incremental, drop_folder, ingestion, tabulation, maintenance)
+_BATCH = (reconciliation, incremental, drop_folder, ingestion, tabulation, maintenance, closing)
 _REPORTS = (audits, trading, stocking, associations, estimation)
 _STREAMS = (loads, payments, sessions, alerts)
 _STEPS = (file_steps, sales_steps, stock_steps)

@@ -14,10 +14,10 @@ from stallbook.catalog import JOBS
 from stallbook.plans.drop_folder import load_deliveries
 from stallbook.plans.tabulation import write_input_tables
 from stallbook.reports.quality import ledger_gaps
-from stallbook.schemas import CANCELLED, SALES, conform
+from stallbook.schemas import CANCELLED, SALES
 from stallbook.session import build_session
 from stallbook.settings import Settings
-from stallbook.sources.books import HISTORY_LOAD, Books
+from stallbook.sources.books import Books
 from stallbook.sources.deliveries import read_folder
 from stallbook.sources.filesystem import Folder, literal
 from stallbook.sources.spreadsheets import read_workbook, with_workbook_headers, write_csv
@@ -64,7 +64,7 @@ def _import_history(args: argparse.Namespace) -> None:
 
     books.open_with(read(args.history, SALES), read(args.cancelled, CANCELLED) if args.cancelled else None)
     books.rebuild_ledger()
-    print(f"Order lines imported: {books.sales_added_by(HISTORY_LOAD).count()}.")
+    print(f"Order lines imported: {books.sales().count()}.")
 
 
 def _rebuild_ledger(args: argparse.Namespace) -> None:
@@ -92,8 +92,7 @@ def _export(args: argparse.Namespace) -> None:
 
 def _tabulate(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    write_input_tables(read_folder(spark, args.drop_folder), args.to, _settings(args))
-    conform(Books(spark, args.books).sales(), SALES).write.parquet(f"{args.to}/sales_history.parquet")
+    write_input_tables(read_folder(spark, args.drop_folder), Books(spark, args.books).sales(), args.to, _settings(args))
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -162,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tabulate = add("tabulate", _tabulate, "turn exports and books into input tables for the jobs", spark, books, rules)
     tabulate.add_argument("drop_folder")
-    tabulate.add_argument("--to", required=True, help="a new folder")
+    tabulate.add_argument("--to", required=True, help="the folder of input tables")
 
     job = add("job", _job, "run a job on a folder of input tables", spark, rules)
     job.add_argument("name", choices=JOBS, metavar="NAME")

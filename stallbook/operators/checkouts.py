@@ -27,6 +27,11 @@ def not_yet_booked(activities: DataFrame, sales: DataFrame, settings: Settings =
     return unmatched(activities, _booked_before(activities, sales), "external_reference", settings.match_null_keys)
 
 
+def booked_among(activities: DataFrame, sales: DataFrame) -> DataFrame:
+    """The checkouts of `activities` that are in `sales`. Stored once, they can stand in for the whole history."""
+    return matching(sales.select("external_reference"), activities, "external_reference").distinct()
+
+
 def books_checkout(settings: Settings = DEFAULTS) -> Column:
     """True for an exported row that ends up in an order line."""
     return F.isnotnull("date_created") & (is_refunded() | ~(is_failed(settings) | is_shipping()))

@@ -1,4 +1,4 @@
-"""Corrections to stored order lines, for what became known after they were loaded."""
+"""Corrections to stored order lines and failed payments, for what became known after they were loaded."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import goods_cost
 from stallbook.functions.text import list_items, list_key
 from stallbook.operators.inventory import unit_costs
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, unmatched
 from stallbook.operators.order_lines import booked_as_refund
-from stallbook.schemas import MONEY
+from stallbook.operators.repeats import top_per_key
+from stallbook.schemas import CANCELLED, MONEY
 from stallbook.settings import DEFAULTS, Settings
 
 
@@ -48,3 +49,16 @@ def backfill_costs(lines: DataFrame, cost_sheet: DataFrame, settings: Settings =
     due = lacks_cost(settings) & F.isnotnull("unit_cost")
     cost = F.when(due, goods_cost(F.col("quantity"), F.col("unit_cost"))).otherwise(F.col("product_cost"))
     return lookup(lines, costs, "item_id").withColumns({"product_cost": cost, "backfilled": due}).drop("unit_cost")
+
+
+def standing_failures(cancelled: DataFrame, sales: DataFrame) -> DataFrame:
+    """The newest row of each failed operation that no line lists, with its ``stored_rows`` and ``first_file_date``.
+
+    Of one export date, a final status beats ``pending``, and then the greatest row wins.
+    """
+    newest_first = [F.desc("file_date"), F.col("status") == "pending", *map(F.desc, CANCELLED.names)]
+    newest = top_per_key(cancelled, "operation_id", newest_first, 1).drop("place")
+    figures = F.count("*").alias("stored_rows"), F.min("file_date").alias("first_file_date")
+    booked = listed_operations(sales).where(F.col("operation_id") != "")
+    standing = unmatched(cancelled.groupBy("operation_id").agg(*figures), booked, "operation_id")
+    return lookup(newest, standing, "operation_id", "inner")

@@ -45,13 +45,20 @@ def with_last_sale(days: DataFrame) -> DataFrame:
     return days.withColumn("date_last_sale", F.max("date_created").over(Window.partitionBy("sku")))
 
 
+def lines_with_last_sale(sales: DataFrame) -> DataFrame:
+    """Add ``date_last_sale`` to order lines. A join, unlike a window, can split the lines of a best seller."""
+    return lookup(sales, sales.groupBy("sku").agg(F.max("date_created").alias("date_last_sale")), "sku")
+
+
+def in_demand_window(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows from ``start_date_range`` through their ``date_last_sale``. Today's date plays no part."""
+    ranged = rows.withColumn("start_date_range", F.date_sub("date_last_sale", settings.lookback_days))
+    return ranged.where(F.col("date_created") >= F.col("start_date_range"))
+
+
 def trailing_days(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days from ``start_date_range`` through the SKU's own last sale. Today's date plays no part."""
-    return (
-        with_last_sale(days)
-        .withColumn("start_date_range", F.date_sub("date_last_sale", settings.lookback_days))
-        .where(F.col("date_created") >= F.col("start_date_range"))
-    )
+    """The selling days in each SKU's demand window."""
+    return in_demand_window(with_last_sale(days), settings)
 
 
 def trailing_demand(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import DEDUCTIONS, goods_cost, or_zero
@@ -50,9 +50,13 @@ def bookable(settled: DataFrame, operations: DataFrame, settings: Settings = DEF
 
 
 def reported_units(sales_report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The units and channel of each sale whose newest report, for each value of `within`, shows any units."""
-    current = newest(sales_report, ["sale_no", *within])
-    return current.where(F.col("units") != 0).select("sale_no", "units", "channel", *within)
+    """The units and channel of each sale in its newest report, or in its newest for each value of `within`."""
+    return newest(sales_report, ["sale_no", *within]).select("sale_no", "units", "channel", *within)
+
+
+def with_any_units(units: DataFrame) -> DataFrame:
+    """Those `reported_units` that are neither 0 nor unknown."""
+    return units.where(F.col("units") != 0)
 
 
 def units_by_order(
@@ -66,7 +70,7 @@ def units_by_order(
 
 def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
     """Give payments that still have quantity 0 the whole units and the channel reported for their pack."""
-    packs, keys = units.withColumnRenamed("sale_no", "pack_id"), ["pack_id", *drop_key(payments)]
+    packs, keys = with_any_units(units).withColumnRenamed("sale_no", "pack_id"), ["pack_id", *drop_key(payments)]
     unreported = F.col("quantity") == 0
     from_pack = {
         "quantity": F.when(unreported, F.col("units")).otherwise(F.col("quantity")),
@@ -121,22 +125,21 @@ def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
 
 
 def _collapse(payments: DataFrame, *also_by: str) -> DataFrame:
-    """One row for each line. Nearly all have a single payment, so one sort is cheaper than a two-phase aggregation."""
+    """One row for each line. Amounts are added up before the shuffle, and one sort keeps both lists in step."""
     keys = [*LINE_KEY, *drop_key(payments), *also_by]
     listed = ("operation_id", "payment_type")
-    in_order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*CHRONOLOGICAL, *listed)
-    line = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.sum("payment_count").over(line)
-    lines = payments.fillna("", listed).select(
-        *keys,
-        *[F.max(name).over(line).alias(name) for name in CHRONOLOGICAL],
-        *[or_zero(F.sum(name).over(line)).cast(MONEY).alias(name) for name in PAYMENT_AMOUNTS],
-        *[F.array_join(F.collect_list(name).over(line), ",").alias(name) for name in listed],
+    count = F.sum("payment_count")
+    # Spark sorts the groups by their first key, and a hash tells them apart sooner than ids that all begin alike.
+    grouped = payments.fillna("", listed).groupBy(F.xxhash64(*keys).alias("line_hash"), *keys)
+    lines = grouped.agg(
+        *[F.max(name).alias(name) for name in CHRONOLOGICAL],
+        *[or_zero(F.sum(name)).cast(MONEY).alias(name) for name in PAYMENT_AMOUNTS],
+        F.sort_array(F.collect_list(F.struct(*CHRONOLOGICAL, *listed))).alias("in_order"),
         count.alias("payment_count"),
-        (F.sum(F.col("quantity") * F.col("payment_count")).over(line) / count).alias("quantity"),
-        F.row_number().over(in_order).alias("place"),
+        (F.sum(F.col("quantity") * F.col("payment_count")) / count).alias("quantity"),
     )
-    return lines.where(F.col("place") == 1).drop("place")
+    lists = {name: F.array_join(F.col("in_order")[name], ",") for name in listed}
+    return lines.withColumns(lists).drop("line_hash", "in_order")
 
 
 def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

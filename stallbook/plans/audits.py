@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.calendar import latest_snapshot
+from stallbook.plans.incremental import rehearse_load
 from stallbook.plans.reconciliation import match_all
 from stallbook.reports import blind_spots, matching, quality
 from stallbook.settings import DEFAULTS, Settings
@@ -89,13 +90,14 @@ def shipping_leakage(spark: SparkSession, data_dir: str, settings: Settings = DE
 def unbooked_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue that the incremental load leaves out because it had booked the checkout before."""
     inputs = Inputs(spark, data_dir)
-    return blind_spots.never_booked(inputs.activities, inputs.sales_history, settings)
+    return blind_spots.never_booked(*rehearse_load(inputs, settings), inputs.opening_sales, settings)
 
 
-def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_settlements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The taxes and fees that the incremental load misses because they settled in a later drop."""
     inputs = Inputs(spark, data_dir)
-    return blind_spots.settled_after_load(inputs.activities, inputs.settlement)
+    _, loaded = rehearse_load(inputs, settings)
+    return blind_spots.settled_after_load(loaded, inputs.settlement)
 
 
 def double_counted_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

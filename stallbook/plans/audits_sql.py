@@ -13,7 +13,6 @@ from stallbook.plans.common_sql import (
     total,
 )
 from stallbook.plans.reconciliation_sql import PAYMENTS_WITH_UNITS_SQL
-from stallbook.streaming.loads_sql import STREAM_NEW_REFERENCES_SQL
 
 DROP_READINESS_SQL = """
 SELECT *, activity_rows > 0 AND settlement_rows > 0 AND report_rows > 0 AND cost_snapshot IS NOT NULL AS sales_ready,
@@ -170,29 +169,6 @@ FROM (
 ) WHERE shipments > 0
 """
 
-_APPROVED = f"(FROM activities WHERE status = 'approved' AND {NOT_SHIPPING} AND date_created IS NOT NULL)"
-
-UNBOOKED_PAYMENTS_SQL = f"""
-SELECT operation_id, external_reference, order_id, sku, transaction_amount, drop_date
-FROM {_APPROVED}
-LEFT JOIN (SELECT source_file, row_no, true AS passed FROM ({STREAM_NEW_REFERENCES_SQL})) USING (source_file, row_no)
-WHERE operation_id NOT IN (SELECT unnest(string_split(operation_id, ',')) FROM sales_history)
-QUALIFY count(passed) OVER (PARTITION BY operation_id) = 0
-    AND row_number() OVER (PARTITION BY operation_id ORDER BY file_date DESC, source_file DESC, row_no DESC) = 1
-"""
-
-LATE_SETTLEMENTS_SQL = f"""
-SELECT operation_id, order_id, drop_date, settled_in, coalesce(taxes, 0)::DECIMAL(18,4) AS missed_taxes,
-       if(marketplace_fee = 0, coalesce(fee, 0), 0)::DECIMAL(18,4) AS missed_fee
-FROM (SELECT DISTINCT ON (operation_id) * FROM {_APPROVED}
-      ORDER BY operation_id, drop_date, file_date DESC, source_file DESC, row_no DESC)
-JOIN (SELECT source_id AS operation_id, min(drop_date) AS settled_in
-      FROM settlement WHERE transaction_type = 'SETTLEMENT' GROUP BY ALL) USING (operation_id)
-JOIN (SELECT source_id AS operation_id, -sum(taxes_amount) AS taxes, -sum(mkp_fee_amount) AS fee
-      FROM {MOVEMENTS} WHERE transaction_type = 'SETTLEMENT' GROUP BY ALL) USING (operation_id)
-WHERE settled_in > drop_date
-"""
-
 DOUBLE_COUNTED_PAYMENTS_SQL = f"""
 SELECT operation_id, count(*) AS times_booked, {total("sale_amount")} AS booked_amount,
        {total("sale_amount", "copy_no > 1")} AS overstated_amount

@@ -1,40 +1,49 @@
 """The whole job from raw files: take a folder of exports and bring the books up to date."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.inventory import replenishment
+from stallbook.operators.joins import matching
 from stallbook.operators.reconciliation import Reconciliation
 from stallbook.plans.ingestion import archive_table
 from stallbook.schemas import INVENTORY, SALES, no_rows
+from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
-from stallbook.sources.books import Books
-from stallbook.sources.exports import Exports, of_feeds, rejected
+from stallbook.sources.books import Books, new_load_id
+from stallbook.sources.deliveries import DELIVERY_KEY, last_deliveries, later_than, on_days_of
+from stallbook.sources.exports import Exports, accepted, archive_files, newest_by_feed, of_feeds, rejected
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch, output_folder
 
 log = logging.getLogger(__name__)
 
+# Begins the id of each load from files. A drop that waits for a feed is reported under this name itself.
+_FILES = "files"
+
 
 def load_deliveries(books: Books, deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Treat the deliveries that are not yet archived as one drop, and return the order lines that it adds.
+    """Treat the deliveries that the books have not dealt with as one drop, and return the order lines that it adds.
 
-    Sales need all four of their feeds and the inventory both of its own. Dated exports are archived last, and only
-    if they were used, so neither a failure nor a missing feed strands them. The folder itself is never changed.
+    Sales need all four of their feeds and the inventory both of its own; of the stock and cost sheets, the newest
+    that ever came counts. The deliveries and their verdicts are entered together with the load, so a file is not
+    decoded or judged again, and a retry only does what is left. Payment, settlement and sales exports wait while
+    a feed is missing. Dated exports are archived last. The folder itself is never changed.
     """
-    spark, archive = books.spark, archive_table(books.spark, books.folder)
-    with Scratch(spark) as scratch:
-        exports = Exports(deliveries, scratch, settings=settings, consumed=archive.read(), sales=books.sales())
-        books.reject(rejected(exports.verdicts), "drop-folder")
-        added = _load_sales(books, exports, scratch, settings)
-        _refresh_inventory(books, exports, books.sales(), settings)
-
-        complete = [group for group in (feeds.SALES_FEEDS, feeds.STOCK_FEEDS) if not exports.missing(group)]
-        if used := [feed for group in complete for feed in group if feed.date_in_name]:
-            exports.archive(exports.verdicts.where(of_feeds(used)), archive)
+    known = books.deliveries()
+    with Scratch(books.spark) as scratch:
+        exports = Exports(deliveries, scratch, settings=settings, consumed=known, sales=books.sales())
+        added = no_rows(books.spark, SALES)
+        if not exports.verdicts.isEmpty():
+            _keep_sheets_and_rejects(books, exports, known)
+            added = _load_sales(books, exports, scratch, settings)
+        sheets = {name: table.read() for name, table in books.sheets.items() if table.exists()}
+        _refresh_inventory(books, sheets, books.sales(), settings)
+        _archive(books, deliveries, scratch)
     return added
 
 
@@ -54,31 +63,55 @@ def drop_folder_inventory(
     inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
         exports = Exports(inputs.drop_files, scratch, feeds.STOCK_FEEDS, settings)
-        _refresh_inventory(books, exports, inputs.sales_history, settings)
+        sheets = {feed.name: exports.snapshot(feed) for feed in feeds.STOCK_FEEDS if not exports.missing([feed])}
+        _refresh_inventory(books, sheets, inputs.sales_history, settings)
         return no_rows(spark, INVENTORY) if exports.missing(feeds.STOCK_FEEDS) else books.inventory.read()
 
 
-def _load_sales(books: Books, exports: Exports, scratch: Scratch, settings: Settings) -> DataFrame:
-    nothing = no_rows(books.spark, SALES)
-    if exports.missing([feeds.ACTIVITIES]):
-        return nothing
-    # The same payment exports give the same id, so a retry finds the load that it is to complete.
-    load_id = f"files-{exports.summary[feeds.ACTIVITIES.name].fingerprint}"
-    if load_id in books.finished_loads():
-        return nothing
-    if missing := exports.missing(feeds.SALES_FEEDS):
-        books.report_skip(load_id, missing)
-        return nothing
+def _keep_sheets_and_rejects(books: Books, exports: Exports, known: DataFrame) -> None:
+    newest = newest_by_feed(known.unionByName(exports.verdicts.select(*known.columns)))
+    writes = [
+        partial(books.sheets[feed.name].replace, exports.snapshot(feed))
+        for feed in feeds.SHEET_FEEDS
+        if not exports.missing([feed]) and exports.newest_files[feed.name] == newest[feed.name]
+    ]
+    side_by_side(books.spark, lambda: books.reject(rejected(exports.verdicts), new_load_id(_FILES)), *writes)
 
-    new = not_yet_booked(exports.rows(feeds.ACTIVITIES), books.sales(), settings)
-    drop = Reconciliation.of(new, exports.rows(feeds.SETTLEMENT), exports.rows(feeds.SALES_REPORT), scratch, settings)
-    books.post(load_id, drop.lines(exports.snapshot(feeds.LISTING_COSTS)), drop.matched.failed())
-    return books.sales_added_by(load_id)
 
+def _load_sales(books: Books, exports: Exports, scratch: Scratch, settings: Settings) -> DataFrame:
+    load_id, verdicts, costs = new_load_id(_FILES), exports.verdicts, books.sheets[feeds.LISTING_COSTS.name]
+    needed = [feed for feed in feeds.SALES_FEEDS if feed is not feeds.LISTING_COSTS or not costs.exists()]
+    if missing := exports.missing(needed):
+        if feeds.ACTIVITIES.name not in missing:
+            books.report_skip(_FILES, missing)
+        waits = (verdicts["verdict"] == "accepted") & of_feeds(needed)
+        books.record_deliveries(verdicts.where(~waits), load_id, with_load=False)
+        return no_rows(books.spark, SALES)
 
-def _refresh_inventory(books: Books, exports: Exports, sales: DataFrame, settings: Settings) -> None:
-    if missing := exports.missing(feeds.STOCK_FEEDS):
+    new = not_yet_booked(exports.rows(feeds.ACTIVITIES), books.sales(), settings)
+    settlement, sales_report = exports.rows(feeds.SETTLEMENT), exports.rows(feeds.SALES_REPORT)
+    drop, *_ = side_by_side(
+        books.spark,
+        lambda: Reconciliation.of(new, settlement, sales_report, scratch, settings),
+        lambda: books.record_deliveries(verdicts, load_id, with_load=True),
+        lambda: books.withdraw_skip(_FILES),
+    )
+    books.post(load_id, drop.lines(costs.read()), drop.matched.failed())
+    return books.added_by(load_id)
+
+
+def _refresh_inventory(books: Books, sheets: dict[str, DataFrame], sales: DataFrame, settings: Settings) -> None:
+    if missing := [feed.name for feed in feeds.STOCK_FEEDS if feed.name not in sheets]:
         log.warning("The inventory stays as it is, for lack of %s", ", ".join(missing))
         return
-    home, full = exports.snapshot(feeds.STOCK_HOME), exports.snapshot(feeds.STOCK_FULL)
+    home, full = sheets[feeds.STOCK_HOME.name], sheets[feeds.STOCK_FULL.name]
     books.inventory.replace(replenishment(home, full, sales, settings))
+
+
+def _archive(books: Books, deliveries: DataFrame, scratch: Scratch) -> None:
+    """Archive the dated exports that the books have used, also those that a run which stopped left behind."""
+    archive = archive_table(books.spark, books.folder)
+    used = last_deliveries(accepted(books.deliveries()).where(of_feeds(feeds.DATED_FEEDS)))
+    due = scratch.materialize(matching(later_than(used, archive.read()), deliveries, DELIVERY_KEY))
+    if not due.isEmpty():
+        archive_files(due, on_days_of(deliveries, due), archive)

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import total
 from stallbook.operators.activities import misdated_exports, without_exports
 from stallbook.operators.calendar import distinct_dates, latest_snapshot
-from stallbook.operators.checkouts import new_in_turn, not_yet_booked, rejects_in_turn
+from stallbook.operators.checkouts import booked_among, new_in_turn, not_yet_booked, rejects_in_turn
 from stallbook.operators.inventory import replenishment
 from stallbook.operators.reconciliation import Reconciliation
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
-from stallbook.sources.books import Books
+from stallbook.sources.books import Books, new_load_id
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch, output_folder
 
@@ -42,19 +42,20 @@ def load_drops(
     one of them. However many drops are waiting, the exports and the sales table are gone through once. The results
     are posted as one load, or with `post_each_drop` as one for each drop; `label` begins the ids of these loads.
     """
-    cost_dates = _ready_drops(books, activities, inputs, is_pending)
+    cost_dates, lacking = sort_out_drops(activities, inputs, is_pending)
+    for day, missing in lacking.items():
+        books.report_skip(day.isoformat(), missing, [day])
     if not cost_dates:
         return
     days = sorted(cost_dates)
     pending = F.col("drop_date").isin(days)
-    activities, sales = activities.where(pending), books.sales()
+    activities = activities.where(pending)
     settlement, sales_report = inputs.settlement.where(pending), inputs.sales_report.where(pending)
     cost_date = F.map_from_arrays(F.lit(days), F.lit([cost_dates[day] for day in days]))[F.col("drop_date")]
     costs = inputs.listing_costs.where(F.col("snapshot_date").isin(set(cost_dates.values())))
 
     with Scratch(books.spark) as scratch:
-        rejects = rejects_in_turn(activities, sales, scratch, settings)
-        new = new_in_turn(without_exports(activities, rejects), sales, settings)
+        rejects, new = sift(activities, books.sales(), scratch, settings)
         drops, _ = side_by_side(
             books.spark,
             lambda: Reconciliation.of(new, settlement, sales_report, scratch, settings),
@@ -70,10 +71,19 @@ def load_drops(
             books.post(f"{label}-{day}", lines.where(of_day), failed.where(of_day), [day])
 
 
-def _ready_drops(
-    books: Books, activities: DataFrame, inputs: Inputs, is_pending: Callable[[date], bool]
-) -> dict[date, date]:
-    """The pending drops that have all their feeds, each with the date of its cost sheet. The others are reported."""
+def sift(
+    activities: DataFrame, sales: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """The exports of some complete drops that a load rejects, and the rows that it reconciles. Reads `sales` once."""
+    booked = scratch.materialize(booked_among(activities, sales))
+    rejects = rejects_in_turn(activities, booked, scratch, settings)
+    return rejects, new_in_turn(without_exports(activities, rejects), booked, settings)
+
+
+def sort_out_drops(
+    activities: DataFrame, inputs: Inputs, is_pending: Callable[[date], bool] = lambda day: True
+) -> tuple[dict[date, date], dict[date, list[str]]]:
+    """The pending drops that have all feeds, each with the date of its cost sheet, and what the others lack."""
     dated = [
         activities.select(F.lit("activities"), "drop_date"),
         inputs.settlement.select(F.lit("settlement"), "drop_date"),
@@ -85,15 +95,23 @@ def _ready_drops(
     for feed, day in reduce(DataFrame.union, dated).distinct().collect():
         dates[feed].add(day)
 
-    ready = {}
+    ready, lacking = {}, {}
     for day in sorted({day for feed in _DATED_FEEDS for day in dates[feed] if is_pending(day)}):
         cost_date = max((known for known in dates["listing_costs"] if known <= day), default=None)
         missing = [feed for feed in _DATED_FEEDS if day not in dates[feed]] + ([] if cost_date else ["listing_costs"])
         if missing:
-            books.report_skip(day.isoformat(), missing, [day])
+            lacking[day] = missing
         else:
             ready[day] = cost_date
-    return ready
+    return ready, lacking
+
+
+def rehearse_load(inputs: Inputs, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """The rows of the exports that loading all drops would accept, and those of them that it would reconcile."""
+    ready, _ = sort_out_drops(inputs.activities, inputs)
+    activities = inputs.activities.where(F.col("drop_date").isin(list(ready)))
+    rejects, new = sift(activities, inputs.opening_sales, Scratch(inputs.spark), settings)
+    return without_exports(activities, rejects), new
 
 
 def load_pending_drops(
@@ -107,16 +125,20 @@ def load_pending_drops(
     )
 
 
-def load_as_one_drop(books: Books, inputs: Inputs, load_id: str, settings: Settings = DEFAULTS) -> None:
-    """Book the new checkouts of all exports together, so that a payment also finds a settlement of a later drop."""
-    if load_id in books.finished_loads():
-        return
+def load_as_one_drop(books: Books, inputs: Inputs, settings: Settings = DEFAULTS) -> str:
+    """Book the new checkouts of all exports together, so that a payment also finds a settlement of a later drop.
+
+    Exports that were loaded before add nothing. Returns the id of the load.
+    """
+    load_id = new_load_id("exports")
     new = not_yet_booked(inputs.activities.drop("drop_date"), books.sales(), settings)
     rejects = books.reject(misdated_exports(new), load_id)
     with Scratch(books.spark) as scratch:
         sound = without_exports(new, rejects)
         drop = Reconciliation.of(sound, inputs.settlement, inputs.sales_report, scratch, settings)
-        books.post(load_id, drop.lines(latest_snapshot(inputs.listing_costs)), drop.matched.failed())
+        failed = books.unrecorded("cancelled", drop.matched.failed())
+        books.post(load_id, drop.lines(latest_snapshot(inputs.listing_costs)), failed)
+    return load_id
 
 
 def update_books(spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS) -> Books:
@@ -155,15 +177,16 @@ def incremental_run_restart(
     """A recovery drill: stop a load between two table writes, start again, and total what each drop added.
 
     The stop comes when the second drop has written to the table `stop_after`, so that one drop is finished, one is
-    half written and the rest are still to come.
+    half written and the rest are still to come. If only one drop can be loaded, the stop comes in that one.
     """
-    writes = count(1)
+    inputs, folder, writes = Inputs(spark, data_dir), output_folder(spark, output), count(1)
+    consumed = distinct_dates(Books(spark, folder).loads.read(), "drop_date")
+    ready, _ = sort_out_drops(inputs.activities, inputs, lambda day: day not in consumed)
 
     def stop(table: str) -> None:
-        if table == stop_after and next(writes) == 2:
+        if table == stop_after and next(writes) == min(2, len(ready)):
             raise LoadInterrupted(table)
 
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     try:
         load_pending_drops(Books(spark, folder, after_write=stop), inputs, post_each_drop=True)
     except LoadInterrupted:

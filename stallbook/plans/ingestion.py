@@ -18,12 +18,14 @@ _RAW_SCHEMAS = {
     "activities": columns(schemas.ACTIVITY_EXPORT, source_file=TEXT, file_date=DAY),
     "settlement": columns(schemas.SETTLEMENT_EXPORT, other_columns=TEXT, source_file=TEXT, file_date=DAY),
     "sales_report": columns(schemas.SALES_REPORT_EXPORT, row_no=WHOLE, source_file=TEXT, file_date=DAY),
+    **{feed.name: columns(feed.schema, row_no=WHOLE, source_file=TEXT, file_date=DAY) for feed in feeds.SHEET_FEEDS},
 }
 
 
 def raw_table(spark: SparkSession, folder: str, feed: feeds.Feed) -> Table:
-    """The table that keeps a feed's rows as they were exported, filed by export date."""
-    return Table(spark, f"{folder}/raw_{feed.name}", _RAW_SCHEMAS[feed.name], "file_date")
+    """The table that keeps a feed's rows as they were exported, filed by export date if the feed has one."""
+    filed_by = "file_date" if feed.date_in_name else None
+    return Table(spark, f"{folder}/raw_{feed.name}", _RAW_SCHEMAS[feed.name], filed_by)
 
 
 def archive_table(spark: SparkSession, folder: str) -> Table:
@@ -44,7 +46,7 @@ def quarantine_bad_files(
 ) -> DataFrame:
     """The verdict on every export, with the number of rows of each accepted one. Writes the rejects table."""
     verdicts = materialize(Exports(Inputs(spark, data_dir).drop_files, Scratch(spark), settings=settings).inspect())
-    Table(spark, f"{output_folder(spark, output)}/rejects", schemas.REJECTS).replace(rejected(verdicts))
+    Table(spark, f"{output_folder(spark, output)}/rejects", schemas.REJECTS).append(rejected(verdicts), "quarantine")
     row_count = F.when(F.col("verdict") == "accepted", F.col("row_count"))
     return verdicts.select("file_path", "feed", "verdict", row_count.alias("row_count"))
 

@@ -7,7 +7,6 @@ from stallbook import schemas
 from stallbook.operators import corrections, runs
 from stallbook.operators.activities import current_operations
 from stallbook.operators.calendar import distinct_dates, latest_snapshot
-from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.operators.repeats import newest
 from stallbook.schemas import DAY, MONEY, TEXT, WHOLE, columns
 from stallbook.settings import DEFAULTS, Settings
@@ -88,8 +87,7 @@ def product_cost_backfill(
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the ledger table by one rebuilt from the sales history, after a loss or a correction."""
-    table = Table(spark, f"{output_folder(spark, output)}/ledger", schemas.LEDGER, "file_date")
-    # The lines are shuffled and sorted before they multiply into ledger rows.
-    lines = Inputs(spark, data_dir).sales_history.hint("rebalance", "file_date").sortWithinPartitions(*CHRONOLOGICAL)
-    return table.replace(ledger_entries(lines)).read()
+    """Replace the ledger table by one rebuilt from all stored order lines, after a loss or a correction."""
+    books = Books(spark, output_folder(spark, output)).open_with(Inputs(spark, data_dir).sales_history)
+    books.rebuild_ledger()
+    return books.ledger().drop("drop_date")

@@ -6,21 +6,19 @@ from stallbook.operators.activities import misdated_exports, normalize, without_
 from stallbook.operators.calendar import latest_snapshot
 from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
 from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
-from stallbook.schemas import CANCELLED, LEDGER, REJECTS, SALES
-from stallbook.session import side_by_side
+from stallbook.schemas import REJECTS
 from stallbook.settings import DEFAULTS, Settings
+from stallbook.sources.books import Books, new_load_id
 from stallbook.sources.inputs import Inputs
-from stallbook.sources.scratch import Scratch, output_folder
+from stallbook.sources.scratch import Scratch, materialize, output_folder
 from stallbook.sources.tables import Table
 
-_BATCH = "all-exports"
-
 
 def sound_exports(inputs: Inputs, folder: str) -> DataFrame:
     """The rows of all payment exports but the misdated ones, which go to the rejects table in `folder`."""
-    activities = inputs.activities.drop("drop_date")
-    rejects = Table(inputs.spark, f"{folder}/rejects", REJECTS).append(misdated_exports(activities), _BATCH)
-    return without_exports(activities, rejects.read_batch(_BATCH))
+    activities, batch = inputs.activities.drop("drop_date"), new_load_id("exports")
+    rejects = Table(inputs.spark, f"{folder}/rejects", REJECTS).append(misdated_exports(activities), batch)
+    return without_exports(activities, rejects.read_batch(batch))
 
 
 def match_all(
@@ -57,39 +55,37 @@ def payments_with_units(spark: SparkSession, data_dir: str, settings: Settings =
 def failed_payments(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add the payments that did not go through to the cancelled table, and return them."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    cancelled = Table(spark, f"{folder}/cancelled", CANCELLED)
+    """The payments that did not go through. Those that the cancelled table does not hold yet are added to it."""
+    books = Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
-        cancelled.append(match_all(inputs, settings, scratch, folder).failed(), _BATCH)
-    return cancelled.read_batch(_BATCH)
+        return _record(books, cancelled=match_all(Inputs(spark, data_dir), settings, scratch, books.folder).failed())
 
 
 def sales_reconciliation(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Order lines that show what each order earned and what its goods cost. Writes the sales and cancelled tables."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    sales, cancelled = Table(spark, f"{folder}/sales", SALES), Table(spark, f"{folder}/cancelled", CANCELLED)
+    """Order lines that show what each order earned and what its goods cost. Adds to the sales and cancelled tables."""
+    inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
-        drop = reconcile_all(inputs, settings, scratch, folder)
-        lines = drop.lines(latest_snapshot(inputs.listing_costs))
-        side_by_side(
-            spark,
-            lambda: sales.append(lines.sortWithinPartitions(*CHRONOLOGICAL), _BATCH),
-            lambda: cancelled.append(drop.matched.failed(), _BATCH),
-        )
-    return sales.read_batch(_BATCH)
+        drop = reconcile_all(inputs, settings, scratch, books.folder)
+        lines = drop.lines(latest_snapshot(inputs.listing_costs)).sortWithinPartitions(*CHRONOLOGICAL)
+        return _record(books, sales=lines, cancelled=drop.matched.failed())
 
 
 def sales_ledger(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The reconciled order lines in long format, one row for each kind of amount. Writes the ledger table."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    ledger = Table(spark, f"{folder}/ledger", LEDGER)
+    """The reconciled order lines in long format, one row for each kind of amount. Adds to the ledger table."""
+    inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
-        drop = reconcile_all(inputs, settings, scratch, folder)
-        lines = drop.lines(latest_snapshot(inputs.listing_costs))
-        ledger.append(ledger_entries(lines.sortWithinPartitions(*CHRONOLOGICAL)), _BATCH)
-    return ledger.read_batch(_BATCH)
+        lines = reconcile_all(inputs, settings, scratch, books.folder).lines(latest_snapshot(inputs.listing_costs))
+        return _record(books, ledger=ledger_entries(lines.sortWithinPartitions(*CHRONOLOGICAL)))
+
+
+def _record(books: Books, **tables: DataFrame) -> DataFrame:
+    """Add to each of the named tables the rows that it lacks, as one load, and return all rows given for the first."""
+    first, load_id, in_use = next(iter(tables)), new_load_id("exports"), bool(books.finished_loads())
+    if in_use:
+        tables[first] = materialize(tables[first])
+    books.enter(load_id, {name: books.unrecorded(name, rows) for name, rows in tables.items()})
+    return tables[first] if in_use else books.added_by(load_id, first)

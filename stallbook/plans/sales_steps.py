@@ -26,7 +26,6 @@ from stallbook.sources.scratch import output_folder
 
 _EXPORTED_ROW = ("source_file", "row_no")
 _PAYMENT = ("operation_id", "external_reference")
-_LOAD_ID = "all-exports"
 
 
 # From exports to operations.
@@ -72,7 +71,7 @@ def newest_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported sales that can give a payment its units, which are those with neither 0 nor unknown units."""
-    return order_lines.reported_units(Inputs(spark, data_dir).sales_report)
+    return order_lines.with_any_units(order_lines.reported_units(Inputs(spark, data_dir).sales_report))
 
 
 # From operations to settled payments.
@@ -156,7 +155,8 @@ def bookable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and channel that each payment gets from its order alone."""
-    found = order_lines.units_by_order(bookable_payments(spark, data_dir), sales_with_units(spark, data_dir))
+    units = order_lines.reported_units(Inputs(spark, data_dir).sales_report)
+    found = order_lines.units_by_order(bookable_payments(spark, data_dir), units)
     return found.select("operation_id", "order_id", "quantity", "marketplace")
 
 
@@ -217,28 +217,31 @@ def history_as_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lines.ledger_entries(stored_history(spark, data_dir))
 
 
-def _loaded_books(spark: SparkSession, data_dir: str, output: str | None) -> Books:
+def _load(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Books, str]:
     inputs = Inputs(spark, data_dir)
-    books = Books(spark, output_folder(spark, output)).open_with(inputs.sales_history)
-    load_as_one_drop(books, inputs, _LOAD_ID)
-    return books
+    books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
+    return books, load_as_one_drop(books, inputs)
 
 
 def appended_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports on top of the history, and read back the order lines that this added."""
-    return _loaded_books(spark, data_dir, output).sales_added_by(_LOAD_ID)
+    books, load_id = _load(spark, data_dir, output)
+    return books.added_by(load_id)
 
 
 def appended_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports on top of the history, and read back the ledger."""
-    return _loaded_books(spark, data_dir, output).ledger().drop("drop_date")
+    books, _ = _load(spark, data_dir, output)
+    return books.ledger().drop("drop_date")
 
 
 def appended_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports on top of the history, and read back the cancelled table."""
-    return _loaded_books(spark, data_dir, output).cancelled().drop("drop_date")
+    books, _ = _load(spark, data_dir, output)
+    return books.cancelled().drop("drop_date")
 
 
 def sales_after_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports on top of the history, and read back old and new order lines together."""
-    return conform(_loaded_books(spark, data_dir, output).sales(), SALES)
+    books, _ = _load(spark, data_dir, output)
+    return conform(books.sales(), SALES)

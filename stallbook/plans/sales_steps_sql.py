@@ -94,7 +94,7 @@ FAILURE_ROUTING_SQL = f"SELECT {_PAYMENT}, status, {FAILED} AS set_aside FROM ({
 
 ORDER_UNITS_SQL = f"""
 SELECT operation_id, order_id, coalesce(units, 0) AS quantity, channel AS marketplace
-FROM ({BOOKABLE_PAYMENTS_SQL}) LEFT JOIN ({SALES_WITH_UNITS_SQL}) ON sale_no IS NOT DISTINCT FROM order_id
+FROM ({BOOKABLE_PAYMENTS_SQL}) LEFT JOIN {CURRENT_SALES} ON sale_no IS NOT DISTINCT FROM order_id
 """
 
 PACK_UNITS_SQL = f"SELECT operation_id, order_id, pack_id, quantity, marketplace FROM ({PAYMENTS_WITH_UNITS_SQL})"

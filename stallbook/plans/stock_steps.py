@@ -15,14 +15,14 @@ def stock_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.combine_locations(latest_snapshot(inputs.stock_home), latest_snapshot(inputs.stock_full))
 
 
-def selling_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's units on each day that it sold, beside the date of its last sale."""
-    return inventory.with_last_sale(inventory.daily_units(Inputs(spark, data_dir).sales_history))
+def lines_beside_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line beside the date of its SKU's last sale."""
+    return inventory.lines_with_last_sale(Inputs(spark, data_dir).sales_history)
 
 
 def demand_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selling days that count towards each SKU's demand."""
-    return inventory.trailing_days(inventory.daily_units(Inputs(spark, data_dir).sales_history))
+    """The order lines that count towards their SKU's demand."""
+    return inventory.in_demand_window(lines_beside_last_sale(spark, data_dir))
 
 
 def latest_line_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
 
-SELLING_DAYS_SQL = """
-SELECT sku, date_created, sum(quantity) AS quantity, max(date_created) OVER (PARTITION BY sku) AS date_last_sale
-FROM sales_history GROUP BY sku, date_created
-"""
+LINES_BESIDE_LAST_SALE_SQL = "SELECT *, max(date_created) OVER (PARTITION BY sku) AS date_last_sale FROM sales_history"
 
 DEMAND_WINDOW_SQL = f"""
-SELECT *, date_last_sale - 30 AS start_date_range FROM ({SELLING_DAYS_SQL}) WHERE date_created >= start_date_range
+SELECT *, date_last_sale - 30 AS start_date_range FROM ({LINES_BESIDE_LAST_SALE_SQL})
+WHERE date_created >= start_date_range
 """
 
 SALES_RATES_SQL = f"SELECT sku, units_sold, daily_avg FROM ({INVENTORY_REPLENISHMENT_SQL})"

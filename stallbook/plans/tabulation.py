@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import typed
 from stallbook.operators.joins import matching
-from stallbook.schemas import DAY, conform
+from stallbook.schemas import DAY, SALES, TEXT, columns, conform
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources import feeds
 from stallbook.sources.deliveries import delivery_day_no
-from stallbook.sources.exports import Exports, current_files, typed_rows
-from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
+from stallbook.sources.exports import Exports, current_files, rejected, typed_rows
+from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs, new_edition
 from stallbook.sources.scratch import Scratch, output_folder
 
 
-def write_input_tables(deliveries: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
-    """Write one new table for each feed, from all accepted files.
+def write_input_tables(deliveries: DataFrame, sales: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+    """Write a table for each feed from all accepted files, the history `sales`, and the ``rejects``.
+
+    Each run writes a new edition of the tables, which jobs on `folder` read from then on.
 
     The files delivered on one day, in UTC, are one drop. A sheet is a snapshot of the date in its name, or else of
     its day of delivery, and of several for one date the newest counts.
@@ -36,21 +38,27 @@ def write_input_tables(deliveries: DataFrame, folder: str, settings: Settings =
         if feed is feeds.SETTLEMENT:
             rows = rows.withColumn("transaction_type", other_column("TRANSACTION_TYPE"))
             rows = rows.withColumn("settlement_date", typed(other_column("SETTLEMENT_DATE"), DAY))
-        conform(rows, schema).write.parquet(f"{folder}/{feed.name}.parquet")
+            schema = columns(schema, other_columns=TEXT)
+        conform(rows, schema).write.parquet(f"{edition}/{feed.name}.parquet")
 
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, new_edition(spark, folder) as edition:
         exports = Exports(deliveries, scratch, settings=settings)
         chunks, files = exports.accepted_chunks.withColumns(dates), exports.verdicts.withColumns(dates)
         newest_sheets = matching(chunks, current_files(files, "snapshot_date"), "file_path")
-        side_by_side(spark, *[partial(write, feed) for feed in feeds.ALL_FEEDS])
+        side_by_side(
+            spark,
+            *[partial(write, feed) for feed in feeds.ALL_FEEDS],
+            lambda: conform(sales, SALES).write.parquet(f"{edition}/sales_history.parquet"),
+            lambda: rejected(exports.verdicts).write.parquet(f"{edition}/rejects.parquet"),
+        )
 
 
 def tabulate_exports(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Decode the whole drop folder into a new folder of input tables, and return the rows of each feed and date."""
-    folder = output_folder(spark, output)
-    write_input_tables(Inputs(spark, data_dir).drop_files, folder, settings)
+    """Decode the whole drop folder into a folder of input tables, and return the rows of each feed and date."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
+    write_input_tables(inputs.drop_files, inputs.opening_sales, folder, settings)
     dated = []
     for feed in feeds.ALL_FEEDS:
         table = Inputs(spark, folder).table(feed.name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import or_zero, total
 from stallbook.functions.status import is_approved, is_shipping, settles_sale
-from stallbook.operators.checkouts import new_in_turn
+from stallbook.operators.checkouts import books_checkout
 from stallbook.operators.corrections import listed_operations
 from stallbook.operators.joins import unmatched
 from stallbook.operators.order_lines import neutralize_refunds
@@ -18,25 +18,26 @@ def _approved_payments(activities: DataFrame) -> DataFrame:
     return activities.where(is_approved() & ~is_shipping() & F.isnotnull("date_created"))
 
 
-def never_booked(activities: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def never_booked(activities: DataFrame, loaded: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The approved payments that no order line gets, as their checkout was booked before an export showed them.
 
-    This strikes a second payment that clears late, and every later sale under a reference that sales share.
+    `activities` are the exports that the load accepts, and `loaded` those of their rows that it reconciles. This
+    strikes a second payment that clears late, and every later sale under a reference that sales share.
     """
-    loaded = _approved_payments(new_in_turn(activities, sales, settings)).select("operation_id")
-    known = loaded.union(listed_operations(sales).select("operation_id"))
+    booked = loaded.where(books_checkout(settings)).select("operation_id")
+    known = booked.union(listed_operations(sales).select("operation_id"))
     return newest(unmatched(_approved_payments(activities), known, "operation_id"), "operation_id").select(
         "operation_id", "external_reference", "order_id", "sku", "transaction_amount", "drop_date"
     )
 
 
-def settled_after_load(activities: DataFrame, settlement: DataFrame) -> DataFrame:
-    """The payments that were first settled in a later drop than the first that showed them approved.
+def settled_after_load(loaded: DataFrame, settlement: DataFrame) -> DataFrame:
+    """The approved payments among the `loaded` rows that were first settled in a later drop than their own.
 
     Their order lines lack the settled tax, and also the fee if the export showed none.
     """
     first_drop_newest_row = ["drop_date", *map(F.desc, EXPORT_ORDER)]
-    shown = top_per_key(_approved_payments(activities), "operation_id", first_drop_newest_row, 1)
+    shown = top_per_key(_approved_payments(loaded), "operation_id", first_drop_newest_row, 1)
     settled = (
         settlement.where(settles_sale())
         .groupBy(*reported_columns(settlement))

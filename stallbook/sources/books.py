@@ -1,8 +1,10 @@
 """The seller's books: the sales, ledger, cancelled and inventory tables, and the record of what was loaded."""
 
 import logging
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,19 +13,22 @@ from pyspark.sql import functions as F
 from stallbook import schemas
 from stallbook.functions.dates import month_start
 from stallbook.operators.calendar import distinct_dates
+from stallbook.operators.checkouts import not_yet_booked
 from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
-from stallbook.schemas import DAY, INSTANT, TEXT, columns
+from stallbook.schemas import DAY, INSTANT, TEXT, WHOLE, columns
 from stallbook.session import side_by_side
+from stallbook.sources.feeds import SHEET_FEEDS
 from stallbook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-HISTORY_LOAD = "history"
-
-# The growing tables are filed by the month of the export, a column that readers of the books do not see.
+# The ledger is filed by export date. The smaller tables go by its month, a column that readers do not see.
 _MONTH = "file_month"
 _FILING = columns(drop_date=DAY, file_month=DAY)
 _LOADS = columns(load_id=TEXT, drop_date=DAY, recorded_at=INSTANT)
+_DELIVERIES = columns(schemas.REJECTS, file_date=DAY, modified_at=INSTANT, file_id=WHOLE)
+# Begins the name of a batch of deliveries that were dealt with outside any load.
+_WITHOUT_LOAD = "without-"
 
 
 class Books:
@@ -39,13 +44,17 @@ class Books:
         self.folder = folder
         self._after_write = after_write
         self._sales = Table(spark, f"{folder}/sales", columns(schemas.SALES, _FILING), _MONTH)
-        self._ledger = Table(spark, f"{folder}/ledger", columns(schemas.LEDGER, _FILING), _MONTH)
+        self._ledger = Table(spark, f"{folder}/ledger", columns(schemas.LEDGER, drop_date=DAY), "file_date")
         self._cancelled = Table(spark, f"{folder}/cancelled", columns(schemas.CANCELLED, _FILING), _MONTH)
+        self._growing = {"sales": self._sales, "ledger": self._ledger, "cancelled": self._cancelled}
+        self._deliveries = Table(spark, f"{folder}/deliveries", _DELIVERIES)
+        # The newest accepted stock and cost sheets, decoded.
+        self.sheets = {feed.name: Table(spark, f"{folder}/sheet_{feed.name}", feed.schema) for feed in SHEET_FEEDS}
         self._skips = Table(spark, f"{folder}/skipped", columns(_LOADS, missing_feeds=TEXT))
         self._rejects = Table(spark, f"{folder}/rejects", schemas.REJECTS)
         self.inventory = Table(spark, f"{folder}/inventory", schemas.INVENTORY)
         self.loads = Table(spark, f"{folder}/loads", _LOADS)
-        for table in (self._sales, self._ledger, self._cancelled, self.inventory):
+        for table in (*self._growing.values(), self.inventory):
             table.verify()
 
     def sales(self) -> DataFrame:
@@ -60,9 +69,21 @@ class Books:
         """The payments that did not go through, once for each drop that showed them."""
         return self._finished_rows(self._cancelled)
 
-    def sales_added_by(self, load_id: str) -> DataFrame:
-        """The order lines that one load wrote."""
-        return self._sales.read_batch(load_id).drop(*_FILING.names)
+    def added_by(self, load_id: str, table: str = "sales") -> DataFrame:
+        """The rows that one load wrote to sales, ledger or cancelled."""
+        return self._growing[table].read_batch(load_id).drop(*_FILING.names)
+
+    def unrecorded(self, table: str, rows: DataFrame) -> DataFrame:
+        """Those rows for sales or ledger whose checkout the table lacks, or those for cancelled that it lacks."""
+        if not self._growing[table].exists():
+            return rows
+        stored = self._finished_rows(self._growing[table])
+        return rows.exceptAll(stored.select(*rows.columns)) if table == "cancelled" else not_yet_booked(rows, stored)
+
+    def deliveries(self) -> DataFrame:
+        """The deliveries to the drop folder that have been dealt with for good, each with its verdict."""
+        without_load = {batch for batch in self._deliveries.batches() if batch.startswith(_WITHOUT_LOAD)}
+        return self._deliveries.read(self.finished_loads() | without_load)
 
     def skipped(self) -> DataFrame:
         """The drops that are still waiting for a feed."""
@@ -79,20 +100,34 @@ class Books:
 
     def obsolete_folders(self) -> list[str]:
         """The superseded and unfinished writes of all tables, which may be deleted while no job uses the books."""
-        tables = (self._sales, self._ledger, self._cancelled, self.inventory, self._rejects, self._skips, self.loads)
+        records = (self._rejects, self._skips, self._deliveries, self.loads)
+        tables = (*self._growing.values(), self.inventory, *self.sheets.values(), *records)
         return [folder for table in tables for folder in table.obsolete_folders()]
 
-    def open_with(self, history: DataFrame, cancelled: DataFrame | None = None) -> Self:
-        """Start with order lines, and any failed payments, that were booked elsewhere. Books in use do not change."""
-        if not self.finished_loads():
-            schemas.require_schema(history, schemas.SALES, "The sales history")
-            if cancelled is not None:
-                schemas.require_schema(cancelled, schemas.CANCELLED, "The history of failed payments")
-                self._cancelled.append(_by_month(cancelled), HISTORY_LOAD)
-            self._sales.append(_by_month(history), HISTORY_LOAD)
-            self.loads.append(self._log_entries(HISTORY_LOAD), HISTORY_LOAD)
+    def open_with(
+        self, history: DataFrame, cancelled: DataFrame | None = None, ledger: DataFrame | None = None
+    ) -> Self:
+        """Start with order lines, and any failed payments and ledger, kept elsewhere. A table in use does not change."""
+        offered = {
+            "sales": (history, schemas.SALES),
+            "ledger": (ledger, schemas.LEDGER),
+            "cancelled": (cancelled, schemas.CANCELLED),
+        }
+        opening = {}
+        for name, (rows, schema) in offered.items():
+            if rows is not None and not self._growing[name].has_versions(self.finished_loads()):
+                schemas.require_schema(rows, schema, f"The history of {name}")
+                opening[name] = rows
+        if opening:
+            self.enter(new_load_id("history"), opening)
         return self
 
+    def enter(self, load_id: str, tables: Mapping[str, DataFrame]) -> None:
+        """Append rows to some of sales, ledger and cancelled, and then enter the load as finished."""
+        appends = [partial(self._growing[name].append, _by_month(rows), load_id) for name, rows in tables.items()]
+        side_by_side(self.spark, *appends)
+        self.loads.append(self._log_entries(load_id), load_id)
+
     def post(self, load_id: str, lines: DataFrame, failed: DataFrame, drop_dates: Sequence[date] = ()) -> None:
         """Append order lines, their ledger rows and the failed payments, and then enter the load as finished."""
 
@@ -113,27 +148,42 @@ class Books:
         """Record rejected files, in place of those recorded under the same name, and read them back."""
         return self._rejects.append(files, batch).read_batch(batch)
 
+    def record_deliveries(self, verdicts: DataFrame, load_id: str, with_load: bool) -> None:
+        """Record deliveries as dealt with: at once, or `with_load` only from the moment that the load is finished."""
+        self._deliveries.append(verdicts, load_id if with_load else _WITHOUT_LOAD + load_id)
+
+    def withdraw_skip(self, load_id: str) -> None:
+        """Take back what `report_skip` recorded under this id."""
+        if not self._skips.read_batch(load_id).isEmpty():
+            self._skips.append(schemas.no_rows(self.spark, self._skips.schema), load_id)
+
     def report_skip(self, load_id: str, missing_feeds: Sequence[str], drop_dates: Sequence[date] = ()) -> None:
         """Record that a drop was left for later because it lacks some feeds."""
         missing = ",".join(missing_feeds)
         self._skips.append(self._log_entries(load_id, drop_dates).withColumn("missing_feeds", F.lit(missing)), load_id)
         log.warning("Skipped %s, which lacks %s", load_id, missing)
 
-    def amend_sales(self, lines: DataFrame, changed: Column) -> None:
+    def amend_sales(self, lines: DataFrame, changed: Column, with_ledger: bool = True) -> None:
         """Store a corrected copy of `sales`. Only the months that have a `changed` line are written again.
 
         The ledger goes first: if the job stops in between, running it again still finds the lines to correct.
         """
         filed = _by_month(lines)
-        if months := distinct_dates(filed.where(changed), _MONTH):
-            affected = filed.where(F.col(_MONTH).isin(months))
-            if self._ledger.exists():
-                self._ledger.replace_dates(ledger_entries(affected), months)
-            self._sales.replace_dates(affected, months)
+        if days := distinct_dates(filed.where(changed), "file_date"):
+            if with_ledger and self._ledger.exists():
+                self._ledger.replace_dates(ledger_entries(filed.where(F.col("file_date").isin(days))), days)
+            months = {day.replace(day=1) for day in days}
+            self._sales.replace_dates(filed.where(F.col(_MONTH).isin(months)), months)
 
     def rebuild_ledger(self) -> None:
         """Replace the ledger by that of the whole sales table, after an import or a loss."""
-        self._ledger.replace(ledger_entries(self._sales.read(self.finished_loads())))
+        # The lines are shuffled and sorted before they multiply into ledger rows.
+        lines = self.sales().hint("rebalance", "file_date").sortWithinPartitions(*CHRONOLOGICAL)
+        self._ledger.replace(ledger_entries(lines))
+
+    def replace_cancelled(self, failed: DataFrame) -> None:
+        """Make `failed` the whole cancelled table."""
+        self._cancelled.replace(_by_month(failed).hint("rebalance", _MONTH))
 
     def _finished_rows(self, table: Table) -> DataFrame:
         return table.read(self.finished_loads()).drop(_MONTH)
@@ -144,6 +194,11 @@ class Books:
         return entries.toDF(*_LOADS.names)
 
 
+def new_load_id(purpose: str) -> str:
+    """An id that no other load has. If that load stops halfway, its rows are never seen."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     """Add the filing columns. No shuffle follows: a load spans few months, and a history comes in load order."""
     dated = rows if "drop_date" in rows.columns else rows.withColumn("drop_date", F.lit(None))

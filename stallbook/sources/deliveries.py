@@ -7,35 +7,25 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import SECONDS_PER_DAY
 from stallbook.operators.repeats import newest
-from stallbook.session import task_count
+from stallbook.session import is_small, task_count
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.feeds import ALL_FEEDS, LISTING_COSTS, Feed
-from stallbook.sources.filesystem import literal
+from stallbook.sources.filesystem import Folder, literal
 
 # What identifies a delivery. Among those of one path, the greatest is the last.
 DELIVERY_KEY = ("file_path", "modified_at", "file_id")
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie directly in a folder, as deliveries. Spark does not list empty or hidden files."""
-    return _as_deliveries(spark.read.format("binaryFile").load(literal(folder)))
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, as a stream that takes in each file name once."""
-    return _as_deliveries(spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS).load(literal(folder)))
-
-
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return files.select(
-        F.xxhash64(name, "modificationTime", "length").alias("file_id"),
-        name.alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    """The files that lie directly in a folder, as deliveries."""
+    filled = spark.read.format("binaryFile").load(literal(folder))
+    files = filled.select(F.substring_index("path", "/", -1), "modificationTime", "length", "content")
+    # Spark does not list files of zero bytes, which is what a failed download leaves.
+    if empty := Folder(spark, folder).empty_files():
+        listed = spark.createDataFrame(empty, "name string, changed long")
+        files = files.union(listed.select("name", F.timestamp_millis("changed"), F.lit(0), F.lit(b"")))
+    named = files.toDF("file_path", "modified_at", "length", "content")
+    return named.select(F.xxhash64(*named.columns[:3]).alias("file_id"), "file_path", "modified_at", "content")
 
 
 def last_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -69,10 +59,17 @@ def delivery_day_no() -> Column:
 
 
 def with_content(files: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add its content to each chosen delivery, spread evenly over the tasks however it was stored."""
-    contents = deliveries.select(*DELIVERY_KEY, "content").repartition(task_count(deliveries), *DELIVERY_KEY)
-    # The hint keeps Spark from broadcasting the contents to the few tasks that hold the much smaller file list.
-    return contents.join(files.hint("shuffle_hash"), list(DELIVERY_KEY))
+    """Add its content to each chosen delivery.
+
+    A short stored list of `files` picks them out during the scan, so other contents are never shuffled, and theirs
+    only if the scan has too few splits to keep the cores busy.
+    """
+    contents, key, tasks = deliveries.select(*DELIVERY_KEY, "content"), list(DELIVERY_KEY), task_count(deliveries)
+    if not is_small(files):
+        # The hint keeps Spark from broadcasting the contents to the few tasks that hold the much smaller file list.
+        return contents.repartition(tasks, *key).join(files.hint("shuffle_hash"), key)
+    chosen = contents.join(F.broadcast(files), key)
+    return chosen.repartition(tasks, *key) if contents.rdd.getNumPartitions() < tasks else chosen
 
 
 def by_feed(value: Callable[[Feed], Column], feeds: Sequence[Feed] = ALL_FEEDS) -> Column:

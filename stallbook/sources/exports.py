@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_key, is_malformed_moment
@@ -93,14 +92,6 @@ def file_verdicts(chunks: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataF
     return checked.drop("error", "bad_timestamp")
 
 
-class FeedSummary(NamedTuple):
-    """What has been accepted of one feed."""
-
-    newest_file: str
-    # The same for the same deliveries, in whatever order.
-    fingerprint: str
-
-
 class Exports:
     """The files of some feeds among the deliveries, each decoded once however many tables are taken from it.
 
@@ -122,9 +113,11 @@ class Exports:
         self._feeds = feeds
         self._settings = settings
         self._sales = sales
-        self._files = last_deliveries(self._deliveries.drop("content"))
-        if consumed is not None and not consumed.isEmpty():
-            self._files = scratch.materialize(later_than(self._files, consumed))
+        files = last_deliveries(self._deliveries.drop("content"))
+        if consumed is None or consumed.isEmpty():
+            self._files = scratch.materialize(files)
+        else:
+            self._files = scratch.materialize(later_than(files, consumed))
             self._deliveries = on_days_of(self._deliveries, self._files)
 
     def inspect(self) -> DataFrame:
@@ -138,12 +131,9 @@ class Exports:
         return self._scratch.materialize(verdicts if self._sales is None else self._excuse_booked_rows(verdicts))
 
     @cached_property
-    def summary(self) -> dict[str, FeedSummary]:
-        """The feeds that have accepted files, by name."""
-        newest_file = F.max_by("file_path", F.struct(*_SNAPSHOT_ORDER))
-        fingerprint = F.hex(F.bit_xor(F.xxhash64(*DELIVERY_KEY)))
-        feeds = accepted(self.verdicts).groupBy("feed").agg(newest_file, fingerprint).collect()
-        return {feed: FeedSummary(*findings) for feed, *findings in feeds}
+    def newest_files(self) -> dict[str, Row]:
+        """The newest accepted file of each feed that has one, by the feed's name."""
+        return newest_by_feed(self.verdicts)
 
     @cached_property
     def accepted_chunks(self) -> DataFrame:
@@ -152,7 +142,7 @@ class Exports:
 
     def missing(self, feeds: Sequence[Feed]) -> list[str]:
         """The names of those `feeds` that have no accepted file."""
-        return [feed.name for feed in feeds if feed.name not in self.summary]
+        return [feed.name for feed in feeds if feed.name not in self.newest_files]
 
     def rows(self, feed: Feed) -> DataFrame:
         """The typed rows of all accepted files of a feed, with ``row_no``, ``source_file`` and ``file_date``."""
@@ -160,13 +150,12 @@ class Exports:
 
     def snapshot(self, feed: Feed) -> DataFrame:
         """Like `rows`, for the newest accepted file only. The feed must not be `missing`."""
-        newest_file = F.col("file_path") == self.summary[feed.name].newest_file
+        newest_file = F.col("file_path") == self.newest_files[feed.name].file_path
         return typed_rows(self._chunks.where(newest_file), feed, "file_date")
 
     def archive(self, verdicts: DataFrame, table: Table) -> Table:
-        """File the bytes of the accepted ones among some dated exports under their export date."""
-        keyed = verdicts.select(*DELIVERY_KEY, "feed", "verdict", date_key("file_date").alias("date_key"))
-        return replace_files(table, with_content(accepted(keyed), self._deliveries), keyed, "file_path")
+        """`archive_files` for some of these exports."""
+        return archive_files(verdicts, self._deliveries, table)
 
     @cached_property
     def _chunks(self) -> DataFrame:
@@ -203,6 +192,17 @@ def current_files(verdicts: DataFrame, *per: str) -> DataFrame:
     return newest(accepted(verdicts), ["feed", *per], _SNAPSHOT_ORDER)
 
 
+def newest_by_feed(verdicts: DataFrame) -> dict[str, Row]:
+    """The export date, time of delivery and path of each feed's newest accepted file."""
+    return dict(accepted(verdicts).groupBy("feed").agg(F.max(F.struct(*_SNAPSHOT_ORDER))).collect())
+
+
+def archive_files(verdicts: DataFrame, deliveries: DataFrame, table: Table) -> Table:
+    """File the bytes of the accepted ones among some dated exports under their export date."""
+    keyed = verdicts.select(*DELIVERY_KEY, "feed", "verdict", date_key("file_date").alias("date_key"))
+    return replace_files(table, with_content(accepted(keyed), deliveries), keyed, "file_path")
+
+
 def replace_files(table: Table, rows: DataFrame, files: DataFrame, path_column: str) -> Table:
     """Make `rows` all that a table filed by date holds of `files`.
 

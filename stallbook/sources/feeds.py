@@ -136,3 +136,4 @@ SALES_FEEDS = (ACTIVITIES, SETTLEMENT, SALES_REPORT, LISTING_COSTS)
 STOCK_FEEDS = (STOCK_FULL, STOCK_HOME)
 ALL_FEEDS = SALES_FEEDS + STOCK_FEEDS
 DATED_FEEDS = tuple(feed for feed in ALL_FEEDS if feed.date_in_name)
+SHEET_FEEDS = (*STOCK_FEEDS, LISTING_COSTS)

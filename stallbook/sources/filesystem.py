@@ -29,6 +29,11 @@ class Folder:
         matches = self._files.globStatus(self._to_path(f"{literal(self.path)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """The name and the time of last change, in milliseconds, of each file of zero bytes directly in the folder."""
+        empty = (entry for entry in self._files.listStatus(self._root) if not entry.getLen() and entry.isFile())
+        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+
     def size(self, child: str) -> int:
         """The bytes stored under a subfolder."""
         return self._files.getContentSummary(self._to_path(self._root, child)).getLength()

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, for each."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +17,24 @@ INPUT_SCHEMAS = {
     "stock_full": schemas.STOCK_FULL,
     "listing_costs": schemas.LISTING_COSTS,
     "sales_history": schemas.SALES,
+    "ledger_history": schemas.LEDGER,
+    "cancelled_history": schemas.CANCELLED,
     "drop_files": schemas.DELIVERIES,
+    "history_files": schemas.DELIVERIES,
 }
 
+# By default, a stream ignores a file that is a week older than the newest it has seen. Late exports must count.
+_ANY_FILE_AGE = "1000000d"
+_EDITION_MARKER = "_COMPLETE"
+
 
 class Inputs:
-    """The tables of one folder. Each is opened on first use and checked for its required columns."""
+    """The tables of one folder, or of its newest `new_edition`. Each is opened and checked on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        editions = Folder(spark, folder).glob(f"edition=*/{_EDITION_MARKER}")
+        self.folder = f"{folder}/{editions[-1].split('/')[0]}" if editions else folder
 
     @cached_property
     def activities(self) -> DataFrame:
@@ -33,8 +43,10 @@ class Inputs:
 
     @cached_property
     def settlement(self) -> DataFrame:
-        """Movements of money, as each export showed them."""
-        return self.table("settlement")
+        """Movements of money, as each export showed them. Any ``other_columns`` stay, as they tell movements apart."""
+        stored = self._open("settlement")
+        extra = {"other_columns": schemas.TEXT} if "other_columns" in stored.columns else {}
+        return schemas.conform(stored, schemas.columns(schemas.SETTLEMENT, **extra), "settlement")
 
     @cached_property
     def sales_report(self) -> DataFrame:
@@ -63,10 +75,18 @@ class Inputs:
 
     @cached_property
     def sales_history(self) -> DataFrame:
-        """Order lines booked earlier. Being a stored table, it must have exactly the declared columns."""
-        history = self._open("sales_history")
-        schemas.require_schema(history, schemas.SALES, "sales_history")
-        return history.selectExpr(*schemas.SALES.names)
+        """Order lines booked earlier."""
+        return self._stored("sales_history")
+
+    @cached_property
+    def ledger_history(self) -> DataFrame:
+        """The ledger that was kept beside those lines."""
+        return self._stored("ledger_history")
+
+    @cached_property
+    def cancelled_history(self) -> DataFrame:
+        """The failed payments that were kept beside those lines."""
+        return self._stored("cancelled_history")
 
     @property
     def opening_sales(self) -> DataFrame:
@@ -83,7 +103,7 @@ class Inputs:
         A backlog is worked off a gigabyte per core at a time, so that a failure loses only that much work. With
         `whole_drops`, all waiting files are taken together instead, since one drop may span several.
         """
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if not whole_drops:
             reader = reader.option("maxBytesPerTrigger", self.spark.sparkContext.defaultParallelism * 2**30)
         # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
@@ -93,6 +113,12 @@ class Inputs:
         """The named table in its declared columns and types."""
         return schemas.conform(self._open(name), INPUT_SCHEMAS[name], name)
 
+    def _stored(self, name: str) -> DataFrame:
+        """A table of earlier books, which must have exactly the declared columns."""
+        stored = self._open(name)
+        schemas.require_schema(stored, INPUT_SCHEMAS[name], name)
+        return stored.selectExpr(*INPUT_SCHEMAS[name].names)
+
     def _open(self, name: str) -> DataFrame:
         if not self.has(name):
             raise FileNotFoundError(f"This job needs the table {name}, which is not at {self._path(name)}")
@@ -100,3 +126,13 @@ class Inputs:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder for a whole set of tables. Once the block has ended well, they are the tables of `folder`."""
+    parent = Folder(spark, folder)
+    last = max((int(name.removeprefix("edition=")) for name in parent.glob("edition=*")), default=0)
+    edition = f"edition={last + 1:08d}"
+    yield f"{folder}/{edition}"
+    parent.touch(f"{edition}/{_EDITION_MARKER}")

@@ -1,16 +1,20 @@
 """Moving books in from a spreadsheet, and tables out to one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stallbook.functions.dates import SECONDS_PER_DAY, time_of_day
-from stallbook.schemas import DAY, SchemaError, conform
+from stallbook.functions.text import typed
+from stallbook.operators.joins import unmatched
+from stallbook.operators.order_lines import CHRONOLOGICAL, PAYMENT_AMOUNTS
+from stallbook.schemas import DAY, SALES, TEXT, SchemaError, conform
 from stallbook.sources.decoding import decode
-from stallbook.sources.exports import file_verdicts, rejected, typed_rows
+from stallbook.sources.deliveries import last_deliveries, with_content
+from stallbook.sources.exports import bind_cells, file_verdicts, rejected, typed_rows
 from stallbook.sources.feeds import STOCK_HOME, Feed
 from stallbook.sources.filesystem import literal
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import Scratch, materialize
 
 # The headers that a seller's workbooks put over some columns of the books. The others go by their own names.
 _WORKBOOK_HEADERS = {
@@ -21,6 +25,12 @@ _WORKBOOK_HEADERS = {
     "total_units": "Total",
     "inv_60_days": "60_days_inv",
 }
+# What every order line must have.
+_REQUIRED = (*CHRONOLOGICAL, "operation_id", *PAYMENT_AMOUNTS, "quantity", "marketplace")
+_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
+_TIME = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The years 1 to 9999, as a spreadsheet numbers their days.
+_FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 
 
 def workbook_layout(schema: StructType) -> Feed:
@@ -32,15 +42,57 @@ def read_workbook(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The sales or cancelled table of a seller who has kept it in a workbook so far, to open the books with."""
     layout = workbook_layout(schema)
     files = spark.read.format("binaryFile").load(literal(path)).withColumnRenamed("path", "file_path")
-    files = files.withColumns({"feed": F.lit(layout.name), "file_date": F.lit(None).cast(DAY)})
-    chunks = materialize(decode(files, {layout.name: layout.header_rule}))
+    chunks = materialize(_decode_workbooks(files, layout))
     if fault := rejected(file_verdicts(chunks, [layout])).first():
         raise SchemaError(f"{fault.file_path} cannot be imported ({fault.verdict}: {fault.detail})")
+    time = F.coalesce(_as_time(F.col("time_created")), "time_created")
+    return conform(typed_rows(chunks, layout).withColumn("time_created", time), schema)
+
+
+def read_volumes(saves: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The order lines in the last saves of many workbooks, with ``source_file`` and ``row_no``, and the rejects.
+
+    A workbook that cannot be opened or lacks a column is rejected whole, and a row that lacks a required value by
+    itself. A date, time or number that is not written as one counts as missing.
+    """
+    layout = workbook_layout(SALES)
+    files = with_content(scratch.materialize(last_deliveries(saves.drop("content"))), saves)
+    chunks = scratch.materialize(_decode_workbooks(files, layout))
+    refused = scratch.materialize(rejected(file_verdicts(chunks, [layout])))
+    cells = bind_cells(unmatched(chunks, refused, "file_path"), layout)
+    rows = scratch.materialize(cells.select(*map(_strictly_typed, SALES), "source_file", "row_no"))
+
+    lacking = F.concat_ws(", ", *[F.when(F.isnull(name), name) for name in _REQUIRED])
+    detail = F.format_string("row %d lacks %s", "row_no", lacking)
+    left_out = rows.where(lacking != "").select("source_file", F.lit(layout.name), F.lit("incomplete_row"), detail)
+    return rows.dropna(subset=list(_REQUIRED)), refused.union(left_out)
+
+
+def _decode_workbooks(files: DataFrame, layout: Feed) -> DataFrame:
+    """Older workbooks head the product cost ``cost``."""
+    files = files.withColumns({"feed": F.lit(layout.name), "file_date": F.lit(None).cast(DAY)})
+    is_older = F.array_position("header", "product_cost") == 0
+    header = F.transform("header", lambda text: F.when((text == "cost") & is_older, "product_cost").otherwise(text))
+    return decode(files, {layout.name: layout.header_rule}).withColumn("header", header)
+
+
+def _strictly_typed(field: StructField) -> Column:
+    cell = F.col(field.name)
+    if field.dataType == TEXT:
+        return (_as_time(cell) if field.name == "time_created" else cell).alias(field.name)
+    number = F.when(cell.rlike(_NUMBER), cell)
+    if field.dataType == DAY:
+        day = number.try_cast("double")
+        number = F.when((day >= _FIRST_DAY) & (day < _LAST_DAY + 1), F.floor(day).cast(TEXT))
+    return typed(number, field.dataType).alias(field.name)
+
 
-    # A cell that is formatted as a time holds a fraction of a day.
-    seconds = F.rint(F.col("time_created").try_cast("double") * SECONDS_PER_DAY)
+def _as_time(cell: Column) -> Column:
+    """A cell that is formatted as a time holds a fraction of a day."""
+    fraction = F.when(cell.rlike(_NUMBER), cell).try_cast("double")
+    seconds = F.round(fraction * SECONDS_PER_DAY)
     formatted = time_of_day(F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds))
-    return conform(typed_rows(chunks, layout).withColumn("time_created", F.coalesce(formatted, "time_created")), schema)
+    return F.when(cell.rlike(_TIME), cell).when((fraction >= 0) & (seconds < SECONDS_PER_DAY), formatted)
 
 
 def with_workbook_headers(rows: DataFrame) -> DataFrame:

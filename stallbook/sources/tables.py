@@ -54,6 +54,10 @@ class Table:
         """Whether the table has been written to."""
         return bool(self._versions())
 
+    def has_versions(self, batches: Collection[str]) -> bool:
+        """Whether `read` would find anything written, even if that holds no rows."""
+        return bool(self._live_folders(batches))
+
     def read(self, batches: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, or none before the first write. Later writes do not change the DataFrame.
 

@@ -1,5 +1,7 @@
 """Loading as a stream: raw files, new checkouts and whole drops, each consumed once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,15 +10,16 @@ from pyspark.sql.types import BooleanType
 from stallbook.functions.money import total
 from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.checkouts import books_checkout, new_in_turn
+from stallbook.plans.folder_log import log_folder
 from stallbook.plans.incremental import load_drops
 from stallbook.plans.ingestion import raw_table
-from stallbook.schemas import DAY, INSTANT, MONEY, REJECTS, TEXT, WHOLE, columns
+from stallbook.schemas import DAY, INSTANT, MONEY, REJECTS, TEXT, WHOLE, columns, no_rows
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.books import Books
 from stallbook.sources.deliveries import last_deliveries
 from stallbook.sources.exports import Exports, rejected, replace_files
 from stallbook.sources.feeds import ACTIVITIES
-from stallbook.sources.inputs import Inputs
+from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
 from stallbook.sources.scratch import Scratch, output_folder
 from stallbook.sources.tables import MergedTable, Table
 from stallbook.streaming.batches import start
@@ -67,27 +70,67 @@ def stream_drop_folder(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def watch_folder(
+    spark: SparkSession, drop_folder: str, folder: str, settings: Settings = DEFAULTS, every: str | None = None
+) -> StreamingQuery:
+    """Keep the raw tables in step with a real folder of exports, by `log_folder` at every trigger.
+
+    Spark's file source takes each name once and skips empty files, so it would miss corrections and failed downloads.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    checkpoint = f"{folder}/checkpoints/folder"
+    return start(ticks, checkpoint, lambda *_: log_folder(spark, drop_folder, folder, settings), every)
+
+
 def load_arriving_drops(
     activities: DataFrame, data_dir: str, books: Books, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """Book each drop as its payment exports arrive.
 
-    Its other feeds must lie in `data_dir` by then; otherwise it is reported as skipped, and left to a batch run.
-    An export that arrives after the rest of its drop is still loaded.
+    A drop that lacks a feed in `data_dir` is reported as skipped. Its rows wait in a stored table, and are tried
+    again at each start and before each batch. An export that arrives after the rest of its drop is still loaded.
     """
+    waiting = _waiting_rows(books)
 
     def store(batch: DataFrame, number: int) -> None:
-        label, load_id = f"stream{number}", F.col("load_id")
+        label, load_id, inputs = f"stream{number}", F.col("load_id"), Inputs(books.spark, data_dir)
+        _retry_waiting_drops(books, inputs, settings)
         by_this_batch_or_a_batch_run = load_id.startswith(f"{label}-") | ~load_id.startswith("stream")
         done = distinct_dates(books.loads.read().where(by_this_batch_or_a_batch_run), "drop_date")
         with Scratch(books.spark) as scratch:
-            arrived = scratch.materialize(batch)
-            pending = set(distinct_dates(arrived, "drop_date")) - set(done)
-            load_drops(books, arrived, Inputs(books.spark, data_dir), lambda day: day in pending, settings, label)
-
+            arrived, parked = scratch.materialize(batch), waiting.batches()
+            days = distinct_dates(arrived, "drop_date")
+            pending = {day for day in days if day not in done and f"{day}.{label}" not in parked}
+            # A day that only other feeds have is pending too, so that it is reported.
+            settled = (_loaded_days(books) | _waiting_days(books)) - pending
+            load_drops(books, arrived, inputs, lambda day: day not in settled, settings, label)
+            for day in pending - _loaded_days(books):
+                waiting.append(arrived.where(F.col("drop_date") == day), f"{day}.{label}")
+
+    _retry_waiting_drops(books, Inputs(books.spark, data_dir), settings)
     return start(activities, f"{books.folder}/checkpoints/sales", store, every)
 
 
+def _waiting_rows(books: Books) -> Table:
+    """The payment exports of skipped drops, in batches whose names begin with the drop's date."""
+    return Table(books.spark, f"{books.folder}/waiting_activities", INPUT_SCHEMAS["activities"])
+
+
+def _waiting_days(books: Books) -> set[date]:
+    return {date.fromisoformat(batch.split(".")[0]) for batch in _waiting_rows(books).batches()}
+
+
+def _loaded_days(books: Books) -> set[date]:
+    return set(distinct_dates(books.loads.read(), "drop_date"))
+
+
+def _retry_waiting_drops(books: Books, inputs: Inputs, settings: Settings) -> None:
+    waiting = _waiting_rows(books)
+    if waiting.exists() and (days := _waiting_days(books) - _loaded_days(books)):
+        rows = waiting.read().where(F.col("drop_date").isin(days))
+        load_drops(books, rows, inputs, lambda day: day in days, settings, "stream-retry")
+
+
 def stream_incremental_run(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -95,6 +138,9 @@ def stream_incremental_run(
     inputs = Inputs(spark, data_dir)
     books = Books(spark, output_folder(spark, output)).open_with(inputs.opening_sales)
     load_arriving_drops(inputs.stream("activities", whole_drops=True), data_dir, books, settings).awaitTermination()
+    # A drop without a payment export starts no batch, and must be reported all the same.
+    seen = _loaded_days(books) | _waiting_days(books)
+    load_drops(books, no_rows(spark, INPUT_SCHEMAS["activities"]), inputs, lambda day: day not in seen, settings)
     return books.sales().where(F.isnotnull("drop_date"))
 
 

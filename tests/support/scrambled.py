@@ -15,6 +15,8 @@ _ROWS = {
     "stock_full": 60,
     "listing_costs": 30,
     "sales_history": 300,
+    "ledger_history": 100,
+    "cancelled_history": 200,
 }
 _DAYS = [date(2023, 1, 1) + timedelta(days) for days in (0, 59, 120, 121, 141, 150, 151, 152, 171, 181, 182, 212)]
 _TIMES = ["0:0:0", "00:30:00", "1:0:1", "23:45:00"]

@@ -1,5 +1,7 @@
 """Input tables whose rows arrive a few at a time."""
 
+import os
+import time
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
@@ -27,7 +29,7 @@ class Arrivals:
                 self._add_file(name, pq.read_table(f"{source}/{name}.parquet"))
 
     def deliver(self, chosen=lambda row: True):
-        """Let the chosen rows of each streamed table arrive, as one new file."""
+        """Let the chosen rows of each streamed table arrive, as one new file that is a year older than the last."""
         for name, rows in self.waiting.items():
             choices = [chosen(row) for row in rows]
             self._add_file(name, arrow_table(name, [row for row, now in zip(rows, choices) if now]))
@@ -51,4 +53,7 @@ class Arrivals:
                 yield
 
     def _add_file(self, name, table):
-        pq.write_table(table, f"{self.folder}/{name}.parquet/part-{next(self._numbers)}.parquet")
+        number = next(self._numbers)
+        path, changed = f"{self.folder}/{name}.parquet/part-{number}.parquet", time.time() - number * 366 * 86_400
+        pq.write_table(table, path)
+        os.utime(path, (changed, changed))

@@ -43,7 +43,10 @@ NEVER_NULL = {
         "marketplace": "Mercado Libre",
     },
     "drop_files": {},
+    "history_files": {},
 }
+NEVER_NULL["ledger_history"] = {**NEVER_NULL["sales_history"], "transaction_type": "sale_amount"}
+NEVER_NULL["cancelled_history"] = {**NEVER_NULL["sales_history"], "status": "rejected"}
 
 
 def arrow_table(name, rows):
@@ -106,7 +109,7 @@ def roughen(source, folder):
     tables = {}
     for name in INPUT_SCHEMAS:
         rows = tables[name] = read_rows(source, name)
-        if name == "drop_files":
+        if name.endswith("_files"):
             continue
         for row in rows:
             row.update({k: None for k in row if k not in (*NEVER_NULL[name], "row_no") and chance.random() < 0.01})

@@ -1,6 +1,7 @@
 """The whole job, from files to books."""
 
 import csv
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,18 +11,16 @@ import pyarrow as pa
 import pytest
 
 from stallbook.cli import main
-from stallbook.plans import drop_folder, tabulation
+from stallbook.plans import drop_folder, folder_log, reconciliation, tabulation, trading
 from stallbook.plans.ingestion import archive_table
 from stallbook.plans.sales_steps_sql import APPENDED_FAILURES_SQL, APPENDED_LEDGER_SQL, APPENDED_SALES_SQL
 from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
 from stallbook.schemas import CANCELLED, SALES, SchemaError
 from stallbook.sources import feeds
 from stallbook.sources.books import Books
-from stallbook.sources.deliveries import watch_folder
-from stallbook.sources.exports import Exports
 from stallbook.sources.inputs import INPUT_SCHEMAS, Inputs
 from stallbook.sources.spreadsheets import read_workbook, workbook_layout
-from stallbook.streaming.loads import ingest_payment_exports, raw_table
+from stallbook.streaming.loads import watch_folder
 from tests.support import plain_ingestion as plain
 from tests.support.compare import assert_matches_sql, database
 from tests.support.example import ADVICE, ADVICE_COLUMNS, EXAMPLE, LINE_COLUMNS, LINES, listed
@@ -96,12 +95,35 @@ def test_missing_feed_and_crash_before_archiving_lose_and_double_nothing(spark,
     assert listed(books.skipped(), "missing_feeds") == [("settlement",)]
     assert archive.read().isEmpty()
 
-    with mock.patch.object(Exports, "archive", side_effect=ConnectionError), pytest.raises(ConnectionError):
-        load(books, example_files(*feeds.STOCK_FEEDS))
-    load(books, example_files(*feeds.STOCK_FEEDS))
+    # This file is rejected for a checkout that the same load books, so a retry must not judge it afresh.
+    misdated = export(feeds.ACTIVITIES, [payment("bad", "R1", date_created="#####"), payment("beside", "R9")])
+    files = [*example_files(*feeds.STOCK_FEEDS), ("activities-collection-20230701093000-b.csv", misdated)]
+    with mock.patch.object(drop_folder, "archive_files", side_effect=ConnectionError), pytest.raises(ConnectionError):
+        load(books, files)
+    load(books, files)
 
     assert listed(books.sales(), *LINE_COLUMNS) == LINES
-    assert (books.cancelled().count(), books.skipped().count(), archive.read().count()) == (1, 0, 3)
+    tables = (books.cancelled(), books.rejects(), books.skipped(), archive.read())
+    assert [table.count() for table in tables] == [1, 1, 0, 3]
+
+
+def test_inventory_follows_the_newest_sheets_across_runs(spark, output):
+    def home(units):
+        return f"Inventario MELI (CASA) {units}.xlsx", export(feeds.STOCK_HOME, [{"sku": "A", "home_units": units}])
+
+    def full(day, units):
+        return f"Stock_general_Full_{day}_a.xlsx", export(feeds.STOCK_FULL, [{"ml_code": "A", "full_units": units}])
+
+    books, first = Books(spark, output), [home(1), full("8-07-2023", 30), ("Product_Costs 1.xlsx", b"")]
+    load(books, first)
+    # Spoiling the earlier deliveries on purpose shows that they are not decoded again.
+    files = [*((name, b"spoiled") for name, _ in first), home(500)]
+    load(books, files)
+    assert listed(books.inventory.read(), "home_units", "full_units") == [(500, 30)]
+
+    load(books, [*files, full("1-06-2023", 7), ("Product_Costs 2.xlsx", b"")])
+    assert listed(books.inventory.read(), "home_units", "full_units") == [(500, 30)]
+    assert listed(books.rejects(), "file_path") == [("Product_Costs 1.xlsx",), ("Product_Costs 2.xlsx",)]
 
 
 def test_bad_timestamp_of_a_booked_checkout_does_not_reject_its_file(spark, output):
@@ -130,6 +152,19 @@ def test_tabulated_tables_hold_every_accepted_row(spark, data_dir, files, output
     assert not Inputs(spark, output).settlement.dropna(subset=["transaction_type", "settlement_date"]).isEmpty()
 
 
+def test_tabulated_tables_keep_movements_apart_and_can_be_written_again(spark, tmp_path, output):
+    movements = workbook_bytes([["SOURCE_ID", "TRANSACTION_AMOUNT", "INSTALMENT"], ["1", 100, 1], ["1", 100, 2]])
+    files = [(NAMES[feeds.ACTIVITIES], export(feeds.ACTIVITIES, [payment("1", "A")])), (NAMES[feeds.STOCK_HOME], b"")]
+    tabulation.tabulate_exports(spark, write_tables(tmp_path / "before", drop_files=deliveries(*files)), output)
+
+    files = deliveries(*files, (NAMES[feeds.SETTLEMENT], movements))
+    tabulation.tabulate_exports(spark, write_tables(tmp_path / "after", drop_files=files, sales_history=[{}]), output)
+
+    assert listed(reconciliation.sales_reconciliation(spark, output), "transaction_amount") == [(200,)]
+    assert not trading.monthly_profit_and_loss(spark, output).isEmpty()
+    assert listed(spark.read.parquet(f"{Inputs(spark, output).folder}/rejects.parquet"), "verdict") == [("unreadable",)]
+
+
 def test_command_line_from_files_to_reports(spark, tmp_path, output, capsys):
     folder, tables = tmp_path / "exports [july]", str(tmp_path / "tables")
     (folder / "Archive").mkdir(parents=True)
@@ -202,6 +237,24 @@ def test_real_folder_can_be_watched(spark, tmp_path, output):
     for name, content in example_files():
         (folder / name).write_bytes(content)
 
-    ingest_payment_exports(watch_folder(spark, str(folder)), output).awaitTermination()
-
-    assert raw_table(spark, output, feeds.ACTIVITIES).read().count() == len(EXAMPLE["activities"])
+    payments = folder / NAMES[feeds.ACTIVITIES]
+    watch_folder(spark, str(folder), output).awaitTermination()
+
+    payments.write_bytes(export(feeds.ACTIVITIES, EXAMPLE["activities"][:2]))
+    os.utime(payments, (0, 0))
+    (folder / NAMES[feeds.STOCK_HOME]).write_bytes(b"")
+    (folder / NAMES[feeds.SETTLEMENT]).touch()
+    watch_folder(spark, str(folder), output).awaitTermination()
+
+    log = folder_log.version_log(spark, output)
+    assert listed(log, "feed", "version_no", "verdict", "row_count", "is_current", "stored_rows") == [
+        ("activities", 1, "accepted", 8, False, 0),
+        ("activities", 2, "accepted", 2, True, 2),
+        ("listing_costs", 1, "accepted", 2, True, 2),
+        ("sales_report", 1, "accepted", 5, True, 5),
+        ("settlement", 1, "accepted", 3, True, 3),
+        ("stock_full", 1, "accepted", 2, True, 2),
+        ("stock_home", 1, "accepted", 4, False, 0),
+        ("stock_home", 2, "unreadable", None, True, 0),
+    ]
+    assert listed(Books(spark, output).rejects(), "feed", "verdict") == [("stock_home", "unreadable")]

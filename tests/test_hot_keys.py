@@ -118,3 +118,15 @@ def test_newest_row_is_chosen_before_the_shuffle(skewed):
     plan = newest(skewed, "key", ["payload"])._jdf.queryExecution().executedPlan().toString()
 
     assert plan.index("Exchange") < plan.index("Partial")
+
+
+def test_a_line_of_very_many_payments_needs_no_search_for_hot_keys(spark, data_dir):
+    size, one = 60_000, payments_with_units(spark, data_dir).limit(1)
+    number = F.lpad(F.col("number").cast("string"), 5, "0")
+    numbered = one.withColumn("number", F.explode(F.sequence(F.lit(size - 1), F.lit(0)))).repartition(4)
+
+    payments = numbered.withColumns({"operation_id": number, "payment_type": F.reverse(number)})
+    (line,) = group_into_lines(payments).collect()
+
+    assert line.operation_id.split(",") == [f"{number:05}" for number in range(size)]
+    assert line.payment_type.split(",") == [f"{number:05}"[::-1] for number in range(size)]

@@ -4,8 +4,9 @@ from datetime import date
 import pytest
 
 from stallbook import schemas
-from stallbook.plans import incremental
+from stallbook.plans import audits, incremental, maintenance, reconciliation, sales_steps
 from stallbook.plans.stocking_sql import INVENTORY_REPLENISHMENT_SQL
+from stallbook.reports.quality import ledger_gaps
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.tables import Table
@@ -164,3 +165,88 @@ def test_new_seller_starts_without_a_history(spark, tmp_path):
 
     assert history.schema == schemas.SALES
     assert history.isEmpty()
+
+
+def test_stream_loads_a_skipped_drop_once_its_feed_arrives(spark, tmp_path, output):
+    activities = in_drop(0, payment("1", "A"), payment("2", "B", status="rejected"))
+    arrivals = Arrivals(write_drops(tmp_path, activities, settled=[0]), tmp_path, "activities", "settlement")
+    arrivals.deliver(lambda row: "operation_id" in row)
+    with arrivals.crash_after_storing():
+        stream_incremental_run(spark, arrivals.folder, output)
+    books = Books(spark, output)
+    assert listed(books.skipped(), "drop_date", "missing_feeds")[:2] == [
+        (DAYS[0], "settlement"),
+        (DAYS[1], "activities,settlement"),
+    ]
+
+    arrivals.deliver()
+
+    assert listed(stream_incremental_run(spark, arrivals.folder, output), "operation_id") == [("1",)]
+    assert listed(books.cancelled(), "operation_id") == [("2",)]
+    assert listed(books.skipped(), "drop_date") == [(day,) for day in DAYS[1:]]
+
+
+def test_recovery_drill_stops_in_the_only_drop(spark, tmp_path, output):
+    totals = incremental.incremental_run_restart(spark, write_drops(tmp_path, in_drop(0, payment("1", "A"))), output)
+
+    assert listed(totals, "table_name", "row_count") == [("ledger", 4), ("sales", 1)]
+    assert any("/sales/" in folder for folder in Books(spark, output).obsolete_folders())
+
+
+def test_jobs_share_one_set_of_books(spark, tmp_path, output):
+    activities = in_drop(0, payment("1", "A"), payment("2", "B", status="rejected"))
+    activities += in_drop(0, payment("3", "old", status="refunded", amount_refunded=5))
+    history = [{"external_reference": "old", "operation_id": "3", "sale_amount": 10}]
+    folder = write_drops(tmp_path / "first", activities, sales_history=history)
+    other = write_drops(tmp_path / "other", in_drop(1, payment("4", "C", status="pending")))
+
+    reconciliation.failed_payments(spark, other, output)
+    for job in (incremental.incremental_run, maintenance.late_refund_merge, maintenance.ledger_rebuild):
+        job(spark, folder, output)
+    failed = reconciliation.failed_payments(spark, folder, output)
+
+    books = Books(spark, output)
+    assert listed(failed, "operation_id") == [("2",)]
+    assert listed(books.cancelled(), "operation_id") == [("2",), ("4",)]
+    assert listed(books.sales(), "operation_id", "amount_refunded") == [("1", 0), ("3", 5)]
+    assert ledger_gaps(books.sales(), books.ledger()).isEmpty()
+
+
+def test_new_exports_are_appended_and_repeated_ones_add_nothing(spark, tmp_path, output):
+    first = [payment("1", "A"), payment("2", "B", status="rejected")]
+    sales_steps.appended_sales(spark, write_drops(tmp_path / "first", first), output)
+
+    added = sales_steps.appended_sales(spark, write_drops(tmp_path / "both", [*first, payment("3", "C")]), output)
+
+    assert listed(added, "operation_id") == [("3",)]
+    assert listed(Books(spark, output).sales(), "operation_id") == [("1",), ("3",)]
+    assert listed(Books(spark, output).cancelled(), "operation_id") == [("2",)]
+
+
+def test_audits_agree_with_what_the_load_stores(spark, tmp_path):
+    def settlement(operation):
+        return {"source_id": operation, "transaction_type": "SETTLEMENT", "taxes_amount": -7, "mkp_fee_amount": -3}
+
+    # The first drop's export is rejected, and the second drop is skipped for lack of a settlement export.
+    folder = write_tables(
+        tmp_path,
+        activities=[
+            *in_drop(0, payment("in rejected", "A"), payment("on time", "B"), payment("x", "X", date_created="###")),
+            *in_drop(1, payment("in skipped", "C"), payment("on time", "B")),
+            *in_drop(2, payment("first of A", "A"), payment("on time", "B"), payment("settled late", "C")),
+            *in_drop(3, payment("second of A", "A")),
+        ],
+        settlement=[
+            *in_drop(0, settlement("other")),
+            *in_drop(2, settlement("on time")),
+            *in_drop(3, settlement("settled late"), settlement("in skipped")),
+        ],
+        sales_report=[row for number in range(4) for row in in_drop(number, {"sale_no": "other"})],
+        listing_costs=[{"listing_id": "other"}],
+    )
+
+    stored = incremental.incremental_run(spark, folder)
+    assert listed(stored, "operation_id", "taxes_amount") == [("first of A", 0), ("on time", 7), ("settled late", 0)]
+    assert listed(audits.unbooked_payments(spark, folder), "operation_id", "drop_date") == [("second of A", DAYS[3])]
+    late = audits.late_settlements(spark, folder)
+    assert listed(late, *late.columns) == [("settled late", "C", DAYS[2], DAYS[3], 7, 3)]

@@ -2,13 +2,15 @@
 
 import re
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 
 from stallbook.operators.checkouts import new_in_turn, not_yet_booked
-from stallbook.plans import audits, reconciliation, stocking, trading
-from stallbook.sources.deliveries import on_days_of
+from stallbook.plans import audits, incremental, reconciliation, stocking, trading
+from stallbook.sources.deliveries import on_days_of, with_content
 from stallbook.sources.inputs import Inputs
+from stallbook.sources.scratch import Scratch, materialize
 from tests.support.example import listed
 from tests.support.tables import payment, write_tables
 
@@ -47,6 +49,8 @@ def test_order_lines_need_no_broadcast_python_or_single_task(spark, data_dir, se
     plan = plan_of(reconciliation.reconcile_all(inputs).lines(inputs.listing_costs))
 
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", plan)
+    # In a window, each payment of a line would get the lists of all of them.
+    assert "collect_list" in plan and not re.search("Window.*collect_list", plan)
 
 
 @pytest.mark.parametrize("new_rows", [not_yet_booked, new_in_turn])
@@ -74,3 +78,21 @@ def test_only_the_days_of_wanted_deliveries_are_read(spark, tmp_path):
     assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(modified_at", plan_of(read))
     assert listed(read, "file_id") == [(2,), (5,), (6,)]
     assert on_days_of(deliveries, deliveries.limit(0)).isEmpty()
+
+
+def test_a_load_goes_back_to_the_history_only_for_its_booked_checkouts(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+
+    with mock.patch.object(Scratch, "materialize", autospec=True, side_effect=Scratch.materialize) as stored:
+        results = incremental.sift(inputs.activities, inputs.sales_history, Scratch(spark))
+
+    computed = [*results, *(call.args[1] for call in stored.call_args_list)]
+    assert sum(plan_of(rows).count("sales_history.parquet") for rows in computed) == 1
+
+
+def test_contents_are_chosen_before_they_are_shuffled(spark, data_dir):
+    deliveries = Inputs(spark, data_dir).drop_files
+
+    plan = plan_of(with_content(materialize(deliveries.drop("content").limit(3)), deliveries))
+
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]

@@ -6,7 +6,8 @@ import pytest
 
 from stallbook import Settings
 from stallbook.plans import reconciliation
-from stallbook.schemas import CANCELLED, REJECTS, SchemaError
+from stallbook.schemas import REJECTS, SchemaError
+from stallbook.sources.books import Books
 from stallbook.sources.tables import Table
 from tests.support.example import EXAMPLE, LINE_COLUMNS, LINES, listed
 from tests.support.tables import arrow_table, payment, shipment, write_tables
@@ -24,7 +25,7 @@ def test_example_worked_by_hand(spark, tmp_path, output):
     assert (first.date_created, first.time_created) == (date(2023, 6, 11), "18:00:00")
     assert first.payment_type == "card,wallet"
     assert sales.where("order_id = 'V4'").first().marketplace == "Tienda propia"
-    cancelled = Table(spark, f"{output}/cancelled", CANCELLED).read()
+    cancelled = Books(spark, output).cancelled()
     assert listed(cancelled, "operation_id", "shipping_cost_by_seller", "transaction_amount") == [("3", 30, 30)]
 
 

@@ -121,13 +121,16 @@ def log_perplexities(docs: DataFrame, model: BigramModel, counted_on_docs: bool
             meeting = asked.withColumn("copy", F.pmod("task", copies)).unionByName(
                 known.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))), allowMissingColumns=True
             )
-            shares = meeting.groupBy(*_CELL, "copy").applyInArrow(
-                lambda cell: score(cell), "lang string, doc long, surprisal long, bigrams long"
+            answers = meeting.groupBy(*_CELL, "copy").applyInArrow(
+                lambda cell: score(cell), "lang string, task int, arrays binary"
             )
-            sums.append(scratch.materialize(_per_document(shares)))
-        mean = F.col("surprisal") / F.col("bigrams") / _UNITS_PER_NAT
-        scored = _per_document(reduce(DataFrame.union, sums))
-        return materialize(scored.select("doc", "lang", mean.alias("log_perplexity")))
+            # The answers go back packed, as they were asked, and become rows only once they are added up.
+            gathered = answers.groupBy("lang", "task").applyInArrow(
+                _sum_answers, "lang string, doc long, surprisal long, bigrams long"
+            )
+            sums.append(scratch.materialize(gathered))
+        mean = F.sum("surprisal") / F.sum("bigrams") / _UNITS_PER_NAT
+        return materialize(reduce(DataFrame.union, sums).groupBy("doc", "lang").agg(mean.alias("log_perplexity")))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -158,10 +161,6 @@ def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy("kind", *_CELL).applyInArrow(_sum_parts, _ARRAY_COLUMNS)
 
 
-def _per_document(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("doc", "lang").agg(*[F.sum(name).alias(name) for name in ("surprisal", "bigrams")])
-
-
 def _language_totals(model: BigramModel) -> DataFrame:
     """For each language, the ``summaries`` of all its bigrams and of all its words."""
     summaries = [
@@ -248,8 +247,8 @@ def _occurrences(owners: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
     return [docs[present].view(np.uint64), to_steps(numbers, np.count_nonzero(present))]
 
 
-def _sum_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the arrays of one group, holding at most about twice the size of the sum."""
+def _add_up(parts: Iterator[pa.RecordBatch]) -> tuple[HashArray, pa.RecordBatch]:
+    """The sum of the arrays of one group, for which at most about twice its size is held, and a row of the group."""
     held: list[HashArray] = []
     waiting = 0
     for batch in parts:
@@ -258,10 +257,20 @@ def _sum_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting += len(held[-1].keys)
             if waiting > max(len(held[0].keys), 2**20):
                 held, waiting = [HashArray.total(held)], 0
-    total = HashArray.total(held)
+    return HashArray.total(held), batch[:1]
+
+
+def _sum_answers(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, example = _add_up(answers)
+    columns = [pa.repeat(example["lang"][0], len(total.keys)), total.keys.view(np.int64), *total.counts]
+    yield pa.record_batch(columns, ["lang", "doc", "surprisal", "bigrams"])
+
+
+def _sum_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, example = _add_up(parts)
     counts = total.counts[0]
     summary = [len(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
-    group = batch.select(["lang", "kind", "row", "column"])[:1]
+    group = example.select(["lang", "kind", "row", "column"])
     values = [pa.array([pack(total.to_arrays())]), *(pa.array([value], pa.int64()) for value in summary)]
     yield pa.record_batch([*group.columns, *values], [*group.schema.names, "arrays", *_SUMMARY])
 
@@ -311,18 +320,19 @@ class _Cell:
 
 
 def _score_cell(rows: pa.Table, left_out: int) -> pa.Table:
-    """What the bigrams that are asked of one cell add to the surprisal of each document."""
-    is_asked = np.array([kind == "asked" for kind in rows["kind"].to_pylist()])
-    known = {row["kind"]: row for row in rows.filter(~is_asked).to_pylist()}
-    # A language in which no word was counted has no model.
-    cell, columns = _Cell(known) if known else None, [np.empty((3, 0), np.int64)]
-    for content in rows["arrays"].filter(is_asked) if cell else ():
+    """For each array that is asked of one cell, the surprisal and the number of its bigrams in each document."""
+    is_asked = pc.equal(rows["kind"], "asked")
+    known = {row["kind"]: row for row in rows.filter(pc.invert(is_asked)).to_pylist()}
+    questions = rows.filter(is_asked).select(["lang", "task", "arrays"])
+    if not known:
+        # A language in which no word was counted has no model.
+        return questions.slice(0, 0)
+    cell, answers = _Cell(known), []
+    for content in questions["arrays"]:
         *counted, docs, steps = unpack(content.as_py())
-        asked = HashArray.from_arrays(counted)
+        asked, owners = HashArray.from_arrays(counted), from_steps(steps, len(docs))
         surprisals = np.rint(-np.log(cell.probabilities(asked.keys, left_out)) * _UNITS_PER_NAT)
-        owners = from_steps(steps, len(docs))
-        sums = np.bincount(owners, np.repeat(surprisals, asked.counts[0])).astype(np.int64)
-        columns.append(np.stack([docs.view(np.int64), sums, np.bincount(owners)]))
-    doc, surprisal, bigrams = np.concatenate(columns, axis=1)
-    lang = pa.repeat(rows["lang"][0], len(doc))
-    return pa.table({"lang": lang, "doc": doc, "surprisal": surprisal, "bigrams": bigrams})
+        sums, order = np.bincount(owners, np.repeat(surprisals, asked.counts[0])), np.argsort(docs)
+        answer = HashArray.of_sorted(docs[order], [sums[order].astype(np.int64), np.bincount(owners)[order]])
+        answers.append(pack(answer.to_arrays()))
+    return questions.set_column(2, "arrays", pa.array(answers, pa.binary()))

@@ -29,7 +29,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     """Null, empty and awkward texts, a very long one, repeated rows, a repeated id and null ids."""
     rows = list(enumerate(AWKWARD_TEXTS, start=1000))
     repeated = (2001, prose(2, 60))
-    return [*rows, (2000, prose(1, 30_000)), repeated, repeated, (2001, prose(3, 50)), (None, prose(4, 40)), (None, None)]
+    nameless = [(None, prose(4, 40)), (None, None)]
+    return [*rows, (2000, prose(1, 30_000)), repeated, repeated, (2001, prose(3, 50)), *nameless]
 
 
 def documents(spark, rows, partitions: int = 2):

@@ -53,7 +53,8 @@ def benchmark_hits(texts: list[str | None], items: list[tuple], width: int = 10)
             windows[words[at : at + width]].add(item_id)
     sizes, result = set(map(len, windows)), []
     for words in map(words_of, texts):
-        found = [(at, size) for size in sizes for at in range(len(words) - size + 1) if words[at : at + size] in windows]
+        tried = ((at, size) for size in sizes for at in range(len(words) - size + 1))
+        found = [(at, size) for at, size in tried if words[at : at + size] in windows]
         ids = {str(id) for at, size in found for id in windows[words[at : at + size]] if id is not None}
         hit = {at + step for at, size in found for step in range(size)}
         result.append((len(words), len(hit), tuple(sorted(ids))))

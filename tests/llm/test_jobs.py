@@ -5,13 +5,15 @@ from collections import Counter
 from itertools import accumulate
 from urllib.parse import urlsplit
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from stallbook.llm import jobs, tokenizing
+from stallbook.llm import jobs, jobs_sql, tokenizing
 from tests.llm import plain
 from tests.llm.corpus import bag
+from tests.support.compare import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,19 @@ def _checksum(ids):
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(jobs.benchmark_overlap, jobs_sql.BENCHMARK_OVERLAP_SQL), (jobs.url_verdicts, jobs_sql.URL_VERDICTS_SQL)],
+    ids=["benchmark", "urls"],
+)
+def test_job_matches_its_sql(spark, tables, job, sql):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark", "pages"):
+        connection.register(name, pq.read_table(f"{tables}/{name}.parquet"))
+
+    assert assert_matches_sql(job(spark, tables), connection, sql) > 0
+
+
 def test_packing_plan(spark, tables, texts):
     ids, plan = _ids(texts, jobs.BYTE_TOKENIZER, 1), jobs.packing_plan(spark, tables)
     pieces = plan.collect()

@@ -104,7 +104,8 @@ def test_noise_and_templates_go_and_prose_stays(spark):
 
 
 def test_each_language_has_its_own_band(spark):
-    rows = [("wide", value, float(value)) for value in [*range(3, 8), *[3] * 9]] + [("narrow", 0, 5.0), ("given", 0, 1.0)]
+    rows = [("wide", value, float(value)) for value in [*range(3, 8), *[3] * 9]]
+    rows += [("narrow", 0, 5.0), ("given", 0, 1.0)]
     rules = quality.QualityRules(band_reach=3.0, min_band_factor=2.0, bands={"given": (10, 20)})
     scored = spark.createDataFrame(rows, "lang string, family long, log_perplexity double")
     bands = quality.perplexity_bands(scored, rules)

@@ -32,7 +32,7 @@ def test_pivots_discard_no_link(max_distance):
     numbers = np.repeat([7, -3, 5], list(map(len, buckets)))
     roots = simhash.link_within_buckets(prints, numbers, max_distance)
 
-    expected = [sorted(bucket[at] for at in group) for bucket in buckets for group in plain.groups(bucket, max_distance)]
+    expected = [sorted(own[at] for at in group) for own in buckets for group in plain.groups(own, max_distance)]
     assert sorted(sorted(prints[roots == root].tolist()) for root in set(roots)) == sorted(expected)
 
 

@@ -42,7 +42,8 @@ def test_word_by_word_gives_what_the_library_gives(library, name):
         assert [ids.tolist() for ids in encode(_slab(texts), 7)] == [[*library(name, text), 7] for text in texts]
         assert count(_slab(texts)).tolist() == [len(library(name, text)) for text in texts]
 
-    compare([*AWKWARD_TEXTS, "x" * 20_000, "".join(f" {chr(code)}{chr(code + 1)} a{chr(code)}" for code in range(2100))])
+    alphabets = "".join(f" {chr(code)}{chr(code + 1)} a{chr(code)}" for code in range(2100))
+    compare([*AWKWARD_TEXTS, "x" * 20_000, alphabets])
     settings(deadline=None, max_examples=150)(given(st.lists(st.lists(_FRAGMENTS).map("".join), max_size=4))(compare))()
 
 

@@ -28,7 +28,8 @@ def ledger_findings(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     sides = {"stored": F.col("stored"), "expected": ~F.col("stored")}
     keys = ["operation_id", "file_date", "transaction_type"]
     counts = [F.count_if(own).alias(f"{side}_rows") for side, own in sides.items()]
-    sums = [F.sum(F.when(own, F.col("amount"))).cast(MONEY_TOTAL).alias(f"{side}_amount") for side, own in sides.items()]
+    amount = F.col("amount")
+    sums = [F.sum(F.when(own, amount)).cast(MONEY_TOTAL).alias(f"{side}_amount") for side, own in sides.items()]
     difference = F.sum(F.when(F.col("stored"), row_hash).otherwise(-row_hash)).alias("difference")
     finding = (
         F.when(F.col("stored_rows") == 0, "missing")

@@ -26,7 +26,9 @@ def import_sales_history(spark: SparkSession, data_dir: str, output: str | None
         lines, rejects = read_volumes(Inputs(spark, data_dir).table("history_files"), scratch)
         lines, _ = side_by_side(spark, lambda: materialize(lines), lambda: books.reject(rejects, load_id))
     new = lines.select(*SALES.names)
-    books.enter(load_id, {"sales": new.exceptAll(books.sales().select(*SALES.names)) if books.finished_loads() else new})
+    if books.finished_loads():
+        new = new.exceptAll(books.sales().select(*SALES.names))
+    books.enter(load_id, {"sales": new})
     return lines
 
 

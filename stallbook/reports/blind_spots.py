@@ -18,7 +18,9 @@ def _approved_payments(activities: DataFrame) -> DataFrame:
     return activities.where(is_approved() & ~is_shipping() & F.isnotnull("date_created"))
 
 
-def never_booked(activities: DataFrame, loaded: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def never_booked(
+    activities: DataFrame, loaded: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The approved payments that no order line gets, as their checkout was booked before an export showed them.
 
     `activities` are the exports that the load accepts, and `loaded` those of their rows that it reconciles. This

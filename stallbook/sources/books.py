@@ -107,7 +107,7 @@ class Books:
     def open_with(
         self, history: DataFrame, cancelled: DataFrame | None = None, ledger: DataFrame | None = None
     ) -> Self:
-        """Start with order lines, and any failed payments and ledger, kept elsewhere. A table in use does not change."""
+        """Start with order lines, and any failed payments and ledger, kept elsewhere. Tables in use stay the same."""
         offered = {
             "sales": (history, schemas.SALES),
             "ledger": (ledger, schemas.LEDGER),

@@ -18,9 +18,10 @@ def test_import_takes_sound_rows_of_last_saves_once(spark, tmp_path, output):
     def volume(*changes, cost="product_cost"):
         sound = {**NEVER_NULL["sales_history"], "date_created": 45078.9, "file_date": 45080}
         headers = [cost if header == "product_cost" else header for header in workbook_layout(SALES).headers]
-        return workbook_bytes([headers, *[[{**sound, **change}.get(name) for name in SALES.names] for change in changes]])
+        return workbook_bytes([headers, *[list(map((sound | change).get, SALES.names)) for change in changes]])
 
-    left_out = [{"date_created": "2023-06-01"}, {"time_created": "25:00:00"}, {"time_created": 1.5}, {"quantity": "NaN"}]
+    left_out = [{"date_created": "2023-06-01"}, {"time_created": "25:00:00"}, {"time_created": 1.5}]
+    left_out.append({"quantity": "NaN"})
     saves = deliveries(
         ("a.xlsx", volume({"operation_id": "superseded"})),
         ("a.xlsx", volume({"item_id": 100, "sale_amount": 1.45e-11, "time_created": 0.75}, *left_out, {})),

@@ -28,7 +28,12 @@ def case(*expected, **tables):
 
 # A is sold out and B has ten days left. Both sell one unit a day. C does not sell, and only A and C have a cost.
 STOCKED = dict(
-    stock_home=table("sku listing_id provider home_units", ("A", "1", " acme", 0), ("B", None, "ACME ", 10), ("C", "1", "x", 4)),
+    stock_home=table(
+        "sku listing_id provider home_units",
+        ("A", "1", " acme", 0),
+        ("B", None, "ACME ", 10),
+        ("C", "1", "x", 4),
+    ),
     sales_history=table("sku quantity", ("A", 30), ("B", 30)),
     listing_costs=table("listing_id unit_cost", ("1", 2), ("1", 3), (None, 9)),
 )
@@ -69,8 +74,18 @@ CASES = {
         ("settlement", None, 2),
         ("shipping", "R", 2),
         ("stock_home", "A", 2),
-        settlement=table("source_id pack_id source_file", ("1", "P", "a"), ("1", "P", "b"), (None, "P", "a"), (None, None, "a")),
-        activities=[*[shipment("1", "R", 5)] * 2, shipment("2", "R", 5, status=None), shipment("3", "R", 5, status="refunded")],
+        settlement=table(
+            "source_id pack_id source_file",
+            ("1", "P", "a"),
+            ("1", "P", "b"),
+            (None, "P", "a"),
+            (None, None, "a"),
+        ),
+        activities=[
+            *[shipment("1", "R", 5)] * 2,
+            shipment("2", "R", 5, status=None),
+            shipment("3", "R", 5, status="refunded"),
+        ],
         stock_home=table("sku snapshot_date", *[("A", JULY), ("B", JUNE)] * 2, ("a", JULY)),
     ),
     "history_validation": case(
@@ -102,7 +117,9 @@ CASES = {
         ("blank", 1, 1, 5, JUNE, "blank_cost"),
         ("twice", 1, 1, 5, JUNE, "costed_now"),
         sales_history=table(
-            "item_id date_created sale_amount", *[(item, JUNE, 5) for item in (None, "blank", "twice")], ("old", june(0), 5)
+            "item_id date_created sale_amount",
+            *[(item, JUNE, 5) for item in (None, "blank", "twice")],
+            ("old", june(0), 5),
         ),
         listing_costs=table("listing_id unit_cost", (None, 1), ("blank", None), ("twice", None), ("twice", 2)),
     ),
@@ -146,14 +163,23 @@ CASES = {
         ("K2", 0, 0, 5, "report_only"),
         ("P", 1, 100, None, "payments_only"),
         activities=[*map(payment, "1234", ["V", "V", "W", "P"]), payment("5", "V", status="pending")],
-        sales_report=table("sale_no product_revenue sale_status", ("V", 200), ("K1", None), ("K2", 5), ("P", 100, "Paquete")),
+        sales_report=table(
+            "sale_no product_revenue sale_status",
+            ("V", 200),
+            ("K1", None),
+            ("K2", 5),
+            ("P", 100, "Paquete"),
+        ),
         settlement=table("source_id pack_id", ("3", "K2"), ("3", "K1"), ("3", "K0"), ("1", "K1")),
     ),
     "shipping_leakage": case(
         ("R", 1, 4, 1, 10, 2.5, 7.5),
         ("alone", 1, 0, 0, 6, 6, 0),
         activities=[
-            *[payment(str(status), "R", status=status) for status in ("approved", "Pending", None, "pending", "refunded")],
+            *[
+                payment(str(status), "R", status=status)
+                for status in ("approved", "Pending", None, "pending", "refunded")
+            ],
             *map(shipment, "123", ["R", "alone", None], [10, 6, 1]),
         ],
     ),
@@ -169,7 +195,15 @@ CASES = {
         ("X", 15, 2, 0.95, "B"),
         ("Y", 2.5, 3, 0.975, "C"),
         ("Z", 2.5, 4, 1, "C"),
-        sales_history=table("sku sale_amount", ("Z", 2.5), ("Y", 2.5), ("X", 15), *[("W", 40)] * 2, ("V", 0), (None, 7)),
+        sales_history=table(
+            "sku sale_amount",
+            ("Z", 2.5),
+            ("Y", 2.5),
+            ("X", 15),
+            *[("W", 40)] * 2,
+            ("V", 0),
+            (None, 7),
+        ),
     ),
     "daily_sales_trend": case(
         ("M", june(0), 1, 1, 5, 5, 5, 5, None),
@@ -180,7 +214,11 @@ CASES = {
     "sku_refund_rates": case(
         ("A", 4, 1, 1, 0.5, 3),
         sales_history=table(
-            "sku operation_id amount_refunded quantity", ("A", "1", -1, 1), ("A", "1,2", 0, 2), *[("A", "3", 0, 4)] * 2, (None,)
+            "sku operation_id amount_refunded quantity",
+            ("A", "1", -1, 1),
+            ("A", "1,2", 0, 2),
+            *[("A", "3", 0, 4)] * 2,
+            (None,),
         ),
         activities=table("operation_id amount_refunded", ("1", 5), ("2", 5), ("2", 0), ("3", -1)),
     ),
@@ -199,11 +237,18 @@ CASES = {
         ("loss", None, "1", june(2), 2, 9, JUNE, 10, 1),
         sales_report=table(
             "item_id units sale_date sale_no total_amount refunds",
-            *[("MCO1", 2, "2 de junio de 2023 10:00 hs.", *row) for row in [("loss", 9), ("even", 10), ("back", 1, -1)]],
+            *[
+                ("MCO1", 2, "2 de junio de 2023 10:00 hs.", *row)
+                for row in [("loss", 9), ("even", 10), ("back", 1, -1)]
+            ],
             ("MCO1", 2, "31 de junio de 2023", "no such day", 1),
         ),
         listing_costs=table(
-            "listing_id snapshot_date unit_cost", ("1", JUNE, 4), ("1", JUNE, 5), ("1", june(2), None), ("1", june(3), 50)
+            "listing_id snapshot_date unit_cost",
+            ("1", JUNE, 4),
+            ("1", JUNE, 5),
+            ("1", june(2), None),
+            ("1", june(3), 50),
         ),
     ),
     "payment_method_mix": case(
@@ -260,14 +305,16 @@ CASES = {
         ("A", june(4), june(4), 1, june(5), 1),
         ("A", june(6), june(6), 1, None, None),
         stock_full=table(
-            "ml_code snapshot_date full_units", *[("A", june(day), n) for day, n in enumerate([0, -1, None, 0, 3, 0], 1)]
+            "ml_code snapshot_date full_units",
+            *[("A", june(day), n) for day, n in enumerate([0, -1, None, 0, 3, 0], 1)],
         ),
     ),
     "fulfilment_stock_age": case(
         ("A", june(3), 5, 1, 3),
         ("A", june(5), 3, 3, 1),
         stock_full=table(
-            "ml_code snapshot_date full_units", *[("A", june(day), n) for day, n in enumerate([9, -2, 5, None, 8, 4], 1)]
+            "ml_code snapshot_date full_units",
+            *[("A", june(day), n) for day, n in enumerate([9, -2, 5, None, 8, 4], 1)],
         ),
     ),
     "fulfilment_cover_history": case(

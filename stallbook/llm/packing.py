@@ -34,7 +34,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     attention_weight: float = ATTENTION_WEIGHT,
-    pool_tokens: int = 2**21,
+    pool_tokens: int = 2**20,
 ) -> DataFrame:
     """Pack the ids of all documents into sequences of at most `capacity` tokens that cost about the same to train on.
 
@@ -58,7 +58,7 @@ def pack_documents(
         encoded = (
             (batch.select(["doc_id", "task"])[rows], encoder()(texts, end_id))
             for batch in batches
-            for rows, texts in arrays.slabs(batch["text"])
+            for rows, texts in arrays.slabs(batch["text"], tokenizing.SLAB_BYTES)
         )
         sequences = 0
         for pool, ids in _pools(encoded, pool_tokens):

@@ -44,7 +44,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, stri
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            for rows, texts in arrays.slabs(batch["text"]):
+            for rows, texts in arrays.slabs(batch["text"], tokenizing.SLAB_BYTES):
                 ids = encoder()(texts, end_id)
                 yield pa.record_batch(
                     {

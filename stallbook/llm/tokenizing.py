@@ -17,8 +17,10 @@ from stallbook.llm.arrays import Ragged
 ID_TYPE = np.dtype("<u4")
 # A tokenizer file is broadcast, so it may not be larger than this.
 MAX_DEFINITION_BYTES = 64 * 2**20
+# Encoding takes some twenty bytes of working memory for each byte of text, so its slabs are smaller than usual.
+SLAB_BYTES = 2 * 2**20
 # What a worker may spend on remembered words, and what Python adds to each.
-_MEMORY_BYTES = 128 * 2**20
+_MEMORY_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 130
 # Latin, Greek and Cyrillic letters lie below this code point. None of them combines with the one before it.
 _END_OF_ALPHABETS = 0x530

@@ -17,10 +17,8 @@ from stallbook.llm.arrays import Ragged
 ID_TYPE = np.dtype("<u4")
 # A tokenizer file is broadcast, so it may not be larger than this.
 MAX_DEFINITION_BYTES = 64 * 2**20
-# Encoding takes some twenty bytes of working memory for each byte of text, so its slabs are smaller than usual.
-SLAB_BYTES = 2 * 2**20
 # What a worker may spend on remembered words, and what Python adds to each.
-_MEMORY_BYTES = 64 * 2**20
+_MEMORY_BYTES = 80 * 2**20
 _BYTES_PER_ENTRY = 130
 # Latin, Greek and Cyrillic letters lie below this code point. None of them combines with the one before it.
 _END_OF_ALPHABETS = 0x530
@@ -84,6 +82,10 @@ def word_bounds(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _entry_bytes(word: bytes) -> int:
+    return _BYTES_PER_ENTRY + 3 * len(word)
+
+
 class WordMemory[Result]:
     """Applies `work` to the distinct words of texts, and remembers results within a fixed amount of memory.
 
@@ -99,7 +101,9 @@ class WordMemory[Result]:
     def __call__(self, texts: Ragged) -> tuple[list[Result], Ragged]:
         """The result of each distinct word, and the words of each text as numbers into those results."""
         if self._bytes > _MEMORY_BYTES:
-            self._known, self._bytes = {}, 0
+            # The words that turned up last are mostly the rare ones.
+            while self._bytes > _MEMORY_BYTES * 3 // 4:
+                self._bytes -= _entry_bytes(self._known.popitem()[0])
         cuts = word_bounds(texts) if self._by_word else np.unique(texts.bounds)
         coded = arrays.to_binary(Ragged(texts.values, cuts)).dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -107,7 +111,7 @@ class WordMemory[Result]:
         for number in [number for number, result in enumerate(results) if result is None]:
             word = words[number]
             results[number] = self._known[word] = self._work(word.decode(errors="replace"))
-            self._bytes += _BYTES_PER_ENTRY + 3 * len(word)
+            self._bytes += _entry_bytes(word)
         return results, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, texts.bounds))
 
 

@@ -47,6 +47,14 @@ def test_word_by_word_gives_what_the_library_gives(library, name):
     settings(deadline=None, max_examples=150)(given(st.lists(st.lists(_FRAGMENTS).map("".join), max_size=4))(compare))()
 
 
+def test_forgetting_words_changes_no_id(library, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 3000)
+    encode = tokenizing.Encoder(tokenizing.read_definition(BYTE_TOKENIZER))
+
+    for text in (prose(seed, 50) for seed in range(5)):
+        assert encode(_slab([text]), 0).values[:-1].tolist() == library(BYTE_TOKENIZER, text)
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     changed = json.loads(tokenizing.read_definition(BYTE_TOKENIZER))
     changed["pre_tokenizer"]["add_prefix_space"] = True

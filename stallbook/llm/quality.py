@@ -121,8 +121,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: BigramModel | None) -
     with frames.workspace(docs.sparkSession) as scratch:
         counted = model or kneser_ney.count_bigrams(docs, scratch.new_path())
         scores = kneser_ney.log_perplexities(docs, counted, counted_on_docs=model is None)
-        own = docs.select(kneser_ney.document_key().alias("doc"), measured.alias("measures")).select("doc", "measures.*")
-        scored = materialize(own.distinct().join(scores, "doc", "left"))
+        own = docs.select(kneser_ney.document_key().alias("doc"), measured.alias("measures"))
+        scored = materialize(own.select("doc", "measures.*").distinct().join(scores, "doc", "left"))
     bands = materialize(perplexity_bands(scored.where(F.isnotnull("log_perplexity")), rules))
 
     words, perplexity = F.col("n_words"), F.exp("log_perplexity")

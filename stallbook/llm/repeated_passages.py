@@ -146,7 +146,7 @@ def _anchor_hashes(grams_at: list[np.ndarray]) -> np.ndarray:
 
 
 def _anchor_positions(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For each window of `data`, which has fewer than 2**16 bytes, where its anchor begins. The first of equals wins."""
+    """Where the anchor of each window of `data`, which is under 2**16 bytes, begins. The first of equals wins."""
     grams, length = suffix_sort.q_grams(data), _anchor_bytes(min_bytes)
     count = len(data) - length + 1
     hashes = _anchor_hashes([grams[offset : offset + count] for offset in range(0, length, Q)])

@@ -73,8 +73,8 @@ def drop_near_duplicates(
     repeats = F.col("leads") & (F.col("count") > 1)
     if fates.where(repeats).isEmpty():
         return single.drop(*keys)
-    others = F.to_json(F.struct(docs["*"]).dropFields("text"))
-    numbered = rows(repeats, "left_semi").withColumn(rank, F.row_number().over(Window.partitionBy(keys).orderBy(others)))
+    by_other_columns = Window.partitionBy(keys).orderBy(F.to_json(F.struct(docs["*"]).dropFields("text")))
+    numbered = rows(repeats, "left_semi").withColumn(rank, F.row_number().over(by_other_columns))
     return single.union(numbered.where(F.col(rank) == 1).drop(rank)).drop(*keys)
 
 

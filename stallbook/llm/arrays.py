@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # A task works on this much text at a time, or on one document if that is longer.
-SLAB_BYTES = 8 * 2**20
+SLAB_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -112,10 +112,12 @@ def to_structs(**fields: pa.Array | np.ndarray) -> pa.Array:
 def slabs(column: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[tuple[slice, Ragged]]:
     """Cut a binary column into runs of whole texts of about `slab_bytes`; give the rows and the texts of each."""
     bounds = from_binary(column).bounds
-    marks = np.linspace(0, bounds[-1], bounds[-1] // slab_bytes + 1, endpoint=False)
+    marks = np.linspace(0, bounds[-1], max(round(bounds[-1] / slab_bytes), 1), endpoint=False)
     cuts = np.unique(np.append(np.searchsorted(bounds, marks), len(column)))
     for start, end in pairwise(cuts.tolist()):
         yield slice(start, end), from_binary(column[start:end])
+    # Arrow would keep what it has freed, beside what NumPy keeps.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

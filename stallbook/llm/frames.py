@@ -17,6 +17,7 @@ from stallbook.sources.scratch import Scratch
 # Documents without an id sort after all others.
 NO_ID = 2**63 - 1
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(column: str = "text") -> Column:
@@ -94,6 +95,7 @@ def text_outside(spans: Column) -> Column:
 
 def per_worker[Data, Built](spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
     """Broadcast plain `data` of a bounded size. In a task, the result gives ``build(data)``, made once per worker."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast({"data": data})
 
     def built() -> Built:
@@ -121,8 +123,18 @@ def bounded_parts(rows: DataFrame, row_bytes: Column, part_bytes: int) -> Iterat
             pending += [(modulus * ways, remainder + modulus * way) for way in range(ways)]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python one slab at a time, unless the session sets a batch size itself.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, arrays.SLAB_BYTES)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job in steps. Each step's result is stored, so its shuffle files go as soon as it ends."""
+    use_small_batches(spark)
     with default_conf(spark, _DROP_FINISHED_SHUFFLES), Scratch(spark) as scratch:
         yield scratch

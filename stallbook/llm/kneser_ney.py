@@ -31,7 +31,7 @@ from stallbook.sources.filesystem import literal
 from stallbook.sources.scratch import materialize
 
 # A cell holds the bigrams of about this much text, which bounds the memory of a task.
-CELL_BYTES = 32 * 2**20
+CELL_BYTES = 16 * 2**20
 PASSES = 3
 _IN_WORD = ~arrays.byte_table(b' \t\n\v\f\r.,;:"()')
 # The hash that stands before a text's first word and after its last.
@@ -255,7 +255,7 @@ def _add_up(parts: Iterator[pa.RecordBatch]) -> tuple[HashArray, pa.RecordBatch]
         for content in batch["arrays"]:
             held.append(HashArray.from_arrays(unpack(content.as_py())))
             waiting += len(held[-1].keys)
-            if waiting > max(len(held[0].keys), 2**20):
+            if waiting > max(len(held[0].keys), 2**18):
                 held, waiting = [HashArray.total(held)], 0
     return HashArray.total(held), batch[:1]
 

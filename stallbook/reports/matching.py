@@ -23,7 +23,9 @@ def unsettled(activities: DataFrame, settlement: DataFrame) -> DataFrame:
     """The approved operations that no movement names, with their age on the day of the last export."""
     approved = with_valid_moment(current_operations(activities).where(is_approved()))
     created_on = F.col("created_at").cast("date")
-    return unmatched(approved, settlement.withColumnRenamed("source_id", "operation_id"), "operation_id").select(
+    settled = settlement.select(F.col("source_id").alias("operation_id")).distinct()
+    # Both sides have one row for each operation and are partitioned by it already.
+    return approved.join(settled, "operation_id", "left_anti").select(
         "operation_id",
         "operation_type",
         "external_reference",

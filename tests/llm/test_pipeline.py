@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stallbook.sources.scratch import Scratch
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, odd_documents, prose
 
 LEAK, PASSAGE = prose(900, 25), prose(901, 60)
 
@@ -44,6 +46,25 @@ def test_each_stage_removes_its_own_cases(spark, tables):
     assert {piece.doc_id for piece in pieces} == {*clean, 104, 105}
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.filter_quality, [*range(1000, 1008), None]),
+        # Texts without a word are one group, and so is the repeated row.
+        (corpus_pipeline.drop_near_duplicates, [1001, 1002, 2001, None]),
+        (corpus_pipeline.remove_repeated_passages, []),
+        (corpus_pipeline.drop_contaminated, []),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, tables, stage, dropped):
+    docs = _documents(spark, [(*row, None) for row in odd_documents()])
+
+    kept = stage(spark, docs, tables)
+
+    assert kept.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(id for id, _ in odd_documents()) - Counter(dropped)
+
+
 def test_an_empty_corpus(spark, tables):
     _documents(spark, []).write.parquet(f"{tables}/documents.parquet")
 

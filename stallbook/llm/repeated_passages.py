@@ -72,7 +72,10 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFr
         suspects = scratch.materialize(
             anchors.join(shared, "bucket", "left_semi").groupBy(document).agg(F.collect_set("place").alias("places"))
         )
-        segments = texts.join(suspects, document).mapInArrow(partial(_cut, min_bytes=min_bytes), _SEGMENT_COLUMNS)
+        # Once the segments are stored, the shuffled texts can go before the segments are shuffled in turn.
+        segments = scratch.materialize(
+            texts.join(suspects, document).mapInArrow(partial(_cut, min_bytes=min_bytes), _SEGMENT_COLUMNS)
+        )
         originals = (
             _in_small_buckets(segments, min_bytes, bucket_size, scratch)
             .repartition("bucket")

@@ -78,7 +78,9 @@ def keep_good_documents(
     """The rows of `docs`, unchanged, that `with_quality` keeps."""
     key = frames.unused_name()
     rejected = materialize(_verdicts(docs, rules, model).where(~F.col("kept")).select(F.col("doc").alias(key)))
-    return docs.withColumn(key, kneser_ney.document_key()).join(rejected, key, "left_anti").drop(key)
+    # The rejected keys grow with the corpus, so they are not broadcast. Hashing them spares the texts a sort.
+    keyed = docs.withColumn(key, kneser_ney.document_key())
+    return keyed.join(rejected.hint("shuffle_hash"), key, "left_anti").drop(key)
 
 
 def measures(text: bytes) -> Measures:

@@ -67,7 +67,8 @@ def drop_near_duplicates(
     keyed = docs.withColumns(dict(zip(keys, identity.values())))
 
     def rows(fate: Column, how: str) -> DataFrame:
-        return keyed.join(fates.where(fate).select(*identity).toDF(*keys), keys, how)
+        # These keys grow with the corpus, so they are not broadcast. Hashing them spares the texts a sort.
+        return keyed.join(fates.where(fate).select(*identity).toDF(*keys).hint("shuffle_hash"), keys, how)
 
     single = rows(~F.col("leads") | (F.col("count") > 1), "left_anti")
     repeats = F.col("leads") & (F.col("count") > 1)

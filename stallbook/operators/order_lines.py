@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import DEDUCTIONS, goods_cost, or_zero
+from stallbook.functions.money import DEDUCTIONS, goods_cost
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
 from stallbook.operators.joins import HotKeys, hot_keys, is_hot, lookup, salted_lookup
 from stallbook.operators.repeats import drop_key, newest
-from stallbook.schemas import LEDGER, MONEY, SALES
+from stallbook.schemas import LEDGER, MONEY, MONEY_TOTAL, SALES
 from stallbook.settings import DEFAULTS, Settings
 
 # Payments that agree in all of these pay for the same order line.
@@ -125,21 +125,32 @@ def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
 
 
 def _collapse(payments: DataFrame, *also_by: str) -> DataFrame:
-    """One row for each line. Amounts are added up before the shuffle, and one sort keeps both lists in step."""
+    """One row for each line. Everything is read off one sorted list of its payments, so both lists are in step.
+
+    Beside a list, Spark computes sums and maxima without its compact buffers, which takes several times as long.
+    """
     keys = [*LINE_KEY, *drop_key(payments), *also_by]
-    listed = ("operation_id", "payment_type")
-    count = F.sum("payment_count")
+    listed, in_order = ("operation_id", "payment_type"), F.col("in_order")
+    units = (F.col("quantity") * F.col("payment_count")).alias("units")
+    payment = F.struct(*CHRONOLOGICAL, *listed, *PAYMENT_AMOUNTS, "payment_count", units)
     # Spark sorts the groups by their first key, and a hash tells them apart sooner than ids that all begin alike.
     grouped = payments.fillna("", listed).groupBy(F.xxhash64(*keys).alias("line_hash"), *keys)
-    lines = grouped.agg(
-        *[F.max(name).alias(name) for name in CHRONOLOGICAL],
-        *[or_zero(F.sum(name)).cast(MONEY).alias(name) for name in PAYMENT_AMOUNTS],
-        F.sort_array(F.collect_list(F.struct(*CHRONOLOGICAL, *listed))).alias("in_order"),
+    count = _list_sum("payment_count", "long")
+    return grouped.agg(F.sort_array(F.collect_list(payment)).alias("in_order")).select(
+        *keys,
+        *[F.array_max(in_order[name]).alias(name) for name in CHRONOLOGICAL],
+        *[_list_sum(name, MONEY_TOTAL.simpleString()).cast(MONEY).alias(name) for name in PAYMENT_AMOUNTS],
         count.alias("payment_count"),
-        (F.sum(F.col("quantity") * F.col("payment_count")) / count).alias("quantity"),
+        (_list_sum("units", "double") / count).alias("quantity"),
+        *[F.array_join(in_order[name], ",").alias(name) for name in listed],
     )
-    lists = {name: F.array_join(F.col("in_order")[name], ",") for name in listed}
-    return lines.withColumns(lists).drop("line_hash", "in_order")
+
+
+def _list_sum(field: str, kind: str) -> Column:
+    """The sum of a field over the list ``in_order``, with null as 0. Most lists have one item and need no loop."""
+    only = f"CAST(coalesce(in_order[0].{field}, 0) AS {kind})"
+    add = f"(so_far, item) -> CAST(so_far + coalesce(item.{field}, 0) AS {kind})"
+    return F.expr(f"IF(size(in_order) = 1, {only}, aggregate(in_order, CAST(0 AS {kind}), {add}))")
 
 
 def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -171,3 +182,9 @@ def ledger_entries(lines: DataFrame) -> DataFrame:
     """
     extra = [name for name in lines.columns if name not in SALES.names]
     return unpivot_amounts(lines).where(~F.col("amount").eqNullSafe(0)).selectExpr(*LEDGER.names, *extra)
+
+
+def ledger_by_export_date(lines: DataFrame) -> DataFrame:
+    """The `ledger_entries` of lines from many exports, gathered so that a task writes to few ``file_date`` folders."""
+    # The lines are shuffled and sorted before they multiply into ledger rows.
+    return ledger_entries(lines.hint("rebalance", "file_date").sortWithinPartitions(*CHRONOLOGICAL))

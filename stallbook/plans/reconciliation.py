@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.activities import misdated_exports, normalize, without_exports
 from stallbook.operators.calendar import latest_snapshot
-from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
+from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_by_export_date
 from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
 from stallbook.schemas import REJECTS
 from stallbook.settings import DEFAULTS, Settings
@@ -79,7 +79,7 @@ def sales_ledger(
     inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
         lines = reconcile_all(inputs, settings, scratch, books.folder).lines(latest_snapshot(inputs.listing_costs))
-        return _record(books, ledger=ledger_entries(lines.sortWithinPartitions(*CHRONOLOGICAL)))
+        return _record(books, ledger=ledger_by_export_date(lines))
 
 
 def _record(books: Books, **tables: DataFrame) -> DataFrame:

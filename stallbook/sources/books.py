@@ -14,7 +14,7 @@ from stallbook import schemas
 from stallbook.functions.dates import month_start
 from stallbook.operators.calendar import distinct_dates
 from stallbook.operators.checkouts import not_yet_booked
-from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_entries
+from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_by_export_date, ledger_entries
 from stallbook.schemas import DAY, INSTANT, TEXT, WHOLE, columns
 from stallbook.session import side_by_side
 from stallbook.sources.feeds import SHEET_FEEDS
@@ -177,9 +177,7 @@ class Books:
 
     def rebuild_ledger(self) -> None:
         """Replace the ledger by that of the whole sales table, after an import or a loss."""
-        # The lines are shuffled and sorted before they multiply into ledger rows.
-        lines = self.sales().hint("rebalance", "file_date").sortWithinPartitions(*CHRONOLOGICAL)
-        self._ledger.replace(ledger_entries(lines))
+        self._ledger.replace(ledger_by_export_date(self.sales()))
 
     def replace_cancelled(self, failed: DataFrame) -> None:
         """Make `failed` the whole cancelled table."""

@@ -71,6 +71,10 @@ def _rebuild_ledger(args: argparse.Namespace) -> None:
     _existing_books(args).rebuild_ledger()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    _existing_books(args).compact()
+
+
 def _check(args: argparse.Namespace) -> None:
     books = _existing_books(args)
     print(f"Loads finished: {len(books.finished_loads())}. Drops waiting for a feed: {books.skipped().count()}.")
@@ -151,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("rebuild-ledger", _rebuild_ledger, "work the ledger out afresh from the sales table", spark, books)
 
+    add("compact", _compact, "merge the files of all loads so far, which makes the books quicker to read", spark, books)
+
     add("check", _check, "compare the ledger with the sales table, and list what may be deleted", spark, books)
 
     export = add("export", _export, "copy a table of the books for another program to read", spark, books)

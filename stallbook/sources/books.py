@@ -183,6 +183,15 @@ class Books:
         """Make `failed` the whole cancelled table."""
         self._cancelled.replace(_by_month(failed).hint("rebalance", _MONTH))
 
+    def compact(self) -> None:
+        """Rewrite sales, ledger and cancelled as one version each, so that readers no longer list every load's files.
+
+        No row changes, so this may stop at any point. A load that is not finished stays unseen and can be run again.
+        """
+        for table in self._growing.values():
+            if table.has_versions(self.finished_loads()):
+                table.replace(table.read(self.finished_loads()).hint("rebalance", table.filed_by))
+
     def _finished_rows(self, table: Table) -> DataFrame:
         return table.read(self.finished_loads()).drop(_MONTH)
 

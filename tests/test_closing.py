@@ -2,10 +2,15 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
+import pytest
+
+from stallbook.cli import main
 from stallbook.plans import closing
-from stallbook.schemas import SALES
+from stallbook.schemas import CANCELLED, SALES, no_rows
 from stallbook.sources.books import Books
+from stallbook.sources.inputs import Inputs
 from stallbook.sources.spreadsheets import workbook_layout
 from tests.support.example import listed
 from tests.support.files import deliveries, workbook_bytes
@@ -109,3 +114,26 @@ def test_closing_posts_adjustments_and_only_once(spark, tmp_path, output):
         ("ledger", JUNE, "sale_amount", 2, 54, 1, 100, 2, -54, 100),
         ("ledger", JUNE, "transaction_amount", 0, 0, 1, 100, 1, 50, 150),
     ]
+
+
+def test_compacting_merges_finished_loads_and_lets_a_stopped_one_run_again(spark, tmp_path, output):
+    history = [{"operation_id": name, "sale_amount": Decimal(5)} for name in "abc"]
+    lines = Inputs(spark, write_tables(tmp_path, sales_history=history)).sales_history
+
+    def post(books, name):
+        books.post(name, lines.where(lines["operation_id"] == name), no_rows(spark, CANCELLED))
+
+    books = Books(spark, output)
+    post(books, "a")
+    post(books, "b")
+    with pytest.raises(OSError, match="made-up failure"):
+        post(Books(spark, output, after_write=mock.Mock(side_effect=OSError("made-up failure"))), "c")
+    ledger = listed(books.ledger(), "operation_id", "transaction_type", "amount")
+
+    main(["compact", "--books", output])
+
+    assert listed(books.sales(), "operation_id") == [("a",), ("b",)]
+    assert ledger and listed(books.ledger(), "operation_id", "transaction_type", "amount") == ledger
+    assert len(books.sales().inputFiles()) == len(books.ledger().inputFiles()) == 1
+    post(books, "c")
+    assert listed(books.sales(), "operation_id") == [("a",), ("b",), ("c",)]

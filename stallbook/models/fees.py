@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import or_zero
 from stallbook.functions.status import is_approved, settles_sale
 from stallbook.operators.activities import current_operations
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import hot_keys, lookup
 from stallbook.sources.scratch import materialize
 
 # The rate belongs to the listing, and a fixed charge raises it for cheap sales. These are the groups of comparable
@@ -27,9 +27,11 @@ def estimate_fees(charged: DataFrame, payments: DataFrame) -> DataFrame:
     median_rate = F.percentile_approx("rate", 0.5, _MEDIAN_ACCURACY)
 
     rated, rates = payments.withColumn("price_band", band), []
+    hot = hot_keys(rated, *_PEER_GROUPS)
     for keys in _PEER_GROUPS:
         rates.append("rate_by_" + "_".join(keys))
-        rated = lookup(rated, examples.groupBy(*keys).agg(median_rate.alias(rates[-1])), keys, match_nulls=False)
+        medians = examples.groupBy(*keys).agg(median_rate.alias(rates[-1]))
+        rated = lookup(rated, medians, keys, match_nulls=False, hot=hot)
     rate = F.coalesce(*rates, examples.agg(median_rate).scalar(), F.lit(0.0))
     return rated.select(*payments.columns, (F.least(rate, F.lit(1.0)) * amount).alias("estimated_fee"))
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import hot_keys, lookup
 from stallbook.operators.repeats import top_per_key
 from stallbook.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def pack_contents(sales: DataFrame) -> DataFrame:
     """The distinct SKUs of each pack, with their number as ``pack_size``."""
     contents = sales.select("pack_id", "sku").dropna().distinct()
     sizes = contents.groupBy("pack_id").agg(F.count("*").alias("pack_size"))
-    return materialize(lookup(contents, sizes, "pack_id", "inner"))
+    return materialize(lookup(contents, sizes, "pack_id", "inner", hot=hot_keys(sales, "pack_id")))
 
 
 def best_partners(sales: DataFrame, count: int = 5, wide_pack: int = WIDE_PACK) -> DataFrame:

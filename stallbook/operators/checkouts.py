@@ -13,7 +13,7 @@ from stallbook.functions.dates import is_malformed_moment
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.operators.activities import misdated_exports, without_exports
 from stallbook.operators.calendar import distinct_dates
-from stallbook.operators.joins import lookup, matching, unmatched
+from stallbook.operators.joins import hot_keys, matching, spread_lookup, unmatched
 from stallbook.session import is_small
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.scratch import Scratch
@@ -24,7 +24,8 @@ _BEFORE_ANY_DROP = date(1600, 1, 1)
 
 def not_yet_booked(activities: DataFrame, sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows whose checkout is not in `sales`."""
-    return unmatched(activities, _booked_before(activities, sales), "external_reference", settings.match_null_keys)
+    hot = hot_keys(activities, "external_reference")
+    return unmatched(activities, _booked_before(activities, sales), "external_reference", settings.match_null_keys, hot)
 
 
 def booked_among(activities: DataFrame, sales: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _bookings(activities: DataFrame, sales: DataFrame, settings: Settings) -> Da
 
 def _with_booking_date(rows: DataFrame, bookings: DataFrame, settings: Settings) -> DataFrame:
     first = bookings.groupBy("external_reference").agg(F.min("drop_date").alias("booked_on"))
-    return lookup(rows, first, "external_reference", match_nulls=settings.match_null_keys)
+    return spread_lookup(rows, first, "external_reference", match_nulls=settings.match_null_keys)
 
 
 def _is_new() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import goods_cost
 from stallbook.functions.text import list_items, list_key
 from stallbook.operators.inventory import unit_costs
-from stallbook.operators.joins import lookup, unmatched
+from stallbook.operators.joins import lookup, spread_lookup, unmatched
 from stallbook.operators.order_lines import booked_as_refund
 from stallbook.operators.repeats import top_per_key
 from stallbook.schemas import CANCELLED, MONEY
@@ -48,7 +48,8 @@ def backfill_costs(lines: DataFrame, cost_sheet: DataFrame, settings: Settings =
     costs = unit_costs(cost_sheet).withColumnRenamed("listing_id", "item_id")
     due = lacks_cost(settings) & F.isnotnull("unit_cost")
     cost = F.when(due, goods_cost(F.col("quantity"), F.col("unit_cost"))).otherwise(F.col("product_cost"))
-    return lookup(lines, costs, "item_id").withColumns({"product_cost": cost, "backfilled": due}).drop("unit_cost")
+    costed = spread_lookup(lines, costs, "item_id")
+    return costed.withColumns({"product_cost": cost, "backfilled": due}).drop("unit_cost")
 
 
 def standing_failures(cancelled: DataFrame, sales: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import HotKeys, hot_keys, lookup, spread_lookup
 from stallbook.sources.scratch import Scratch, materialize
 
 
@@ -15,16 +15,19 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     A null link connects nothing. In each pass every member merges into the first, in a pseudo-random order, of all
     those that it shares a link with. A link of any size collapses at once and a chain about halves, so the passes
     are logarithmic in number and each works on less data. Only counts and minima are taken per key, and those
-    combine before the shuffle.
+    combine before the shuffle. Very large links and groups are salted wherever they are joined. The result is stored.
     """
     with Scratch(memberships.sparkSession) as scratch:
-        ties = scratch.materialize(_ties(memberships.where(F.isnotnull("link")), seed=0))
+        linked = memberships.where(F.isnotnull("link"))
+        ties = scratch.materialize(_ties(linked, hot_keys(linked, "link"), seed=0))
         merges = [materialize(_merges(ties.union(memberships.select("member", _rank(seed=0)))))]
         while True:
             # Links with the same first member become one. An order serves for two passes, which lets a member
             # with very many links collapse as well.
-            merged = lookup(ties, merges[-1], "member", "inner").select("label", "first.member").toDF("member", "link")
-            ties = scratch.materialize(_ties(merged.distinct(), seed=len(merges) // 2))
+            linked = ties.select("member", "first.member").toDF("member", "link")
+            hot = hot_keys(linked, "member", "link")
+            merged = lookup(linked, merges[-1], "member", "inner", hot=hot).selectExpr("label AS member", "link")
+            ties = scratch.materialize(_ties(merged.distinct(), hot, seed=len(merges) // 2))
             if ties.isEmpty():
                 break
             merges.append(_merges(ties))
@@ -32,17 +35,17 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
         if len(merges) == 1:
             return merges[0]
         # From the smallest table back to the largest, so that the largest is joined only once.
-        return _follow(materialize(reduce(_follow, reversed(merges[1:]))), merges[0])
+        return materialize(reduce(_follow, reversed(merges)))
 
 
 def _rank(seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), "member").alias("rank"), "member")
 
 
-def _ties(memberships: DataFrame, seed: int) -> DataFrame:
+def _ties(memberships: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
     """For each membership of a link that is still shared, the ``member`` and the link's ``first`` member."""
     links = memberships.groupBy("link").agg(F.min(_rank(seed)).alias("first"), F.count("*").alias("members"))
-    return lookup(memberships, links.where(F.col("members") > 1), "link", "inner").select("member", "first")
+    return lookup(memberships, links.where(F.col("members") > 1), "link", "inner", hot=hot).select("member", "first")
 
 
 def _merges(ties: DataFrame) -> DataFrame:
@@ -51,4 +54,4 @@ def _merges(ties: DataFrame) -> DataFrame:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     onward = later.select(F.col("member").alias("label"), F.col("label").alias("onward"))
-    return lookup(earlier, onward, "label").select("member", F.coalesce("onward", "label").alias("label"))
+    return spread_lookup(earlier, onward, "label").select("member", F.coalesce("onward", "label").alias("label"))

@@ -74,14 +74,21 @@ def lookup(
     return joined.drop("_asked", "_copy", *renamed.values())
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True
+) -> DataFrame:
+    """A `lookup` that finds and salts the hot keys of `rows`. It reads their keys twice, so give it a stored table."""
+    return lookup(rows, table, on, how, match_nulls, hot_keys(rows, on))
+
+
 def matching(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
     """The rows whose key occurs in `table`."""
     return lookup(rows, table.select(*key_list(on)).distinct(), on, "left_semi", match_nulls)
 
 
-def unmatched(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True) -> DataFrame:
+def unmatched(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = True, hot: HotKeys = ()) -> DataFrame:
     """The rows whose key does not occur in `table`."""
-    return lookup(rows, table.select(*key_list(on)).distinct(), on, "left_anti", match_nulls)
+    return lookup(rows, table.select(*key_list(on)).distinct(), on, "left_anti", match_nulls, hot)
 
 
 def salted_lookup(

@@ -153,22 +153,32 @@ def _list_sum(field: str, kind: str) -> Column:
     return F.expr(f"IF(size(in_order) = 1, {only}, aggregate(in_order, CAST(0 AS {kind}), {add}))")
 
 
-def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
     """Reduce ``item_id`` to the listing id and add ``product_cost``, once for each cost that the listing has.
 
-    `costs` is one cost sheet, or several if each line names its own in a column ``snapshot_date``.
+    `costs` is one cost sheet, or several if each line names its own in a column ``snapshot_date``. `hot` comes
+    from `hot_listings`.
     """
-    keys = [name for name in ("item_id", "snapshot_date") if name in lines.columns]
+    keys = _cost_key(lines)
     unit_costs = costs.withColumnRenamed("listing_id", "item_id").select(*keys, "unit_cost")
     cost = F.when(F.col("date_created") >= settings.cost_start, goods_cost(F.col("quantity"), F.col("unit_cost")))
     return (
         lines.withColumn("item_id", listing_id("item_id", settings))
-        .transform(salted_lookup, unit_costs, keys, hot_keys(unit_costs, keys), settings.match_null_keys)
+        .transform(salted_lookup, unit_costs, keys, hot_keys(unit_costs, keys), settings.match_null_keys, hot)
         .withColumn("product_cost", cost)
         .selectExpr(*SALES.names, *drop_key(lines))
     )
 
 
+def hot_listings(payments: DataFrame, settings: Settings = DEFAULTS) -> HotKeys:
+    """The costs that the lines of very many `payments` will look up."""
+    return hot_keys(payments.withColumn("item_id", listing_id("item_id", settings)), _cost_key(payments))
+
+
+def _cost_key(rows: DataFrame) -> list[str]:
+    return [name for name in ("item_id", "snapshot_date") if name in rows.columns]
+
+
 def unpivot_amounts(lines: DataFrame) -> DataFrame:
     """One row for each order line and kind of amount, as ``transaction_type`` and ``amount``."""
     kept = [name for name in lines.columns if name not in LEDGER_AMOUNTS]

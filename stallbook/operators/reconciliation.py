@@ -104,7 +104,6 @@ class Reconciliation:
 
     def lines(self, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
         """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""
-        grouped = self.uncosted_lines()
-        if cost_date is not None:
-            grouped = grouped.withColumn("snapshot_date", cost_date)
-        return order_lines.cost_lines(grouped, costs, self.matched.settings)
+        sheet, settings = {} if cost_date is None else {"snapshot_date": cost_date}, self.matched.settings
+        hot = order_lines.hot_listings(self.matched.operations.withColumns(sheet), settings)
+        return order_lines.cost_lines(self.uncosted_lines().withColumns(sheet), costs, settings, hot)

@@ -7,7 +7,7 @@ from stallbook.functions.dates import month_start, reported_day
 from stallbook.functions.money import DEDUCTIONS, goods_cost, or_zero, total
 from stallbook.functions.text import listing_id
 from stallbook.operators.corrections import late_refunds, with_list_findings
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import hot_keys, lookup
 from stallbook.operators.order_lines import CHRONOLOGICAL
 from stallbook.operators.ordering import running_total
 from stallbook.operators.repeats import current_sales, distinct_reported, top_per_key
@@ -162,11 +162,12 @@ def sales_below_cost(sales_report: DataFrame, listing_costs: DataFrame, settings
     superseded_on = F.lead("cost_date").over(Window.partitionBy("listing_id").orderBy("cost_date"))
     costs = snapshot_costs(listing_costs).withColumnRenamed("snapshot_date", "cost_date")
     in_force = (F.col("cost_date") <= F.col("sold_on")) & (F.isnull("until") | (F.col("sold_on") < F.col("until")))
+    hot = hot_keys(sales_report.withColumn("listing_id", listing_id("item_id", settings)), "listing_id")
     return (
         current_sales(sales_report)
         .where((F.col("units") > 0) & (or_zero("refunds") == 0))
         .withColumns({"listing_id": listing_id("item_id", settings), "sold_on": reported_day("sale_date")})
-        .transform(lookup, costs.withColumn("until", superseded_on), "listing_id", "inner")
+        .transform(lookup, costs.withColumn("until", superseded_on), "listing_id", "inner", hot=hot)
         .where(in_force)
         .withColumn("product_cost", goods_cost(F.col("units"), F.col("unit_cost")))
         .withColumn("loss", (F.col("product_cost") - F.col("total_amount")).cast(MONEY))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.graph import connected_groups
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import spread_lookup
 from stallbook.sources.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def families(sales: DataFrame, stock_home: DataFrame, stock_full: DataFrame) ->
         )
         .fillna({"listing_count": 0})
     )
-    return lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "sku")
+    return spread_lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "sku")
 
 
 def order_groups(activities: DataFrame, settlement: DataFrame, sales: DataFrame) -> DataFrame:
@@ -43,4 +43,4 @@ def order_groups(activities: DataFrame, settlement: DataFrame, sales: DataFrame)
     memberships = rows.select(F.col("order_id").alias("member"), F.explode(links).alias("link"))
     labels = connected_groups(materialize(memberships.distinct()))
     sizes = labels.groupBy("label").agg(F.min("member").alias("group_order_id"), F.count("*").alias("order_count"))
-    return lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "order_id")
+    return spread_lookup(labels, sizes, "label").drop("label").withColumnRenamed("member", "order_id")

@@ -11,7 +11,7 @@ from stallbook.functions.status import is_refunded, is_shipping
 from stallbook.operators.calendar import latest_snapshot
 from stallbook.operators.corrections import lacks_cost, listed_operations, with_list_findings
 from stallbook.operators.inventory import unit_costs
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, spread_lookup
 from stallbook.operators.order_lines import ledger_entries
 from stallbook.operators.ordering import median_per_key
 from stallbook.operators.repeats import distinct_reported
@@ -50,7 +50,8 @@ def export_profile(activities: DataFrame, sales: DataFrame, late_after_days: int
     """For each payment export: its bad, late and already booked rows, and the operations it was the first to show."""
     export = ["file_date", "source_file"]
     booked = sales.select("external_reference", F.lit(True).alias("known")).distinct()
-    rows = lookup(activities.withColumn("day", moment("date_created").cast("date")), booked, "external_reference")
+    rows = spread_lookup(activities, booked, "external_reference")
+    rows = rows.withColumn("day", moment("date_created").cast("date"))
     row_counts = rows.groupBy(*export).agg(
         F.count("*").alias("row_count"),
         (F.count("*") - F.count("date_created")).alias("undated_rows"),
@@ -177,5 +178,5 @@ def overcharged_lines(sales: DataFrame, factor: float = 2.0, min_lines: int = 5)
         "item_id", "operation_id", "date_created", "sale_amount", "marketplace_fee", rate.alias("fee_rate")
     )
     usual = median_per_key(charged, "item_id", "fee_rate").where(F.col("row_count") >= min_lines)
-    rated = lookup(charged, usual.select("item_id", F.col("median").alias("median_rate")), "item_id", "inner")
+    rated = spread_lookup(charged, usual.select("item_id", F.col("median").alias("median_rate")), "item_id", "inner")
     return rated.where(F.col("fee_rate") > factor * F.col("median_rate"))

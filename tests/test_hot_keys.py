@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import hot_keys, lookup, matching, salted_lookup, unmatched
+from stallbook.operators.checkouts import not_yet_booked
+from stallbook.operators.joins import hot_keys, lookup, matching, salted_lookup, spread_lookup, unmatched
 from stallbook.operators.order_lines import HOT_LINE_KEY, group_into_lines
 from stallbook.operators.repeats import newest
+from stallbook.plans import associations, audits, estimation, incremental, maintenance, trading
 from stallbook.plans.reconciliation import payments_with_units, sales_reconciliation
 from stallbook.plans.reconciliation_sql import SALES_RECONCILIATION_SQL
 from stallbook.plans.stocking import inventory_replenishment
@@ -67,6 +69,15 @@ def test_hot_key_of_the_rows_is_salted_without_adaptive_execution(skewed, set_co
     assert largest_task_share(salted) < 0.15
 
 
+def test_stored_rows_find_their_own_hot_keys(skewed, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "more_rows_than", 1000)
+    activities = skewed.withColumnRenamed("key", "external_reference")
+
+    assert largest_task_share(spread_lookup(skewed, skewed.groupBy("key").count(), "key")) < 0.15
+    assert largest_task_share(not_yet_booked(activities, activities.dropna())) < 0.15
+
+
 def test_small_table_is_not_searched_for_hot_keys(spark):
     unreadable = spark.range(100).select(F.raise_error(F.lit("made-up failure")).cast("string").alias("key"))
 
@@ -114,6 +125,30 @@ def test_salting_every_repeated_key_changes_no_result(spark, tmp_path, set_conf,
     assert assert_matches_sql(job(spark, folder), database(folder), sql) > 0
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.incremental_run,
+        maintenance.product_cost_backfill,
+        audits.export_quality_profile,
+        audits.fee_rate_outliers,
+        trading.below_cost_sales,
+        estimation.missing_fee_estimate,
+        associations.bought_together,
+        associations.linked_orders,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_salted_jobs_give_what_they_give_unsalted(spark, data_root, set_conf, monkeypatch, job):
+    folder = str(data_root / "sf0.001")
+    unsalted = rows_of(job(spark, folder))
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "more_rows_than", 1)
+
+    assert unsalted
+    assert_same_rows(rows_of(job(spark, folder)), unsalted)
+
+
 def test_newest_row_is_chosen_before_the_shuffle(skewed):
     plan = newest(skewed, "key", ["payload"])._jdf.queryExecution().executedPlan().toString()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, frames
 from stallbook.operators.graph import connected_groups
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import spread_lookup
 from stallbook.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 3
@@ -33,14 +33,14 @@ def near_duplicate_groups(
 
     Documents whose fingerprints differ in at most `max_distance` bits are linked, and a group is all that links
     reach. No link is missed. Only fingerprints are shuffled, and copies count as one, so a group of any size
-    costs no pairs.
+    costs no pairs. The rows of a very large group are salted when they get their group's id.
 
     A null, empty or blank text has the fingerprint zero, which links like any other. Long texts are hashed whole.
     Rows with a repeated or null id are linked by their own texts; a group with only null ids has a null
     ``component_id``. Other columns are left out.
     """
     prints = materialize(_fingerprints(docs, shingle_words))
-    grouped = prints.join(_group_leaders(prints, max_distance, bucket_size), "fingerprint", "left")
+    grouped = spread_lookup(prints, _group_leaders(prints, max_distance, bucket_size), "fingerprint")
     component = F.when(F.isnull("leader"), F.col("doc_id")).otherwise(F.col("leader.doc_id"))
     return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
 
@@ -59,7 +59,7 @@ def drop_near_duplicates(
     identity = frames.identity()
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.materialize(_fingerprints(docs, shingle_words))
-        grouped = prints.join(_group_leaders(prints, max_distance, bucket_size), "fingerprint")
+        grouped = spread_lookup(prints, _group_leaders(prints, max_distance, bucket_size), "fingerprint", "inner")
         leads = (F.col("id") == F.col("leader.id")) & (F.col("text_hash") == F.col("leader.text_hash"))
         fates = materialize(grouped.groupBy(*identity, leads.alias("leads")).count())
 
@@ -154,7 +154,7 @@ def _group_leaders(prints: DataFrame, max_distance: int, bucket_size: int) -> Da
             .select("fingerprint", "leader", F.coalesce("label", "fingerprint").alias("label"))
         )
         leaders = members.groupBy("label").agg(F.min("leader").alias("leader"))
-        return materialize(lookup(members.drop("leader"), leaders, "label", "inner").drop("label"))
+        return materialize(spread_lookup(members.drop("leader"), leaders, "label", "inner").drop("label"))
 
 
 def _bucketed(distinct: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm import simhash
+from stallbook.operators.joins import hot_keys
 from stallbook.sources.scratch import Scratch
 from tests.llm import plain
 from tests.llm.corpus import bag, documents, odd_documents, prose
@@ -74,5 +75,17 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_a_large_group_of_copies_is_labelled_by_many_tasks(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setitem(hot_keys.__kwdefaults__, "more_rows_than", 100)
+    rows = [(number, prose(min(number, 5), 30)) for number in range(1000)]
+
+    found = simhash.near_duplicate_groups(documents(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(id, min(id, 5)) for id, _ in rows]
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 4
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from stallbook.llm import arrays, frames, suffix_sort
 from stallbook.llm.arrays import Ragged
 from stallbook.llm.suffix_sort import Q
+from stallbook.operators.joins import HOT_KEY_ROWS
 from stallbook.sources.scratch import Scratch, materialize
 
 MIN_BYTES = 100
 # A bucket with more distinct segments than this is split further. The result does not depend on it.
 BUCKET_SIZE = 1000
+# So many of the fullest buckets are salted. Any other holds less than that fraction of the segments.
+_SALTED_BUCKETS = 1024
 _SPANS = "array<struct<start: long, end: long>>"
 _SEGMENT_COLUMNS = "bucket long, bytes binary, anchor_at int, id long, text_hash long, start long"
 # Sizes at which the arrays of a step stay in a core's cache.
@@ -68,9 +71,9 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFr
         anchors = texts.mapInArrow(
             partial(_anchors, min_bytes=min_bytes), "bucket long, id long, text_hash long, place long"
         )
-        shared = scratch.materialize(anchors.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
+        shared = scratch.materialize(anchors.groupBy("bucket").count().where(F.col("count") > 1))
         suspects = scratch.materialize(
-            anchors.join(shared, "bucket", "left_semi").groupBy(document).agg(F.collect_set("place").alias("places"))
+            _in_shared_buckets(anchors, shared).groupBy(document).agg(F.collect_set("place").alias("places"))
         )
         # Once the segments are stored, the shuffled texts can go before the segments are shuffled in turn.
         segments = scratch.materialize(
@@ -90,6 +93,19 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_size: int) -> DataFr
         return materialize(spans)
 
 
+def _in_shared_buckets(anchors: DataFrame, shared: DataFrame) -> DataFrame:
+    """The `anchors` whose bucket is among the `shared` ones, each of which has its ``count``.
+
+    Anchors of the fullest buckets are known to match, so they are dealt evenly over stand-in buckets that always do.
+    """
+    fullest = shared.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), "bucket").limit(_SALTED_BUCKETS)
+    is_hot = F.col("bucket").isin([row.bucket for row in fullest.collect()])
+    stand_in = F.pmod(F.xxhash64(*anchors.columns), F.lit(_SALTED_BUCKETS))
+    salted = anchors.withColumn("bucket", F.when(is_hot, stand_in).otherwise(F.col("bucket")))
+    stand_ins = anchors.sparkSession.range(_SALTED_BUCKETS, numPartitions=1)
+    return salted.join(shared.select("bucket").union(stand_ins), "bucket", "left_semi").drop("bucket")
+
+
 def _in_small_buckets(segments: DataFrame, min_bytes: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """The earliest of each set of equal segments, in buckets of at most `bucket_size`.
 

@@ -78,6 +78,20 @@ def test_a_common_anchor_is_spread_over_buckets(spark):
         assert sizes.agg(F.max("count")).first()[0] <= 10
 
 
+def test_the_anchors_of_a_very_common_passage_go_to_many_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    # A third of the anchors are one, a hundred come in pairs, and the rest are alone.
+    bucket = F.xxhash64(F.expr("CASE WHEN id < 20000 THEN -1 WHEN id < 20100 THEN id DIV 2 ELSE id END"))
+    anchors = spark.range(60_000).select("id", bucket.alias("bucket"))
+
+    found = repeated_passages._in_shared_buckets(anchors, anchors.groupBy("bucket").count().where("count > 1"))
+    ids, tasks = found.select("id", F.spark_partition_id()).toArrow().to_pydict().values()
+
+    assert sorted(ids) == list(range(20_100))
+    assert max(Counter(tasks).values()) < len(ids) / 5
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_documents(spark):
     passage = prose(70, 50)
     # The characters on either side share a byte with those in the first document, so the span ends inside them.

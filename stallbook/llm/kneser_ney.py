@@ -41,14 +41,16 @@ _UNITS_PER_NAT = 10**6
 # The discounts for counts of 0, 1, 2 and more, where a tiny corpus gives none that are valid.
 _FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 _CELL = ["lang", "row", "column"]
-_PART_COLUMNS = "lang string, kind string, row int, column int, task int, arrays binary"
+_PART_COLUMNS = "lang string, kind string, row int, column int, task int, arrays binary, copied long"
 _PART = pa.schema(
     {"lang": pa.string(), "kind": pa.string()}
-    | {"row": pa.int32(), "column": pa.int32(), "task": pa.int32(), "arrays": pa.binary()}
+    | {"row": pa.int32(), "column": pa.int32(), "task": pa.int32(), "arrays": pa.binary(), "copied": pa.int64()}
 )
 # Of an array's first counts: how many there are, their sum, and how many of them are 1, 2, 3 and 4.
 _SUMMARY = ["entries", "total", "n1", "n2", "n3", "n4"]
 _ARRAY_COLUMNS = "lang string, kind string, row int, column int, arrays binary, " + " long, ".join(_SUMMARY) + " long"
+# How many occurrences were passed over as copies.
+_ARRAY_COLUMNS += ", copied long"
 _GRID_COLUMNS = "lang string, n_bytes long, side int, passes int, cell_bytes long"
 
 
@@ -75,18 +77,23 @@ class BigramModel:
         return self.spark.read.schema(columns).parquet(literal(f"{self.folder}/{table}"))
 
 
-def count_bigrams(docs: DataFrame, folder: str, cell_bytes: int = CELL_BYTES, passes: int = PASSES) -> BigramModel:
+def count_bigrams(
+    docs: DataFrame, folder: str, cell_bytes: int = CELL_BYTES, passes: int = PASSES, copies: DataFrame | None = None
+) -> BigramModel:
     """Count every bigram of every ``text``, by ``lang``, and store the model in a new `folder`.
 
     Words are split at white space and sentence punctuation, with A to Z lower-cased. A null language counts as the
     empty one, and each row counts, repeated or not. Neither `cell_bytes` nor `passes` changes a probability.
+
+    With `copies`, as `families.copied_text` gives them, the texts and lines that copy another are passed over.
     """
     model, texts = BigramModel(docs.sparkSession, folder), _texts(docs)
+    marked = texts if copies is None else _with_copies(texts, copies)
     side = F.greatest(F.ceil(F.sqrt(F.col("n_bytes") / (cell_bytes * passes))), F.lit(1)).cast("int")
     layout = {"side": side, "passes": F.lit(passes), "cell_bytes": F.lit(cell_bytes).cast("long")}
     with frames.workspace(model.spark):
         _sizes(texts).withColumns(layout).write.parquet(f"{folder}/grids")
-        _summed(_dealt(texts, model, passes)).write.parquet(f"{folder}/bigrams")
+        _summed(_dealt(marked, model, passes)).write.parquet(f"{folder}/bigrams")
         _summed(model.bigrams().mapInArrow(_margins, _PART_COLUMNS)).write.parquet(f"{folder}/margins")
     return model
 
@@ -147,6 +154,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), language().alias("lang"), frames.utf8().alias("text"))
 
 
+def _with_copies(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add ``is_copy`` and ``lines``. Repeated rows cannot be told apart, so all are copies of one that is added."""
+    marked = texts.join(copies, "doc", "left").withColumn("is_copy", F.col("is_copy") | F.col("is_repeated"))
+    repeated = copies.where(F.col("is_repeated") & ~F.col("is_copy"))
+    return marked if repeated.isEmpty() else marked.unionByName(texts.join(repeated, "doc").distinct())
+
+
 def _sizes(texts: DataFrame) -> DataFrame:
     return texts.groupBy("lang").agg(F.sum(F.length("text")).alias("n_bytes"))
 
@@ -175,7 +189,7 @@ def _crowded_cells(model: BigramModel, sizes: DataFrame) -> DataFrame:
     """The cells that very common bigrams make too busy for one task, with the ``copies`` that share their work."""
     scale = model.grids().join(sizes.select("lang", F.col("n_bytes").alias("asked_bytes")), "lang")
     # With its space, a word seldom has fewer than four bytes.
-    load = 4 * F.col("total") * F.try_divide("asked_bytes", "n_bytes") / F.col("cell_bytes")
+    load = 4 * (F.col("total") + F.zeroifnull("copied")) * F.try_divide("asked_bytes", "n_bytes") / F.col("cell_bytes")
     cells = model.bigrams().join(scale, "lang").select(*_CELL, F.ceil(load).cast("int").alias("copies"))
     return cells.where(F.col("copies") > 1)
 
@@ -198,8 +212,8 @@ def _arrays_by_cell(model: BigramModel, totals: DataFrame, number: int) -> DataF
     return shared.unionByName(own, allowMissingColumns=True).select(*_CELL, "kind", "arrays", "summaries")
 
 
-def _bigrams(texts: arrays.Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Every bigram of `texts`, and the number of its text."""
+def bigrams_of(texts: arrays.Ragged) -> tuple[np.ndarray, np.ndarray, arrays.Words]:
+    """Every bigram of `texts`, the number of its text, and the words that they are made of."""
     words = arrays.lower_words(texts, _IN_WORD)
     spellings = words.distinct.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint64, len(spellings)).clip(min=_EDGE + 1)
@@ -207,7 +221,20 @@ def _bigrams(texts: arrays.Ragged) -> tuple[np.ndarray, np.ndarray]:
     keys = stream[:-1] << HASH_BITS | stream[1:]
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.numbers.lengths() + 1)
     has_word = keys != _EDGE
-    return keys[has_word], owners[has_word]
+    return keys[has_word], owners[has_word], words
+
+
+def _in_lines(texts: arrays.Ragged, words: arrays.Words, lines: pa.Array) -> np.ndarray:
+    """True for each bigram whose words all lie in one of the `lines` that are listed for its text."""
+    # Lines are numbered through all the texts, and the edge of a text is in line -1.
+    breaks, numbers = np.flatnonzero(texts.values == ord("\n")), np.arange(len(texts))
+    first_lines = np.searchsorted(breaks, texts.bounds[:-1]) + numbers
+    listed = np.zeros(len(breaks) + len(texts), bool)
+    listed[first_lines[lines.value_parent_indices().to_numpy()] + lines.flatten().to_numpy()] = True
+    of_words = np.searchsorted(breaks, words.starts) + np.repeat(numbers, words.numbers.lengths())
+    stream = np.insert(of_words, words.numbers.bounds, -1)
+    lower, upper = np.minimum(stream[:-1], stream[1:]), np.maximum(stream[:-1], stream[1:])
+    return (listed[upper] & ((lower == upper) | (lower < 0)))[upper >= 0]
 
 
 def _share(hashes: np.ndarray, shares: np.ndarray | int) -> np.ndarray:
@@ -220,10 +247,16 @@ def _deal(batches: Iterator[pa.RecordBatch], passes: int, asked_in: int | None)
     kind = "bigrams" if asked_in is None else "asked"
     for batch in batches:
         for rows, texts in arrays.slabs(batch["text"]):
-            (keys, owners), slab = _bigrams(texts), batch[rows]
+            (keys, owners, words), slab = bigrams_of(texts), batch[rows]
             if kind == "asked":
                 in_pass = np.flatnonzero(_share(keys >> HASH_BITS, passes) == asked_in)
                 keys, owners = keys[in_pass], owners[in_pass]
+            counted, added = np.ones(len(keys), bool), np.zeros(len(keys), bool)
+            if "is_copy" in slab.schema.names:
+                is_copy, is_repeated = (np.array(slab[name].fill_null(False)) for name in ("is_copy", "is_repeated"))
+                added = (is_repeated & ~is_copy)[owners]
+                counted = ~(is_copy[owners] | _in_lines(texts, words, slab["lines"]))
+            del words
             side = slab["side"].to_numpy().astype(np.uint64)[owners]
             langs = slab["lang"].dictionary_encode().indices.to_numpy().astype(np.uint64)[owners]
             row, column = _share(keys >> HASH_BITS, side * passes), _share(keys & HASH_MASK, side)
@@ -232,11 +265,13 @@ def _deal(batches: Iterator[pa.RecordBatch], passes: int, asked_in: int | None)
             docs, parts = slab["doc"].to_numpy(), []
             for start, end in pairwise([*np.flatnonzero(arrays.starts_run(cells[order])).tolist(), len(order)]):
                 first, chosen = order[start], order[start:end]
-                content = HashArray.of_sorted(np.sort(keys[chosen])).to_arrays()
+                # A row that was added takes the place of one of its copies.
+                copied = np.count_nonzero(~counted[chosen]) - np.count_nonzero(added[chosen])
+                content = HashArray.of_sorted(np.sort(keys[chosen][counted[chosen]])).to_arrays()
                 if kind == "asked":
                     content += _occurrences(owners[chosen][np.argsort(keys[chosen], kind="stable")], docs)
                 lang, task = (slab[name][owners[first]].as_py() for name in ("lang", "task"))
-                parts.append((lang, kind, int(row[first]), int(column[first]), task, pack(content)))
+                parts.append((lang, kind, int(row[first]), int(column[first]), task, pack(content), copied))
             yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART)))
 
 
@@ -247,32 +282,34 @@ def _occurrences(owners: np.ndarray, docs: np.ndarray) -> list[np.ndarray]:
     return [docs[present].view(np.uint64), to_steps(numbers, np.count_nonzero(present))]
 
 
-def _add_up(parts: Iterator[pa.RecordBatch]) -> tuple[HashArray, pa.RecordBatch]:
-    """The sum of the arrays of one group, for which at most about twice its size is held, and a row of the group."""
+def _add_up(parts: Iterator[pa.RecordBatch]) -> tuple[HashArray, int, pa.RecordBatch]:
+    """The sums of a group's arrays and of any ``copied``, and one of its rows. At most about twice the sum is held."""
     held: list[HashArray] = []
-    waiting = 0
+    waiting = copied = 0
     for batch in parts:
+        if "copied" in batch.schema.names:
+            copied += pc.sum(batch["copied"], min_count=0).as_py()
         for content in batch["arrays"]:
             held.append(HashArray.from_arrays(unpack(content.as_py())))
             waiting += len(held[-1].keys)
             if waiting > max(len(held[0].keys), 2**18):
                 held, waiting = [HashArray.total(held)], 0
-    return HashArray.total(held), batch[:1]
+    return HashArray.total(held), copied, batch[:1]
 
 
 def _sum_answers(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, example = _add_up(answers)
+    total, _, example = _add_up(answers)
     columns = [pa.repeat(example["lang"][0], len(total.keys)), total.keys.view(np.int64), *total.counts]
     yield pa.record_batch(columns, ["lang", "doc", "surprisal", "bigrams"])
 
 
 def _sum_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, example = _add_up(parts)
+    total, copied, example = _add_up(parts)
     counts = total.counts[0]
-    summary = [len(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
+    summary = [len(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5], copied]
     group = example.select(["lang", "kind", "row", "column"])
     values = [pa.array([pack(total.to_arrays())]), *(pa.array([value], pa.int64()) for value in summary)]
-    yield pa.record_batch([*group.columns, *values], [*group.schema.names, "arrays", *_SUMMARY])
+    yield pa.record_batch([*group.columns, *values], [*group.schema.names, "arrays", *_SUMMARY, "copied"])
 
 
 def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,8 +321,8 @@ def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contexts = HashArray.of_sorted(cell.keys >> HASH_BITS, [counts, counts == 1, counts == 2, counts > 2])
             words = HashArray.of_sorted(np.sort(cell.keys & HASH_MASK))
             parts = [
-                (lang, "contexts", row, None, None, pack(contexts.to_arrays())),
-                (lang, "words", None, column, None, pack(words.to_arrays())),
+                (lang, "contexts", row, None, None, pack(contexts.to_arrays()), 0),
+                (lang, "words", None, column, None, pack(words.to_arrays()), 0),
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART)))
 

@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, frames, kneser_ney
+from stallbook.llm.families import copied_text, copy_families
 from stallbook.llm.kneser_ney import BigramModel
 from stallbook.sources.scratch import materialize
 
@@ -50,8 +50,6 @@ class Measures(NamedTuple):
     # Words in a run that occurs twice or more, its first occurrence included.
     n_repeat_words: int
     n_distinct_pairs: int
-    # A hash of the run that sorts first, which copies share, and most near copies too.
-    family: int
 
 
 def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: BigramModel | None = None) -> DataFrame:
@@ -60,10 +58,11 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: B
     The result adds the counts among its `Measures`, and ``base_failed`` if it is too short or repetitive; its
     ``perplexity`` and the band of its language, ``min_perplexity`` to ``max_perplexity``; and ``kept`` if it
     passes both. Too high a perplexity marks noise, and too low a one lists and templates. The bands come from
-    exact quantiles over all documents, in which a family of copies counts once.
+    exact quantiles over all documents that pass the base rules, in which a family of copies counts once.
 
-    Without a `model`, one is counted on `docs` themselves. That one knows a text with copies by heart, so a low
-    perplexity then rejects only a text in which most word pairs are repeats. Copies are left to deduplication.
+    Without a `model`, one is counted on `docs` themselves, in which each of the `copy_families` counts once too, by
+    its member with the most unrepeated words, and so does a line that several share. So copies do not vouch for each
+    other: each is held to both ends of the band by its own text, and good ones are left to deduplication.
 
     A null or blank text has no words and no perplexity. A null language is one of its own, and a language that
     the model lacks is judged by the base rules alone. Long texts are measured whole. Every row gets a verdict, and
@@ -100,7 +99,6 @@ def measures(text: bytes) -> Measures:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=repeat_words,
         n_distinct_pairs=len(set(pairwise(words))),
-        family=xxhash.xxh64_intdigest(b" ".join(min(runs, default=words))) >> 1,
     )
 
 
@@ -121,17 +119,21 @@ def _verdicts(docs: DataFrame, rules: QualityRules, model: BigramModel | None) -
     """The findings for each `kneser_ney.document_key` ``doc``."""
     measured = frames.on_texts(_measure_slab, ", ".join(f"{name} long" for name in Measures._fields))
     with frames.workspace(docs.sparkSession) as scratch:
-        counted = model or kneser_ney.count_bigrams(docs, scratch.new_path())
+        families = copy_families(docs)
+        own = docs.select(kneser_ney.document_key(), F.xxhash64(frames.utf8()), measured).toDF("doc", "hash", "found")
+        own = scratch.materialize(own.groupBy(*own.columns).count().select("doc", "hash", "count", "found.*"))
+        merit = F.struct(F.col("n_words") - F.col("n_repeat_words"), "hash").alias("merit")
+        members = own.join(families, "doc").select("doc", "family", F.col("count").alias("rows"), merit)
+        counted = model or kneser_ney.count_bigrams(docs, scratch.new_path(), copies=copied_text(docs, members))
         scores = kneser_ney.log_perplexities(docs, counted, counted_on_docs=model is None)
-        own = docs.select(kneser_ney.document_key().alias("doc"), measured.alias("measures"))
-        scored = materialize(own.select("doc", "measures.*").distinct().join(scores, "doc", "left"))
-    bands = materialize(perplexity_bands(scored.where(F.isnotnull("log_perplexity")), rules))
+        found = own.drop("hash", "count").join(scores, "doc", "left").join(families, "doc", "left")
+        scored = materialize(found.withColumn("family", F.coalesce("family", "doc")))
 
     words, perplexity = F.col("n_words"), F.exp("log_perplexity")
     failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
+    # Fragments have erratic scores. Where they are many, they would move the band off the texts that it decides on.
+    bands = materialize(perplexity_bands(scored.where(F.isnotnull("log_perplexity") & ~failed), rules))
     too_low = perplexity < F.col("min_perplexity")
-    if model is None:
-        too_low &= 2 * F.col("n_distinct_pairs") < words
     out_of_band = F.coalesce(too_low | (perplexity > F.col("max_perplexity")), F.lit(False))
     return scored.join(bands, "lang", "left").select(
         "doc",

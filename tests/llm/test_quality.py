@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stallbook.llm import kneser_ney, quality
+from stallbook.llm import families, kneser_ney, quality
 from stallbook.llm.hash_arrays import HashArray, pack, unpack
 from tests.llm import plain
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_documents, prose
@@ -96,13 +96,74 @@ def test_noise_and_templates_go_and_prose_stays(spark):
         (id, *plain.measures(text)) for id, text in rows
     )
     assert all(by_id[number].kept and by_id[number].doc == "x" for number in range(60))
-    assert all(by_id[id].kept and by_id[id].perplexity < by_id[id].min_perplexity for id, _ in copies)
+    assert all(by_id[id].kept and by_id[id].perplexity > by_id[id].min_perplexity for id, _ in copies)
     assert by_id[70].perplexity > by_id[70].max_perplexity and by_id[71].perplexity < by_id[71].min_perplexity
     assert [(by_id[id].base_failed, by_id[id].kept) for id in (70, 71)] == [(False, False)] * 2
     assert [(by_id[id].base_failed, by_id[id].kept) for id in (80, 1000, 1001)] == [(True, False)] * 3
     assert by_id[1000].perplexity is None
 
 
+def _noise(seed):
+    # Deliberately bad text, made up for the tests.
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("qwxzvj", k=9)) for _ in range(100))
+
+
+def _judged(spark, rows):
+    others = [(number, prose(number + 10, 200)) for number in range(60)]
+    return {row.doc_id: row for row in quality.with_quality(documents(spark, others + rows)).collect()}
+
+
+def test_copies_change_no_score_and_no_verdict(spark):
+    texts = {70: _noise(1), 71: _noise(2), 72: _noise(3), 73: prose(7, 100), 74: prose(8, 100)}
+    originals = dict(enumerate([70, *[71] * 999, 73, *[74] * 999], 100))
+    alone = _judged(spark, [*texts.items()])
+    copied = _judged(spark, [*texts.items(), (72, texts[72]), *((id, texts[of]) for id, of in originals.items())])
+
+    assert [copied[id].kept for id in texts] == [False, False, False, True, True]
+    for id, row in copied.items():
+        assert row[1:] == alone[originals.get(id, id)][1:]
+
+
+def test_near_copies_of_noise_go_and_those_of_prose_stay(spark):
+    chance = random.Random(2)
+
+    def near_copy(text):
+        words = text.split()
+        for at in chance.sample(range(len(words)), 4):
+            words[at] = chance.choice(words)
+        return " ".join(words)
+
+    bad = list(enumerate(map(near_copy, [_noise(1)] * 2 + [_noise(2)] * 1000), 1000))
+    good = list(enumerate(map(near_copy, [prose(7, 100)] * 2 + [prose(8, 100)] * 1000), 3000))
+    judged = _judged(spark, bad + good)
+
+    assert not any(judged[id].kept or judged[id].base_failed for id, _ in bad)
+    assert all(judged[id].kept for id in [*range(60), *dict(good)])
+
+
+def test_a_common_line_neither_sinks_prose_nor_saves_noise(spark):
+    banner = prose(3, 30)
+    good = [(100 + number, f"{banner}\n{prose(200 + number, 60)}\n") for number in range(100)]
+    judged = _judged(spark, [*good, (70, f"{banner}\n{_noise(1)} {_noise(2)}")])
+
+    assert all(judged[id].kept for id, _ in good)
+    assert not judged[70].kept
+
+
+def test_copied_texts_and_lines_count_once_but_still_load_their_cells(spark, output):
+    line = prose(1, 10)
+    texts = [f"{prose(2 + number, 50)}\n\n{line}\n{prose(9 + number, 50)}" for number in range(3)]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (3, texts[1]), (4, None)])
+    rows = docs.groupBy(kneser_ney.document_key().alias("doc")).agg(F.count("*").alias("rows"))
+    copies = families.copied_text(docs, families.copy_families(docs).join(rows, "doc").withColumn("merit", F.lit(0)))
+    cells = kneser_ney.count_bigrams(docs, output, cell_bytes=200, copies=copies).bigrams().collect()
+
+    assert sum(cell.entries for cell in cells) == len({pair for text in texts for pair in plain.bigrams(text)})
+    assert sum(cell.total for cell in cells) == 3 * 111 - 2 * 9
+    assert sum(cell.total + cell.copied for cell in cells) == 5 * 111
+
+
 def test_each_language_has_its_own_band(spark):
     rows = [("wide", value, float(value)) for value in [*range(3, 8), *[3] * 9]]
     rows += [("narrow", 0, 5.0), ("given", 0, 1.0)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stallbook.llm import frames
-from stallbook.llm.web_pages import header, read_page, split_message
+from stallbook.llm.web_pages import PayloadTooLarge, header, read_page, split_message
 
 _LINE_END = "\r\n"
 # The digits that Spark's `conv` uses in base 32, and those of RFC 4648.
@@ -69,6 +69,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     and a long one is converted whole. ``problem`` tells of such damage, and of a digest that does not match, which
     is kept as it was stated. A null or unreadable record gives one row with only a ``problem``. Records that are
     not responses give no row.
+
+    The one limit on length guards a task's memory: a gzip or deflate payload that expands beyond 256 MiB
+    (`web_pages.MAX_PAYLOAD_BYTES`) gets only its metadata record, and the ``problem`` that it is too large to convert.
     """
     name, derived = frames.unused_name(), frames.unused_name()
     source = F.col(name)
@@ -195,6 +198,8 @@ def _open_response(record: bytes) -> dict | None:
     if status_line:
         try:
             response |= read_page(http_headers, payload)._asdict()
+        except PayloadTooLarge as error:
+            problems.append(f"the payload is too large to convert: {error}")
         except ValueError as error:
             problems.append(f"the payload is damaged: {error}")
     return response | {"problem": "; ".join(problems) or None}

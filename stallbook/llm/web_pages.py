@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 Headers = list[tuple[str, str]]
 
-# A compressed payload may grow to this size. One that grows further is reported as damaged.
+# A compressed payload may grow to this size, so that a small record cannot exhaust the memory of a task.
 MAX_PAYLOAD_BYTES = 2**28
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
@@ -28,6 +28,10 @@ _BLOCKS = frozenset(
 _CELLS = frozenset({"td", "th"})
 
 
+class PayloadTooLarge(ValueError):
+    """A compressed payload grows beyond `MAX_PAYLOAD_BYTES`. It shows no damage up to there; the rest is not read."""
+
+
 class Page(NamedTuple):
     """What a reader sees of a payload."""
 
@@ -50,7 +54,10 @@ def header(headers: Headers, name: str) -> str | None:
 
 
 def read_page(headers: Headers, body: bytes) -> Page:
-    """The page in an HTML or plain-text response; other types have no text. A damaged body raises ValueError."""
+    """The page in an HTML or plain-text response; other types have no text.
+
+    A damaged body raises ValueError, and one that expands too far `PayloadTooLarge`.
+    """
     content_type = header(headers, "content-type") or "text/html"
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
@@ -77,11 +84,13 @@ def _decompress(body: bytes, encoding: str) -> bytes:
     # This window size makes zlib recognise both its own header and that of gzip.
     stream = zlib.decompressobj(zlib.MAX_WBITS + 32)
     try:
-        payload = stream.decompress(body, MAX_PAYLOAD_BYTES)
+        payload = stream.decompress(body, MAX_PAYLOAD_BYTES + 1)
     except zlib.error as error:
         raise ValueError(str(error)) from error
+    if len(payload) > MAX_PAYLOAD_BYTES:
+        raise PayloadTooLarge(f"it expands beyond {MAX_PAYLOAD_BYTES} bytes")
     if not stream.eof:
-        raise ValueError("the compressed payload is cut off or too large")
+        raise ValueError("the compressed payload is cut off")
     return payload
 
 

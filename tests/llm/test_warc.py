@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,25 @@ def test_odd_responses(spark):
     assert _derived(spark, []).collect() == []
 
 
+@pytest.mark.parametrize(("encoding", "compress"), [("gzip", gzip.compress), ("deflate", zlib.compress)])
+def test_an_oversized_payload_is_told_from_a_damaged_one(spark, encoding, compress):
+    packed = compress(b"a" * (web_pages.MAX_PAYLOAD_BYTES + 1), 1)
+    http = f"Content-Type: text/plain\r\nContent-Encoding: {encoding}"
+    rows = _derived(spark, [_response("large", packed, http), _response("cut", packed[:100], http)]).collect()
+
+    assert [(row.warc_type, row.problem) for row in rows] == [
+        ("metadata", "the payload is too large to convert: it expands beyond 268435456 bytes"),
+        ("metadata", "the payload is damaged: the compressed payload is cut off"),
+    ]
+
+
+def test_a_payload_of_the_greatest_size_is_read_whole():
+    packed = gzip.compress(b"a" * web_pages.MAX_PAYLOAD_BYTES, 1)
+    page = web_pages.read_page([("Content-Type", "text/plain"), ("Content-Encoding", "gzip")], packed)
+
+    assert len(page.text) == web_pages.MAX_PAYLOAD_BYTES
+
+
 def test_files_in_and_files_out(spark, tmp_path, output):
     records = [_response(name, b"<p>a\r\n\r\nWARC/1.0\r\n" + name.encode()) for name in "abc"]
     (tmp_path / "crawl").mkdir()

@@ -48,8 +48,10 @@ def backfill_costs(lines: DataFrame, cost_sheet: DataFrame, settings: Settings =
     costs = unit_costs(cost_sheet).withColumnRenamed("listing_id", "item_id")
     due = lacks_cost(settings) & F.isnotnull("unit_cost")
     cost = F.when(due, goods_cost(F.col("quantity"), F.col("unit_cost"))).otherwise(F.col("product_cost"))
-    costed = spread_lookup(lines, costs, "item_id")
-    return costed.withColumns({"product_cost": cost, "backfilled": due}).drop("unit_cost")
+    # Most lines need no cost, and so need not be shuffled.
+    whole = lacks_cost(settings).eqNullSafe(False)
+    costed = spread_lookup(lines.where(~whole), costs, "item_id").withColumns({"product_cost": cost, "backfilled": due})
+    return costed.drop("unit_cost").unionByName(lines.where(whole).withColumn("backfilled", F.lit(False)))
 
 
 def standing_failures(cancelled: DataFrame, sales: DataFrame) -> DataFrame:

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start
 from stallbook.functions.money import total
-from stallbook.operators.order_lines import ledger_entries
+from stallbook.operators.joins import hot_keys, is_hot
+from stallbook.operators.order_lines import LEDGER_AMOUNTS, ledger_entries
 from stallbook.schemas import LEDGER, MONEY, MONEY_TOTAL
+from stallbook.session import task_count
 
 # The ``operation_type`` of the ledger rows that closing the books adds.
 ADJUSTMENT = "ledger_adjustment"
+# A ledger repeats so much that one split of its files holds more rows than a task can add up in memory.
+_TASKS_PER_SPLIT = 8
 
 
 def _both_sides(sales: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -48,10 +52,29 @@ def adjustments(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     An adjustment is filed under the last export date of the rows that it corrects.
     """
     owed = F.when(F.col("stored"), -F.col("amount")).otherwise(F.col("amount"))
+    rows, line = _both_sides(sales, ledger).withColumn("owed", owed), ["operation_id", "date_created"]
+    hot = hot_keys(sales.select(line).union(ledger.select(line)), line)
+    crowded = is_hot(line, hot) if hot else F.lit(False)
+    tasks = _TASKS_PER_SPLIT * max(task_count(sales), task_count(ledger))
+    # Only very many copies of a line gain from being added up before the shuffle.
+    due = _differences(_gathered(rows.where(~crowded), line, tasks))
+    return due.union(_differences(rows.where(crowded))) if hot else due
+
+
+def _gathered(rows: DataFrame, line: list[str], tasks: int) -> DataFrame:
+    """Bring the rows of each line together. They travel side by side and differ in two numbers, so they pack well."""
+    kinds = F.lit(list(LEDGER_AMOUNTS))
+    number = F.array_position(kinds, F.col("transaction_type"))
+    other = F.when(number == 0, F.col("transaction_type"))
+    numbered = rows.select(*line, "file_date", other.alias("other_kind"), "owed", number.alias("kind"))
+    named = F.coalesce(F.get(kinds, F.col("kind").cast("int") - 1), "other_kind")
+    return numbered.repartition(tasks, *line).withColumn("transaction_type", named)
+
+
+def _differences(both_sides: DataFrame) -> DataFrame:
     return (
-        _both_sides(sales, ledger)
-        .groupBy("operation_id", "date_created", "transaction_type")
-        .agg(total(owed, MONEY).alias("amount"), F.max("file_date").alias("file_date"))
+        both_sides.groupBy("operation_id", "date_created", "transaction_type")
+        .agg(total("owed", MONEY).alias("amount"), F.max("file_date").alias("file_date"))
         .where(F.col("amount") != 0)
         .withColumn("operation_type", F.lit(ADJUSTMENT))
         .to(LEDGER)

@@ -39,14 +39,30 @@ def load_drops(
     """Book the new checkouts of all pending drops, as if the drops were applied one by one in date order.
 
     A drop's lookups see only its own exports and the cost sheet in force on its day, so it is skipped if it lacks
-    one of them. However many drops are waiting, the exports and the sales table are gone through once. The results
-    are posted as one load, or with `post_each_drop` as one for each drop; `label` begins the ids of these loads.
+    one of them. However many drops are waiting, they are reconciled together and posted as one load, whose id begins
+    with `label`. With `post_each_drop`, each is a load of its own, and they are reconciled in groups that double in
+    size: a long backlog takes few passes, and a stop loses about as much work as has been posted, at most.
     """
     cost_dates, lacking = sort_out_drops(activities, inputs, is_pending)
     for day, missing in lacking.items():
         books.report_skip(day.isoformat(), missing, [day])
-    if not cost_dates:
-        return
+    waiting = sorted(cost_dates.items())
+    size = 2 if post_each_drop else len(waiting)
+    while waiting:
+        _load_together(books, activities, inputs, dict(waiting[:size]), settings, label, post_each_drop)
+        waiting, size = waiting[size:], 2 * size
+
+
+def _load_together(
+    books: Books,
+    activities: DataFrame,
+    inputs: Inputs,
+    cost_dates: dict[date, date],
+    settings: Settings,
+    label: str,
+    post_each_drop: bool,
+) -> None:
+    """Reconcile some complete drops in one pass, and post them."""
     days = sorted(cost_dates)
     pending = F.col("drop_date").isin(days)
     activities = activities.where(pending)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import is_malformed_moment, moment, time_of_day
 from stallbook.functions.status import is_shipping
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, place_key
 from stallbook.operators.repeats import drop_key, merge_repeats, newest
 from stallbook.schemas import ACTIVITY_EXPORT
 
@@ -51,7 +51,7 @@ def split_timestamp(activities: DataFrame) -> DataFrame:
 def normalize(activities: DataFrame) -> DataFrame:
     """One typed row for each distinct state of an operation, from exports whose timestamps are sound."""
     return (
-        activities.selectExpr(*ACTIVITY_EXPORT.names, "file_date", *drop_key(activities))
+        activities.selectExpr(*ACTIVITY_EXPORT.names, "file_date", *drop_key(activities), *place_key(activities))
         .transform(dated_rows)
         .transform(negate_charges)
         .transform(split_timestamp)

@@ -4,6 +4,9 @@ Every join here leads with a hash of its key. Spark sorts by that far faster tha
 alike. It also makes both sides come straight from a shuffle, without which adaptive execution cannot split an
 oversized partition. Keys that `hot_keys` has found are salted on top of that. Whether to broadcast a table is left
 to Spark, which goes by its size.
+
+Wide rows need not be shuffled for each join. Once they have a `PLACE`, tables are brought to that place instead,
+and one shuffle serves all those lookups and any grouping that includes the place.
 """
 
 from collections.abc import Sequence
@@ -17,6 +20,8 @@ Keys = str | Sequence[str]
 # The hashes of some keys, as `hot_keys` returns them.
 HotKeys = Sequence[int]
 
+# The column by which rows stay together from one step to the next.
+PLACE = "_place"
 # A key with more rows than this is worth spreading over `_SALTS` tasks.
 HOT_KEY_ROWS = 10_000
 _SALTS = 256
@@ -50,25 +55,51 @@ def is_hot(on: Keys, hot: HotKeys) -> Column:
     return F.expr(f"{_hash(on)} IN ({hashes})")
 
 
+def with_place(rows: DataFrame, on: Keys, hot: HotKeys = (), salt_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Add the `PLACE` of each row's key. A `hot` key has many places, among which `salt_by` chooses."""
+    place = F.expr(_hash(on))
+    if hot:
+        place = place.bitwiseXOR(F.when(is_hot(on, hot), F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS))).otherwise(0))
+    return rows.withColumn(PLACE, place)
+
+
+def at_every_place(table: DataFrame, on: Keys, hot: HotKeys = ()) -> DataFrame:
+    """Each row once for every place that `with_place` can give its key."""
+    if not hot:
+        return with_place(table, on)
+    copies = table.withColumn(PLACE, F.explode(_all_salts(on, hot)))
+    return copies.withColumn(PLACE, F.expr(_hash(on)).bitwiseXOR(F.col(PLACE)))
+
+
+def place_key(rows: DataFrame) -> list[str]:
+    """`PLACE`, if the rows have it."""
+    return [PLACE] if PLACE in rows.columns else []
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True, hot: HotKeys = ()
 ) -> DataFrame:
     """Join `table` to `rows` on equally named columns. `how` is inner, left, left_semi or left_anti.
 
     Those of `rows` that have a `hot` key are dealt out over many tasks, each of which gets that key's table rows.
+    If both sides have a `PLACE`, rows meet only there, and keep it.
     """
     keys, equals = key_list(on), "<=>" if match_nulls else "="
     renamed = {key: f"_offered_{key}" for key in keys}
     table = table.withColumnsRenamed(renamed)
+    same_key = F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in renamed.items()))
+    if place_key(rows) and place_key(table):
+        # Spark would shuffle both sides again by any keys that it sees compared directly.
+        meets = (F.col(PLACE) == F.col("_offered_at")) & F.greatest(same_key, F.lit(False))
+        joined = rows.join(table.withColumnRenamed(PLACE, "_offered_at"), meets, how)
+        return joined.drop("_offered_at", *renamed.values())
     # Equal values have equal hashes only if they have the same type.
     table_keys = [f"CAST({name} AS {rows.schema[key].dataType.simpleString()})" for key, name in renamed.items()]
     asked, offered = F.expr(_hash(keys)), F.expr(_hash(table_keys))
     if hot:
-        salts = F.sequence(F.lit(0), F.when(is_hot(table_keys, hot), _SALTS - 1).otherwise(0))
-        table = table.withColumn("_copy", F.explode(salts))
+        table = table.withColumn("_copy", F.explode(_all_salts(table_keys, hot)))
         asked = asked.bitwiseXOR(F.coalesce(_salt(rows, keys, hot), F.lit(0)))
         offered = offered.bitwiseXOR(F.col("_copy"))
-    same_key = F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in renamed.items()))
     # As a column of its own, the hash cannot be mistaken for the partitioning of an earlier lookup by the same key.
     joined = rows.withColumn("_asked", asked).join(table, (F.col("_asked") == offered) & same_key, how)
     return joined.drop("_asked", "_copy", *renamed.values())
@@ -112,6 +143,10 @@ def _hash(keys: Keys) -> str:
     return f"xxhash64({', '.join(key_list(keys))})"
 
 
+def _all_salts(keys: Keys, hot: HotKeys) -> Column:
+    return F.sequence(F.lit(0), F.when(is_hot(keys, hot), _SALTS - 1).otherwise(0))
+
+
 def _salt(rows: DataFrame, keys: Keys, hot: HotKeys) -> Column:
     """Null unless the key is hot. It follows from the row's content, so a task that runs again deals the same way."""
     return F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))

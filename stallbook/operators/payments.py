@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import deductions, or_zero
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
-from stallbook.operators.joins import HotKeys, hot_keys, lookup, salted_lookup
+from stallbook.operators.joins import HotKeys, hot_keys, lookup, place_key, salted_lookup
 from stallbook.operators.repeats import distinct_reported, drop_key
 from stallbook.schemas import CANCELLED, MONEY, TEXT
 from stallbook.settings import DEFAULTS, Settings
@@ -25,7 +25,8 @@ def attach_settlement(operations: DataFrame, settlement: DataFrame, settings: Se
     """Give each operation the gross, tax, fee and pack of each of its distinct movements.
 
     The operation's own amount becomes ``sale_amount``, and the settled one ``transaction_amount``. Refunded
-    operations are not settled: they pass through with their own amount and no pack.
+    operations are not settled: they pass through with their own amount and no pack. If the rows of both
+    tables have a place, they are matched there.
     """
     drop = drop_key(operations)
     keys = ["operation_id", "settles", *drop]
@@ -36,7 +37,9 @@ def attach_settlement(operations: DataFrame, settlement: DataFrame, settings: Se
         (-F.col("taxes_amount")).alias("taxes_amount"),
         (-F.col("mkp_fee_amount")).alias("settled_fee"),
         "pack_id",
+        *place_key(exported),
     )
+    hot = () if place_key(exported) else hot_keys(exported, keys)
     own_amount = F.col("transaction_amount")
     amounts = {
         "sale_amount": F.when(F.col("settles"), own_amount),
@@ -44,7 +47,7 @@ def attach_settlement(operations: DataFrame, settlement: DataFrame, settings: Se
     }
     return (
         operations.withColumn("settles", ~is_refunded())
-        .transform(salted_lookup, movements, keys, hot_keys(exported, keys), settings.match_null_keys)
+        .transform(salted_lookup, movements, keys, hot, settings.match_null_keys)
         .withColumns(amounts)
         .drop("settles", "settled_amount")
     )

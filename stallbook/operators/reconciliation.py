@@ -9,11 +9,12 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.status import is_shipping
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
-from stallbook.operators.joins import HotKeys, hot_keys
+from stallbook.operators.joins import PLACE, HotKeys, hot_keys, is_hot, lookup, with_place
 from stallbook.operators.repeats import drop_key
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
@@ -35,9 +36,19 @@ class MatchedOperations:
     settings: Settings
 
     @classmethod
-    def of(cls, activities: DataFrame, settlement: DataFrame, scratch: Scratch, settings: Settings = DEFAULTS) -> Self:
-        """Match the rows of sound payment exports with those of settlement exports."""
-        operations = scratch.materialize(payments.attach_settlement(normalize(activities), settlement, settings))
+    def of(
+        cls,
+        activities: DataFrame,
+        settlement: DataFrame,
+        scratch: Scratch,
+        settings: Settings = DEFAULTS,
+        new: DataFrame | None = None,
+    ) -> Self:
+        """Match the rows of sound payment exports with those of settlement exports.
+
+        If `new` is given, only those of the `activities` count. It has all of a checkout's rows in a drop, or none.
+        """
+        operations = scratch.materialize(_beside_settlement(activities, settlement, settings, new))
         drop = drop_key(operations)
         shares, hot_lookups, hot_shares = side_by_side(
             activities.sparkSession,
@@ -82,11 +93,12 @@ class Reconciliation:
         sales_report: DataFrame,
         scratch: Scratch,
         settings: Settings = DEFAULTS,
+        new: DataFrame | None = None,
     ) -> Self:
-        """Reconcile the rows of sound payment exports with those of settlement exports and sales reports."""
+        """Reconcile the rows of sound payment exports, or the `new` ones, with settlement and sales reports."""
         matched, units = side_by_side(
             activities.sparkSession,
-            lambda: MatchedOperations.of(activities, settlement, scratch, settings),
+            lambda: MatchedOperations.of(activities, settlement, scratch, settings, new),
             lambda: scratch.materialize(order_lines.reported_units(sales_report, drop_key(activities))),
         )
         return cls(matched, units)
@@ -107,3 +119,31 @@ class Reconciliation:
         sheet, settings = {} if cost_date is None else {"snapshot_date": cost_date}, self.matched.settings
         hot = order_lines.hot_listings(self.matched.operations.withColumns(sheet), settings)
         return order_lines.cost_lines(self.uncosted_lines().withColumns(sheet), costs, settings, hot)
+
+
+def _beside_settlement(
+    activities: DataFrame, settlement: DataFrame, settings: Settings, new: DataFrame | None
+) -> DataFrame:
+    """The distinct operations with their movements.
+
+    Both exports are shuffled once, by operation, and are sifted, merged and matched where they then lie. Operations
+    that have too many rows for one task are dealt out anew for each of those steps.
+    """
+    hot = hot_keys(activities.select("operation_id").union(settlement.select("source_id")), "operation_id")
+
+    def crowded(key: str) -> Column:
+        return is_hot(key, hot) if hot else F.lit(False)
+
+    def placed(rows: DataFrame, key: str = "operation_id") -> DataFrame:
+        return with_place(rows.where(~crowded(key)), key)
+
+    exported, movements = placed(activities).repartition(PLACE), placed(settlement, "source_id").repartition(PLACE)
+    if new is not None:
+        checkout = ["external_reference", *drop_key(activities)]
+        # There is a key for each new row, which is too many to broadcast.
+        exported = lookup(exported, placed(new).select(PLACE, *checkout).hint("merge"), checkout, "left_semi")
+    operations = payments.attach_settlement(normalize(exported), movements, settings).drop(PLACE)
+    if not hot:
+        return operations
+    others = normalize((activities if new is None else new).where(crowded("operation_id")))
+    return operations.unionByName(payments.attach_settlement(others, settlement.where(crowded("source_id")), settings))

@@ -72,9 +72,10 @@ def _load_together(
 
     with Scratch(books.spark) as scratch:
         rejects, new = sift(activities, books.sales(), scratch, settings)
+        sound = without_exports(activities, rejects)
         drops, _ = side_by_side(
             books.spark,
-            lambda: Reconciliation.of(new, settlement, sales_report, scratch, settings),
+            lambda: Reconciliation.of(sound, settlement, sales_report, scratch, settings, new),
             lambda: books.reject(rejects, f"{label}-{days[0]}"),
         )
         lines, failed = drops.lines(costs, cost_date), drops.matched.failed()
@@ -146,12 +147,12 @@ def load_as_one_drop(books: Books, inputs: Inputs, settings: Settings = DEFAULTS
 
     Exports that were loaded before add nothing. Returns the id of the load.
     """
-    load_id = new_load_id("exports")
-    new = not_yet_booked(inputs.activities.drop("drop_date"), books.sales(), settings)
+    load_id, activities = new_load_id("exports"), inputs.activities.drop("drop_date")
+    new = not_yet_booked(activities, books.sales(), settings)
     rejects = books.reject(misdated_exports(new), load_id)
     with Scratch(books.spark) as scratch:
-        sound = without_exports(new, rejects)
-        drop = Reconciliation.of(sound, inputs.settlement, inputs.sales_report, scratch, settings)
+        sound, new = without_exports(activities, rejects), without_exports(new, rejects)
+        drop = Reconciliation.of(sound, inputs.settlement, inputs.sales_report, scratch, settings, new)
         failed = books.unrecorded("cancelled", drop.matched.failed())
         books.post(load_id, drop.lines(latest_snapshot(inputs.listing_costs)), failed)
     return load_id

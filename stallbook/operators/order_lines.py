@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import DEDUCTIONS, goods_cost
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
-from stallbook.operators.joins import HotKeys, hot_keys, is_hot, lookup, salted_lookup
+from stallbook.operators.joins import (
+    PLACE,
+    HotKeys,
+    at_every_place,
+    hot_keys,
+    is_hot,
+    lookup,
+    place_key,
+    salted_lookup,
+    with_place,
+)
 from stallbook.operators.repeats import drop_key, newest
 from stallbook.schemas import LEDGER, MONEY, MONEY_TOTAL, SALES
 from stallbook.settings import DEFAULTS, Settings
@@ -65,6 +75,8 @@ def units_by_order(
     """Add ``quantity`` and ``marketplace`` as reported for the order. An unreported order has quantity 0."""
     orders = units.withColumnsRenamed({"sale_no": "order_id", "units": "quantity", "channel": "marketplace"})
     keys = ["order_id", *drop_key(payments)]
+    if place_key(payments):
+        orders = at_every_place(orders, keys, hot)
     return lookup(payments, orders, keys, match_nulls=settings.match_null_keys, hot=hot).fillna({"quantity": 0})
 
 
@@ -96,13 +108,37 @@ def neutralize_refunds(payments: DataFrame) -> DataFrame:
     return payments.withColumns(booked_as_refund(~refunded.eqNullSafe(0), refunded))
 
 
-def with_units(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
-    """Bookable payments with their `reported_units`, by order or else by pack, and with refunds neutralised."""
+def placed_by_order(payments: DataFrame, hot: HotKeys = (), hot_lines: HotKeys = ()) -> DataFrame:
+    """Give the payments of an order one place. A `hot` order has one for each line, and `hot_lines` are spread."""
+    payment = F.struct("operation_id", *CHRONOLOGICAL)
+    within_line = [F.when(is_hot(HOT_LINE_KEY, hot_lines), payment)] if hot_lines else []
+    return with_place(payments, ["order_id", *drop_key(payments)], hot, [*HOT_LINE_KEY, *within_line])
+
+
+def packs_by_place(placed: DataFrame, units: DataFrame, hot: HotKeys = ()) -> DataFrame:
+    """The `reported_units` of each pack, once for every place that has one of its payments."""
+    keys = ["pack_id", *drop_key(placed)]
+    packs = with_any_units(units).withColumnRenamed("sale_no", "pack_id")
+    found = lookup(placed.select(PLACE, *keys), packs, keys, "inner", hot=hot)
+    return found.repartition(PLACE).distinct().withColumnRenamed("pack_id", "sale_no")
+
+
+def with_units(
+    payments: DataFrame,
+    units: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot: HotKeys = (),
+    packs: DataFrame | None = None,
+) -> DataFrame:
+    """Bookable payments with their `reported_units`, by order or else by pack, and with refunds neutralised.
+
+    Payments that are `placed_by_order` stay in their place if they are given their `packs_by_place`.
+    """
     return (
         payments.transform(units_by_order, units, settings, hot)
-        .transform(units_by_pack, units, settings, hot)
+        .transform(units_by_pack, units if packs is None else packs, settings, hot)
         .transform(neutralize_refunds)
-        .selectExpr(*[name for name in SALES.names if name != "product_cost"], *drop_key(payments))
+        .selectExpr(*[name for name in SALES.names if name != "product_cost"], *drop_key(payments), *place_key(payments))
     )
 
 
@@ -113,15 +149,16 @@ def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
     so the quantity is their mean.
 
     Lines that are `hot` in `HOT_LINE_KEY` are first collapsed hour by hour, on many tasks, and the task that
-    finishes one only strings its pieces together.
+    finishes one only strings its pieces together. Other lines are collapsed in their place, if they have one.
     """
     payments = payments.withColumn("payment_count", F.lit(1))
+    crowded = is_hot(HOT_LINE_KEY, hot) if hot else F.lit(False)
+    lines = _collapse(payments.where(~crowded), *place_key(payments)).drop(PLACE)
     if hot:
-        crowded = is_hot(HOT_LINE_KEY, hot)
         hour = F.concat_ws(" ", "file_date", "date_created", F.substring("time_created", 1, 2))
         pieces = _collapse(payments.where(crowded).withColumn("hour", hour), "hour").drop("hour")
-        payments = payments.where(~crowded).unionByName(pieces)
-    return _collapse(payments).drop("payment_count")
+        lines = lines.unionByName(_collapse(pieces))
+    return lines.drop("payment_count")
 
 
 def _collapse(payments: DataFrame, *also_by: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.status import is_shipping
+from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
 from stallbook.operators.joins import PLACE, HotKeys, hot_keys, is_hot, lookup, with_place
@@ -109,10 +109,14 @@ class Reconciliation:
         return order_lines.with_units(matched.bookable(), self.units, matched.settings, matched.hot_lookups)
 
     def uncosted_lines(self) -> DataFrame:
-        """Those payments, collapsed into order lines."""
+        """Those payments, collapsed into order lines. One shuffle serves both lookups of units and the collapse."""
+        matched, settings, hot = self.matched, self.matched.settings, self.matched.hot_lookups
         # A line can only be hot if its checkout is.
-        hot_lines = self.matched.hot_lookups and hot_keys(self.matched.operations, order_lines.HOT_LINE_KEY)
-        return order_lines.group_into_lines(self.with_units(), hot_lines)
+        hot_lines = hot and hot_keys(matched.operations, order_lines.HOT_LINE_KEY)
+        paying = matched.operations.where(is_refunded() | ~(is_failed(settings) | is_shipping()))
+        packs = order_lines.packs_by_place(order_lines.placed_by_order(paying, hot, hot_lines), self.units, hot)
+        placed = order_lines.placed_by_order(matched.bookable(), hot, hot_lines)
+        return order_lines.group_into_lines(order_lines.with_units(placed, self.units, settings, hot, packs), hot_lines)
 
     def lines(self, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
         """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""

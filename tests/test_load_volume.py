@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from stallbook.operators.reconciliation import MatchedOperations
+from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
+from stallbook.plans.incremental import load_as_one_drop, load_pending_drops
+from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch
 from tests.support.example import listed
@@ -36,3 +38,25 @@ def test_one_shuffle_merges_repeats_and_finds_the_settlement(spark, inputs):
 
     assert listed(matched.operations, "transaction_amount") == [(120,)] * PAYMENTS
     assert shuffled_bytes(stages) < 1.5 * ALL_TITLES
+
+
+def test_after_shipping_one_shuffle_finds_all_units_and_collapses_the_lines(spark, inputs):
+    drop = Reconciliation.of(inputs.activities, inputs.settlement, inputs.sales_report, Scratch(spark))
+
+    with stages_run(spark) as stages:
+        lines = drop.uncosted_lines().collect()
+
+    assert [line.quantity for line in lines] == [3] * PAYMENTS
+    assert shuffled_bytes(stages) < 2.5 * ALL_TITLES
+
+
+@pytest.mark.parametrize("load", [load_as_one_drop, load_pending_drops])
+def test_booked_checkouts_are_sifted_out_by_their_keys_alone(spark, inputs, output, load):
+    books = Books(spark, output).open_with(inputs.opening_sales)
+
+    with stages_run(spark) as stages:
+        load(books, inputs)
+
+    assert listed(books.sales(), "quantity") == [(1,)] + [(3,)] * (PAYMENTS - 1)
+    # By export, operation, checkout, order and listing.
+    assert shuffled_bytes(stages) < 5.5 * ALL_TITLES

@@ -150,7 +150,8 @@ class Table:
             self.verify()
         last = max((_Version.at(path).number for path in self._folder.glob("version=*")), default=0)
         folder = _Version(last + 1, mode, batch).folder
-        conform(rows, self.schema, self.path).write.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by)
+        writer = conform(rows, self.schema, self.path).write
+        writer.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by, compression="zstd")
         for day in dates:
             self._folder.touch(f"{folder}/{self.filed_by}={day}/{_SUPERSEDES}")
         self._folder.touch(f"{folder}/{_MARKER}")

@@ -17,8 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep all cores busy on a small drop. Large shuffles are sized by the advisory partition size instead.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A task that writes to a few months of a table need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load generates more classes than the default cache holds, so the next load would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds per-session artifacts, and looking for them slows every compilation down.
@@ -28,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# For writing to dated subfolders. A task keeps a file open for each date of a month or so, and need not sort and
+# spill its rows first. Small splits bound what those files hold in memory.
+FILING_CONF = {"spark.sql.maxConcurrentOutputFileWriters": "32", "spark.sql.files.maxPartitionBytes": "16m"}
 # How many open `default_conf` blocks rely on each setting of each session.
 _BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
 _BORROWING = threading.Lock()

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.session import FILING_CONF, default_conf
 from stallbook.sources.filesystem import literal
 
 
@@ -58,8 +59,9 @@ class Scratch:
         own columns, and gives the optimizer the true size to choose joins by.
         """
         path = self.new_path()
-        # Dictionaries take long to build, and make a table look far smaller than it is in memory.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
+        with default_conf(self._spark, FILING_CONF if partition_by else {}):
+            # Dictionaries take long to build, and make a table look far smaller than it is in memory.
+            rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
     def __enter__(self) -> Self:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.schemas import SchemaError, conform, no_rows, require_schema
-from stallbook.session import default_conf
+from stallbook.session import FILING_CONF, default_conf
 from stallbook.sources.filesystem import Folder, literal
 
 _MARKER = "_COMMITTED"
@@ -151,7 +151,8 @@ class Table:
         last = max((_Version.at(path).number for path in self._folder.glob("version=*")), default=0)
         folder = _Version(last + 1, mode, batch).folder
         writer = conform(rows, self.schema, self.path).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by, compression="zstd")
+        with default_conf(self.spark, FILING_CONF if self.filed_by else {}):
+            writer.parquet(f"{self.path}/{folder}", partitionBy=self.filed_by, compression="zstd")
         for day in dates:
             self._folder.touch(f"{folder}/{self.filed_by}={day}/{_SUPERSEDES}")
         self._folder.touch(f"{folder}/{_MARKER}")

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from stallbook.sources.tables import Table
+from tests.support.work import stages_run
 
 
 def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
@@ -12,3 +13,13 @@ def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
 
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_month_of_dates_is_filed_without_a_sort(spark, output):
+    rows = spark.range(3_100, numPartitions=1).selectExpr("id", "date_add(DATE '2023-07-01', int(id % 31)) AS day")
+
+    with stages_run(spark) as stages:
+        table = Table(spark, output, rows.schema, "day").replace(rows)
+
+    assert sorted(table.read().collect()) == rows.collect()
+    assert max(stage.memory_bytes for stage in stages) == 0

@@ -9,10 +9,10 @@ from stallbook.operators.joins import unmatched
 from stallbook.operators.repeats import newest
 from stallbook.plans.ingestion import raw_table
 from stallbook.schemas import REJECTS, TEXT, WHOLE, columns
-from stallbook.session import side_by_side
+from stallbook.session import default_conf, side_by_side
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.books import new_load_id
-from stallbook.sources.deliveries import DELIVERY_KEY, read_folder, route
+from stallbook.sources.deliveries import DELIVERY_KEY, SMALL_FILES_CONF, read_folder, route
 from stallbook.sources.exports import Exports, rejected, replace_files
 from stallbook.sources.feeds import ALL_FEEDS, Feed
 from stallbook.sources.scratch import Scratch
@@ -34,7 +34,8 @@ def log_folder(spark: SparkSession, drop_folder: str, folder: str, settings: Set
     with Scratch(spark) as scratch:
         logged, hashed = scratch.materialize(logged), exports.withColumn("sha256", F.sha2("content", 256))
         # From here on a copy is read, so a file that changes meanwhile is simply a version for the next run.
-        changed = scratch.materialize(unmatched(hashed, logged, ["file_path", "sha256"]))
+        with default_conf(spark, SMALL_FILES_CONF):
+            changed = scratch.materialize(unmatched(hashed, logged, ["file_path", "sha256"]))
         if not (present := {row.feed for row in changed.select("feed").distinct().collect()}):
             return
         decoded = Exports(changed.select(*DELIVERY_KEY, "content"), scratch, settings=settings)

@@ -2,26 +2,34 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import SECONDS_PER_DAY
 from stallbook.operators.repeats import newest
-from stallbook.session import is_small, task_count
+from stallbook.session import default_conf, is_small, task_count
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.feeds import ALL_FEEDS, LISTING_COSTS, Feed
 from stallbook.sources.filesystem import Folder, literal
 
 # What identifies a delivery. Among those of one path, the greatest is the last.
 DELIVERY_KEY = ("file_path", "modified_at", "file_id")
+# Spark counts every file as 4 MB or more, and so would start a task for each 32 exports, however small they are.
+SMALL_FILES_CONF = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files that lie directly in a folder, as deliveries."""
     filled = spark.read.format("binaryFile").load(literal(folder))
-    files = filled.select(F.substring_index("path", "/", -1), "modificationTime", "length", "content")
+    name = F.substring_index("path", "/", -1).alias("name")
+    files = filled.select(name, "modificationTime", "length", "content")
     # Spark does not list files of zero bytes, which is what a failed download leaves.
-    if empty := Folder(spark, folder).empty_files():
+    listing = Folder(spark, folder)
+    entries = spark.createDataFrame(pa.table({"path": pa.array(listing.entries(), pa.string())}))
+    with default_conf(spark, SMALL_FILES_CONF):
+        unlisted = entries.select("path", name).join(filled.select(name), "name", "left_anti").collect()
+    if empty := listing.empty_files(entry.path for entry in unlisted):
         listed = spark.createDataFrame(empty, "name string, changed long")
         files = files.union(listed.select("name", F.timestamp_millis("changed"), F.lit(0), F.lit(b"")))
     named = files.toDF("file_path", "modified_at", "length", "content")

@@ -1,7 +1,9 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,10 +32,26 @@ class Folder:
         matches = self._files.globStatus(self._to_path(f"{literal(self.path)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """The name and the time of last change, in milliseconds, of each file of zero bytes directly in the folder."""
-        empty = (entry for entry in self._files.listStatus(self._root) if not entry.getLen() and entry.isFile())
-        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+    def entries(self) -> list[str]:
+        """The full paths of all that lies directly in the folder. They are fetched at once, however many they are."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._root))
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return joined.split("\0") if joined else []
+
+    def empty_files(self, paths: Iterable[str]) -> list[tuple[str, int]]:
+        """The name and the time of last change, in milliseconds, of each file of zero bytes among some `entries`."""
+        empty = []
+        for path in paths:
+            try:
+                entry = self._files.getFileStatus(self._to_path(path))
+            except Py4JJavaError:
+                # A download's temporary file may have gone since it was listed.
+                if self._files.exists(self._to_path(path)):
+                    raise
+                continue
+            if not entry.getLen() and entry.isFile():
+                empty.append((path.rpartition("/")[2], entry.getModificationTime()))
+        return empty
 
     def size(self, child: str) -> int:
         """The bytes stored under a subfolder."""

@@ -85,15 +85,22 @@ def count_bigrams(
     Words are split at white space and sentence punctuation, with A to Z lower-cased. A null language counts as the
     empty one, and each row counts, repeated or not. Neither `cell_bytes` nor `passes` changes a probability.
 
-    With `copies`, as `families.copied_text` gives them, the texts and lines that copy another are passed over.
+    With `copies`, as `families.copied_text` gives them, the texts and lines that copy another are passed over. To
+    meet those, the texts may have to be shuffled, so the documents are then counted a share in each pass.
     """
     model, texts = BigramModel(docs.sparkSession, folder), _texts(docs)
-    marked = texts if copies is None else _with_copies(texts, copies)
     side = F.greatest(F.ceil(F.sqrt(F.col("n_bytes") / (cell_bytes * passes))), F.lit(1)).cast("int")
     layout = {"side": side, "passes": F.lit(passes), "cell_bytes": F.lit(cell_bytes).cast("long")}
-    with frames.workspace(model.spark):
+    with frames.workspace(model.spark) as scratch:
         _sizes(texts).withColumns(layout).write.parquet(f"{folder}/grids")
-        _summed(_dealt(marked, model, passes)).write.parquet(f"{folder}/bigrams")
+        if copies is None:
+            parts = _dealt(texts, model, passes)
+        else:
+            shares = [F.pmod("doc", F.lit(passes)) == number for number in range(passes)]
+            marked = [_with_copies(texts.where(share), copies.where(share)) for share in shares]
+            sums = [scratch.materialize(_summed(_dealt(some, model, passes))) for some in marked]
+            parts = reduce(DataFrame.union, sums)
+        _summed(parts).write.parquet(f"{folder}/bigrams")
         _summed(model.bigrams().mapInArrow(_margins, _PART_COLUMNS)).write.parquet(f"{folder}/margins")
     return model
 

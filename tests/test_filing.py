@@ -15,7 +15,10 @@ def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
-def test_a_month_of_dates_is_filed_without_a_sort(spark, output):
+def test_a_month_of_dates_is_filed_without_a_sort(spark, output, set_conf):
+    # As in a session that the library did not build.
+    set_conf("spark.sql.maxConcurrentOutputFileWriters", "0")
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
     rows = spark.range(3_100, numPartitions=1).selectExpr("id", "date_add(DATE '2023-07-01', int(id % 31)) AS day")
 
     with stages_run(spark) as stages:

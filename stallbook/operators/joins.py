@@ -2,14 +2,16 @@
 
 Every join here leads with a hash of its key. Spark sorts by that far faster than by identifiers that all begin
 alike. It also makes both sides come straight from a shuffle, without which adaptive execution cannot split an
-oversized partition. Keys that `hot_keys` has found are salted on top of that. Whether to broadcast a table is left
-to Spark, which goes by its size.
+oversized partition. Keys that `hot_keys` has found are salted on top of that. Whether a table is broadcast goes by
+its size and Spark's threshold.
 
 Wide rows need not be shuffled for each join. Once they have a `PLACE`, tables are brought to that place instead,
 and one shuffle serves all those lookups and any grouping that includes the place.
 """
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ HotKeys = Sequence[int]
 
 # The column by which rows stay together from one step to the next.
 PLACE = "_place"
+# A task with a few hundred MB of memory can sort and group this many wide rows.
+ROWS_PER_TASK = 100_000
 # A key with more rows than this is worth spreading over `_SALTS` tasks.
 HOT_KEY_ROWS = 10_000
 _SALTS = 256
@@ -31,6 +35,17 @@ _COUNTERS_PER_SEARCH = 96
 _LEADERS_PER_SEARCH = 8
 
 
+class Places(NamedTuple):
+    """Stored rows with their `PLACE`, and the `tasks_for` them."""
+
+    rows: DataFrame
+    tasks: int | None
+
+    def with_columns(self, columns: dict[str, Column]) -> Self:
+        """The same places, with more keys to look up."""
+        return self._replace(rows=self.rows.withColumns(columns))
+
+
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
@@ -76,18 +91,46 @@ def place_key(rows: DataFrame) -> list[str]:
     return [PLACE] if PLACE in rows.columns else []
 
 
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks must share the tables so that none spills, or None if Spark's own choice will do.
+
+    Adaptive execution goes by compressed bytes, and a task that sorts and groups needs several times as many.
+    """
+    spark = tables[0].sparkSession
+    needed = ceil(sum(table.count() for table in tables if not is_small(table)) / ROWS_PER_TASK)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or configured)
+    if needed <= min(initial, spark.sparkContext.defaultParallelism):
+        return None
+    # A join would shuffle the rows again if its other side had more partitions.
+    return max(needed, configured, initial)
+
+
+def gather(placed: DataFrame, tasks: int | None) -> DataFrame:
+    """Shuffle rows to their `PLACE`. Tables that are to meet there need the same number of `tasks`."""
+    return placed.repartition(tasks, PLACE) if tasks else placed.repartition(PLACE)
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = True, hot: HotKeys = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    match_nulls: bool = True,
+    hot: HotKeys = (),
+    only: Column | None = None,
 ) -> DataFrame:
     """Join `table` to `rows` on equally named columns. `how` is inner, left, left_semi or left_anti.
 
     Those of `rows` that have a `hot` key are dealt out over many tasks, each of which gets that key's table rows.
-    If both sides have a `PLACE`, rows meet only there, and keep it.
+    If both sides have a `PLACE`, rows meet only there, and keep it. Rows that fail the test `only` match nothing.
     """
     keys, equals = key_list(on), "<=>" if match_nulls else "="
     renamed = {key: f"_offered_{key}" for key in keys}
     table = table.withColumnsRenamed(renamed)
     same_key = F.expr(" AND ".join(f"{key} {equals} {name}" for key, name in renamed.items()))
+    if only is not None:
+        same_key &= only
     if place_key(rows) and place_key(table):
         # Spark would shuffle both sides again by any keys that it sees compared directly.
         meets = (F.col(PLACE) == F.col("_offered_at")) & F.greatest(same_key, F.lit(False))
@@ -123,7 +166,13 @@ def unmatched(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = T
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, hot_in_table: HotKeys, match_nulls: bool = True, hot: HotKeys = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    hot_in_table: HotKeys,
+    match_nulls: bool = True,
+    hot: HotKeys = (),
+    only: Column | None = None,
 ) -> DataFrame:
     """A left `lookup` in a table that may have very many rows for a key, which Spark cannot split by itself.
 
@@ -131,12 +180,37 @@ def salted_lookup(
     goes to all of those.
     """
     if not hot_in_table:
-        return lookup(rows, table, on, match_nulls=match_nulls, hot=hot)
+        return lookup(rows, table, on, match_nulls=match_nulls, hot=hot, only=only)
     keys = key_list(on)
     salted = (table if match_nulls else table.dropna(subset=keys)).withColumn("_salt", _salt(table, keys, hot_in_table))
     # At most one row for each hot key and salt.
     salts = F.broadcast(salted.where(is_hot(keys, hot_in_table)).select(*keys, "_salt").distinct())
-    return lookup(lookup(rows, salts, keys), salted, [*keys, "_salt"], hot=hot).drop("_salt")
+    return lookup(lookup(rows, salts, keys, only=only), salted, [*keys, "_salt"], hot=hot, only=only).drop("_salt")
+
+
+def lookup_in_place(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    places: Places | None,
+    match_nulls: bool = True,
+    hot: HotKeys = (),
+    hot_in_table: HotKeys = (),
+    only: Column | None = None,
+) -> DataFrame:
+    """A left `lookup` that leaves rows at their `places`. Only their keys are shuffled, to fetch the table's rows.
+
+    A row is compared with all that is fetched to its place, so the rows of a place should agree in `on`. Without
+    places, or if some key has too many table rows for one, this is a `salted_lookup`.
+    """
+    if places is None or not place_key(rows) or hot_in_table:
+        return salted_lookup(rows, table, on, hot_in_table, match_nulls, hot, only)
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), on, match_nulls=match_nulls, only=only)
+    wanted = with_place(places.rows.select(F.col(PLACE).alias("_wanted_at"), *key_list(on)), on, hot, ["_wanted_at"])
+    found = lookup(gather(wanted, places.tasks).distinct(), at_every_place(table, on, hot), on, "inner", match_nulls)
+    fetched = found.drop(PLACE).withColumnRenamed("_wanted_at", PLACE)
+    return lookup(rows, fetched, on, match_nulls=match_nulls, only=only)
 
 
 def _hash(keys: Keys) -> str:

@@ -1,6 +1,6 @@
 """From settled payments to costed order lines, and from those to the ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.money import DEDUCTIONS, goods_cost
 from stallbook.functions.status import is_failed, is_refunded
 from stallbook.functions.text import listing_id
-from stallbook.operators.joins import (
-    PLACE,
-    HotKeys,
-    at_every_place,
-    hot_keys,
-    is_hot,
-    lookup,
-    place_key,
-    salted_lookup,
-    with_place,
-)
+from stallbook.operators.joins import PLACE, HotKeys, Places, hot_keys, is_hot, lookup_in_place, place_key
 from stallbook.operators.repeats import drop_key, newest
 from stallbook.schemas import LEDGER, MONEY, MONEY_TOTAL, SALES
 from stallbook.settings import DEFAULTS, Settings
@@ -48,15 +38,11 @@ PAYMENT_AMOUNTS = ("transaction_amount", *EARNINGS, "amount_refunded")
 LEDGER_AMOUNTS = (*PAYMENT_AMOUNTS, "product_cost")
 
 
-def bookable(settled: DataFrame, operations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The settled payments that went through, together with the refunds among `operations`."""
-    zero = F.lit(0).cast(MONEY)
-    refunds = (
-        operations.where(is_refunded())
-        .withColumnRenamed("shipping_cost", "shipping_cost_by_seller")
-        .withColumns({"sale_amount": zero, "taxes_amount": zero, "shipping_cost_by_customer": zero})
-    )
-    return settled.where(~is_failed(settings)).unionByName(refunds.selectExpr(*settled.columns))
+def bookable(settled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The settled payments that went through, together with the refunds."""
+    unsettled = ("sale_amount", "taxes_amount", "shipping_cost_by_customer")
+    amounts = {name: F.when(is_refunded(), F.lit(0).cast(MONEY)).otherwise(F.col(name)) for name in unsettled}
+    return settled.where(is_refunded() | ~is_failed(settings)).withColumns(amounts)
 
 
 def reported_units(sales_report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -70,17 +56,25 @@ def with_any_units(units: DataFrame) -> DataFrame:
 
 
 def units_by_order(
-    payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()
+    payments: DataFrame,
+    units: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot: HotKeys = (),
+    places: Places | None = None,
 ) -> DataFrame:
     """Add ``quantity`` and ``marketplace`` as reported for the order. An unreported order has quantity 0."""
     orders = units.withColumnsRenamed({"sale_no": "order_id", "units": "quantity", "channel": "marketplace"})
     keys = ["order_id", *drop_key(payments)]
-    if place_key(payments):
-        orders = at_every_place(orders, keys, hot)
-    return lookup(payments, orders, keys, match_nulls=settings.match_null_keys, hot=hot).fillna({"quantity": 0})
+    return lookup_in_place(payments, orders, keys, places, settings.match_null_keys, hot).fillna({"quantity": 0})
 
 
-def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
+def units_by_pack(
+    payments: DataFrame,
+    units: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot: HotKeys = (),
+    places: Places | None = None,
+) -> DataFrame:
     """Give payments that still have quantity 0 the whole units and the channel reported for their pack."""
     packs, keys = with_any_units(units).withColumnRenamed("sale_no", "pack_id"), ["pack_id", *drop_key(payments)]
     unreported = F.col("quantity") == 0
@@ -89,7 +83,7 @@ def units_by_pack(payments: DataFrame, units: DataFrame, settings: Settings = DE
         "marketplace": F.when(unreported, F.col("channel")).otherwise(F.col("marketplace")),
     }
     return (
-        lookup(payments, packs, keys, match_nulls=settings.match_null_keys, hot=hot)
+        lookup_in_place(payments, packs, keys, places, settings.match_null_keys, hot)
         .withColumns(from_pack)
         .drop("units", "channel")
         .fillna({"quantity": 0, "marketplace": settings.default_channel})
@@ -108,19 +102,11 @@ def neutralize_refunds(payments: DataFrame) -> DataFrame:
     return payments.withColumns(booked_as_refund(~refunded.eqNullSafe(0), refunded))
 
 
-def placed_by_order(payments: DataFrame, hot: HotKeys = (), hot_lines: HotKeys = ()) -> DataFrame:
-    """Give the payments of an order one place. A `hot` order has one for each line, and `hot_lines` are spread."""
-    payment = F.struct("operation_id", *CHRONOLOGICAL)
-    within_line = [F.when(is_hot(HOT_LINE_KEY, hot_lines), payment)] if hot_lines else []
-    return with_place(payments, ["order_id", *drop_key(payments)], hot, [*HOT_LINE_KEY, *within_line])
-
-
-def packs_by_place(placed: DataFrame, units: DataFrame, hot: HotKeys = ()) -> DataFrame:
-    """The `reported_units` of each pack, once for every place that has one of its payments."""
-    keys = ["pack_id", *drop_key(placed)]
-    packs = with_any_units(units).withColumnRenamed("sale_no", "pack_id")
-    found = lookup(placed.select(PLACE, *keys), packs, keys, "inner", hot=hot)
-    return found.repartition(PLACE).distinct().withColumnRenamed("pack_id", "sale_no")
+def placed_by_line(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
+    """Give the payments of a line one place, at which all look up the same keys. `hot` lines are spread over many."""
+    within_line = [F.when(is_hot(HOT_LINE_KEY, hot), F.struct("operation_id", *CHRONOLOGICAL))] if hot else []
+    place = F.xxhash64(*HOT_LINE_KEY, "item_id", "pack_id", *drop_key(payments), *within_line)
+    return payments.withColumn(PLACE, place)
 
 
 def with_units(
@@ -128,21 +114,23 @@ def with_units(
     units: DataFrame,
     settings: Settings = DEFAULTS,
     hot: HotKeys = (),
-    packs: DataFrame | None = None,
+    places: Places | None = None,
 ) -> DataFrame:
     """Bookable payments with their `reported_units`, by order or else by pack, and with refunds neutralised.
 
-    Payments that are `placed_by_order` stay in their place if they are given their `packs_by_place`.
+    Payments that are `placed_by_line` stay at their `places`.
     """
     return (
-        payments.transform(units_by_order, units, settings, hot)
-        .transform(units_by_pack, units if packs is None else packs, settings, hot)
+        payments.transform(units_by_order, units, settings, hot, places)
+        .transform(units_by_pack, units, settings, hot, places)
         .transform(neutralize_refunds)
         .selectExpr(*[name for name in SALES.names if name != "product_cost"], *drop_key(payments), *place_key(payments))
     )
 
 
-def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
+def group_into_lines(
+    payments: DataFrame, hot: HotKeys = (), then: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Collapse the payments of each order line into one row.
 
     Operation ids and payment types become two lists that are in step. Each payment repeats the units of its order,
@@ -150,14 +138,15 @@ def group_into_lines(payments: DataFrame, hot: HotKeys = ()) -> DataFrame:
 
     Lines that are `hot` in `HOT_LINE_KEY` are first collapsed hour by hour, on many tasks, and the task that
     finishes one only strings its pieces together. Other lines are collapsed in their place, if they have one.
+    The step `then` is applied to the lines before they leave it.
     """
     payments = payments.withColumn("payment_count", F.lit(1))
     crowded = is_hot(HOT_LINE_KEY, hot) if hot else F.lit(False)
-    lines = _collapse(payments.where(~crowded), *place_key(payments)).drop(PLACE)
+    lines = then(_collapse(payments.where(~crowded), *place_key(payments))).drop(PLACE)
     if hot:
         hour = F.concat_ws(" ", "file_date", "date_created", F.substring("time_created", 1, 2))
         pieces = _collapse(payments.where(crowded).withColumn("hour", hour), "hour").drop("hour")
-        lines = lines.unionByName(_collapse(pieces))
+        lines = lines.unionByName(then(_collapse(pieces)))
     return lines.drop("payment_count")
 
 
@@ -190,18 +179,21 @@ def _list_sum(field: str, kind: str) -> Column:
     return F.expr(f"IF(size(in_order) = 1, {only}, aggregate(in_order, CAST(0 AS {kind}), {add}))")
 
 
-def cost_lines(lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = ()) -> DataFrame:
+def cost_lines(
+    lines: DataFrame, costs: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = (), places: Places | None = None
+) -> DataFrame:
     """Reduce ``item_id`` to the listing id and add ``product_cost``, once for each cost that the listing has.
 
     `costs` is one cost sheet, or several if each line names its own in a column ``snapshot_date``. `hot` comes
-    from `hot_listings`.
+    from `hot_listings`. Lines that are at the `places` of their payments stay there.
     """
-    keys = _cost_key(lines)
+    keys, listed = _cost_key(lines), {"item_id": listing_id("item_id", settings)}
+    places = places and places.with_columns(listed)
     unit_costs = costs.withColumnRenamed("listing_id", "item_id").select(*keys, "unit_cost")
     cost = F.when(F.col("date_created") >= settings.cost_start, goods_cost(F.col("quantity"), F.col("unit_cost")))
     return (
-        lines.withColumn("item_id", listing_id("item_id", settings))
-        .transform(salted_lookup, unit_costs, keys, hot_keys(unit_costs, keys), settings.match_null_keys, hot)
+        lines.withColumns(listed)
+        .transform(lookup_in_place, unit_costs, keys, places, settings.match_null_keys, hot, hot_keys(unit_costs, keys))
         .withColumn("product_cost", cost)
         .selectExpr(*SALES.names, *drop_key(lines))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import deductions, or_zero
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
-from stallbook.operators.joins import HotKeys, hot_keys, lookup, place_key, salted_lookup
+from stallbook.operators.joins import HotKeys, Places, hot_keys, lookup, lookup_in_place, place_key, salted_lookup
 from stallbook.operators.repeats import distinct_reported, drop_key
 from stallbook.schemas import CANCELLED, MONEY, TEXT
 from stallbook.settings import DEFAULTS, Settings
@@ -14,6 +14,8 @@ SETTLED_COLUMNS = [name for name in CANCELLED.names if name != "source_id"]
 
 # Deductions that count as 0 when unknown. The coupon is not among them: without it, the net is unknown too.
 _ZERO_IF_UNKNOWN = ("marketplace_fee", "taxes_amount", "shipping_cost_by_seller", "shipping_cost_by_customer")
+# Amounts that a refund keeps as its export shows them.
+_KEPT_BY_REFUNDS = ("transaction_amount", "marketplace_fee", "shipping_cost_by_seller", "net_received_amount")
 
 
 def split(rows: DataFrame, test: Column) -> tuple[DataFrame, DataFrame]:
@@ -72,18 +74,24 @@ def shipment_shares(operations: DataFrame) -> DataFrame:
 
 
 def allocate_shipping(
-    operations: DataFrame, shares: DataFrame, settings: Settings = DEFAULTS, hot: HotKeys = (), hot_shares: HotKeys = ()
+    operations: DataFrame,
+    shares: DataFrame,
+    settings: Settings = DEFAULTS,
+    hot: HotKeys = (),
+    hot_shares: HotKeys = (),
+    places: Places | None = None,
 ) -> DataFrame:
-    """The unrefunded payments among `operations`, with their `shipment_shares` as ``shipping_cost_by_seller``.
+    """The payments and refunds among `operations`, with their `shipment_shares` as ``shipping_cost_by_seller``.
 
     A payment appears once for each shipment of its checkout, and keeps its own shipping cost if there is none.
+    A refund always keeps its own.
     """
     checkout = ["external_reference", *drop_key(operations)]
     shares = shares.withColumn("shipped", F.lit(True))
     borne = F.when(F.col("shipped"), F.col("share")).otherwise(F.col("shipping_cost"))
     return (
-        operations.where(~is_refunded() & ~is_shipping())
-        .transform(salted_lookup, shares, checkout, hot_shares, settings.match_null_keys, hot)
+        operations.where(is_refunded() | ~is_shipping())
+        .transform(lookup_in_place, shares, checkout, places, settings.match_null_keys, hot, hot_shares, ~is_refunded())
         .withColumn("shipping_cost_by_seller", borne)
         .drop("shipping_cost", "share", "shipped")
     )
@@ -123,13 +131,17 @@ def settle(payments: DataFrame) -> DataFrame:
     """The full figures of each payment, from the rows of `allocate_shipping`.
 
     Failed payments are still among them, so they take their share of shipping with them when they are set aside.
+    Refunds keep the amounts that they came with.
     """
+    restored = {name: F.when(is_refunded(), F.col(f"own_{name}")).otherwise(F.col(name)) for name in _KEPT_BY_REFUNDS}
     return (
-        payments.transform(backfill_fee)
+        payments.withColumns({f"own_{name}": F.col(name) for name in _KEPT_BY_REFUNDS})
+        .transform(backfill_fee)
         .transform(derive_customer_shipping)
         .transform(recompute_net)
         .transform(backfill_gross)
-        .selectExpr(*SETTLED_COLUMNS, *drop_key(payments))
+        .withColumns(restored)
+        .selectExpr(*SETTLED_COLUMNS, *drop_key(payments), *place_key(payments))
     )
 
 

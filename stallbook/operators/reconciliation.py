@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
-from stallbook.operators.joins import PLACE, HotKeys, hot_keys, is_hot, lookup, with_place
+from stallbook.operators.joins import PLACE, HotKeys, Places, gather, hot_keys, is_hot, lookup, tasks_for, with_place
 from stallbook.operators.repeats import drop_key
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
@@ -48,7 +48,7 @@ class MatchedOperations:
 
         If `new` is given, only those of the `activities` count. It has all of a checkout's rows in a drop, or none.
         """
-        operations = scratch.materialize(_beside_settlement(activities, settlement, settings, new))
+        operations = scratch.materialize(_beside_settlement(activities, settlement, settings, new), compression="zstd")
         drop = drop_key(operations)
         shares, hot_lookups, hot_shares = side_by_side(
             activities.sparkSession,
@@ -60,9 +60,7 @@ class MatchedOperations:
 
     def shipped(self) -> DataFrame:
         """Every payment that was not refunded, with the shipping cost that it bears."""
-        return payments.allocate_shipping(
-            self.operations, self.shares, self.settings, self.hot_lookups, self.hot_shares
-        )
+        return self._with_shipping(self.operations.where(~is_refunded()))
 
     @cached_property
     def settled(self) -> DataFrame:
@@ -73,9 +71,13 @@ class MatchedOperations:
         """The rows for the cancelled table."""
         return payments.failed(self.settled, self.settings)
 
-    def bookable(self) -> DataFrame:
-        """The successful and the refunded payments."""
-        return order_lines.bookable(self.settled, self.operations, self.settings)
+    def bookable(self, places: Places | None = None) -> DataFrame:
+        """The successful and the refunded payments. Given their `places`, they are taken there first."""
+        operations = gather(places.rows, places.tasks) if places else self.operations
+        return order_lines.bookable(payments.settle(self._with_shipping(operations, places)), self.settings)
+
+    def _with_shipping(self, rows: DataFrame, places: Places | None = None) -> DataFrame:
+        return payments.allocate_shipping(rows, self.shares, self.settings, self.hot_lookups, self.hot_shares, places)
 
 
 @dataclass(frozen=True)
@@ -109,20 +111,35 @@ class Reconciliation:
         return order_lines.with_units(matched.bookable(), self.units, matched.settings, matched.hot_lookups)
 
     def uncosted_lines(self) -> DataFrame:
-        """Those payments, collapsed into order lines. One shuffle serves both lookups of units and the collapse."""
-        matched, settings, hot = self.matched, self.matched.settings, self.matched.hot_lookups
-        # A line can only be hot if its checkout is.
-        hot_lines = hot and hot_keys(matched.operations, order_lines.HOT_LINE_KEY)
-        paying = matched.operations.where(is_refunded() | ~(is_failed(settings) | is_shipping()))
-        packs = order_lines.packs_by_place(order_lines.placed_by_order(paying, hot, hot_lines), self.units, hot)
-        placed = order_lines.placed_by_order(matched.bookable(), hot, hot_lines)
-        return order_lines.group_into_lines(order_lines.with_units(placed, self.units, settings, hot, packs), hot_lines)
+        """Those payments, collapsed into order lines. One shuffle of them serves all lookups and the collapse."""
+        return order_lines.group_into_lines(self._at_their_lines(), self._hot_lines)
 
     def lines(self, costs: DataFrame, cost_date: Column | None = None) -> DataFrame:
         """The rows for the sales table. Where `costs` holds several snapshots, `cost_date` picks each line's."""
         sheet, settings = {} if cost_date is None else {"snapshot_date": cost_date}, self.matched.settings
         hot = order_lines.hot_listings(self.matched.operations.withColumns(sheet), settings)
-        return order_lines.cost_lines(self.uncosted_lines().withColumns(sheet), costs, settings, hot)
+        places = self._places.with_columns(sheet)
+
+        def costed(lines: DataFrame) -> DataFrame:
+            return order_lines.cost_lines(lines.withColumns(sheet), costs, settings, hot, places)
+
+        return order_lines.group_into_lines(self._at_their_lines(), self._hot_lines, costed)
+
+    @cached_property
+    def _hot_lines(self) -> HotKeys:
+        # A line can only be hot if its checkout is.
+        return self.matched.hot_lookups and hot_keys(self.matched.operations, order_lines.HOT_LINE_KEY)
+
+    @cached_property
+    def _places(self) -> Places:
+        operations = self.matched.operations
+        paying = operations.where(is_refunded() | ~(is_failed(self.matched.settings) | is_shipping()))
+        return Places(order_lines.placed_by_line(paying, self._hot_lines), tasks_for(operations))
+
+    def _at_their_lines(self) -> DataFrame:
+        matched, places = self.matched, self._places
+        bookable = matched.bookable(places)
+        return order_lines.with_units(bookable, self.units, matched.settings, matched.hot_lookups, places)
 
 
 def _beside_settlement(
@@ -133,7 +150,8 @@ def _beside_settlement(
     Both exports are shuffled once, by operation, and are sifted, merged and matched where they then lie. Operations
     that have too many rows for one task are dealt out anew for each of those steps.
     """
-    hot = hot_keys(activities.select("operation_id").union(settlement.select("source_id")), "operation_id")
+    ids = activities.select("operation_id").union(settlement.select("source_id"))
+    hot, tasks = hot_keys(ids, "operation_id"), tasks_for(activities, settlement)
 
     def crowded(key: str) -> Column:
         return is_hot(key, hot) if hot else F.lit(False)
@@ -141,7 +159,7 @@ def _beside_settlement(
     def placed(rows: DataFrame, key: str = "operation_id") -> DataFrame:
         return with_place(rows.where(~crowded(key)), key)
 
-    exported, movements = placed(activities).repartition(PLACE), placed(settlement, "source_id").repartition(PLACE)
+    exported, movements = gather(placed(activities), tasks), gather(placed(settlement, "source_id"), tasks)
     if new is not None:
         checkout = ["external_reference", *drop_key(activities)]
         # There is a key for each new row, which is too many to broadcast.

@@ -52,16 +52,20 @@ class Scratch:
         """An unused path inside this folder."""
         return f"{self._own_folder}/{uuid.uuid4().hex}"
 
-    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def materialize(
+        self, rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+    ) -> DataFrame:
         """Write `rows` and read them back.
 
         This cuts the lineage like a checkpoint does. Being Parquet, it also lets each later step read only its
-        own columns, and gives the optimizer the true size to choose joins by.
+        own columns, and gives the optimizer the true size to choose joins by. A stronger `compression` than the
+        session's suits wide tables, which no join would broadcast.
         """
         path = self.new_path()
         with default_conf(self._spark, FILING_CONF if partition_by else {}):
             # Dictionaries take long to build, and make a table look far smaller than it is in memory.
-            rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
+            writer = rows.write.option("parquet.enable.dictionary", False)
+            writer.parquet(path, partitionBy=partition_by, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(literal(path))
 
     def __enter__(self) -> Self:

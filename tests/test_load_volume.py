@@ -1,15 +1,22 @@
 """How often a load shuffles whole payments, when no table is small enough to broadcast."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallbook.catalog import JOBS
+from stallbook.operators import joins
 from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
 from stallbook.plans.incremental import load_as_one_drop, load_pending_drops
+from stallbook.plans.reconciliation_sql import SALES_RECONCILIATION_SQL
 from stallbook.sources.books import Books
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch
+from tests.support.compare import assert_matches_sql, database
 from tests.support.example import listed
+from tests.support.scrambled import scrambled_tables
 from tests.support.tables import payment, write_tables
 from tests.support.work import shuffled_bytes, stages_run
 
@@ -60,3 +67,51 @@ def test_booked_checkouts_are_sifted_out_by_their_keys_alone(spark, inputs, outp
     assert listed(books.sales(), "quantity") == [(1,)] + [(3,)] * (PAYMENTS - 1)
     # By export, operation, checkout, order and listing.
     assert shuffled_bytes(stages) < 5.5 * ALL_TITLES
+
+
+def test_tasks_multiply_with_the_rows_so_that_none_outgrows_its_memory(spark, inputs, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 20)
+
+    drop = Reconciliation.of(inputs.activities, inputs.settlement, inputs.sales_report, Scratch(spark))
+    lines_per_task = Counter(drop.uncosted_lines().select(F.spark_partition_id()).collect())
+
+    assert len(drop.matched.operations.inputFiles()) == 2 * PAYMENTS / 20
+    assert len(lines_per_task) == PAYMENTS / 20
+    assert lines_per_task.total() == PAYMENTS
+
+
+@pytest.mark.parametrize("match_nulls", [True, False])
+def test_a_lookup_in_place_keeps_repeats_nulls_and_hot_keys(spark, set_conf, match_nulls):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.sql("VALUES ('a', 1), ('a', 1), ('a', 2), ('b', 3), (NULL, 4), ('c', 5) AS (key, line)")
+    table = spark.sql("VALUES ('a', 7), ('a', 7), ('b', 8), ('b', NULL), (NULL, 9) AS (key, value)")
+    places = joins.Places(joins.with_place(rows, "line"), 9)
+    hot = joins.hot_keys(rows, "key", more_rows_than=2)
+
+    found = joins.lookup_in_place(places.rows, table, "key", places, match_nulls, hot).drop(joins.PLACE)
+
+    assert len(hot) == 1
+    assert Counter(found.collect()) == Counter(joins.lookup(rows, table, "key", match_nulls=match_nulls).collect())
+
+
+def test_lines_built_without_broadcasts_match_the_sql(spark, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = scrambled_tables(tmp_path, seed=5)
+
+    lines = JOBS["sales_reconciliation"](spark, folder)
+
+    assert assert_matches_sql(lines, database(folder), SALES_RECONCILIATION_SQL) > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        # By export, operation and line.
+        ("appended_failures", 3),
+    ],
+)
+def test_payments_are_not_shuffled_to_find_their_shipping_or_cost(spark, inputs, job, shuffles):
+    with stages_run(spark) as stages:
+        JOBS[job](spark, inputs.folder).collect()
+
+    assert ALL_TITLES < shuffled_bytes(stages) < (shuffles + 0.5) * ALL_TITLES

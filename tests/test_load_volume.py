@@ -109,6 +109,7 @@ def test_lines_built_without_broadcasts_match_the_sql(spark, tmp_path, set_conf)
         # By export, operation and line.
         ("appended_failures", 3),
         ("incremental_run", 3),
+        ("inventory_after_load", 3),
     ],
 )
 def test_payments_are_not_shuffled_to_find_their_shipping_or_cost(spark, inputs, job, shuffles):

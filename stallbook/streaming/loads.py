@@ -98,7 +98,7 @@ def load_arriving_drops(
         by_this_batch_or_a_batch_run = load_id.startswith(f"{label}-") | ~load_id.startswith("stream")
         done = distinct_dates(books.loads.read().where(by_this_batch_or_a_batch_run), "drop_date")
         with Scratch(books.spark) as scratch:
-            arrived, parked = scratch.materialize(batch), waiting.batches()
+            arrived, parked = scratch.materialize(batch, compression="zstd"), waiting.batches()
             days = distinct_dates(arrived, "drop_date")
             pending = {day for day in days if day not in done and f"{day}.{label}" not in parked}
             # A day that only other feeds have is pending too, so that it is reported.

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +118,19 @@ def test_payments_are_not_shuffled_to_find_their_shipping_or_cost(spark, inputs,
         JOBS[job](spark, inputs.folder).collect()
 
     assert ALL_TITLES < shuffled_bytes(stages) < (shuffles + 0.5) * ALL_TITLES
+
+
+def test_a_stream_keeps_its_payments_compressed_with_zstandard(spark, inputs, monkeypatch):
+    materialize, codecs = Scratch.materialize, set()
+
+    def noting_codecs(*arguments, **options):
+        stored = materialize(*arguments, **options)
+        if "reason" in stored.columns:
+            files = [pq.read_metadata(file) for file in stored.inputFiles()]
+            codecs.update(file.row_group(0).column(0).compression for file in files if file.num_rows)
+        return stored
+
+    monkeypatch.setattr(Scratch, "materialize", noting_codecs)
+
+    assert JOBS["stream_incremental_run"](spark, inputs.folder).count() == PAYMENTS - 1
+    assert codecs == {"ZSTD"}

@@ -111,6 +111,8 @@ def test_lines_built_without_broadcasts_match_the_sql(spark, tmp_path, set_conf)
         ("appended_failures", 3),
         ("incremental_run", 3),
         ("inventory_after_load", 3),
+        # Also by the date under which the ledger is filed.
+        ("sales_ledger", 4),
     ],
 )
 def test_payments_are_not_shuffled_to_find_their_shipping_or_cost(spark, inputs, job, shuffles):

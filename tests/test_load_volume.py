@@ -114,6 +114,7 @@ def test_lines_built_without_broadcasts_match_the_sql(spark, tmp_path, set_conf)
         ("sales_reconciliation", 3),
         ("uncosted_lines", 3),
         ("payment_lists", 3),
+        ("line_costs", 3),
         # Also by the date under which the ledger is filed.
         ("sales_ledger", 4),
     ],

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
 from stallbook.llm import arrays
@@ -53,24 +52,25 @@ class HashArray:
     def to_arrays(self) -> list[np.ndarray]:
         """The keys in small numbers for `pack`, and the counts. Each hash is listed once, by its gap to the last."""
         firsts = self.of_sorted(self.keys >> HASH_BITS)
-        coded = pa.array(self.keys.astype(np.uint32)).dictionary_encode()
-        seconds, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        first_gaps, second_gaps = (np.diff(hashes.astype(np.int64), prepend=0) for hashes in (firsts.keys, seconds))
-        steps = to_steps(ranks[coded.indices.to_numpy()], len(seconds))
-        return [first_gaps, *firsts.counts, second_gaps, steps, *self.counts]
+        # Each second hash takes its key's position along, so that one plain sort ranks them all.
+        by_second = np.sort(self.keys << HASH_BITS | np.arange(len(self.keys), dtype=np.uint64))
+        seconds, ranks = self.of_sorted(by_second >> HASH_BITS), np.empty(len(self.keys), np.int64)
+        ranks[(by_second & HASH_MASK).view(np.int64)] = np.repeat(np.arange(len(seconds.keys)), *seconds.counts)
+        first_gaps, second_gaps = (_gaps(hashes.keys.view(np.int64)) for hashes in (firsts, seconds))
+        return [first_gaps, *firsts.counts, second_gaps, to_steps(ranks, len(seconds.keys)), *self.counts]
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
         """The counts of `keys` by binary search, and 0 for those that are missing."""
         if not len(self.keys):
             return [np.zeros(len(keys), np.int64) for _ in self.counts]
-        nearest = np.searchsorted(self.keys, keys) % len(self.keys)
+        nearest = np.searchsorted(self.keys[:-1], keys)
         found = self.keys[nearest] == keys
         return [values[nearest] * found for values in self.counts]
 
 
 def to_steps(numbers: np.ndarray, count: int) -> np.ndarray:
     """How far each of `numbers` lies ahead of the one before it on a circle of `count`: little, where they ascend."""
-    steps = np.diff(numbers, prepend=0)
+    steps = _gaps(numbers)
     return steps + count * (steps < 0)
 
 
@@ -80,12 +80,18 @@ def from_steps(steps: np.ndarray, count: int) -> np.ndarray:
     return travelled - travelled // count * count
 
 
+def _gaps(numbers: np.ndarray) -> np.ndarray:
+    gaps = numbers.astype(np.int64)
+    gaps[1:] -= numbers[:-1]
+    return gaps
+
+
 def pack(content: Sequence[np.ndarray]) -> bytes:
     """Compress arrays of natural numbers. Bytes of equal significance are stored together, as they are alike."""
     widths = [(int(values.max(initial=0)).bit_length() + 7) // 8 for values in content]
     header = np.array([len(content), *map(len, content), *widths], "<u4")
-    planes = [values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width] for values, width in zip(content, widths)]
-    return zstandard.compress(b"".join(part.tobytes() for part in (header, *planes)), level=1)
+    planes = [(values >> 8 * byte).astype(np.uint8) for values, width in zip(content, widths) for byte in range(width)]
+    return zstandard.compress(b"".join([header, *planes]), level=1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:

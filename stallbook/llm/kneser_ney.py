@@ -21,19 +21,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays, frames
 from stallbook.llm.hash_arrays import HASH_BITS, HASH_MASK, HashArray, from_steps, pack, to_steps, unpack
+from stallbook.llm.word_hashes import xxh32
 from stallbook.sources.filesystem import literal
 from stallbook.sources.scratch import materialize
 
 # A cell holds the bigrams of about this much text, which bounds the memory of a task.
 CELL_BYTES = 16 * 2**20
 PASSES = 3
-_IN_WORD = ~arrays.byte_table(b' \t\n\v\f\r.,;:"()')
+_BETWEEN_WORDS = b' \t\n\v\f\r.,;:"()'
+# Lower-cases A to Z, and turns all that lies between words into spaces.
+_PLAIN_BYTES = bytes.maketrans(_BETWEEN_WORDS, b" " * len(_BETWEEN_WORDS)).lower()
 # The hash that stands before a text's first word and after its last.
 _EDGE = 0
 # Surprisals are added up in millionths, as integers, so that the sum does not depend on its order.
@@ -219,27 +221,27 @@ def _arrays_by_cell(model: BigramModel, totals: DataFrame, number: int) -> DataF
     return shared.unionByName(own, allowMissingColumns=True).select(*_CELL, "kind", "arrays", "summaries")
 
 
-def bigrams_of(texts: arrays.Ragged) -> tuple[np.ndarray, np.ndarray, arrays.Words]:
-    """Every bigram of `texts`, the number of its text, and the words that they are made of."""
-    words = arrays.lower_words(texts, _IN_WORD)
-    spellings = words.distinct.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint64, len(spellings)).clip(min=_EDGE + 1)
-    stream = np.insert(hashes[words.numbers.values], words.numbers.bounds, _EDGE)
+def bigrams_of(texts: arrays.Ragged) -> tuple[np.ndarray, np.ndarray, arrays.Ragged]:
+    """Every bigram of `texts`, the number of its text, and the bytes at which the words of each text start."""
+    plain = texts.values.tobytes().translate(_PLAIN_BYTES)
+    starts, ends = arrays.true_runs(np.frombuffer(plain, np.uint8) != ord(" "), texts.bounds)
+    words = arrays.Ragged(starts, np.searchsorted(starts, texts.bounds))
+    stream = np.insert(np.maximum(xxh32(plain, starts, ends), _EDGE + 1), words.bounds, _EDGE).astype(np.uint64)
     keys = stream[:-1] << HASH_BITS | stream[1:]
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.numbers.lengths() + 1)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), words.lengths() + 1)
     has_word = keys != _EDGE
     return keys[has_word], owners[has_word], words
 
 
-def _in_lines(texts: arrays.Ragged, words: arrays.Words, lines: pa.Array) -> np.ndarray:
+def _in_lines(texts: arrays.Ragged, words: arrays.Ragged, lines: pa.Array) -> np.ndarray:
     """True for each bigram whose words all lie in one of the `lines` that are listed for its text."""
     # Lines are numbered through all the texts, and the edge of a text is in line -1.
     breaks, numbers = np.flatnonzero(texts.values == ord("\n")), np.arange(len(texts))
     first_lines = np.searchsorted(breaks, texts.bounds[:-1]) + numbers
     listed = np.zeros(len(breaks) + len(texts), bool)
     listed[first_lines[lines.value_parent_indices().to_numpy()] + lines.flatten().to_numpy()] = True
-    of_words = np.searchsorted(breaks, words.starts) + np.repeat(numbers, words.numbers.lengths())
-    stream = np.insert(of_words, words.numbers.bounds, -1)
+    of_words = np.searchsorted(breaks, words.values) + np.repeat(numbers, words.lengths())
+    stream = np.insert(of_words, words.bounds, -1)
     lower, upper = np.minimum(stream[:-1], stream[1:]), np.maximum(stream[:-1], stream[1:])
     return (listed[upper] & ((lower == upper) | (lower < 0)))[upper >= 0]
 
@@ -274,9 +276,11 @@ def _deal(batches: Iterator[pa.RecordBatch], passes: int, asked_in: int | None)
                 first, chosen = order[start], order[start:end]
                 # A row that was added takes the place of one of its copies.
                 copied = np.count_nonzero(~counted[chosen]) - np.count_nonzero(added[chosen])
-                content = HashArray.of_sorted(np.sort(keys[chosen][counted[chosen]])).to_arrays()
                 if kind == "asked":
-                    content += _occurrences(owners[chosen][np.argsort(keys[chosen], kind="stable")], docs)
+                    by_key = chosen[np.argsort(keys[chosen], kind="stable")]
+                    content = HashArray.of_sorted(keys[by_key]).to_arrays() + _occurrences(owners[by_key], docs)
+                else:
+                    content = HashArray.of_sorted(np.sort(keys[chosen][counted[chosen]])).to_arrays()
                 lang, task = (slab[name][owners[first]].as_py() for name in ("lang", "task"))
                 parts.append((lang, kind, int(row[first]), int(column[first]), task, pack(content), copied))
             yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART)))

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -86,9 +86,13 @@ def measures(text: bytes) -> Measures:
     """The measures of a text in UTF-8."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    runs = list(zip(*(words[skip:] for skip in range(_RUN_WORDS))))
+    pairs: dict[tuple[bytes, bytes], int] = {}
+    first_places = np.fromiter(map(pairs.setdefault, pairwise(words), count()), np.int64)
+    came_before = first_places < np.arange(len(first_places))
     repeat_words = 0
-    if len(set(runs)) < len(runs):
+    # Where a run comes again, so does each of its pairs. Most texts have no such stretch, and need no list of runs.
+    if b"\1" * (_RUN_WORDS - 1) in came_before.tobytes():
+        runs = list(zip(*(words[skip:] for skip in range(_RUN_WORDS))))
         counts = Counter(runs)
         starts = np.flatnonzero([counts[run] > 1 for run in runs])
         repeat_words = int(arrays.covered(len(words), starts, starts + _RUN_WORDS).sum())
@@ -98,7 +102,7 @@ def measures(text: bytes) -> Measures:
         n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=repeat_words,
-        n_distinct_pairs=len(set(pairwise(words))),
+        n_distinct_pairs=len(pairs),
     )
 
 

@@ -163,7 +163,9 @@ def _beside_settlement(
     if new is not None:
         checkout = ["external_reference", *drop_key(activities)]
         # There is a key for each new row, which is too many to broadcast.
-        exported = lookup(exported, placed(new).select(PLACE, *checkout).hint("merge"), checkout, "left_semi")
+        keys = gather(placed(new).select(PLACE, *checkout), tasks).distinct().hint("merge")
+        # Spark would move a semi join ahead of the gathering, and shuffle the exports once for each.
+        exported = lookup(exported, keys, checkout, "inner")
     operations = payments.attach_settlement(normalize(exported), movements, settings).drop(PLACE)
     if not hot:
         return operations

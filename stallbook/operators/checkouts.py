@@ -30,7 +30,9 @@ def not_yet_booked(activities: DataFrame, sales: DataFrame, settings: Settings =
 
 def booked_among(activities: DataFrame, sales: DataFrame) -> DataFrame:
     """The checkouts of `activities` that are in `sales`. Stored once, they can stand in for the whole history."""
-    return matching(sales.select("external_reference"), activities, "external_reference").distinct()
+    arriving = activities.select("external_reference", F.lit(False).alias("stored"))
+    checkouts = arriving.union(_booked_before(activities, sales).select("*", F.lit(True))).groupBy("external_reference")
+    return checkouts.agg((F.min("stored") != F.max("stored")).alias("in_both")).where("in_both").drop("in_both")
 
 
 def books_checkout(settings: Settings = DEFAULTS) -> Column:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from stallbook.operators import joins
+from stallbook.operators.checkouts import booked_among
 from stallbook.operators.reconciliation import MatchedOperations
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch
@@ -49,3 +50,14 @@ def test_exports_are_sifted_in_one_shuffle_by_more_tasks_than_the_session_sets(s
 
     assert listed(matched.operations, "operation_id") == [(each,) for each in IDS[1:]]
     assert shuffled_bytes(stages) < 1.5 * ALL_TEXTS
+
+
+def test_one_shuffle_finds_the_booked_checkouts(spark):
+    activities = spark.sql("VALUES ('both'), ('both'), ('new'), ('new'), (NULL) AS (external_reference)")
+    sales = spark.sql("VALUES ('both'), ('both'), ('old'), ('old'), (NULL) AS (external_reference)")
+
+    with stages_run(spark) as stages:
+        booked = booked_among(activities, sales).collect()
+
+    assert len(booked) == 2 and set(booked) == {("both",), (None,)}
+    assert sum(stage.shuffled_bytes > 0 for stage in stages) == 1

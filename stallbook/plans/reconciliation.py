@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.activities import misdated_exports, normalize, without_exports
-from stallbook.operators.calendar import latest_snapshot
-from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_by_export_date
+from stallbook.operators.calendar import distinct_dates, latest_snapshot
+from stallbook.operators.order_lines import CHRONOLOGICAL, ledger_by_export_date, ledger_entries
 from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
 from stallbook.schemas import REJECTS
+from stallbook.session import OPEN_FILES
 from stallbook.settings import DEFAULTS, Settings
 from stallbook.sources.books import Books, new_load_id
 from stallbook.sources.inputs import Inputs
@@ -78,8 +79,12 @@ def sales_ledger(
     """The reconciled order lines in long format, one row for each kind of amount. Adds to the ledger table."""
     inputs, books = Inputs(spark, data_dir), Books(spark, output_folder(spark, output))
     with Scratch(spark) as scratch:
-        lines = reconcile_all(inputs, settings, scratch, books.folder).lines(latest_snapshot(inputs.listing_costs))
-        return _record(books, ledger=ledger_by_export_date(lines))
+        drop = reconcile_all(inputs, settings, scratch, books.folder)
+        lines = drop.lines(latest_snapshot(inputs.listing_costs))
+        if len(distinct_dates(drop.matched.operations, "file_date")) > OPEN_FILES:
+            return _record(books, ledger=ledger_by_export_date(lines))
+        # The task that built a line can keep a file open for every date, so the lines need not move again.
+        return _record(books, ledger=ledger_entries(lines.sortWithinPartitions(*CHRONOLOGICAL)))
 
 
 def _record(books: Books, **tables: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ RECOMMENDED_CONF = {
 }
 # For writing to dated subfolders. A task keeps a file open for each date of a month or so, and need not sort and
 # spill its rows first. Small splits bound what those files hold in memory.
-FILING_CONF = {"spark.sql.maxConcurrentOutputFileWriters": "32", "spark.sql.files.maxPartitionBytes": "16m"}
+OPEN_FILES = 32
+FILING_CONF = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES), "spark.sql.files.maxPartitionBytes": "16m"}
 # How many open `default_conf` blocks rely on each setting of each session.
 _BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
 _BORROWING = threading.Lock()

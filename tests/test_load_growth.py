@@ -1,12 +1,15 @@
 """A load must not move more for each payment once it outgrows Spark's broadcasts and its number of partitions."""
 
 import random
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from stallbook.operators import joins
 from stallbook.operators.checkouts import booked_among
 from stallbook.operators.reconciliation import MatchedOperations
+from stallbook.plans.reconciliation import sales_ledger
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch
 from tests.support.example import listed
@@ -61,3 +64,25 @@ def test_one_shuffle_finds_the_booked_checkouts(spark):
 
     assert len(booked) == 2 and set(booked) == {("both",), (None,)}
     assert sum(stage.shuffled_bytes > 0 for stage in stages) == 1
+
+
+def test_lines_of_few_export_dates_are_not_shuffled_to_file_their_ledger(spark, exports):
+    inputs = exports(activities=[payment(each, each, reason=heavy_text(each)) for each in IDS])
+
+    with stages_run(spark) as stages:
+        ledger = sales_ledger(spark, inputs.folder)
+
+    assert listed(ledger.where("transaction_type = 'transaction_amount'"), "amount") == [(120,)] * PAYMENTS
+    # By export, operation and line.
+    assert shuffled_bytes(stages) < 3.5 * ALL_TEXTS
+
+
+def test_lines_of_many_export_dates_are_gathered_into_few_ledger_files(spark, exports, output, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    days = [date(2023, 7, 1) + timedelta(number % 40) for number in range(PAYMENTS)]
+    inputs = exports(activities=[payment(each, each) | {"file_date": day} for each, day in zip(IDS, days)])
+
+    ledger = sales_ledger(spark, inputs.folder, output)
+
+    assert ledger.where("transaction_type = 'transaction_amount'").count() == PAYMENTS
+    assert len(list(Path(output, "ledger").rglob("*.parquet"))) == 40

@@ -52,7 +52,11 @@ def reported_units(sales_report: DataFrame, within: Sequence[str] = ()) -> DataF
 
 def with_any_units(units: DataFrame) -> DataFrame:
     """Those `reported_units` that are neither 0 nor unknown."""
-    return units.where(F.col("units") != 0)
+    return units.where(_has_units("units"))
+
+
+def _has_units(column: str) -> Column:
+    return F.col(column) != 0
 
 
 def units_by_order(
@@ -76,16 +80,18 @@ def units_by_pack(
     places: Places | None = None,
 ) -> DataFrame:
     """Give payments that still have quantity 0 the whole units and the channel reported for their pack."""
-    packs, keys = with_any_units(units).withColumnRenamed("sale_no", "pack_id"), ["pack_id", *drop_key(payments)]
+    packs = units.withColumnsRenamed({"sale_no": "pack_id", "units": "pack_units", "channel": "pack_channel"})
+    keys = ["pack_id", *drop_key(payments)]
     unreported = F.col("quantity") == 0
     from_pack = {
-        "quantity": F.when(unreported, F.col("units")).otherwise(F.col("quantity")),
-        "marketplace": F.when(unreported, F.col("channel")).otherwise(F.col("marketplace")),
+        "quantity": F.when(unreported, F.col("pack_units")).otherwise(F.col("quantity")),
+        "marketplace": F.when(unreported, F.col("pack_channel")).otherwise(F.col("marketplace")),
     }
+    # Renamed alike and tested only in the join, this is the same table as for orders, so Spark shuffles it once.
     return (
-        lookup_in_place(payments, packs, keys, places, settings.match_null_keys, hot)
+        lookup_in_place(payments, packs, keys, places, settings.match_null_keys, hot, only=_has_units("pack_units"))
         .withColumns(from_pack)
-        .drop("units", "channel")
+        .drop("pack_units", "pack_channel")
         .fillna({"quantity": 0, "marketplace": settings.default_channel})
     )
 

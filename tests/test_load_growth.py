@@ -8,7 +8,7 @@ import pytest
 
 from stallbook.operators import joins
 from stallbook.operators.checkouts import booked_among
-from stallbook.operators.reconciliation import MatchedOperations
+from stallbook.operators.reconciliation import MatchedOperations, Reconciliation
 from stallbook.plans.reconciliation import sales_ledger
 from stallbook.sources.inputs import Inputs
 from stallbook.sources.scratch import Scratch
@@ -43,6 +43,10 @@ def heavy_text(seed):
     return random.Random(seed).randbytes(TEXT_BYTES // 2).hex()
 
 
+def reconciled(inputs):
+    return Reconciliation.of(inputs.activities, inputs.settlement, inputs.sales_report, Scratch(inputs.spark))
+
+
 def test_exports_are_sifted_in_one_shuffle_by_more_tasks_than_the_session_sets(spark, exports, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     inputs = exports(activities=[payment(each, each, reason=heavy_text(each)) for each in [*IDS, IDS[-1]]])
@@ -86,3 +90,17 @@ def test_lines_of_many_export_dates_are_gathered_into_few_ledger_files(spark, ex
 
     assert ledger.where("transaction_type = 'transaction_amount'").count() == PAYMENTS
     assert len(list(Path(output, "ledger").rglob("*.parquet"))) == 40
+
+
+def test_reported_units_are_shuffled_once_for_orders_and_packs(spark, exports):
+    unpaid = [{"sale_no": f"unpaid {each}", "units": 1, "channel": heavy_text(each)} for each in IDS]
+    units = {"000": 2, "pack 000": 7, "001": 0, "pack 001": 5, "pack 002": 0}
+    paid = [{"sale_no": sale, "units": count, "channel": sale} for sale, count in units.items()]
+    settlement = [{"source_id": each, "pack_id": f"pack {each}"} for each in IDS]
+    drop = reconciled(exports(settlement=settlement, sales_report=paid + unpaid))
+
+    with stages_run(spark) as stages:
+        lines = listed(drop.uncosted_lines(), "order_id", "quantity", "marketplace")
+
+    assert lines == [("000", 2, "000"), ("001", 5, "pack 001"), *[(each, 0, "Mercado Libre") for each in IDS[2:]]]
+    assert shuffled_bytes(stages) < 1.5 * ALL_TEXTS

@@ -45,6 +45,10 @@ class Places(NamedTuple):
         """The same places, with more keys to look up."""
         return self._replace(rows=self.rows.withColumns(columns))
 
+    def where(self, test: Column) -> Self:
+        """The same places, at which only the rows that pass `test` have anything to look up."""
+        return self._replace(rows=self.rows.where(test))
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""

@@ -11,6 +11,7 @@ from stallbook.functions.text import listing_id
 from stallbook.operators.joins import PLACE, HotKeys, Places, hot_keys, is_hot, lookup_in_place, place_key
 from stallbook.operators.repeats import drop_key, newest
 from stallbook.schemas import LEDGER, MONEY, MONEY_TOTAL, SALES
+from stallbook.session import is_small
 from stallbook.settings import DEFAULTS, Settings
 
 # Payments that agree in all of these pay for the same order line.
@@ -82,6 +83,9 @@ def units_by_pack(
     """Give payments that still have quantity 0 the whole units and the channel reported for their pack."""
     packs = units.withColumnsRenamed({"sale_no": "pack_id", "units": "pack_units", "channel": "pack_channel"})
     keys = ["pack_id", *drop_key(payments)]
+    # A missing pack can only match a sale without a number, so it is asked for only if such a sale has units.
+    if places and not is_small(units) and with_any_units(units).where(F.isnull("sale_no")).isEmpty():
+        places = places.where(F.isnotnull("pack_id"))
     unreported = F.col("quantity") == 0
     from_pack = {
         "quantity": F.when(unreported, F.col("pack_units")).otherwise(F.col("quantity")),

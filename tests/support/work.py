@@ -10,6 +10,7 @@ class Stage(NamedTuple):
     shuffled_bytes: int
     # Of all its tasks together.
     memory_bytes: int
+    shuffled_rows: int
 
 
 @contextmanager
@@ -26,7 +27,8 @@ def stages_run(spark):
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, sorted(numbers))):
-        stages.append(Stage(stage.numCompleteTasks(), stage.shuffleWriteBytes(), stage.peakExecutionMemory()))
+        figures = stage.shuffleWriteBytes(), stage.peakExecutionMemory(), stage.shuffleWriteRecords()
+        stages.append(Stage(stage.numCompleteTasks(), *figures))
 
 
 def shuffled_bytes(stages):

@@ -76,10 +76,7 @@ def is_hot(on: Keys, hot: HotKeys) -> Column:
 
 def with_place(rows: DataFrame, on: Keys, hot: HotKeys = (), salt_by: Sequence[Column | str] = ()) -> DataFrame:
     """Add the `PLACE` of each row's key. A `hot` key has many places, among which `salt_by` chooses."""
-    place = F.expr(_hash(on))
-    if hot:
-        place = place.bitwiseXOR(F.when(is_hot(on, hot), F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS))).otherwise(0))
-    return rows.withColumn(PLACE, place)
+    return rows.withColumn(PLACE, _place(on, hot, salt_by))
 
 
 def at_every_place(table: DataFrame, on: Keys, hot: HotKeys = ()) -> DataFrame:
@@ -115,6 +112,14 @@ def gather(placed: DataFrame, tasks: int | None) -> DataFrame:
     return placed.repartition(tasks, PLACE) if tasks else placed.repartition(PLACE)
 
 
+def gather_by(
+    rows: DataFrame, on: Keys, tasks: int | None, hot: HotKeys = (), salt_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Like `gather` after `with_place`. A hash does not compress, so the place is added only after the shuffle."""
+    place = _place(on, hot, salt_by)
+    return (rows.repartition(tasks, place) if tasks else rows.repartition(place)).withColumn(PLACE, place)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -221,6 +226,13 @@ def _hash(keys: Keys) -> str:
     return f"xxhash64({', '.join(key_list(keys))})"
 
 
+def _place(keys: Keys, hot: HotKeys, salt_by: Sequence[Column | str]) -> Column:
+    place = F.expr(_hash(keys))
+    if hot:
+        place = place.bitwiseXOR(F.when(is_hot(keys, hot), F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS))).otherwise(0))
+    return place
+
+
 def _all_salts(keys: Keys, hot: HotKeys) -> Column:
     return F.sequence(F.lit(0), F.when(is_hot(keys, hot), _SALTS - 1).otherwise(0))
 

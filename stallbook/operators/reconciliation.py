@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.status import is_failed, is_refunded, is_shipping
 from stallbook.operators import order_lines, payments
 from stallbook.operators.activities import normalize
-from stallbook.operators.joins import PLACE, HotKeys, Places, gather, hot_keys, is_hot, lookup, tasks_for, with_place
+from stallbook.operators.joins import PLACE, HotKeys, Places, gather, gather_by, hot_keys, is_hot, lookup, tasks_for
 from stallbook.operators.repeats import drop_key
 from stallbook.session import side_by_side
 from stallbook.settings import DEFAULTS, Settings
@@ -157,13 +157,13 @@ def _beside_settlement(
         return is_hot(key, hot) if hot else F.lit(False)
 
     def placed(rows: DataFrame, key: str = "operation_id") -> DataFrame:
-        return with_place(rows.where(~crowded(key)), key)
+        return gather_by(rows.where(~crowded(key)), key, tasks)
 
-    exported, movements = gather(placed(activities), tasks), gather(placed(settlement, "source_id"), tasks)
+    exported, movements = placed(activities), placed(settlement, "source_id")
     if new is not None:
         checkout = ["external_reference", *drop_key(activities)]
         # There is a key for each new row, which is too many to broadcast.
-        keys = gather(placed(new).select(PLACE, *checkout), tasks).distinct().hint("merge")
+        keys = placed(new).select(PLACE, *checkout).distinct().hint("merge")
         # Spark would move a semi join ahead of the gathering, and shuffle the exports once for each.
         exported = lookup(exported, keys, checkout, "inner")
     operations = payments.attach_settlement(normalize(exported), movements, settings).drop(PLACE)

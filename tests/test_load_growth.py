@@ -1,8 +1,10 @@
 """A load must not move more for each payment once it outgrows Spark's broadcasts and its number of partitions."""
 
 import random
+import re
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -47,6 +49,12 @@ def reconciled(inputs):
     return Reconciliation.of(inputs.activities, inputs.settlement, inputs.sales_report, Scratch(inputs.spark))
 
 
+def shuffle_keys(rows):
+    """For each shuffle of the plan, the column that it goes by, or that of which it works out a hash."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return sorted(re.findall(r"Exchange hashpartitioning\(+(?:xxhash64\()?(\w+)#", plan))
+
+
 def test_exports_are_sifted_in_one_shuffle_by_more_tasks_than_the_session_sets(spark, exports, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     inputs = exports(activities=[payment(each, each, reason=heavy_text(each)) for each in [*IDS, IDS[-1]]])
@@ -116,3 +124,12 @@ def test_a_missing_pack_is_asked_for_only_if_it_can_find_units(spark, exports, u
     assert quantities == [(unnumbered_units,)] * PAYMENTS
     # Also the payments, their keys for shipping, the report's one row, and that row for each payment that finds it.
     assert sum(stage.shuffled_rows for stage in stages) <= asked + 2 * PAYMENTS + 1 + PAYMENTS * bool(unnumbered_units)
+
+
+def test_exports_are_shuffled_once_and_without_their_place(spark, exports):
+    inputs = exports()
+
+    with mock.patch.object(Scratch, "materialize", autospec=True, side_effect=Scratch.materialize) as stored:
+        MatchedOperations.of(inputs.activities, inputs.settlement, Scratch(spark))
+
+    assert shuffle_keys(stored.call_args_list[0].args[1]) == ["operation_id", "source_id"]

@@ -216,8 +216,9 @@ def lookup_in_place(
         return salted_lookup(rows, table, on, hot_in_table, match_nulls, hot, only)
     if is_small(table):
         return lookup(rows, F.broadcast(table), on, match_nulls=match_nulls, only=only)
-    wanted = with_place(places.rows.select(F.col(PLACE).alias("_wanted_at"), *key_list(on)), on, hot, ["_wanted_at"])
-    found = lookup(gather(wanted, places.tasks).distinct(), at_every_place(table, on, hot), on, "inner", match_nulls)
+    asked = places.rows.select(F.col(PLACE).alias("_wanted_at"), *key_list(on))
+    wanted = gather_by(asked, on, places.tasks, hot, ["_wanted_at"]).distinct()
+    found = lookup(wanted, at_every_place(table, on, hot), on, "inner", match_nulls)
     fetched = found.drop(PLACE).withColumnRenamed("_wanted_at", PLACE)
     return lookup(rows, fetched, on, match_nulls=match_nulls, only=only)
 

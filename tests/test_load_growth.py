@@ -133,3 +133,15 @@ def test_exports_are_shuffled_once_and_without_their_place(spark, exports):
         MatchedOperations.of(inputs.activities, inputs.settlement, Scratch(spark))
 
     assert shuffle_keys(stored.call_args_list[0].args[1]) == ["operation_id", "source_id"]
+
+
+@pytest.mark.parametrize("hot", [[], [1, 2]])
+def test_keys_fetch_their_costs_in_one_shuffle_and_without_their_hash(spark, hot):
+    lines = spark.sql("VALUES ('a', 1), ('b', 2) AS (item_id, line)")
+    costs = spark.sql("VALUES ('a', 5), ('c', 6) AS (item_id, unit_cost)")
+    places = joins.Places(joins.with_place(lines, "line"), 9)
+
+    costed = joins.lookup_in_place(places.rows, costs, "item_id", places, hot=hot)
+
+    assert shuffle_keys(costed) == ["_offered_at", "_offered_at", joins.PLACE, "item_id"]
+    assert listed(costed, "line", "unit_cost") == [(1, 5), (2, None)]

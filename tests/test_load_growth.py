@@ -116,10 +116,10 @@ def test_reported_units_are_shuffled_once_for_orders_and_packs(spark, exports):
 
 @pytest.mark.parametrize(("unnumbered_units", "asked"), [(0, PAYMENTS), (4, 2 * PAYMENTS)])
 def test_a_missing_pack_is_asked_for_only_if_it_can_find_units(spark, exports, unnumbered_units, asked):
-    drop = reconciled(exports(sales_report=[{"sale_no": None, "units": unnumbered_units}]))
+    lines = reconciled(exports(sales_report=[{"sale_no": None, "units": unnumbered_units}])).uncosted_lines()
 
     with stages_run(spark) as stages:
-        quantities = drop.uncosted_lines().select("quantity").collect()
+        quantities = lines.select("quantity").collect()
 
     assert quantities == [(unnumbered_units,)] * PAYMENTS
     # Also the payments, their keys for shipping, the report's one row, and that row for each payment that finds it.
